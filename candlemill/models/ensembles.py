@@ -1,0 +1,286 @@
+"""Searching forests and boosted trees: hundreds of fits, spread over the cluster in one job.
+
+MLlib spends a Spark job on every level of every tree, which makes a search over short histories
+take hours of pure scheduling. So for pairs of a checked length the *fits* are what Spark
+partitions: one task per pair, fold and share of the trees. Longer pairs go to MLlib, which
+partitions the rows of each fit instead.
+
+Candidates share trees. A forest's first trees, cut off at any depth, are the smaller and shallower
+forests, and a boosted model's first rounds are the shorter ones.
+"""
+
+import json
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from candlemill.models import mllib
+from candlemill.models.candidates import DEFAULT_SEED, BoostedTrees, Ensemble, RandomForest
+from candlemill.models.examples import Examples, class_counts, input_matrix, sample_id
+from candlemill.models.trees import Trees, grow_boosted, grow_forest
+from candlemill.schemas import MODEL_INPUTS
+from candlemill.sources.folders import materialize, read_note, write_note
+from candlemill.sources.tables import save_table
+
+# The most rows that a task is given: 60 MB of inputs, and a few times that while trees grow.
+TASK_ROWS = 500_000
+_TREES_PER_TASK = 50
+
+_VOTES = pa.schema(
+    [
+        ("symbol", pa.string()),
+        ("fold", pa.int32()),
+        ("candidate", pa.int32()),
+        ("sample_id", pa.int64()),
+        ("label", pa.int32()),
+        ("share", pa.float64()),
+    ]
+)
+_TREES = pa.schema(
+    [
+        *((name, pa.int32()) for name in ("part", "n_trees", "depth")),
+        *((name, pa.list_(pa.int64())) for name in ("feature", "left")),
+        *((name, pa.list_(pa.float64())) for name in ("threshold", "value", "gain")),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class _ForestShare:
+    """Trees ``first`` to ``last`` of the forests that have one leaf size."""
+
+    members: dict[int, RandomForest]
+    first: int
+    last: int
+
+    @property
+    def effort(self) -> float:
+        leaf = min(member.min_samples_leaf for member in self.members.values())
+        return (self.last - self.first) * self._depth / math.sqrt(leaf)
+
+    def grow(self, train: Examples, seed: int) -> Iterator[Trees]:
+        leaf = min(member.min_samples_leaf for member in self.members.values())
+        rng = np.random.default_rng([seed, self.first])
+        return grow_forest(train.x, train.y, self.last - self.first, self._depth, leaf, rng)
+
+    def vote(self, grown: Iterator[Trees], x: np.ndarray) -> dict[int, np.ndarray]:
+        """What these trees add to each member's probability."""
+        votes = {number: np.zeros(len(x)) for number in self.members}
+        for trees in grown:
+            totals = trees.totals_by_depth(x)
+            for number, member in self.members.items():
+                votes[number] += totals[min(member.depth, trees.depth)] / member.n_estimators
+        return votes
+
+    @property
+    def _depth(self) -> int:
+        return max(member.depth for member in self.members.values())
+
+
+@dataclass(frozen=True)
+class _BoostingRun:
+    """The rounds of the boosted models that differ only in their number."""
+
+    members: dict[int, BoostedTrees]
+
+    @property
+    def effort(self) -> float:
+        return self._longest.n_estimators * self._longest.max_depth**2
+
+    def grow(self, train: Examples, _seed: int) -> Iterator[Trees]:
+        run = self._longest
+        return grow_boosted(train.x, train.y, run.n_estimators, run.max_depth, run.learning_rate)
+
+    def vote(self, grown: Iterator[Trees], x: np.ndarray) -> dict[int, np.ndarray]:
+        """Each member's probability."""
+        votes, margin = {}, np.zeros(len(x))
+        for rounds, tree in enumerate(grown, start=1):
+            margin += tree.totals_by_depth(x)[-1]
+            ending = (n for n, member in self.members.items() if member.n_estimators == rounds)
+            votes |= {number: 1 / (1 + np.exp(-margin)) for number in ending}
+        return votes
+
+    @property
+    def _longest(self) -> BoostedTrees:
+        return max(self.members.values(), key=lambda member: member.n_estimators)
+
+
+_Work = _ForestShare | _BoostingRun
+
+
+def cross_predict(
+    split_rows: DataFrame,
+    candidates: Sequence[Ensemble],
+    n_folds: int,
+    seed: int = DEFAULT_SEED,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Each candidate's ``score`` for every validation row, from a model of the rows before it."""
+    tasks = [(fold, work) for fold in range(n_folds) for work in _divide(candidates, _TREES_PER_TASK)]
+    tasks.sort(key=lambda task: -(task[0] + 1) * task[1].effort)
+
+    def run(table: pa.Table) -> pa.Table:
+        fold, work = tasks[table["task"][0].as_py()]
+        examples = Examples.of(table, inputs)
+        valid = examples.validation(fold)
+        votes = work.vote(work.grow(examples.training(fold), seed), valid.x)
+        size = len(votes) * len(valid.y)
+        columns = [
+            pa.repeat(table["symbol"][0], size),
+            np.full(size, fold),
+            np.repeat(list(votes), len(valid.y)),
+            np.tile(valid.sample_id, len(votes)),
+            np.tile(valid.y, len(votes)),
+            np.concatenate(list(votes.values())),
+        ]
+        return pa.table(columns, schema=_VOTES)
+
+    fits_a_task = F.col("n_rows") <= task_rows
+    n_short, n_long = (
+        split_rows.where("pos = 0").agg(F.count_if(fits_a_task), F.count_if(~fits_a_task)).first()
+    )
+    dealt = _deal(split_rows.where(fits_a_task), [fold for fold, _ in tasks], n_short, inputs)
+    # Rounding keeps the order in which shares are added from deciding a vote of exactly one half.
+    scores = (
+        dealt.applyInArrow(run, from_arrow_schema(_VOTES))
+        .groupBy("sample_id", "symbol", "fold", "candidate", "label")
+        .agg((F.rint(F.sum("share") * 1e12) / 1e12).alias("score"))
+    )
+    if n_long:
+        long_pairs = split_rows.where(~fits_a_task)
+        return scores.unionByName(mllib.cross_predict(long_pairs, candidates, n_folds, seed, inputs))
+    return scores
+
+
+@dataclass(frozen=True)
+class TreeTable:
+    """An ensemble kept as a table of its trees, so that it never has to fit on one machine."""
+
+    trees: DataFrame
+    inputs: Sequence[str]
+    n_trees: int
+    boosted: bool
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TreeTable":
+        """The model that :meth:`save` wrote."""
+        about = json.loads(read_note(spark, f"{folder}/trees/_about.json"))
+        return cls(spark.read.parquet(f"{folder}/trees"), **about)
+
+    def save(self, folder: str) -> None:
+        """Write the model as ``trees`` in ``folder``."""
+        save_table(self.trees, folder, "trees")
+        about = {"inputs": list(self.inputs), "n_trees": self.n_trees, "boosted": self.boosted}
+        write_note(self.trees.sparkSession, f"{folder}/trees/_about.json", json.dumps(about))
+
+    def score(self, rows: DataFrame, keys: Sequence[str] = ("symbol", "split", "time")) -> DataFrame:
+        """Add the ``probability`` of label 1 to rows that ``keys`` tell apart.
+
+        Each task meets one part of the trees with one shard of the rows.
+        """
+        inputs = self.inputs
+
+        def add_up(shard: pa.Table, part: pa.Table) -> pa.Table:
+            x, total = input_matrix(shard, inputs), np.zeros(len(shard))
+            for index in range(len(part)):
+                n_trees, depth, *nodes = (part[name][index] for name in Trees._fields)
+                trees = Trees(n_trees.as_py(), depth.as_py(), *(n.values.to_numpy() for n in nodes))
+                total += trees.totals_by_depth(x)[-1]
+            return pa.table({"_row": shard["_row"], "total": total})
+
+        identified = rows.withColumn("_row", F.to_json(F.struct(*keys, sample_id())))
+        n_shards, last_part = rows.count() // TASK_ROWS + 1, self.trees.agg(F.max("part")).first()[0]
+        shard = F.pmod(F.hash("_row"), F.lit(n_shards)).alias("shard")
+        shards = identified.select("_row", *inputs, shard, _each_up_to(last_part).alias("part"))
+        parts = self.trees.withColumn("shard", _each_up_to(n_shards - 1))
+        met = shards.groupBy("part", "shard").cogroup(parts.groupBy("part", "shard"))
+        total = F.sum("total")
+        probability = 1 / (1 + F.exp(-total)) if self.boosted else total / self.n_trees
+        scores = met.applyInArrow(add_up, "_row string, total double").groupBy("_row")
+        return identified.join(scores.agg(probability.alias("probability")), "_row").drop("_row")
+
+    def importances(self) -> dict[str, float]:
+        """Each input's share of the split gain: per split if boosted, otherwise in total."""
+        splits = self.trees.select(F.inline(F.arrays_zip("feature", "gain"))).where("gain > 0")
+        measure = F.avg("gain") if self.boosted else F.sum("gain")
+        gains = dict(splits.groupBy("feature").agg(measure).collect())
+        total = sum(gains.values()) or 1.0
+        return {name: gains.get(index, 0.0) / total for index, name in enumerate(self.inputs)}
+
+
+def refit(
+    rows: DataFrame,
+    candidate: Ensemble,
+    seed: int = DEFAULT_SEED,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    task_rows: int = TASK_ROWS,
+) -> TreeTable | mllib.PipelineEnsemble | None:
+    """A model of all of one pair's ``rows``, by the learner that :func:`cross_predict` used.
+
+    None if the rows lack a class.
+    """
+    n_rows, n_positive = class_counts(rows)
+    if n_positive in (0, n_rows):
+        return None
+    if n_rows > task_rows:
+        return mllib.PipelineEnsemble.fit(rows, candidate, seed, inputs)
+    parts = _divide([candidate], _TREES_PER_TASK // 5)
+
+    def run(table: pa.Table) -> pa.Table:
+        part = table["task"][0].as_py()
+        grown = parts[part].grow(Examples.of(table, inputs), seed)
+        return pa.Table.from_pylist([trees._asdict() | {"part": part} for trees in grown], _TREES)
+
+    dealt = _deal(rows.withColumn("segment", F.lit(0)), [0] * len(parts), 1, inputs)
+    trees = materialize(dealt.applyInArrow(run, from_arrow_schema(_TREES)), "trees")
+    return TreeTable(trees, inputs, candidate.n_estimators, isinstance(candidate, BoostedTrees))
+
+
+def _divide(candidates: Sequence[Ensemble], trees_per_task: int) -> list[_Work]:
+    """The distinct growing that the candidates need, in pieces that can run side by side."""
+    alike = defaultdict(dict)
+    for number, candidate in enumerate(candidates):
+        shared = replace(candidate, n_estimators=1)
+        if isinstance(candidate, RandomForest):
+            shared = replace(shared, max_depth=1)
+        alike[shared][number] = candidate
+
+    pieces = []
+    for shared, members in alike.items():
+        if isinstance(shared, BoostedTrees):
+            pieces.append(_BoostingRun(members))
+            continue
+        sizes = {member.n_estimators for member in members.values()}
+        for first, last in pairwise(sorted({*range(0, max(sizes), trees_per_task), *sizes})):
+            served = {n: member for n, member in members.items() if member.n_estimators >= last}
+            pieces.append(_ForestShare(served, first, last))
+    return pieces
+
+
+def _deal(rows: DataFrame, folds: Sequence[int], n_pairs: int, inputs: Sequence[str]) -> GroupedData:
+    """Group by pair and ``task``, giving task ``i`` the rows that fold ``folds[i]`` uses.
+
+    The groups are few and costly, so they get partitions by number rather than by hash.
+    """
+    width = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(1, min(n_pairs, math.ceil(width / len(folds))))
+    copies = rows.select(
+        "symbol", sample_id(), "segment", "label", *inputs,
+        F.posexplode(F.lit(list(folds))).alias("task", "fold"),
+    )
+    slot = F.col("task") * lanes + F.pmod(F.hash("symbol"), F.lit(lanes))
+    placed = copies.where("segment <= fold + 1").withColumn("slot", slot)
+    return placed.repartitionById(len(folds) * lanes, "slot").groupBy("slot", "symbol")
+
+
+def _each_up_to(last: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(last)))

@@ -1,0 +1,130 @@
+"""Forests and boosted trees fitted by MLlib, with the rows of one fit spread over the cluster."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlemill.models.candidates import DEFAULT_SEED, Ensemble, RandomForest
+from candlemill.models.examples import PREDICTIONS, class_counts, sample_id
+from candlemill.models.trees import N_BINS
+from candlemill.schemas import MODEL_INPUTS
+from candlemill.session import cached, concurrently
+from candlemill.sources.folders import new_workspace, read_if_present, shared_folder
+
+_LEAST_PARTITION_ROWS = 15_000
+_MOST_PARTITION_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class PipelineEnsemble:
+    """A fitted MLlib pipeline: the assembler of the inputs, and the classifier."""
+
+    model: PipelineModel
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        candidate: Ensemble,
+        seed: int = DEFAULT_SEED,
+        inputs: Sequence[str] = MODEL_INPUTS,
+    ) -> "PipelineEnsemble | None":
+        """One model of all ``rows``, or None if they lack a class.
+
+        MLlib's sampling depends on where rows lie, so they are laid out by their own keys and
+        number. The same seed then gives the same model however the input was partitioned.
+        """
+        n_rows, n_positive = class_counts(rows)
+        if n_positive in (0, n_rows):
+            return None
+        # Boosting cuts its lineage with checkpoints, which need the folder to be set.
+        shared_folder(rows.sparkSession)
+        placed = rows.repartition(_partitions(n_rows), "symbol", "time")
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="_inputs")
+        stages = [assembler, _learner(candidate, seed, len(inputs))]
+        with cached(placed.sortWithinPartitions("time", "symbol").select(*inputs, "label")) as data:
+            return cls(Pipeline(stages=stages).fit(data))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PipelineEnsemble":
+        """The model that :meth:`save` wrote."""
+        return cls(PipelineModel.read().session(spark).load(f"{folder}/mllib"))
+
+    def save(self, folder: str) -> None:
+        """Write the model as ``mllib`` in ``folder``."""
+        self.model.write().overwrite().save(f"{folder}/mllib")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1."""
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        return self.model.transform(rows).select(*rows.columns, probability)
+
+    def importances(self) -> dict[str, float]:
+        """Each input's share of the split gain."""
+        assembler, classifier = self.model.stages
+        return dict(zip(assembler.getInputCols(), classifier.featureImportances.toArray().tolist()))
+
+
+def cross_predict(
+    split_rows: DataFrame,
+    candidates: Sequence[Ensemble],
+    n_folds: int,
+    seed: int,
+    inputs: Sequence[str],
+) -> DataFrame:
+    """Validation scores from one distributed fit per pair, fold and candidate."""
+    spark = split_rows.sparkSession
+    folder = new_workspace(spark, "long-pairs")
+    split_rows.write.partitionBy("symbol").parquet(f"{folder}/rows")
+    by_pair = spark.read.schema(split_rows.schema).parquet(f"{folder}/rows")
+
+    def predict(pair: DataFrame, path: str, fold: int, number: int) -> None:
+        train, valid = pair.where(F.col("segment") <= fold), pair.where(F.col("segment") == fold + 1)
+        model = PipelineEnsemble.fit(train, candidates[number], seed, inputs)
+        if model:
+            scored = model.score(valid)
+        else:
+            scored = valid.withColumn("probability", F.lit(float(train.first().label)))
+        keys = F.lit(fold).alias("fold"), F.lit(number).alias("candidate")
+        score = F.col("probability").alias("score")
+        scored.select(sample_id(), "symbol", *keys, "label", score).write.parquet(
+            f"{path}-{fold}-{number}"
+        )
+
+    for index, (symbol,) in enumerate(by_pair.select("symbol").distinct().toLocalIterator()):
+        fit = partial(predict, by_pair.where(F.col("symbol") == symbol), f"{folder}/scores/{index}")
+        concurrently(
+            spark, *(partial(fit, f, n) for f in range(n_folds) for n in range(len(candidates)))
+        )
+    return read_if_present(spark, f"{folder}/scores", PREDICTIONS, recursiveFileLookup="true")
+
+
+def _learner(candidate: Ensemble, seed: int, n_inputs: int) -> Estimator:
+    common = {"featuresCol": "_inputs", "maxBins": N_BINS, "seed": seed}
+    if isinstance(candidate, RandomForest):
+        return RandomForestClassifier(
+            numTrees=candidate.n_estimators,
+            maxDepth=candidate.depth,
+            minInstancesPerNode=candidate.min_samples_leaf,
+            featureSubsetStrategy=str(math.isqrt(n_inputs)),
+            **common,
+        )
+    return GBTClassifier(
+        maxIter=candidate.n_estimators,
+        maxDepth=candidate.max_depth,
+        stepSize=candidate.learning_rate,
+        **common,
+    )
+
+
+def _partitions(n_rows: int) -> int:
+    """Every tree level is a job, so small inputs get few tasks, and large ones bounded tasks."""
+    return math.ceil(max(math.sqrt(n_rows / _LEAST_PARTITION_ROWS), n_rows / _MOST_PARTITION_ROWS))

@@ -1,0 +1,138 @@
+"""Growing decision trees a level at a time, for the tasks of :mod:`candlemill.models.ensembles`.
+
+Forests split on exact Gini gain (Breiman, 2001); boosting uses second-order gain over histograms
+(Chen and Guestrin, 2016). In both, a node sums a ``target`` and a ``weight`` over its rows, has the
+value ``target / (weight + ridge)``, and is worth ``target**2 / (weight + ridge)``.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+N_BINS = 64
+_LEAST_GAIN = 1e-9
+# Trees are grown side by side up to this many rows in all, which spreads NumPy's call overhead.
+_ROWS_AT_ONCE = 60_000
+
+
+class Trees(NamedTuple):
+    """The nodes of a few trees, roots first. A right child follows its left; leaves loop back."""
+
+    n_trees: int
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    def totals_by_depth(self, x: np.ndarray) -> list[np.ndarray]:
+        """Each row's value summed over the trees, were they cut off at depth 0, 1, 2 and so on."""
+        node, row = np.tile(np.arange(self.n_trees), (len(x), 1)), np.arange(len(x))[:, None]
+        totals = [self.value[node].sum(axis=1)]
+        for _ in range(self.depth):
+            node = self.left[node] + (x[row, self.feature[node]] > self.threshold[node])
+            totals.append(self.value[node].sum(axis=1))
+        return totals
+
+
+def grow_forest(
+    x: np.ndarray, y: np.ndarray, n_trees: int, depth: int, min_leaf: int, rng: np.random.Generator
+) -> Iterator[Trees]:
+    """Trees on bootstrap samples, a few at a time. A node's value is its share of label 1."""
+    n, width = x.shape
+    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in x.T])
+
+    def best_splits(rows, node, target, weight, node_target, node_weight):
+        sizes = np.bincount(node)
+        starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(rows))
+        n_left = place - starts[owner] + 1
+        allowed = np.minimum(n_left, sizes[owner] - n_left) >= min_leaf
+        totals = node_target[owner], node_weight[owner]
+        earlier = [(np.cumsum(sums) - sums)[owner] for sums in (node_target, node_weight)]
+        best = np.zeros(len(sizes), int), np.zeros(len(sizes)), np.zeros(len(sizes))
+        for feature in rng.random((width, len(sizes))).argsort(axis=0)[: math.isqrt(width)]:
+            bits = len(rows).bit_length()
+            keys = np.sort((node * n + ranks[feature[node], rows]) << bits | place)
+            order, keys = keys & ((1 << bits) - 1), keys >> bits
+            left = np.cumsum(target[order]) - earlier[0], np.cumsum(weight[order]) - earlier[1]
+            gains = _gain(*left, *totals, 1e-300) * (allowed & (keys != np.roll(keys, -1)))
+            gain = np.maximum.reduceat(gains, starts)
+            at = np.minimum.reduceat(np.where(gains == gain[owner], place, len(rows)), starts)
+            below, above = (x[rows[order.take(at + i, mode="clip")], feature] for i in (0, 1))
+            middle = np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
+            best = [np.where(gain > best[2], *pair) for pair in zip((feature, middle, gain), best)]
+        return best
+
+    at_once = max(1, _ROWS_AT_ONCE // n)
+    for done in range(0, n_trees, at_once):
+        count = min(at_once, n_trees - done)
+        draws = np.bincount((rng.integers(n, size=(count, n)) + n * np.arange(count)[:, None]).ravel())
+        drawn = np.flatnonzero(draws)
+        (tree, rows), weight = np.divmod(drawn, n), draws[drawn].astype(float)
+        yield _grow(x, rows, tree, weight * y[rows], weight, depth, 0.0, best_splits)[0]
+
+
+def grow_boosted(
+    x: np.ndarray, y: np.ndarray, n_rounds: int, depth: int, learning_rate: float
+) -> Iterator[Trees]:
+    """One tree per round. Values are log odds; the first tree includes the base rate."""
+    n, width = x.shape
+    edges = np.quantile(x, np.arange(1, N_BINS + 1) / N_BINS, axis=0, method="lower").T
+    cells = np.column_stack([i * N_BINS + edges[i].searchsorted(x[:, i]) for i in range(width)])
+
+    def best_splits(rows, node, target, weight, node_target, node_weight):
+        k = len(node_target)
+        index = (cells[rows] + (node * (width * N_BINS))[:, None]).ravel()
+        left = [
+            np.bincount(index, np.repeat(part, width), k * width * N_BINS)
+            .reshape(-1, N_BINS).cumsum(axis=1).reshape(k, -1)
+            for part in (target, weight)
+        ]
+        gains = _gain(*left, node_target[:, None], node_weight[:, None], 1.0)
+        gains *= np.minimum(left[1], node_weight[:, None] - left[1]) >= 1
+        best = gains.argmax(axis=1)
+        return best // N_BINS, edges.flat[best], gains[np.arange(k), best]
+
+    share = np.clip(y.mean(), 1e-15, 1 - 1e-15)
+    base, rows = math.log(share / (1 - share)), np.arange(n)
+    margin = np.full(n, base)
+    for _ in range(n_rounds):
+        p = 1 / (1 + np.exp(-margin))
+        tree, fitted = _grow(x, rows, 0 * rows, y - p, p * (1 - p), depth, 1.0, best_splits)
+        margin += learning_rate * fitted
+        yield tree._replace(value=base + learning_rate * tree.value)
+        base = 0.0
+
+
+def _gain(left_target, left_weight, target, weight, ridge: float) -> np.ndarray:
+    left = left_target**2 / (left_weight + ridge)
+    right = (target - left_target) ** 2 / (weight - left_weight + ridge)
+    return left + right - target**2 / (weight + ridge)
+
+
+def _grow(
+    x, rows, node, target, weight, depth: int, ridge: float, best_splits: Callable
+) -> tuple[Trees, np.ndarray]:
+    """Split the nodes level by level. Also returns the value of the last leaf each row reached."""
+    levels, first, fitted = [], 0, np.zeros(len(x))
+    while len(rows):
+        sums = np.bincount(node, target), np.bincount(node, weight)
+        k, value = len(sums[0]), sums[0] / (sums[1] + ridge)
+        fitted[rows] = value[node]
+        feature, threshold, gain = np.zeros(k, int), np.zeros(k), np.zeros(k)
+        if len(levels) < depth:
+            feature, threshold, gain = best_splits(rows, node, target, weight, *sums)
+        splits = gain > _LEAST_GAIN
+        child = 2 * (np.cumsum(splits) - 1)
+        left = first + np.where(splits, k + child, np.arange(k))
+        levels.append((feature, np.where(splits, threshold, np.inf), left, value, gain * splits))
+        first += k
+        if not splits.all():
+            moving = np.flatnonzero(splits[node])
+            rows, node, target, weight = rows[moving], node[moving], target[moving], weight[moving]
+        node = child[node] + (x[rows, feature[node]] > threshold[node])
+    return Trees(len(levels[0][0]), len(levels) - 1, *map(np.concatenate, zip(*levels))), fitted
