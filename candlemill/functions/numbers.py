@@ -1,5 +1,6 @@
 """Finite numbers: testing for them, reading them from text and telling spread from rounding."""
 
+import math
 import operator
 import sys
 from collections.abc import Iterable
@@ -31,7 +32,8 @@ def all_finite(names: Iterable[str]) -> Column:
 def parse_decimal(text: Column) -> Column:
     """The finite double that ``text`` spells, exponents allowed; otherwise null."""
     number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_integer(text: Column) -> Column:

@@ -15,7 +15,7 @@ from candlemill.operators.folds import N_FOLDS
 from candlemill.operators.metrics import CANDIDATE_KEYS, FOLD_KEYS
 from candlemill.operators.series import WHOLE
 from candlemill.schemas import MODEL_INPUTS
-from candlemill.sources.folders import read_note, write_note
+from candlemill.sources.folders import read_note, small_table, write_note
 
 Model = LogisticModels | TreeTable | PipelineEnsemble
 
@@ -106,4 +106,4 @@ def feature_importance(spark: SparkSession, shares: Mapping[str, float]) -> Data
     inputs = [(name, place, round(share, 4)) for place, (name, share) in enumerate(shares.items())]
     inputs.sort(key=lambda entry: -entry[2])
     rows = [(*entry, rank) for rank, entry in enumerate(inputs, start=1)]
-    return spark.createDataFrame(rows, _IMPORTANCES)
+    return small_table(spark, rows, _IMPORTANCES)

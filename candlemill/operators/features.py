@@ -12,7 +12,7 @@ from candlemill.operators.quantiles import approx_percentiles
 from candlemill.operators.returns import forward_return, log_return
 from candlemill.operators.scaling import Scaler, scaler_fit
 from candlemill.operators.selection import training
-from candlemill.operators.series import Calculation, Neighbours, previous, time_order, together
+from candlemill.operators.series import Calculation, previous, time_order, together
 from candlemill.schemas import (
     BAR_COLUMNS,
     BAR_KEYS,
@@ -46,8 +46,9 @@ def scale_and_label(
     scaler: Scaler,
     commission_tol: float = COMMISSION_TOLERANCE,
     label_source: str = "scaled",
+    keep_unfitted: bool = True,
 ) -> DataFrame:
-    """Standardise the features, and add ``forward_return`` and ``label``. Nothing is trimmed.
+    """Standardise the features, and add ``forward_return`` and ``label``.
 
     ``forward_return`` is the next bar's *standardised* log return, and by default the label tests
     that. With ``label_source="raw"`` it tests whether the return itself beats the commission.
@@ -55,22 +56,38 @@ def scale_and_label(
     if label_source not in LABEL_SOURCES:
         raise ValueError(f"label_source must be one of {', '.join(LABEL_SOURCES)}")
     rows = unscaled.withColumn("forward_return", F.col("raw_forward_return"))
+    scaled = scaler.apply(rows, {"forward_return": "log_return"}, keep_unfitted)
     label = direction_label(F.col(LABEL_SOURCES[label_source]), commission_tol)
-    return scaler.apply(rows, like={"forward_return": "log_return"}).withColumn("label", label)
+    return scaled.withColumn("label", label)
 
 
-def warmup_trim(labelled: DataFrame) -> DataFrame:
+def warmup_trim(unscaled: DataFrame) -> DataFrame:
     """Drop rows that lack a feature or a forward return: at least a series' first 19 and last."""
-    return labelled.dropna(subset=[*FEATURES, "forward_return"])
+    return unscaled.dropna(subset=[*FEATURES, "raw_forward_return"])
+
+
+def feature_rows(
+    unscaled: DataFrame,
+    scaler: Scaler,
+    commission_tol: float = COMMISSION_TOLERANCE,
+    label_source: str = "scaled",
+) -> DataFrame:
+    """The feature table under a given scaler: the rows that are complete once they are scaled."""
+    labelled = scale_and_label(
+        warmup_trim(unscaled), scaler, commission_tol, label_source, keep_unfitted=False
+    )
+    return labelled.select(*FEATURE_TABLE_COLUMNS)
 
 
 def feature_table(
     bars: DataFrame, commission_tol: float = COMMISSION_TOLERANCE, label_source: str = "scaled"
 ) -> DataFrame:
-    """Clean bars with their ten standardised features, forward return and label, trimmed last."""
+    """Clean bars with their ten standardised features, forward return and label.
+
+    The scaler is fitted before any row is trimmed.
+    """
     unscaled = unscaled_features(bars)
-    labelled = scale_and_label(unscaled, training_scaler(unscaled), commission_tol, label_source)
-    return warmup_trim(labelled).select(*FEATURE_TABLE_COLUMNS)
+    return feature_rows(unscaled, training_scaler(unscaled), commission_tol, label_source)
 
 
 def direction_labels(bars: DataFrame, commission_tol: float = COMMISSION_TOLERANCE) -> DataFrame:
@@ -122,18 +139,14 @@ def lagged_features(
 
     Lags are taken before trimming, so they never skip a bar; rows with a missing value go.
     """
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        earlier = [F.lag("own", offset).over(rows.window) for offset in range(1, lags + 1)]
-        return {"features": F.concat("own", *earlier)}
-
     unscaled = unscaled_features(bars)
     labelled = scale_and_label(unscaled, training_scaler(unscaled), commission_tol)
     # An incomplete bar becomes a null array, which makes every concatenation with it null.
     complete = F.expr(" and ".join(f"{name} is not null" for name in FEATURES))
     own = F.when(complete, F.array(*FEATURES)).alias("own")
+    features = F.concat("own", *(previous("own", rows_back) for rows_back in range(1, lags + 1)))
     widened = labelled.select(*BAR_KEYS, own, "forward_return", "label").transform(
-        Calculation(("own",), columns, lookback=lags)
+        Calculation(("own",), {"features": features}, lags=lags)
     )
     return widened.dropna(subset=["features", "forward_return"]).select(
         *BAR_KEYS, "features", "forward_return", "label"
@@ -154,11 +167,17 @@ def with_hourly_context(bars: DataFrame) -> DataFrame:
     indicators = together(sma(), ema(), rsi(), macd_hist())
     carried = ("close", "sma_12", "ema_12", "rsi_14", "macd_hist")
     finished = {f"hour_{name}": previous(name) for name in ("time", *carried)}
-    minutes = bars.select(*BAR_KEYS, "close", time_bucket("time", "Hourly").alias("hour"))
-    hours = minutes.groupBy(*SERIES_KEYS, "hour").agg(F.max_by("close", "time").alias("close"))
+    hour_keys = [*SERIES_KEYS, "hour"]
+    # With the join's own null check and partitioning, both of its sides read one shuffle.
+    minutes = (
+        bars.select(*BAR_KEYS, "close", time_bucket("time", "Hourly").alias("hour"))
+        .where(" and ".join(f"{name} is not null" for name in SERIES_KEYS))
+        .repartition(*hour_keys)
+    )
+    hours = minutes.groupBy(*hour_keys).agg(F.max_by("close", "time").alias("close"))
     context = (
         hours.withColumnRenamed("hour", "time")
-        .transform(Calculation(carried, lambda _: finished, after=(indicators,)))
+        .transform(Calculation(carried, finished, after=(indicators,)))
         .select(*SERIES_KEYS, F.col("time").alias("hour"), *finished)
     )
-    return minutes.join(context, [*SERIES_KEYS, "hour"]).drop("hour")
+    return minutes.join(context, hour_keys, "left").drop("hour")

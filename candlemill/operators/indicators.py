@@ -5,7 +5,7 @@ Apply one with ``bars.transform(sma(50))``, or several in one pass with
 and give null until they are full. Every indicator starts afresh in each series.
 """
 
-from dataclasses import replace
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from candlemill.functions.prices import gain_loss, log_ratio, price_direction
 from candlemill.operators.returns import CLOSE, change, log_return
 from candlemill.operators.series import (
     Calculation,
-    Neighbours,
+    Rolling,
     RunningTotal,
+    from_row,
     last_rows,
     previous,
     together,
@@ -28,22 +29,14 @@ SCREENING_BARS = 256
 
 def sma(n: int = 12) -> Calculation:
     """``sma_<n>``: the mean of the last ``n`` closes."""
-    _check_length(n)
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        return {f"sma_{n}": rows.from_row(n, F.sum("close").over(rows.last(n)) / n)}
-
-    return Calculation(CLOSE, columns, lookback=n - 1)
+    closes = _rolling("closes", F.sum("close"), n)
+    return Calculation(CLOSE, {f"sma_{n}": from_row(n, closes.value / n)}, (closes,))
 
 
 def ema(span: int = 12) -> Calculation:
     """``ema_<span>``: starts at the first close, then moves ``2 / (span + 1)`` toward each next."""
     offset = _average_offset("close", span)
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        return {f"ema_{span}": F.col("close") + rows.totals[offset.name]}
-
-    return Calculation(CLOSE, columns, totals=(offset,))
+    return Calculation(CLOSE, {f"ema_{span}": F.col("close") + offset.value}, totals=(offset,))
 
 
 def rsi(n: int = 14) -> Calculation:
@@ -51,54 +44,37 @@ def rsi(n: int = 14) -> Calculation:
 
     Gains and losses are plain sums, not smoothed. The index is null where nothing moved.
     """
-    _check_length(n)
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        rises, falls = (F.sum(part).over(rows.last(n)) for part in gain_loss(change()))
-        return {f"rsi_{n}": rows.from_row(n + 1, F.try_divide(rises, rises + falls) * 100)}
-
-    return Calculation(CLOSE, columns, lookback=n)
+    gain, loss = gain_loss(change())
+    rises, falls = _rolling("rises", F.sum(gain), n), _rolling("falls", F.sum(loss), n)
+    index = F.try_divide(rises.value, rises.value + falls.value) * 100
+    return Calculation(CLOSE, {f"rsi_{n}": from_row(n + 1, index)}, (rises, falls))
 
 
 def rolling_volatility(n: int = 12) -> Calculation:
     """``volatility_<n>``: the sample deviation of the last ``n`` log returns, if all exist."""
-    _check_length(n)
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        frame, returns = rows.last(n), log_ratio(F.col("close"), previous("close"))
-        all_exist = F.count(returns).over(frame) == n
-        return {f"volatility_{n}": F.when(all_exist, F.stddev_samp(returns).over(frame))}
-
-    return Calculation(CLOSE, columns, lookback=n)
+    # Aggregates skip nulls but not NaN, so a missing return voids its frames at no extra cost.
+    returns = F.coalesce(log_ratio(F.col("close"), previous("close")), F.lit(math.nan))
+    deviation = _rolling("return_deviation", F.stddev_samp(returns), n)
+    volatility = F.nanvl(deviation.value, F.lit(None))
+    return Calculation(CLOSE, {f"volatility_{n}": volatility}, (deviation,))
 
 
 def atr_proxy(n: int = 12) -> Calculation:
     """``atr_<n>``: the mean high-to-low range. Unlike a true range it ignores the last close."""
-    _check_length(n)
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        ranges = F.sum(F.col("high") - F.col("low")).over(rows.last(n))
-        return {f"atr_{n}": rows.from_row(n, ranges / n)}
-
-    return Calculation(("low", "high"), columns, lookback=n - 1)
+    ranges = _rolling("ranges", F.sum(F.col("high") - F.col("low")), n)
+    return Calculation(("low", "high"), {f"atr_{n}": from_row(n, ranges.value / n)}, (ranges,))
 
 
 def obv() -> Calculation:
     """``obv``, on-balance volume: the running sum of volume signed by the close's direction."""
     total = RunningTotal("signed_volume", price_direction(change()) * F.col("volume"))
-    return Calculation(
-        ("close", "volume"), lambda rows: {"obv": rows.totals[total.name]}, totals=(total,)
-    )
+    return Calculation(("close", "volume"), {"obv": total.value}, totals=(total,))
 
 
 def macd_line(fast: int = 12, slow: int = 26) -> Calculation:
     """``macd_line``: the close's fast exponential average minus its slow one."""
-    quick, sluggish = _average_offset("close", fast), _average_offset("close", slow)
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        return {"macd_line": rows.totals[quick.name] - rows.totals[sluggish.name]}
-
-    return Calculation(CLOSE, columns, totals=(quick, sluggish))
+    offsets = _average_offset("close", fast), _average_offset("close", slow)
+    return Calculation(CLOSE, {"macd_line": offsets[0].value - offsets[1].value}, totals=offsets)
 
 
 def macd_hist(fast: int = 12, slow: int = 26, signal: int = 9) -> Calculation:
@@ -109,34 +85,26 @@ def macd_hist(fast: int = 12, slow: int = 26, signal: int = 9) -> Calculation:
     unless ``signal`` equals one of the other spans.
     """
     if signal in (fast, slow):
-        lag = _average_offset("macd_line", signal)
-        second_pass = Calculation(
-            ("macd_line",), lambda rows: {"macd_hist": 0.0 - rows.totals[lag.name]}, totals=(lag,)
-        )
-        return replace(second_pass, after=(macd_line(fast, slow),))
+        offset, line = _average_offset("macd_line", signal), macd_line(fast, slow)
+        histogram = {"macd_hist": 0.0 - offset.value}
+        return Calculation(("macd_line",), histogram, totals=(offset,), after=(line,))
 
     offsets = {span: _average_offset("close", span) for span in (fast, slow, signal)}
 
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        def above_own_average(span: int) -> Column:
-            gap = rows.totals[offsets[signal].name] - rows.totals[offsets[span].name]
-            return gap * ((signal - 1) / (span - signal))
-
-        return {"macd_hist": above_own_average(fast) - above_own_average(slow)}
+    def above_own_average(span: int) -> Column:
+        return (offsets[signal].value - offsets[span].value) * ((signal - 1) / (span - signal))
 
-    return Calculation(CLOSE, columns, totals=tuple(offsets.values()))
+    histogram = {"macd_hist": above_own_average(fast) - above_own_average(slow)}
+    return Calculation(CLOSE, histogram, totals=tuple(offsets.values()))
 
 
 def bollinger_bands(n: int = 20, k: float = 2.0) -> Calculation:
     """``bb_upper`` and ``bb_lower``: the mean of ``n`` closes +/- ``k`` sample deviations."""
-    _check_length(n)
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        middle = rows.from_row(n, F.sum("close").over(rows.last(n)) / n)
-        width = F.stddev_samp("close").over(rows.last(n)) * k
-        return {"bb_upper": middle + width, "bb_lower": middle - width}
-
-    return Calculation(CLOSE, columns, lookback=n - 1)
+    closes = _rolling("closes", F.sum("close"), n)
+    deviation = _rolling("close_deviation", F.stddev_samp("close"), n)
+    middle, width = from_row(n, closes.value / n), deviation.value * k
+    bands = {"bb_upper": middle + width, "bb_lower": middle - width}
+    return Calculation(CLOSE, bands, (closes, deviation))
 
 
 def technical_indicators() -> Calculation:
@@ -173,6 +141,11 @@ def latest_indicators(bars: DataFrame, history: int = SCREENING_BARS) -> DataFra
     return recent.where(F.col("age") == 0).drop("age", "obv")
 
 
+def _rolling(name: str, aggregate: Column, n: int) -> Rolling:
+    _check_length(n)
+    return Rolling(f"_{name}_{n}", aggregate, n)
+
+
 def _average_offset(name: str, span: int) -> RunningTotal:
     """How far a column's exponential average lies above the column itself.
 

@@ -34,19 +34,43 @@ def predicted_class(score: Column | str) -> Column:
     return (probability > DECISION_THRESHOLD).cast("int")
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n_positive``, ``n_negative`` and the exact ``auc``, null with one class.
+def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, in one pass: class and confusion counts, ``auc``, ``macro_f1`` and ``log_loss``.
 
-    Equal scores collapse first. The rest are range-partitioned, which splits a large group into
-    even stretches wherever its scores bunch. Couples are counted within and then across stretches.
+    The area is exact, and null with one class. Equal scores collapse first. The rest are
+    range-partitioned, which cuts a large group into even stretches wherever its scores bunch, and
+    the couples that a positive wins are counted within and then across the stretches.
     """
-    tallies = scored.groupBy(*by, "score").agg(*_class_counts())
-    ties = F.col("n_positive").cast("double") * F.col("n_negative") / 2
-    stretches = tallies.repartitionByRange(*by, "score").withColumns(
-        {"wins": ties, "stretch": F.spark_partition_id()}
+    positives, negatives, score = F.col("n_positive"), F.col("n_negative"), F.col("score")
+    surprise = [-F.log(F.greatest(p, F.lit(_LEAST_PROBABILITY))) for p in (score, 1 - score)]
+    additive = {
+        "tp": positives * F.zeroifnull(predicted_class(score)),
+        "fp": negatives * F.zeroifnull(predicted_class(score)),
+        "log_loss": positives * surprise[0] + negatives * surprise[1],
+    }
+    sums = [F.sum(name).alias(name) for name in additive]
+    stretches = (
+        _tally(scored, by)
+        .repartitionByRange(*by, "score")
+        .withColumn("stretch", F.spark_partition_id())
+        .repartition("stretch", *by)
+        .withColumns(additive | {"wins": _tied_wins()})
+    )
+    within = _merge_in_order(stretches, ["stretch", *by], "score", *sums)
+    merged = _merge_in_order(within, by, "stretch", *sums).withColumns(
+        {
+            "fn": positives - F.col("tp"),
+            "tn": negatives - F.col("fp"),
+            "auc": _area(),
+            "log_loss": F.try_divide("log_loss", positives + negatives),
+        }
     )
-    within = _merge_in_order(stretches, [*by, "stretch"], "score")
-    return _with_auc(_merge_in_order(within, by, "stretch"))
+    return merged.withColumn("macro_f1", _macro_f1()).drop("wins")
+
+
+def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the class counts and the exact area under the ROC curve, ties counting half."""
+    return evaluate(scored, by).select(*by, "n_positive", "n_negative", "auc")
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str], error: float = 0.002) -> DataFrame:
@@ -62,42 +86,27 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], error: float = 0.002) -
         .groupBy(*by, "label")
         .agg(F.count("*").alias("n"), F.percentile_approx("score", ranks, 4 * steps).alias("cuts"))
     )
-    # Repeating the exact class sizes on every stand-in carries them through the merges.
+    # Repeating the exact class sizes on every stand-in carries them through the merge.
     sizes = {"positives": 1, "negatives": 0}
     stand_ins = sketches.select(*by, "label", "n", F.explode("cuts").alias("score"))
-    tallies = stand_ins.groupBy(*by, "score").agg(
-        *_class_counts(),
-        *(F.expr(f"max(if(label = {label}, n, 0)) as {name}") for name, label in sizes.items()),
-    )
-    tallies = tallies.withColumn("wins", F.col("n_positive") * F.col("n_negative") / 2)
+    carried = (F.expr(f"max(if(label = {label}, n, 0)) as {name}") for name, label in sizes.items())
+    tallies = _tally(stand_ins.repartition(*by), by, *carried).withColumn("wins", _tied_wins())
     merged = _merge_in_order(tallies, by, "score", *(F.max(name).alias(name) for name in sizes))
-    return _with_auc(merged).select(
-        *by, F.col("positives").alias("n_positive"), F.col("negatives").alias("n_negative"), "auc"
-    )
+    return merged.select(*by, *sizes, _area()).toDF(*by, "n_positive", "n_negative", "auc")
 
 
-def macro_f1(scored: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
-    """Per group: the confusion counts, any ``extras`` and ``macro_f1``.
+def macro_f1(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the confusion counts and ``macro_f1``.
 
     That is the plain mean of the F1 of each class that occurs among the labels or predictions.
     """
     predicted, label = predicted_class("score"), F.col("label")
     cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
-    counts = scored.groupBy(*by).agg(
-        *(
-            F.count_if((predicted == said) & (label == truth)).alias(name)
-            for name, (said, truth) in cells.items()
-        ),
-        *extras,
+    counts = (
+        F.count_if((predicted == said) & (label == truth)).alias(name)
+        for name, (said, truth) in cells.items()
     )
-    up, down = (F.expr(f"try_divide(2 * {hits}, 2 * {hits} + fp + fn)") for hits in ("tp", "tn"))
-    return counts.withColumn("macro_f1", F.coalesce((up + down) / 2, up, down))
-
-
-def mean_log_loss() -> Column:
-    """An aggregate: the mean negative log of the probability given to the true class."""
-    truth = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
-    return F.avg(-F.log(F.when(truth < _LEAST_PROBABILITY, _LEAST_PROBABILITY).otherwise(truth)))
+    return scored.groupBy(*by).agg(*counts).withColumn("macro_f1", _macro_f1())
 
 
 def by_fold(value: str, n_folds: int = N_FOLDS) -> Column:
@@ -144,11 +153,13 @@ def _fold_values(value: str, n_folds: int) -> list[Column]:
     return [F.expr(f"max(if(fold = {fold}, {value}, null))") for fold in range(n_folds)]
 
 
-def _class_counts() -> list[Column]:
-    return [
+def _tally(scored: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
+    """Per group and score: the examples of each class."""
+    counts = (
         F.count(F.when(F.col("label") == label, F.col("score"))).alias(name)
         for name, label in (("n_positive", 1), ("n_negative", 0))
-    ]
+    )
+    return scored.groupBy(*by, "score").agg(*counts, *extras)
 
 
 def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str, *extras: Column) -> DataFrame:
@@ -160,6 +171,18 @@ def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str, *extras: Co
     return parts.withColumn("wins", wins).groupBy(*by).agg(*sums, *extras)
 
 
-def _with_auc(tallies: DataFrame) -> DataFrame:
-    couples = F.col("n_positive").cast("double") * F.col("n_negative")
-    return tallies.withColumn("auc", F.try_divide("wins", couples)).drop("wins")
+def _couples() -> Column:
+    return F.col("n_positive").cast("double") * F.col("n_negative")
+
+
+def _tied_wins() -> Column:
+    return _couples() / 2
+
+
+def _area() -> Column:
+    return F.try_divide("wins", _couples())
+
+
+def _macro_f1() -> Column:
+    up, down = (F.expr(f"try_divide(2 * {hits}, 2 * {hits} + fp + fn)") for hits in ("tp", "tn"))
+    return F.coalesce((up + down) / 2, up, down)

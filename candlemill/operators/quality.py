@@ -1,13 +1,13 @@
 """Reports on the faults of stored series and landed klines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import all_finite
 from candlemill.functions.prices import simple_return
 from candlemill.functions.times import MICROS_PER_MINUTE, utc_date
 from candlemill.operators.returns import CLOSE, change
-from candlemill.operators.series import Calculation, Neighbours, previous
+from candlemill.operators.series import Calculation, Rolling, previous
 from candlemill.schemas import BAR_KEYS, BAR_NUMBERS, SERIES_KEYS
 
 # 2**14 registers give a standard error under 1%.
@@ -19,55 +19,48 @@ def series_quality(stored: DataFrame, flat_changes: int = 14) -> DataFrame:
 
     A bar is flat if its close hasn't moved in ``flat_changes`` rows, which leaves RSI undefined.
     """
-
-    def flatness(rows: Neighbours) -> dict[str, Column]:
-        unmoved = F.count_if(change() == 0).over(rows.last(flat_changes))
-        return {"flat": unmoved == flat_changes}
-
     opened, close, low, high = (F.col(name) for name in ("open", "close", "low", "high"))
     inconsistent = (low > F.least(opened, close)) | (high < F.greatest(opened, close))
-    bars = stored.groupBy(*BAR_KEYS).agg(
-        F.count("*").alias("copies"),
-        F.max(F.when(all_finite(BAR_NUMBERS), close)).alias("close"),
-        F.max(inconsistent).alias("inconsistent"),
-        F.max(F.col("volume") == 0).alias("no_volume"),
-    )
-    complete = close.isNotNull()
-    counts = bars.groupBy(*SERIES_KEYS).agg(
-        F.sum("copies").alias("n_rows"),
-        F.sum(F.col("copies") - 1).alias("n_repeats"),
-        F.count_if(~complete).alias("n_incomplete"),
-        F.count_if(close <= 0).alias("n_bad_close"),
-        F.count_if(complete & F.col("inconsistent")).alias("n_inconsistent"),
-        F.count_if(complete & F.col("no_volume")).alias("n_zero_volume"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+    complete = F.col("complete")
+    bars = (
+        stored.withColumn("complete", all_finite(BAR_NUMBERS).eqNullSafe(True))
+        .groupBy(*BAR_KEYS, "complete")
+        .agg(
+            F.count("*").alias("copies"),
+            F.max(close).alias("close"),
+            F.max(inconsistent).alias("inconsistent"),
+            F.max(F.col("volume") == 0).alias("no_volume"),
+        )
     )
-    flats = (
-        bars.where(complete)
-        .select(*BAR_KEYS, "close")
-        .transform(Calculation(CLOSE, flatness, lookback=flat_changes))
+    unmoved = Rolling("_unmoved", F.count_if(change() == 0), flat_changes)
+    flatness = Calculation(CLOSE, {"flat": unmoved.value == flat_changes}, (unmoved,))
+    # Incomplete bars ride along as series of their own, so that one pass counts everything.
+    return (
+        flatness(bars, Series(keys=(*SERIES_KEYS, "complete")))
         .groupBy(*SERIES_KEYS)
-        .agg(F.count_if("flat").alias("n_flat"))
-    )
-    *tallies, first_time, last_time = counts.columns
-    return counts.join(flats, list(SERIES_KEYS), "left").select(
-        *tallies, F.coalesce("n_flat", F.lit(0)).alias("n_flat"), first_time, last_time
+        .agg(
+            F.sum("copies").alias("n_rows"),
+            F.sum(F.col("copies") - 1).alias("n_repeats"),
+            F.count_if(~complete).alias("n_incomplete"),
+            F.count_if(complete & (close <= 0)).alias("n_bad_close"),
+            F.count_if(complete & F.col("inconsistent")).alias("n_inconsistent"),
+            F.count_if(complete & F.col("no_volume")).alias("n_zero_volume"),
+            F.count_if(complete & F.col("flat")).alias("n_flat"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
     )
 
 
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """The holes in clean minute series: neighbouring bars at least two minutes apart."""
-
-    def columns(_: Neighbours) -> dict[str, Column]:
-        distance = F.unix_micros("time") - F.unix_micros(previous("time"))
-        return {
-            "gap_after": previous("time"),
-            "gap_before": F.col("time"),
-            "missing_minutes": F.call_function("div", distance, F.lit(MICROS_PER_MINUTE)) - 1,
-            "gap_return": simple_return(F.col("close"), previous("close")),
-        }
-
+    distance = F.unix_micros("time") - F.unix_micros(previous("time"))
+    columns = {
+        "gap_after": previous("time"),
+        "gap_before": F.col("time"),
+        "missing_minutes": F.call_function("div", distance, F.lit(MICROS_PER_MINUTE)) - 1,
+        "gap_return": simple_return(F.col("close"), previous("close")),
+    }
     neighbours = bars.select(*BAR_KEYS, "close").transform(Calculation(CLOSE, columns))
     return neighbours.where(F.col("missing_minutes") > 0).drop("time", "close")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import gain_loss, log_ratio, price_direction, simple_return
 from candlemill.functions.times import time_bucket
 from candlemill.operators.quantiles import approx_percentiles
-from candlemill.operators.series import BY_SYMBOL, Calculation, Neighbours, Series, previous
+from candlemill.operators.series import BY_SYMBOL, Calculation, Series, following, previous
 
 CLOSE = ("close",)
 RETURN_MOMENTS = (
@@ -24,35 +24,26 @@ def change(name: str = "close") -> Column:
 
 def price_diff(name: str = "close") -> Calculation:
     """``price_diff``, the change from the previous row, with its ``gain``, ``loss`` and sign."""
-
-    def columns(_: Neighbours) -> dict[str, Column]:
-        moved = change(name)
-        gain, loss = gain_loss(moved)
-        direction = price_direction(moved)
-        return {"price_diff": moved, "gain": gain, "loss": loss, "direction": direction}
-
+    moved = change(name)
+    gain, loss = gain_loss(moved)
+    columns = {"price_diff": moved, "gain": gain, "loss": loss, "direction": price_direction(moved)}
     return Calculation((name,), columns)
 
 
 def pct_returns() -> Calculation:
     """``pct_returns``: the simple return as a fraction; null first and after a zero close."""
-    value = simple_return(F.col("close"), previous("close"))
-    return Calculation(CLOSE, lambda _: {"pct_returns": value})
+    return Calculation(CLOSE, {"pct_returns": simple_return(F.col("close"), previous("close"))})
 
 
 def log_return() -> Calculation:
     """``log_return``: null on the first row and unless both closes are positive."""
-    value = log_ratio(F.col("close"), previous("close"))
-    return Calculation(CLOSE, lambda _: {"log_return": value})
+    return Calculation(CLOSE, {"log_return": log_ratio(F.col("close"), previous("close"))})
 
 
 def forward_return() -> Calculation:
     """``raw_forward_return``: the next row's log return, the quantity that models predict."""
-
-    def columns(rows: Neighbours) -> dict[str, Column]:
-        return {"raw_forward_return": log_ratio(rows.following("close"), F.col("close"))}
-
-    return Calculation(CLOSE, columns, looks_ahead=True)
+    ahead = log_ratio(following("close"), F.col("close"))
+    return Calculation(CLOSE, {"raw_forward_return": ahead}, looks_ahead=True)
 
 
 def return_volatility(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:

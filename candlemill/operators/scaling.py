@@ -1,6 +1,7 @@
 """Standardising features per pair with statistics learned from training rows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,20 +48,29 @@ class Scaler:
     def __init__(self, statistics: DataFrame, features: Sequence[str] = FEATURES):
         self.features = tuple(features)
         per_feature = [
-            F.expr(f"max(if(feature = '{name}', {statistic}, null)) as _{statistic}_{name}")
+            F.expr(f"max(if(feature = '{name}', {formula}, null)) as _{part}_{name}")
             for name in self.features
-            for statistic in ("mean", "scale")
+            for part, formula in (("mean", "mean"), ("factor", "1 / scale"))
         ]
         self._lookup = Lookup.computed(statistics.groupBy("symbol").agg(*per_feature))
 
-    def apply(self, rows: DataFrame, like: Mapping[str, str] | None = None) -> DataFrame:
-        """Replace the features by their z-scores; null for a pair without statistics.
+    def apply(
+        self, rows: DataFrame, like: Mapping[str, str] | None = None, keep_unfitted: bool = True
+    ) -> DataFrame:
+        """Replace the features by their z-scores.
 
         ``like`` names further columns to scale, each with the statistics of the given feature.
+        A pair that lacks a feature's statistics gets nulls or, without ``keep_unfitted``, no rows.
         """
+        if keep_unfitted:
+            joined = self._lookup.join(rows, ["symbol"], "left")
+        else:
+            joined = replace(self._lookup, table=self._lookup.table.dropna()).join(rows, ["symbol"])
         sources = {name: name for name in self.features} | dict(like or {})
-        joined = self._lookup.join(rows, ["symbol"], "left")
-        scaled = {column: _z_score(column, feature) for column, feature in sources.items()}
+        scaled = {
+            column: F.expr(f"({column} - _mean_{feature}) * _factor_{feature}")
+            for column, feature in sources.items()
+        }
         return joined.withColumns(scaled).select(*rows.columns)
 
 
@@ -71,10 +81,6 @@ def scaler_apply(
     return Scaler(statistics, features).apply(rows)
 
 
-def _z_score(column: str, feature: str) -> Column:
-    return F.expr(f"({column} - _mean_{feature}) / _scale_{feature}")
-
-
 def _rounding_size(feature: str, columns: Sequence[str]) -> str:
     if feature in _PRICE_DIFFERENCES and "close" in columns:
         return "max(abs(close))"

@@ -8,11 +8,11 @@ neighbours comes from the series' *outline*, the few rows at the edges of every
 * totals over the whole history get their value at the block's start on the last padding row.
 
 Padding counts rows, not minutes, so gaps of any length are bridged, and the block length changes
-nothing but the size of the tasks. Times must be unique within a series, and inputs not null.
+nothing but the size of the tasks. Times must be unique within a series.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -48,57 +48,59 @@ BY_SERIES = Series()
 BY_SYMBOL = Series(keys=("symbol",))
 
 
+@dataclass(frozen=True)
+class Rolling:
+    """A named ``aggregate`` of a row and the ``n - 1`` before it, or of as many as there are."""
+
+    name: str
+    aggregate: Column
+    n: int
+
+    @property
+    def value(self) -> Column:
+        return F.col(self.name)
+
+
 @dataclass(frozen=True)
 class RunningTotal:
     """``total = decay * previous total + step`` from the start of a series; null steps are 0.
 
-    ``step`` may use the row's inputs and their :func:`previous` values, and ``decay`` lies in
-    (0, 1]. A row that already holds a value in a column called ``name`` contributes that value in
-    place of its step, which is how a series is resumed from saved totals.
+    ``decay`` lies in (0, 1]. A row that already holds a value in a column called ``name``
+    contributes that value in place of its step, which is how a series resumes from saved totals.
     """
 
     name: str
     step: Column
     decay: float = 1.0
 
-
-@dataclass(frozen=True)
-class Neighbours:
-    """What a calculation can see from one row of a series."""
-
-    window: WindowSpec
-    totals: Mapping[str, Column]
-
-    def last(self, n: int) -> WindowSpec:
-        """The frame of this row and the ``n - 1`` rows before it."""
-        return self.window.rowsBetween(1 - n, 0)
-
-    def following(self, name: str) -> Column:
-        """The next row's value of an input; null on a series' last row."""
-        return F.lead(name).over(self.window)
-
-    @staticmethod
-    def from_row(n: int, value: Column) -> Column:
-        """``value`` from the series' ``n``-th row on, and null before."""
-        return F.when(F.col("_position") >= n, value)
+    @property
+    def value(self) -> Column:
+        return F.col(self.name)
 
 
 @dataclass(frozen=True)
 class Calculation:
-    """Columns derived from a row's neighbours in its series.
+    """``columns`` derived from a row's neighbours; apply it with ``DataFrame.transform``.
 
-    The ``columns`` may reach ``lookback`` rows back in the ``inputs``, one row forward if
-    ``looks_ahead``, and use the ``totals``. Calculations in ``after`` run in an earlier pass and
-    supply inputs. A calculation can be given to ``DataFrame.transform``.
+    The columns may use the ``rolling`` aggregates and the ``totals``. They may also use ``time``
+    and the ``inputs`` of the :func:`previous` ``lags`` rows and, if it ``looks_ahead``, of the
+    :func:`following` one. Aggregates and steps may use the row just before. Calculations in
+    ``after`` run in an earlier pass and supply inputs.
     """
 
     inputs: tuple[str, ...]
-    columns: Callable[[Neighbours], Mapping[str, Column]]
-    lookback: int = 1
-    looks_ahead: bool = False
+    columns: Mapping[str, Column]
+    rolling: tuple[Rolling, ...] = ()
     totals: tuple[RunningTotal, ...] = ()
+    lags: int = 1
+    looks_ahead: bool = False
     after: tuple["Calculation", ...] = ()
 
+    @property
+    def lookback(self) -> int:
+        """How many earlier rows a row may need, apart from the totals."""
+        return max(1, self.lags, *(frame.n for frame in self.rolling))
+
     def __call__(self, rows: DataFrame, series: Series = BY_SERIES) -> DataFrame:
         """``rows`` with the calculated columns added."""
         given = rows.columns
@@ -116,34 +118,56 @@ class Calculation:
 
         in_block = Window.partitionBy(*series.block_keys).orderBy("time")
         padded = padded.withColumns(
-            _previous_values(self, F.lag, in_block) | {"_position": F.row_number().over(in_block)}
+            _row_before(self.inputs, F.lag, in_block)
+            | {"_position": F.row_number().over(in_block)}
         )
         carried = [replace(t, step=F.coalesce(f"_carried_{t.name}", t.step)) for t in totals]
-        padded, neighbours = _accumulate(padded, series.block_keys, carried)
-        added = self.columns(neighbours)
-        kept = [name for name in given if name not in added]
-        return padded.withColumns(dict(added)).where("_own").select(*kept, *added)
+        windowed = _accumulate(padded, series.block_keys, carried, self._other_windows)
+        return windowed.where("_own").select(
+            *(name for name in given if name not in self.columns),
+            *(column.alias(name) for name, column in self.columns.items()),
+        )
+
+    def _other_windows(self, window: WindowSpec) -> dict[str, Column]:
+        found = {r.name: r.aggregate.over(window.rowsBetween(1 - r.n, 0)) for r in self.rolling}
+        for name in ("time", *self.inputs):
+            for rows_back in range(2, self.lags + 1):
+                found[f"_back_{rows_back}_{name}"] = F.lag(name, rows_back).over(window)
+            if self.looks_ahead:
+                found[f"_next_{name}"] = F.lead(name).over(window)
+        return found
 
 
-def together(*calculations: Calculation) -> Calculation:
+def together(*parts: Calculation) -> Calculation:
     """One calculation that adds all the given ones' columns with a single shuffle and sort."""
 
-    def columns(neighbours: Neighbours) -> dict[str, Column]:
-        return {name: c for part in calculations for name, c in part.columns(neighbours).items()}
+    def distinct(helpers: Iterable[Rolling | RunningTotal]) -> tuple:
+        return tuple({helper.name: helper for helper in helpers}.values())
 
     return Calculation(
-        inputs=tuple(dict.fromkeys(name for part in calculations for name in part.inputs)),
-        columns=columns,
-        lookback=max(part.lookback for part in calculations),
-        looks_ahead=any(part.looks_ahead for part in calculations),
-        totals=tuple({t.name: t for part in calculations for t in part.totals}.values()),
-        after=tuple(earlier for part in calculations for earlier in part.after),
+        inputs=tuple(dict.fromkeys(name for part in parts for name in part.inputs)),
+        columns={name: column for part in parts for name, column in part.columns.items()},
+        rolling=distinct(frame for part in parts for frame in part.rolling),
+        totals=distinct(total for part in parts for total in part.totals),
+        lags=max(part.lags for part in parts),
+        looks_ahead=any(part.looks_ahead for part in parts),
+        after=tuple(earlier for part in parts for earlier in part.after),
     )
 
 
-def previous(name: str) -> Column:
-    """Inside a calculation: the previous row's ``time`` or input; null on a series' first row."""
-    return F.col(f"_previous_{name}")
+def previous(name: str, rows_back: int = 1) -> Column:
+    """Inside a calculation: an earlier row's ``time`` or input; null before the series starts."""
+    return F.col(f"_back_{rows_back}_{name}")
+
+
+def following(name: str) -> Column:
+    """Inside a calculation: the next row's ``time`` or input; null on the series' last row."""
+    return F.col(f"_next_{name}")
+
+
+def from_row(n: int, value: Column) -> Column:
+    """Inside a calculation: null before the series' ``n``-th row, for n up to the lookback + 1."""
+    return F.when(F.col("_position") >= n, value)
 
 
 def time_order(rows: DataFrame, series: Series = BY_SERIES) -> DataFrame:
@@ -155,7 +179,7 @@ def time_order(rows: DataFrame, series: Series = BY_SERIES) -> DataFrame:
         .count()
         .select(
             *series.block_keys,
-            (F.sum("count").over(in_series.rowsBetween(*SO_FAR)) - F.col("count")).alias("pos"),
+            F.zeroifnull(F.sum("count").over(in_series.rowsBetween(*BEFORE))).alias("pos"),
             F.sum("count").over(in_series.rowsBetween(*WHOLE)).alias("n_rows"),
         )
     )
@@ -181,17 +205,17 @@ def _top_rows(rows: DataFrame, n: int, window: WindowSpec, name: str) -> DataFra
     return ranked.withColumn(name, F.col(name) - 1)
 
 
+def _row_before(
+    inputs: Sequence[str], shift: Callable[[str], Column], window: WindowSpec
+) -> dict[str, Column]:
+    return {f"_back_1_{name}": shift(name).over(window) for name in ("time", *inputs)}
+
+
 def _resumable(total: RunningTotal, given: Sequence[str]) -> RunningTotal:
     saved = [total.name] if total.name in given else []
     return replace(total, step=F.coalesce(*saved, total.step, F.lit(0.0)))
 
 
-def _previous_values(
-    calculation: Calculation, shift: Callable[[str], Column], window: WindowSpec
-) -> dict[str, Column]:
-    return {f"_previous_{name}": shift(name).over(window) for name in ("time", *calculation.inputs)}
-
-
 def _outline(
     blocks: DataFrame, series: Series, calculation: Calculation, totals: Sequence[RunningTotal]
 ) -> DataFrame:
@@ -202,17 +226,14 @@ def _outline(
     """
     newest_first = Window.partitionBy(*series.block_keys).orderBy(F.desc("time"))
     aged = blocks.withColumns(
-        _previous_values(calculation, F.lead, newest_first)
+        _row_before(calculation.inputs, F.lead, newest_first)
         | {"_from_end": F.row_number().over(newest_first)}
     )
     age, opens_block = F.col("_from_end") - 1, previous("time").isNull()
-    inner = {
-        f"_inner_{t.name}": F.sum(F.when(~opens_block, t.step * _power(t.decay, age))).over(
-            newest_first.rowsBetween(*WHOLE)
-        )
-        for t in totals
-    }
-    on_edge = F.col("_from_end") <= max(calculation.lookback, 1)
+    parts = {t.name: F.when(~opens_block, t.step * _power(t.decay, age)) for t in totals}
+    whole_block = newest_first.rowsBetween(*WHOLE)
+    inner = {f"_inner_{name}": F.sum(part).over(whole_block) for name, part in parts.items()}
+    on_edge = F.col("_from_end") <= calculation.lookback
     if totals or calculation.looks_ahead:
         on_edge |= opens_block
     return aged.withColumns(inner | {"_opens_block": opens_block}).where(on_edge)
@@ -227,11 +248,11 @@ def _padding(
 ) -> DataFrame:
     """A copy of each outline row for every other block that has it within reach."""
     in_series = Window.partitionBy(*series.keys).orderBy("time")
-    reach = in_series.rowsBetween(-int(calculation.looks_ahead), max(calculation.lookback, 1))
+    reach = in_series.rowsBetween(-int(calculation.looks_ahead), calculation.lookback)
     from_end, opens_block = F.col("_from_end"), F.col("_opens_block")
     rows_to_block_end = F.sum(F.when(opens_block, from_end)).over(in_series.rowsBetween(*SO_FAR))
     linked = outline.withColumns(
-        _previous_values(calculation, F.lag, in_series)
+        _row_before(calculation.inputs, F.lag, in_series)
         | {
             "_position": rows_to_block_end - from_end,
             "_next_block": F.lead("_block").over(in_series),
@@ -243,40 +264,42 @@ def _padding(
         inner = F.col(f"_inner_{total.name}")
         return F.when(opens_block, total.step).when(from_end == 1, inner).otherwise(0.0)
 
-    linked, neighbours = _accumulate(
-        linked, series.keys, [replace(total, step=block_step(total)) for total in totals]
-    )
-    carried = {f"_carried_{name}": value for name, value in neighbours.totals.items()}
-    copies = linked.withColumns(carried).withColumn("_block", F.explode("_readers"))
+    linked = _accumulate(linked, series.keys, [replace(t, step=block_step(t)) for t in totals])
     is_last_before = F.col("_block") == F.col("_next_block")
-    return copies.select(
+    carried = {t.name: F.when(is_last_before, t.value).otherwise(0.0) for t in totals}
+    return linked.withColumn("_block", F.explode("_readers")).select(
         *columns,
         F.lit(False).alias("_own"),
-        *(F.when(is_last_before, F.col(name)).otherwise(0.0).alias(name) for name in carried),
+        *(value.alias(f"_carried_{name}") for name, value in carried.items()),
     )
 
 
 def _accumulate(
-    rows: DataFrame, keys: Sequence[str], totals: Sequence[RunningTotal]
-) -> tuple[DataFrame, Neighbours]:
-    """Prepare ``rows``, numbered by ``_position``, for evaluating the totals per ``keys``.
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[RunningTotal],
+    other_windows: Callable[[WindowSpec], dict[str, Column]] = lambda _: {},
+) -> DataFrame:
+    """Add the totals per ``keys`` to rows numbered by ``_position``, and any other windows.
 
     A decaying total is a plain running sum of ``step / decay**position``, scaled back afterwards.
     Those weights would overflow, so they start afresh every *lap*, and a row adds the closing sum
     of the lap before its own. Earlier laps weigh less than 1e-62, far below a double's precision.
     """
-    laps = sorted({_lap_length(t.decay) for t in totals if t.decay < 1}, reverse=True)
-    lap_names = [f"_lap_{length}" for length in laps]
+    decaying = {total.name: _lap_length(total.decay) for total in totals if total.decay < 1}
+    laps = {f"_lap_{length}": length for length in sorted(set(decaying.values()), reverse=True)}
     position = F.col("_position")
-    rows = rows.withColumns({n: F.floor(position / length) for n, length in zip(lap_names, laps)})
+    rows = rows.withColumns({lap: F.floor(position / length) for lap, length in laps.items()})
     # Laps rise with time, so naming them in every ordering lets all the windows share one sort.
-    window = Window.partitionBy(*keys).orderBy(*lap_names, "time")
+    order = [*laps, "time"]
+    window = Window.partitionBy(*keys).orderBy(*order)
     so_far, before = window.rowsBetween(*SO_FAR), window.rowsBetween(*BEFORE)
-    values = {t.name: F.sum(t.step).over(so_far) for t in totals if t.decay == 1}
+    windowed = {t.name: F.sum(t.step).over(so_far) for t in totals if t.name not in decaying}
 
-    for depth, (lap, length) in enumerate(zip(lap_names, laps), start=1):
-        members = [t for t in totals if t.decay < 1 and _lap_length(t.decay) == length]
-        in_lap = Window.partitionBy(*keys, *lap_names[:depth]).orderBy(*lap_names[depth:], "time")
+    rescaled = {}
+    for depth, (lap, length) in enumerate(laps.items(), start=1):
+        members = [total for total in totals if decaying.get(total.name) == length]
+        in_lap = Window.partitionBy(*keys, *order[:depth]).orderBy(*order[depth:])
         to_middle = length // 2 - position % length
         rows = rows.withColumns({f"_weight_{t.name}": _power(t.decay, to_middle) for t in members})
         sums = {f"_sum_{t.name}": F.sum(t.step * F.col(f"_weight_{t.name}")) for t in members}
@@ -284,15 +307,15 @@ def _accumulate(
             {name: total.over(in_lap.rowsBetween(*SO_FAR)) for name, total in sums.items()}
             | {f"_ends{lap}": F.lead("time").over(in_lap).isNull()}
         )
-        closing = {
-            name: F.last(F.when(F.col(f"_ends{lap}"), F.col(name)), ignorenulls=True).over(before)
-            for name in (lap, *sums)
-        }
-        adjacent = closing[lap] == F.col(lap) - 1
+        for name in (lap, *sums):
+            at_end = F.when(F.col(f"_ends{lap}"), F.col(name))
+            windowed[f"_closing{name}"] = F.last(at_end, ignorenulls=True).over(before)
+        adjacent = F.col(f"_closing{lap}") == F.col(lap) - 1
         for total, name in zip(members, sums):
-            inherited = F.when(adjacent, closing[name] * total.decay**length).otherwise(0.0)
-            values[total.name] = (F.col(name) + inherited) / F.col(f"_weight_{total.name}")
-    return rows, Neighbours(window, values)
+            inherited = F.when(adjacent, F.col(f"_closing{name}") * total.decay**length)
+            weight = F.col(f"_weight_{total.name}")
+            rescaled[total.name] = (F.col(name) + inherited.otherwise(0.0)) / weight
+    return rows.withColumns(windowed | other_windows(window)).withColumns(rescaled)
 
 
 def _lap_length(decay: float) -> int:

@@ -12,7 +12,7 @@ from candlemill.functions.prices import COMMISSION_TOLERANCE
 from candlemill.functions.times import time_bucket
 from candlemill.operators.indicators import bollinger_bands, ema, macd_hist, rsi
 from candlemill.operators.returns import forward_return, log_return
-from candlemill.operators.series import Calculation, previous, together
+from candlemill.operators.series import Calculation, following, previous, together
 from candlemill.schemas import BAR_KEYS, SERIES_KEYS
 
 # When each indicator reads up, and when down, by what is known at the bar's close.
@@ -98,7 +98,7 @@ def select_strategies(results: DataFrame) -> DataFrame:
 
 def _reading_changes(bars: DataFrame, period: str) -> DataFrame:
     """Per series, period and change of readings: the bars, and the return that followed them."""
-    next_time = Calculation((), lambda rows: {"next_time": rows.following("time")}, looks_ahead=True)
+    next_time = Calculation((), {"next_time": following("time")}, looks_ahead=True)
     indicators = together(
         log_return(), ema(), macd_hist(), rsi(), bollinger_bands(), forward_return(), next_time
     )
@@ -113,7 +113,7 @@ def _reading_changes(bars: DataFrame, period: str) -> DataFrame:
         *BAR_KEYS, "period", "raw_forward_return", mask(0).alias("ups"), mask(1).alias("downs")
     )
     before = {f"{name}_before": F.zeroifnull(previous(name)) for name in ("ups", "downs")}
-    changes = readings.transform(Calculation(("ups", "downs"), lambda _: before))
+    changes = readings.transform(Calculation(("ups", "downs"), before))
     return changes.groupBy(*SERIES_KEYS, "period", "ups", "downs", *before).agg(
         F.count("*").alias("n_bars"), F.zeroifnull(F.sum("raw_forward_return")).alias("earned")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from candlemill.operators.series import Calculation, last_rows, together
 from candlemill.schemas import BAR_COLUMNS, BAR_KEYS, FEATURES, SERIES_KEYS, doubles
 from candlemill.session import cached, concurrently
 from candlemill.sources.folders import read_note, write_note
+from candlemill.sources.tables import save_table
 
 _SLOTS = ("a", "b")
 
@@ -28,7 +30,7 @@ def new_indicator_rows(rows: DataFrame) -> DataFrame:
 class IndicatorTable:
     """An append-only table in folders ``rows/load_no=<n>``, and what each series needs to go on.
 
-    That state is a series' last 20 bars and its running totals, so a load costs what its own bars
+    That state is a series' last few bars and its running totals, so a load costs what its own bars
     cost. It alternates between two folders, and a load counts once its state is marked: a stopped
     load is redone from the state before it, and a finished one is not applied again.
 
@@ -55,11 +57,11 @@ class IndicatorTable:
             return
         indicators = technical_indicators()
         totals = [total.name for total in indicators.totals]
-        expose_totals = Calculation((), lambda rows: rows.totals)
+        expose_totals = Calculation((), {name: F.col(name) for name in totals})
         rows = clean_bars(bars.select(*BAR_COLUMNS)).withColumn("age", F.lit(None).cast("int"))
         if last_load >= 0:
             rows = _continue_from(self._read_state(slot, totals), rows)
-        next_state = self._state_path(next(other for other in _SLOTS if other != slot))
+        next_slot = next(other for other in _SLOTS if other != slot)
 
         with cached(together(indicators, forward_return(), expose_totals)(rows)) as computed:
             current = computed.where("age is null or age = 0").withColumn("is_new", F.isnull("age"))
@@ -67,10 +69,10 @@ class IndicatorTable:
             state = _closing_state(computed, indicators.lookback + 1, totals)
             concurrently(
                 self.spark,
-                lambda: emitted.write.parquet(f"{self.path}/rows/load_no={load_no}", "overwrite"),
-                lambda: state.write.parquet(next_state, "overwrite"),
+                partial(save_table, emitted, f"{self.path}/rows", f"load_no={load_no}"),
+                partial(save_table, state, f"{self.path}/state", next_slot),
             )
-        write_note(self.spark, f"{next_state}/_load", str(load_no))
+        write_note(self.spark, f"{self._state_path(next_slot)}/_load", str(load_no))
 
     def _latest(self) -> tuple[int, str]:
         """The last finished load, or -1, and the slot that holds its state."""

@@ -94,6 +94,6 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaler fitted inside each fold, so that no validation row leaks into it."""
     unscaled = features.unscaled_features(training(stored_series(spark, data_dir)))
-    labelled = features.scale_and_label(unscaled, features.training_scaler(unscaled))
-    usable = features.warmup_trim(labelled).select("symbol", "time", "label")
+    table = features.feature_rows(unscaled, features.training_scaler(unscaled))
+    usable = table.select("symbol", "time", "label")
     return folds.fold_scaler_fit(unscaled, folds.describe_folds(folds.time_series_split(usable)))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.quality import landed_coverage
 from candlemill.plans import ingest
-from candlemill.queries.standing import TRAIN_END, ingest_settings, stored_series, watched
+from candlemill.queries.standing import (
+    TRAIN_END,
+    ingest_settings,
+    landed_lines,
+    stored_series,
+    watched,
+)
 from candlemill.sources import klines
 from candlemill.sources.folders import new_workspace
 from candlemill.sources.series_store import SeriesStore
@@ -15,13 +21,13 @@ from candlemill.sources.tables import read_table, table_path
 
 def kline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed kline as named, typed columns, with the items that the ingest discards."""
-    return klines.kline_scan(_lines(spark, data_dir))
+    return klines.kline_scan(landed_lines(spark, data_dir))
 
 
 def kline_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The landed lines that can't become bars, and why; ``strict`` fails on malformed numbers."""
     output = new_workspace(spark, "quarantine")
-    return ingest.quarantine_klines(_lines(spark, data_dir), output, strict)
+    return ingest.quarantine_klines(landed_lines(spark, data_dir), output, strict)
 
 
 def kline_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +49,13 @@ def ingest_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_configured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that each valid run of the settings table stores, at its own frequency and dates."""
     runs = read_table(spark, data_dir, "run_settings")
-    return ingest.ingest_runs(runs, _lines(spark, data_dir), new_workspace(spark, "runs")).bars
+    return ingest.ingest_runs(runs, landed_lines(spark, data_dir), new_workspace(spark, "runs")).bars
 
 
 def ingest_missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up a copy of the bar store with the watched series that it lacks; a row per series."""
     store = _copy_of(read_table(spark, data_dir, "bars"))
-    return ingest.top_up(store, _lines(spark, data_dir), ingest_settings(spark, data_dir))
+    return ingest.top_up(store, landed_lines(spark, data_dir), ingest_settings(spark, data_dir))
 
 
 def holdout_refresh(
@@ -57,21 +63,17 @@ def holdout_refresh(
 ) -> DataFrame:
     """Move the watched pairs' holdouts in a copy of the bar store to a new run date."""
     store = _copy_of(stored_series(spark, data_dir))
-    return ingest.refresh_holdouts(store, _lines(spark, data_dir), watched(spark, data_dir), as_of)
+    return ingest.refresh_holdouts(store, landed_lines(spark, data_dir), watched(spark, data_dir), as_of)
 
 
 def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed klines into a copy of the bar store; every bar with its outcome."""
     table = ingest.create_bar_table(stored_series(spark, data_dir), new_workspace(spark, "store"))
-    return ingest.upsert_klines(table, _lines(spark, data_dir), TRAIN_END)
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "kline_lines")
+    return ingest.upsert_klines(table, landed_lines(spark, data_dir), TRAIN_END)
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return klines.accepted(klines.check_lines(_lines(spark, data_dir)))
+    return klines.accepted(klines.check_lines(landed_lines(spark, data_dir)))
 
 
 def _copy_of(bars: DataFrame) -> SeriesStore:

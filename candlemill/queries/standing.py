@@ -8,7 +8,8 @@ from candlemill.operators.selection import clean_bars, watched_pairs
 from candlemill.settings import IngestSettings
 from candlemill.sources.bar_files import unpack_lines
 from candlemill.sources.folders import new_workspace
-from candlemill.sources.tables import read_table
+from candlemill.sources.klines import read_landed
+from candlemill.sources.tables import read_table, table_path
 
 # The pair that single-pair research studies.
 RESEARCH_PAIR = "ZORVDUXT"
@@ -28,6 +29,11 @@ def ingest_settings(spark: SparkSession, data_dir: str) -> IngestSettings:
     return IngestSettings(watched(spark, data_dir), "Minutely", TRAIN_START, TRAIN_END, RUN_DATE)
 
 
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw klines as they landed."""
+    return read_landed(spark, table_path(data_dir, "kline_lines"))
+
+
 def stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar store as clean series."""
     return clean_bars(read_table(spark, data_dir, "bars"))

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
-from candlemill.operators.features import scale_and_label, unscaled_features, warmup_trim
+from candlemill.operators.features import feature_rows, unscaled_features
 from candlemill.operators.indicators import technical_indicators
 from candlemill.operators.selection import holdout, training
 from candlemill.plans.features import load_scaler, save_scaler
 from candlemill.plans.incremental import IndicatorTable
 from candlemill.plans.research import fit_logistic
-from candlemill.queries.standing import stored_series, watched
+from candlemill.queries.standing import landed_lines, stored_series, watched
 from candlemill.sources.folders import new_workspace
 from candlemill.sources.tables import read_table
 from candlemill.streaming.bars import direction_score_table, follow, labelled_feature_table
@@ -73,14 +73,13 @@ def stream_direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     unscaled = unscaled_features(training(stored_series(spark, data_dir)))
     save_scaler(unscaled, output)
     scaler = load_scaler(spark, output)
-    models = fit_logistic(warmup_trim(scale_and_label(unscaled, scaler)), output)
+    models = fit_logistic(feature_rows(unscaled, scaler), output)
     table = direction_score_table(spark, output, scaler, models)
     return _replay_bars(table, holdout(read_table(spark, data_dir, "bars")))
 
 
 def _replay_klines(job: KlineIngest, data_dir: str) -> None:
-    lines = read_table(job.spark, data_dir, "kline_lines")
-    replay(lines, schemas.KLINE_LINES, "fetched_at", job.start)
+    replay(landed_lines(job.spark, data_dir), schemas.KLINE_LINES, "fetched_at", job.start)
 
 
 def _replay_bars(table: IndicatorTable, bars: DataFrame) -> DataFrame:

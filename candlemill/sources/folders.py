@@ -6,8 +6,14 @@ Everything goes through Hadoop's ``FileSystem``, so a path may be any URI that S
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_ONE_SPLIT_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +35,13 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that doesn't try dictionaries on measurements, which halves its work."""
+    repetitive = (name for name, kind in rows.dtypes if kind in ("string", "int", "bigint"))
+    options = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
+    return rows.write.format("parquet").option("parquet.enable.dictionary", False).options(**options)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -37,7 +50,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_workspace(spark, purpose)
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -47,9 +60,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether Spark completed a write to ``path``."""
-    return exists(spark, f"{path}/_SUCCESS")
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings or results as a table that lives in the plan and needs no job."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def read_if_present(
@@ -57,10 +72,19 @@ def read_if_present(
 ) -> DataFrame:
     """The table at ``path`` with its declared schema; empty if nothing has been written yet."""
     if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return small_table(spark, [], schema)
     return spark.read.load(path, file_format, schema, **options)
 
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows that are costly to parse over all cores, if ``path`` is too small to be split."""
+    system, location = _resolve(rows.sparkSession, path)
+    matches = system.globStatus(location)
+    if len(matches) == 1 and matches[0].isFile() and matches[0].getLen() < _ONE_SPLIT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file without starting a Spark job."""
     system, location = _resolve(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.functions.times import nests_in, time_bucket, utc_date
 from candlemill.sources.folders import read_if_present, read_note, write_note
-from candlemill.sources.tables import in_file_order
+from candlemill.sources.tables import save_table, write_by_folder
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class PeriodTable:
         if not periods or self._note("staged") == change:
             return
         merged = combine(self.read(periods)).select(*self._columns())
-        merged.write.mode("overwrite").parquet(f"{self.path}/stage")
+        save_table(merged, self.path, "stage")
         write_note(self.spark, f"{self.path}/_staged", change)
         self.recover()
 
@@ -72,8 +72,8 @@ class PeriodTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the periods that ``rows`` fall in. For rows that can be derived again."""
         placed = rows.select(*self._columns(), self._period().alias("period"))
-        writer = in_file_order(placed, ["period"], ["symbol", "time"]).write.partitionBy("period")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/data", "overwrite")
+        data = f"{self.path}/data"
+        write_by_folder(placed, data, ["period"], ["symbol", "time"], keep_others=True)
 
     def _period(self) -> Column:
         return utc_date(time_bucket("time", self.period))

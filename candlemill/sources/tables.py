@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
+from candlemill.sources.folders import parquet_writer
 
 INPUT_SCHEMAS = {
     "bars": schemas.BARS,
@@ -32,7 +33,7 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
     Running the job again replaces that table and leaves the rest of the folder alone.
     """
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    parquet_writer(rows).save(f"{folder}/{name}", mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
@@ -47,3 +48,12 @@ def in_file_order(rows: DataFrame, folders: Sequence[str], order: Sequence[str])
     Rebalancing gives a small folder one file and splits a large one over many tasks.
     """
     return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+
+
+def write_by_folder(
+    rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str], keep_others: bool
+) -> None:
+    """Write a partitioned Parquet table, replacing it whole or only the folders that get rows."""
+    writer = parquet_writer(in_file_order(rows, folders, order)).partitionBy(*folders)
+    scope = "dynamic" if keep_others else "static"
+    writer.option("partitionOverwriteMode", scope).save(path, mode="overwrite")

@@ -5,16 +5,18 @@ Batches must ascend in time; repeats may come at any point. Each batch is a load
 code, and a busy series is spread over many tasks rather than held as one state-store group.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.prices import COMMISSION_TOLERANCE
 from candlemill.models.logistic import LogisticModels
-from candlemill.operators.features import scale_and_label, warmup_trim
+from candlemill.operators.features import feature_rows
 from candlemill.operators.metrics import predicted_class
 from candlemill.operators.scaling import Scaler
 from candlemill.plans.incremental import IndicatorTable
-from candlemill.schemas import FEATURE_TABLE_COLUMNS, FEATURES
+from candlemill.schemas import FEATURES
 from candlemill.streaming.feeds import CATCH_UP, Trigger, for_each_batch
 
 
@@ -27,11 +29,7 @@ def labelled_feature_table(
     spark: SparkSession, path: str, scaler: Scaler, commission_tol: float = COMMISSION_TOLERANCE
 ) -> IndicatorTable:
     """A table of feature rows under a frozen scaler. A bar is added once its next has arrived."""
-
-    def emit(rows: DataFrame) -> DataFrame:
-        labelled = scale_and_label(rows, scaler, commission_tol)
-        return warmup_trim(labelled).select(*FEATURE_TABLE_COLUMNS)
-
+    emit = partial(feature_rows, scaler=scaler, commission_tol=commission_tol)
     return IndicatorTable(spark, path, emit)
 
 

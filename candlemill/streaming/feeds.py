@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators.selection import time_slices
-from candlemill.sources.folders import new_workspace
+from candlemill.sources.folders import new_workspace, parquet_writer
 
 # Keyword arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``.
 Trigger = Mapping[str, Any]
@@ -49,5 +49,5 @@ def replay(
     shares = [batch / n_batches for batch in range(1, n_batches)]
     cuts = history.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01)
     for batch in time_slices(history, arrival, [F.timestamp_micros(F.lit(int(c))) for c in cuts]):
-        batch.write.parquet(inbox, "append")
+        parquet_writer(batch).save(inbox, mode="append")
         start(read_inbox(spark, inbox, schema)).awaitTermination()

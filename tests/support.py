@@ -18,6 +18,7 @@ from candlemill import schemas
 from candlemill.sources.tables import INPUT_SCHEMAS
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
+GOLDEN_CLOSES = [100 + i * i % 11 + i // 4 for i in range(30)]
 
 
 def at(minute, start=START):
@@ -50,6 +51,20 @@ def frame(spark, rows, schema=schemas.BARS):
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def planted_rows(spark, n, symbol="AB", split="train", seed=0):
+    """A feature table whose label follows ``log_return``, with realistic unscaled bar numbers."""
+    rng = np.random.default_rng(seed)
+    prices = random_walk(n, seed, level=30_000)[:, None] * rng.normal(1, 1e-4, (n, 4))
+    numbers = np.insert(prices, 2, rng.lognormal(18, 1, n), axis=1)
+    features = rng.normal(size=(n, 10))
+    ahead = features[:, 0] + rng.normal(0, 0.5, n)
+    rows = [
+        (symbol, split, at(i), *numbers[i], *features[i], ahead[i], int(ahead[i] > 0))
+        for i in range(n)
+    ]
+    return frame(spark, rows, schemas.FEATURE_TABLE)
+
+
 def payload(time, close, high=None, low=None, volume=1):
     millis = int(time.timestamp() * 1000)
     numbers = [close, close if high is None else high, close if low is None else low, close, volume]
