@@ -1,15 +1,18 @@
 """Building small inputs, and comparing results. All rows built here are made up."""
 
 import json
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,6 +94,27 @@ def file_contents(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def stopping(owner, name, partly=None):
+    """Expect the block's job to be stopped on reaching ``owner.name``.
+
+    ``partly`` is given the real function and its arguments, to do the part that comes before.
+    """
+    real = getattr(owner, name)
+
+    def stop(*arguments):
+        if partly:
+            partly(real, *arguments)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def then_stop(real, *arguments):
+    real(*arguments)
+
+
 @cache
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
