@@ -30,9 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Store training and holdout bars from landed klines, and report each pair's volatility."""
-    stored = ingest.ingest_bars(
-        spark, given.settings, given.landing, given.output, strict=given.strict, refresh=given.refresh
-    )
+    options = {"strict": given.strict, "refresh": given.refresh}
+    stored = ingest.ingest_bars(spark, given.settings, given.landing, given.output, **options)
     return stored.volatility.orderBy("symbol")
 
 

@@ -44,3 +44,8 @@ def parse_integer(text: Column) -> Column:
 def varies(deviation: Column, size: Column) -> Column:
     """Whether a standard deviation is more than the rounding error of numbers of that size."""
     return deviation > size * ROUNDING
+
+
+def without_noise(share: Column) -> Column:
+    """A sum near the unit interval rounded, so that the order of its terms decides no tie."""
+    return F.rint(share * (1 / ROUNDING)) / (1 / ROUNDING)

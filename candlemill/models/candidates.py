@@ -71,7 +71,7 @@ Candidate = Logistic | Ensemble
 
 
 def grid(kind: type[Candidate], **axes: Sequence) -> tuple[Candidate, ...]:
-    """Every combination of the axes, the last varying fastest. A candidate's number is its place."""
+    """Every combination of the axes, the last varying fastest, to be numbered from 0."""
     return tuple(kind(**dict(zip(axes, values))) for values in itertools.product(*axes.values()))
 
 

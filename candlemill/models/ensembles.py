@@ -14,7 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +22,20 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from candlemill.functions.numbers import without_noise
 from candlemill.models import mllib
 from candlemill.models.candidates import DEFAULT_SEED, BoostedTrees, Ensemble, RandomForest
-from candlemill.models.examples import Examples, class_counts, input_matrix, sample_id
+from candlemill.models.examples import Examples, class_counts, input_matrix, sample_id, tree_inputs
 from candlemill.models.trees import Trees, grow_boosted, grow_forest
-from candlemill.schemas import MODEL_INPUTS
+from candlemill.schemas import MODEL_INPUTS, SERIES_KEYS
 from candlemill.sources.folders import materialize, read_note, write_note
 from candlemill.sources.tables import save_table
 
-# The most rows that a task is given: 60 MB of inputs, and a few times that while trees grow.
-TASK_ROWS = 500_000
+# The most rows that a task is given: 60 MB of inputs, and about ten times that while trees grow.
+TASK_ROWS = 1_000_000
 _TREES_PER_TASK = 50
+_TREES_PER_REFIT_TASK = 10
+_PAIRS_PER_PARTITION = 50
 
 _VOTES = pa.schema(
     [
@@ -125,7 +128,7 @@ def cross_predict(
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Each candidate's ``score`` for every validation row, from a model of the rows before it."""
-    tasks = [(fold, work) for fold in range(n_folds) for work in _divide(candidates, _TREES_PER_TASK)]
+    tasks = list(product(range(n_folds), _divide(candidates, _TREES_PER_TASK)))
     tasks.sort(key=lambda task: -(task[0] + 1) * task[1].effort)
 
     def run(table: pa.Table) -> pa.Table:
@@ -149,15 +152,14 @@ def cross_predict(
         split_rows.where("pos = 0").agg(F.count_if(fits_a_task), F.count_if(~fits_a_task)).first()
     )
     dealt = _deal(split_rows.where(fits_a_task), [fold for fold, _ in tasks], n_short, inputs)
-    # Rounding keeps the order in which shares are added from deciding a vote of exactly one half.
     scores = (
         dealt.applyInArrow(run, from_arrow_schema(_VOTES))
         .groupBy("sample_id", "symbol", "fold", "candidate", "label")
-        .agg((F.rint(F.sum("share") * 1e12) / 1e12).alias("score"))
+        .agg(without_noise(F.sum("share")).alias("score"))
     )
     if n_long:
-        long_pairs = split_rows.where(~fits_a_task)
-        return scores.unionByName(mllib.cross_predict(long_pairs, candidates, n_folds, seed, inputs))
+        rest = split_rows.where(~fits_a_task)
+        return scores.unionByName(mllib.cross_predict(rest, candidates, n_folds, seed, inputs))
     return scores
 
 
@@ -182,31 +184,31 @@ class TreeTable:
         about = {"inputs": list(self.inputs), "n_trees": self.n_trees, "boosted": self.boosted}
         write_note(self.trees.sparkSession, f"{folder}/trees/_about.json", json.dumps(about))
 
-    def score(self, rows: DataFrame, keys: Sequence[str] = ("symbol", "split", "time")) -> DataFrame:
-        """Add the ``probability`` of label 1 to rows that ``keys`` tell apart.
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1 to rows of a feature table.
 
-        Each task meets one part of the trees with one shard of the rows.
+        Each task meets one part of the trees with one shard of the rows, and Spark adds them up.
         """
-        inputs = self.inputs
+        inputs, keys = self.inputs, [*SERIES_KEYS, "sample_id"]
 
         def add_up(shard: pa.Table, part: pa.Table) -> pa.Table:
-            x, total = input_matrix(shard, inputs), np.zeros(len(shard))
-            for index in range(len(part)):
-                n_trees, depth, *nodes = (part[name][index] for name in Trees._fields)
-                trees = Trees(n_trees.as_py(), depth.as_py(), *(n.values.to_numpy() for n in nodes))
-                total += trees.totals_by_depth(x)[-1]
-            return pa.table({"_row": shard["_row"], "total": total})
-
-        identified = rows.withColumn("_row", F.to_json(F.struct(*keys, sample_id())))
-        n_shards, last_part = rows.count() // TASK_ROWS + 1, self.trees.agg(F.max("part")).first()[0]
-        shard = F.pmod(F.hash("_row"), F.lit(n_shards)).alias("shard")
-        shards = identified.select("_row", *inputs, shard, _each_up_to(last_part).alias("part"))
+            x = input_matrix(shard, inputs)
+            total = sum(trees.totals_by_depth(x)[-1] for trees in _stored_trees(part))
+            return shard.select(keys).append_column("total", pa.array(total))
+
+        n_shards = rows.count() // TASK_ROWS + 1
+        (last_part,) = self.trees.agg(F.max("part")).first()
+        identified = rows.select("*", sample_id())
+        shards = identified.select(*keys, *tree_inputs(inputs)).withColumns(
+            {"shard": F.pmod(F.hash(*keys), F.lit(n_shards)), "part": _each_up_to(last_part)}
+        )
         parts = self.trees.withColumn("shard", _each_up_to(n_shards - 1))
         met = shards.groupBy("part", "shard").cogroup(parts.groupBy("part", "shard"))
+        totals = met.applyInArrow(add_up, shards.select(*keys).schema.add("total", "double"))
         total = F.sum("total")
         probability = 1 / (1 + F.exp(-total)) if self.boosted else total / self.n_trees
-        scores = met.applyInArrow(add_up, "_row string, total double").groupBy("_row")
-        return identified.join(scores.agg(probability.alias("probability")), "_row").drop("_row")
+        scores = totals.groupBy(*keys).agg(without_noise(probability).alias("probability"))
+        return identified.join(scores, keys).select(*rows.columns, "probability")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the split gain: per split if boosted, otherwise in total."""
@@ -233,7 +235,7 @@ def refit(
         return None
     if n_rows > task_rows:
         return mllib.PipelineEnsemble.fit(rows, candidate, seed, inputs)
-    parts = _divide([candidate], _TREES_PER_TASK // 5)
+    parts = _divide([candidate], _TREES_PER_REFIT_TASK)
 
     def run(table: pa.Table) -> pa.Table:
         part = table["task"][0].as_py()
@@ -266,21 +268,26 @@ def _divide(candidates: Sequence[Ensemble], trees_per_task: int) -> list[_Work]:
     return pieces
 
 
-def _deal(rows: DataFrame, folds: Sequence[int], n_pairs: int, inputs: Sequence[str]) -> GroupedData:
+def _deal(
+    rows: DataFrame, folds: Sequence[int], n_pairs: int, inputs: Sequence[str]
+) -> GroupedData:
     """Group by pair and ``task``, giving task ``i`` the rows that fold ``folds[i]`` uses.
 
     The groups are few and costly, so they get partitions by number rather than by hash.
     """
-    width = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = max(1, min(n_pairs, math.ceil(width / len(folds))))
-    copies = rows.select(
-        "symbol", sample_id(), "segment", "label", *inputs,
-        F.posexplode(F.lit(list(folds))).alias("task", "fold"),
-    )
+    to_fill_cores = math.ceil(4 * rows.sparkSession.sparkContext.defaultParallelism / len(folds))
+    lanes = max(1, min(n_pairs, to_fill_cores), n_pairs // _PAIRS_PER_PARTITION)
+    tasks = F.posexplode(F.lit(list(folds))).alias("task", "fold")
+    copies = rows.select("symbol", sample_id(), "segment", "label", *tree_inputs(inputs), tasks)
     slot = F.col("task") * lanes + F.pmod(F.hash("symbol"), F.lit(lanes))
     placed = copies.where("segment <= fold + 1").withColumn("slot", slot)
     return placed.repartitionById(len(folds) * lanes, "slot").groupBy("slot", "symbol")
 
 
+def _stored_trees(table: pa.Table) -> Iterator[Trees]:
+    for n_trees, depth, *nodes in zip(*(table[name] for name in Trees._fields)):
+        yield Trees(n_trees.as_py(), depth.as_py(), *(column.values.to_numpy() for column in nodes))
+
+
 def _each_up_to(last: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(last)))

@@ -29,6 +29,11 @@ def class_counts(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
 
 
+def tree_inputs(inputs: Sequence[str]) -> list[Column]:
+    """The inputs in single precision, so that no tree splits on mere rounding noise."""
+    return [F.expr(f"float(`{name}`) as `{name}`") for name in inputs]
+
+
 def input_matrix(table: pa.Table, inputs: Sequence[str]) -> np.ndarray:
     """The named columns side by side, one row per example."""
     return np.column_stack([table[name].to_numpy() for name in inputs])

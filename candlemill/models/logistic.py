@@ -8,7 +8,6 @@ live in a DataFrame throughout, so neither their number nor a pair's length is l
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,17 +56,20 @@ def fit_folds(
     n_shards = F.ceil(F.col("n_rows") / shard_rows)
     # Rows are dealt by hash, so that the first shard is a sample of the whole history.
     shard = F.when(F.col("pos") == 0, 0).otherwise(F.pmod(F.xxhash64("time"), n_shards))
-    shards = split_rows.select(
-        "symbol", shard.alias("shard"), n_shards.alias("n_shards"), sample_id(), "segment", "label",
-        *inputs,
+    shards = split_rows.withColumns({"shard": shard, "n_shards": n_shards}).select(
+        "symbol", "shard", "n_shards", sample_id(), "segment", "label", *inputs
     )
-    start = partial(_start, candidates=candidates, n_folds=n_folds, inputs=inputs)
-    width = split_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    first = shards.where("shard = 0").repartition(int(width), "symbol").groupBy("symbol")
-    models = materialize(first.applyInArrow(lambda t: start(t), from_arrow_schema(_STATE)), "models")
+
+    def start(first_shard: pa.Table) -> pa.Table:
+        return _start(first_shard, candidates, n_folds, inputs)
+
+    # Solving costs far more than the rows' size suggests, so Spark mustn't coalesce these tasks.
+    cores = split_rows.sparkSession.sparkContext.defaultParallelism
+    first_shards = shards.where("shard = 0").repartition(cores, "symbol").groupBy("symbol")
+    models = materialize(first_shards.applyInArrow(start, from_arrow_schema(_STATE)), "models")
 
     if not models.where("not done").isEmpty():
-        long_pairs = shards.where("n_shards > 1").repartition(int(width), "symbol", "shard")
+        long_pairs = shards.where("n_shards > 1").repartition("symbol", "shard")
         with cached(long_pairs.sortWithinPartitions("symbol", "shard")) as placed:
             models = _descend(models, placed, inputs)
     return _coefficients(models, len(inputs))
@@ -143,10 +145,10 @@ def _start(
     models = []
     for fold in range(n_folds):
         *_, x, y = examples.training(fold)
-        centre = x.mean(axis=0)
+        centre, zeros = x.mean(axis=0), np.zeros(len(inputs) + 1)
         for number, candidate in enumerate(candidates):
             l1 = candidate.penalty == "l1"
-            descent = Descent.starting_at(candidate.c * n_shards, l1, centre, np.zeros(len(inputs) + 1))
+            descent = Descent.starting_at(candidate.c * n_shards, l1, centre, zeros)
             for _ in range(_MAX_STEPS):
                 descent.advance(loss_sums(x, y, centre, descent.trial))
                 if descent.done:

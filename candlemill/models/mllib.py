@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.models.candidates import DEFAULT_SEED, Ensemble, RandomForest
-from candlemill.models.examples import PREDICTIONS, class_counts, sample_id
+from candlemill.models.examples import PREDICTIONS, class_counts, sample_id, tree_inputs
 from candlemill.models.trees import N_BINS
 from candlemill.schemas import MODEL_INPUTS
-from candlemill.session import cached, concurrently
-from candlemill.sources.folders import new_workspace, read_if_present, shared_folder
+from candlemill.session import concurrently
+from candlemill.sources.folders import checkpoint, new_workspace, read_if_present
 
 _LEAST_PARTITION_ROWS = 15_000
 _MOST_PARTITION_ROWS = 1_000_000
@@ -45,13 +45,12 @@ class PipelineEnsemble:
         n_rows, n_positive = class_counts(rows)
         if n_positive in (0, n_rows):
             return None
-        # Boosting cuts its lineage with checkpoints, which need the folder to be set.
-        shared_folder(rows.sparkSession)
         placed = rows.repartition(_partitions(n_rows), "symbol", "time")
+        ordered = placed.sortWithinPartitions("time", "symbol")
+        examples = checkpoint(ordered.select(*tree_inputs(inputs), "label"))
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="_inputs")
-        stages = [assembler, _learner(candidate, seed, len(inputs))]
-        with cached(placed.sortWithinPartitions("time", "symbol").select(*inputs, "label")) as data:
-            return cls(Pipeline(stages=stages).fit(data))
+        pipeline = Pipeline(stages=[assembler, _learner(candidate, seed, len(inputs))])
+        return cls(pipeline.fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PipelineEnsemble":
@@ -87,7 +86,7 @@ def cross_predict(
     by_pair = spark.read.schema(split_rows.schema).parquet(f"{folder}/rows")
 
     def predict(pair: DataFrame, path: str, fold: int, number: int) -> None:
-        train, valid = pair.where(F.col("segment") <= fold), pair.where(F.col("segment") == fold + 1)
+        train, valid = pair.where(f"segment <= {fold}"), pair.where(f"segment = {fold + 1}")
         model = PipelineEnsemble.fit(train, candidates[number], seed, inputs)
         if model:
             scored = model.score(valid)

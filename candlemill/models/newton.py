@@ -71,7 +71,8 @@ class Descent:
             target = _lasso(hessian, gradient, trial, penalised)
         else:
             target = trial - _solve(hessian + np.diag(penalised), gradient + penalised * trial)
-        self.weights, self.direction, self.objective, self.step = trial, target - trial, objective, 1
+        self.weights, self.objective = trial, objective
+        self.direction, self.step = target - trial, 1.0
         self.promised = self._penalty(trial) - self._penalty(target) - gradient @ self.direction
         self.done = bool(self.promised <= _TOLERANCE * objective)
 

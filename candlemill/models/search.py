@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.numbers import without_noise
 from candlemill.models import ensembles, logistic
 from candlemill.models.candidates import DEFAULT_SEED, Candidate, Logistic, describe
 from candlemill.models.ensembles import TreeTable
@@ -66,7 +67,7 @@ def score_folds(predictions: DataFrame, folds: DataFrame, metric: str = "macro_f
     all_folds = Window.partitionBy(*CANDIDATE_KEYS).orderBy("fold").rowsBetween(*WHOLE)
     all_defined = F.every(F.col("score").isNotNull()).over(all_folds)
     averaged = scores.repartition("symbol", "family").withColumn(
-        "mean_score", F.when(all_defined, F.avg("score").over(all_folds))
+        "mean_score", F.when(all_defined, without_noise(F.avg("score").over(all_folds)))
     )
     return metrics.mark_best(averaged, ["symbol", "family"])
 

@@ -7,12 +7,15 @@ value ``target / (weight + ridge)``, and is worth ``target**2 / (weight + ridge)
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 N_BINS = 64
 _LEAST_GAIN = 1e-9
+_BOOSTING_RIDGE = 1.0
+_BOOSTING_LEAST_WEIGHT = 1.0
 # Trees are grown side by side up to this many rows in all, which spreads NumPy's call overhead.
 _ROWS_AT_ONCE = 60_000
 
@@ -38,101 +41,160 @@ class Trees(NamedTuple):
         return totals
 
 
+class _Level(NamedTuple):
+    """The rows that have reached a level: where each is, and what it adds to its node's sums."""
+
+    row: np.ndarray
+    node: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+
+
+# Per node: the best feature, its threshold and the gain.
+_Splits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 def grow_forest(
     x: np.ndarray, y: np.ndarray, n_trees: int, depth: int, min_leaf: int, rng: np.random.Generator
 ) -> Iterator[Trees]:
     """Trees on bootstrap samples, a few at a time. A node's value is its share of label 1."""
-    n, width = x.shape
+    n, at_once = len(y), max(1, _ROWS_AT_ONCE // len(y))
     ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in x.T])
-
-    def best_splits(rows, node, target, weight, node_target, node_weight):
-        sizes = np.bincount(node)
-        starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(len(rows))
-        n_left = place - starts[owner] + 1
-        allowed = np.minimum(n_left, sizes[owner] - n_left) >= min_leaf
-        totals = node_target[owner], node_weight[owner]
-        earlier = [(np.cumsum(sums) - sums)[owner] for sums in (node_target, node_weight)]
-        best = np.zeros(len(sizes), int), np.zeros(len(sizes)), np.zeros(len(sizes))
-        for feature in rng.random((width, len(sizes))).argsort(axis=0)[: math.isqrt(width)]:
-            bits = len(rows).bit_length()
-            keys = np.sort((node * n + ranks[feature[node], rows]) << bits | place)
-            order, keys = keys & ((1 << bits) - 1), keys >> bits
-            left = np.cumsum(target[order]) - earlier[0], np.cumsum(weight[order]) - earlier[1]
-            gains = _gain(*left, *totals, 1e-300) * (allowed & (keys != np.roll(keys, -1)))
-            gain = np.maximum.reduceat(gains, starts)
-            at = np.minimum.reduceat(np.where(gains == gain[owner], place, len(rows)), starts)
-            below, above = (x[rows[order.take(at + i, mode="clip")], feature] for i in (0, 1))
-            middle = np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
-            best = [np.where(gain > best[2], *pair) for pair in zip((feature, middle, gain), best)]
-        return best
-
-    at_once = max(1, _ROWS_AT_ONCE // n)
     for done in range(0, n_trees, at_once):
-        count = min(at_once, n_trees - done)
-        draws = np.bincount((rng.integers(n, size=(count, n)) + n * np.arange(count)[:, None]).ravel())
-        drawn = np.flatnonzero(draws)
-        (tree, rows), weight = np.divmod(drawn, n), draws[drawn].astype(float)
-        yield _grow(x, rows, tree, weight * y[rows], weight, depth, 0.0, best_splits)[0]
+        (own_rng,) = rng.spawn(1)
+        samples = own_rng.integers(n, size=(min(at_once, n_trees - done), n))
+        draws = np.stack([np.bincount(sample, minlength=n) for sample in samples])
+        tree, row = draws.nonzero()
+        weight = draws[tree, row].astype(float)
+        split = partial(_sorted_splits, x, ranks, min_leaf, own_rng)
+        yield _grow(x, _Level(row, tree, weight * y[row], weight), depth, 0.0, split)[0]
 
 
 def grow_boosted(
     x: np.ndarray, y: np.ndarray, n_rounds: int, depth: int, learning_rate: float
 ) -> Iterator[Trees]:
     """One tree per round. Values are log odds; the first tree includes the base rate."""
-    n, width = x.shape
-    edges = np.quantile(x, np.arange(1, N_BINS + 1) / N_BINS, axis=0, method="lower").T
-    cells = np.column_stack([i * N_BINS + edges[i].searchsorted(x[:, i]) for i in range(width)])
-
-    def best_splits(rows, node, target, weight, node_target, node_weight):
-        k = len(node_target)
-        index = (cells[rows] + (node * (width * N_BINS))[:, None]).ravel()
-        left = [
-            np.bincount(index, np.repeat(part, width), k * width * N_BINS)
-            .reshape(-1, N_BINS).cumsum(axis=1).reshape(k, -1)
-            for part in (target, weight)
-        ]
-        gains = _gain(*left, node_target[:, None], node_weight[:, None], 1.0)
-        gains *= np.minimum(left[1], node_weight[:, None] - left[1]) >= 1
-        best = gains.argmax(axis=1)
-        return best // N_BINS, edges.flat[best], gains[np.arange(k), best]
-
+    histograms, row = _Histograms(x), np.arange(len(y))
     share = np.clip(y.mean(), 1e-15, 1 - 1e-15)
-    base, rows = math.log(share / (1 - share)), np.arange(n)
-    margin = np.full(n, base)
+    base = math.log(share / (1 - share))
+    margin = np.full(len(y), base)
     for _ in range(n_rounds):
         p = 1 / (1 + np.exp(-margin))
-        tree, fitted = _grow(x, rows, 0 * rows, y - p, p * (1 - p), depth, 1.0, best_splits)
+        root = _Level(row, np.zeros_like(row), y - p, p * (1 - p))
+        tree, fitted = _grow(x, root, depth, _BOOSTING_RIDGE, histograms.best_splits)
         margin += learning_rate * fitted
         yield tree._replace(value=base + learning_rate * tree.value)
         base = 0.0
 
 
-def _gain(left_target, left_weight, target, weight, ridge: float) -> np.ndarray:
-    left = left_target**2 / (left_weight + ridge)
-    right = (target - left_target) ** 2 / (weight - left_weight + ridge)
-    return left + right - target**2 / (weight + ridge)
-
-
 def _grow(
-    x, rows, node, target, weight, depth: int, ridge: float, best_splits: Callable
+    x: np.ndarray,
+    level: _Level,
+    depth: int,
+    ridge: float,
+    best_splits: Callable[[_Level, np.ndarray], _Splits],
 ) -> tuple[Trees, np.ndarray]:
     """Split the nodes level by level. Also returns the value of the last leaf each row reached."""
     levels, first, fitted = [], 0, np.zeros(len(x))
-    while len(rows):
-        sums = np.bincount(node, target), np.bincount(node, weight)
-        k, value = len(sums[0]), sums[0] / (sums[1] + ridge)
-        fitted[rows] = value[node]
-        feature, threshold, gain = np.zeros(k, int), np.zeros(k), np.zeros(k)
-        if len(levels) < depth:
-            feature, threshold, gain = best_splits(rows, node, target, weight, *sums)
+    while len(level.row):
+        sums = np.stack([np.bincount(level.node, part) for part in (level.target, level.weight)])
+        k, value = sums.shape[1], sums[0] / (sums[1] + ridge)
+        fitted[level.row] = value[level.node]
+        is_last = len(levels) == depth
+        feature, threshold, gain = _no_splits(k) if is_last else best_splits(level, sums)
         splits = gain > _LEAST_GAIN
         child = 2 * (np.cumsum(splits) - 1)
         left = first + np.where(splits, k + child, np.arange(k))
         levels.append((feature, np.where(splits, threshold, np.inf), left, value, gain * splits))
         first += k
         if not splits.all():
-            moving = np.flatnonzero(splits[node])
-            rows, node, target, weight = rows[moving], node[moving], target[moving], weight[moving]
-        node = child[node] + (x[rows, feature[node]] > threshold[node])
+            moving = np.flatnonzero(splits[level.node])
+            level = level._make(column[moving] for column in level)
+        goes_right = x[level.row, feature[level.node]] > threshold[level.node]
+        level = level._replace(node=child[level.node] + goes_right)
     return Trees(len(levels[0][0]), len(levels) - 1, *map(np.concatenate, zip(*levels))), fitted
+
+
+def _sorted_splits(
+    x: np.ndarray,
+    ranks: np.ndarray,
+    min_leaf: int,
+    rng: np.random.Generator,
+    level: _Level,
+    sums: np.ndarray,
+) -> _Splits:
+    """Try every cut of a few random features per node, with one sort of all nodes' rows per try.
+
+    With targets measured from their node's mean, a cut gains ``left**2 * w / (w_left * w_right)``.
+    """
+    (n, width), sizes = x.shape, np.bincount(level.node)
+    place, bits = np.arange(len(level.row)), len(level.row).bit_length()
+    starts = np.cumsum(sizes) - sizes
+    n_left = place + 1 - np.repeat(starts, sizes)
+    allowed = np.minimum(n_left, np.repeat(sizes, sizes) - n_left) >= min_leaf
+    excess = level.target - level.weight * (sums[0] / sums[1])[level.node]
+    weight, weight_before = np.repeat(sums[1], sizes), np.repeat(sums[1].cumsum() - sums[1], sizes)
+    # Sorting one integer that packs node, rank and place is several times faster than an argsort.
+    unranked = (level.node * n << bits) + place
+
+    best = _no_splits(len(sizes))
+    for feature in rng.random((width, len(sizes))).argsort(axis=0)[: math.isqrt(width)]:
+        packed = np.sort(unranked + (ranks.take((feature * n)[level.node] + level.row) << bits))
+        keys, order = packed >> bits, packed & ((1 << bits) - 1)
+        left, left_weight = excess[order].cumsum(), level.weight[order].cumsum() - weight_before
+        left *= allowed & (keys != np.roll(keys, -1))
+        gains = left**2 / (left_weight * (weight - left_weight) + 1e-300)
+        peak = np.maximum.reduceat(gains, starts)
+        peaks = np.flatnonzero(gains == np.repeat(peak, sizes))
+        cut, gain = peaks[peaks.searchsorted(starts)], peak * sums[1]
+        below, above = (x[level.row[order.take(cut + i, mode="clip")], feature] for i in (0, 1))
+        middle = np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
+        best = tuple(np.where(gain > best[2], *both) for both in zip((feature, middle, gain), best))
+    return best
+
+
+class _Histograms:
+    """Finds splits among the quantiles of all features, from running sums over their bins.
+
+    Only the lighter of two siblings is counted; the other is what remains of their parent.
+    """
+
+    def __init__(self, x: np.ndarray):
+        self._edges = np.quantile(x, np.arange(1, N_BINS + 1) / N_BINS, axis=0, method="lower").T
+        bins = [edges.searchsorted(column) for edges, column in zip(self._edges, x.T)]
+        self._cells = (np.column_stack(bins) + N_BINS * np.arange(x.shape[1])).astype(np.int32)
+        self._parents = None
+
+    def best_splits(self, level: _Level, sums: np.ndarray) -> _Splits:
+        k = sums.shape[1]
+        if k == 1:
+            left = self._running_sums(level, 1)
+        else:
+            lighter = np.arange(0, k, 2) + (sums[1, 1::2] < sums[1, ::2])
+            parent = level.node >> 1
+            counted = np.flatnonzero(lighter[parent] == level.node)
+            subset = level._make(column[counted] for column in level._replace(node=parent))
+            light, left = self._running_sums(subset, k // 2), np.empty((2, k, self._edges.size))
+            left[:, lighter], left[:, lighter ^ 1] = light, self._parents - light
+        right = sums[:, :, None] - left
+        gains = _worth(left) + _worth(right) - _worth(sums)[:, None]
+        gains *= np.minimum(left[1], right[1]) >= _BOOSTING_LEAST_WEIGHT
+        best = gains.argmax(axis=1)
+        gain = gains[np.arange(k), best]
+        self._parents = left[:, gain > _LEAST_GAIN]
+        return best // N_BINS, self._edges.flat[best], gain
+
+    def _running_sums(self, level: _Level, k: int) -> np.ndarray:
+        width, size = len(self._edges), self._edges.size
+        index = (self._cells.take(level.row, axis=0) + size * level.node[:, None]).ravel()
+        parts = np.repeat(level.target, width), np.repeat(level.weight, width)
+        bins = np.stack([np.bincount(index, part, k * size) for part in parts])
+        return bins.reshape(-1, N_BINS).cumsum(axis=1).reshape(2, k, size)
+
+
+def _worth(sums: np.ndarray) -> np.ndarray:
+    return sums[0] ** 2 / (sums[1] + _BOOSTING_RIDGE)
+
+
+def _no_splits(k: int) -> _Splits:
+    return np.zeros(k, int), np.zeros(k), np.zeros(k)

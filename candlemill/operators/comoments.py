@@ -49,7 +49,7 @@ def comoments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     schema = from_arrow_schema(_SCHEMA)
     per_task = rows.select("symbol", *columns).mapInArrow(summarise, schema)
-    # Two rounds of merging keep a group small even for a pair that every task holds.
+    # Merging in two steps keeps a group small even for a pair that every task holds.
     branch = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
     branches = per_task.withColumn("branch", branch).groupBy("symbol", "branch")
     return branches.applyInArrow(merge, schema).groupBy("symbol").applyInArrow(merge, schema)

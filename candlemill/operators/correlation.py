@@ -58,12 +58,12 @@ def window_sweep(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
     The indicators are the close's gap above its simple and its exponential average, and RSI. All
     lengths are computed in one pass over one clean series per pair.
     """
-    indicators = (indicator(n) for n in lengths for indicator in (sma, ema, rsi))
-    wide = together(forward_return(), *indicators)(bars.select("symbol", "time", "close"), BY_SYMBOL)
+    indicators = together(forward_return(), *(kind(n) for n in lengths for kind in (sma, ema, rsi)))
+    wide = indicators(bars.select("symbol", "time", "close"), BY_SYMBOL)
     formulas = {"sma_gap": "close - sma_{}", "ema_gap": "close - ema_{}", "rsi": "rsi_{}"}
     tried = [(name, n) for name in formulas for n in lengths]
-    values = F.expr(f"array({', '.join(formulas[name].format(n) for name, n in tried)})")
-    long = wide.select("symbol", "close", "raw_forward_return", F.posexplode(values).alias("i", "x"))
+    values = F.posexplode(F.array(*(F.expr(formulas[name].format(n)) for name, n in tried)))
+    long = wide.select("symbol", "close", "raw_forward_return", values.alias("i", "x"))
 
     # Rows without a value form a group of their own, so that a pair is reported even with none.
     usable = (F.isnotnull("x") & F.isnotnull("raw_forward_return")).alias("usable")
@@ -72,7 +72,8 @@ def window_sweep(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
         F.count("*").alias("n"), correlation.alias("corr")
     )
     merged = measured.groupBy("symbol", "i").agg(
-        F.expr("max(if(usable, n, 0)) as n_rows"), F.expr("max(if(usable, corr, null)) as correlation")
+        F.expr("max(if(usable, n, 0)) as n_rows"),
+        F.expr("max(if(usable, corr, null)) as correlation"),
     )
     indicator, n_window = (F.get(F.lit(list(column)), "i") for column in zip(*tried))
     return merged.select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import COMMISSION_TOLERANCE, direction_label
@@ -135,7 +135,7 @@ def feature_quantiles(
 def lagged_features(
     bars: DataFrame, lags: int = 3, commission_tol: float = COMMISSION_TOLERANCE
 ) -> DataFrame:
-    """Labelled rows whose ``features`` hold their own ten, then those of each of ``lags`` bars back.
+    """Labelled rows whose ``features`` hold their own ten, then those of ``lags`` earlier bars.
 
     Lags are taken before trimming, so they never skip a bar; rows with a missing value go.
     """

@@ -21,7 +21,8 @@ def time_series_split(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
         raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
     segments_from_end = F.expr(f"(n_rows - 1 - pos) div greatest(n_rows div {n_folds + 1}, 1)")
     segment = F.greatest(n_folds - segments_from_end, F.lit(0)).cast("int")
-    return time_order(rows, BY_SYMBOL).where(F.col("n_rows") > n_folds).withColumn("segment", segment)
+    long_enough = time_order(rows, BY_SYMBOL).where(F.col("n_rows") > n_folds)
+    return long_enough.withColumn("segment", segment)
 
 
 def too_short(rows: DataFrame, pairs: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:

@@ -7,7 +7,7 @@ from candlemill.functions.numbers import all_finite
 from candlemill.functions.prices import simple_return
 from candlemill.functions.times import MICROS_PER_MINUTE, utc_date
 from candlemill.operators.returns import CLOSE, change
-from candlemill.operators.series import Calculation, Rolling, previous
+from candlemill.operators.series import Calculation, Rolling, Series, previous
 from candlemill.schemas import BAR_KEYS, BAR_NUMBERS, SERIES_KEYS
 
 # 2**14 registers give a standard error under 1%.

@@ -3,17 +3,22 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import varies
 from candlemill.operators.lookups import Lookup
 from candlemill.schemas import FEATURES
 
-# These features are differences of larger numbers, so their rounding error follows the size of
-# the price, or of a price ratio, rather than their own.
-_PRICE_DIFFERENCES = ("atr_12", "macd_hist")
-_RATIO_DIFFERENCES = ("log_return", "volatility_12")
+# These features come from differences of larger numbers, so their rounding error follows not
+# their own size but that of the price, of a price ratio, or of a price counted in ticks.
+_ROUNDING_SIZES = {
+    "atr_12": "max(abs(close))",
+    "macd_hist": "max(abs(close))",
+    "log_return": "1d",
+    "volatility_12": "1d",
+    "rsi_14": "1e5d",
+}
 
 
 def scaler_fit(
@@ -22,12 +27,12 @@ def scaler_fit(
     """Per group and ``feature``: ``n_values``, their ``mean`` and their ``scale``.
 
     The scale is the population deviation, or 1 if the values are constant up to rounding. Nulls
-    are skipped per feature; without any value, mean and scale are null.
+    are skipped per feature; without any value, mean and scale are null. The rows need a ``close``.
     """
     moments = [
         f"named_struct('feature', '{name}', 'n_values', count({name}), 'mean', avg({name}), "
         f"'deviation', stddev_pop({name}), 'largest', max({name}), "
-        f"'size', {_rounding_size(name, rows.columns)})"
+        f"'size', {_ROUNDING_SIZES.get(name, '0d')})"
         for name in features
     ]
     fitted = rows.groupBy(*by).agg(F.expr(f"array({', '.join(moments)})").alias("moments"))
@@ -79,9 +84,3 @@ def scaler_apply(
 ) -> DataFrame:
     """Standardise the features of rows of any split with each pair's ``statistics``."""
     return Scaler(statistics, features).apply(rows)
-
-
-def _rounding_size(feature: str, columns: Sequence[str]) -> str:
-    if feature in _PRICE_DIFFERENCES and "close" in columns:
-        return "max(abs(close))"
-    return "1d" if feature in _RATIO_DIFFERENCES else "0d"

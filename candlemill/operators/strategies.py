@@ -102,7 +102,8 @@ def _reading_changes(bars: DataFrame, period: str) -> DataFrame:
     indicators = together(
         log_return(), ema(), macd_hist(), rsi(), bollinger_bands(), forward_return(), next_time
     )
-    placed = indicators(bars.select(*BAR_KEYS, "close")).withColumn("period", time_bucket("time", period))
+    placed = indicators(bars.select(*BAR_KEYS, "close"))
+    placed = placed.withColumn("period", time_bucket("time", period))
     can_trade = (time_bucket("next_time", period) == F.col("period")) & (F.col("close") > 0)
 
     def mask(side: int) -> Column:

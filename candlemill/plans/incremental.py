@@ -14,7 +14,7 @@ from candlemill.operators.returns import forward_return
 from candlemill.operators.selection import clean_bars
 from candlemill.operators.series import Calculation, last_rows, together
 from candlemill.schemas import BAR_COLUMNS, BAR_KEYS, FEATURES, SERIES_KEYS, doubles
-from candlemill.session import cached, concurrently
+from candlemill.session import concurrently
 from candlemill.sources.folders import read_note, write_note
 from candlemill.sources.tables import save_table
 
@@ -63,15 +63,16 @@ class IndicatorTable:
             rows = _continue_from(self._read_state(slot, totals), rows)
         next_slot = next(other for other in _SLOTS if other != slot)
 
-        with cached(together(indicators, forward_return(), expose_totals)(rows)) as computed:
-            current = computed.where("age is null or age = 0").withColumn("is_new", F.isnull("age"))
-            emitted = self.emit(current.drop("age", *totals))
-            state = _closing_state(computed, indicators.lookback + 1, totals)
-            concurrently(
-                self.spark,
-                partial(save_table, emitted, f"{self.path}/rows", f"load_no={load_no}"),
-                partial(save_table, state, f"{self.path}/state", next_slot),
-            )
+        calculation = together(indicators, forward_return(), expose_totals)
+        computed = save_table(calculation(rows), self.path, "last_load")
+        current = computed.where("age is null or age = 0").withColumn("is_new", F.isnull("age"))
+        emitted = self.emit(current.drop("age", *totals))
+        state = _closing_state(computed, indicators.lookback + 1, totals)
+        concurrently(
+            self.spark,
+            partial(save_table, emitted, f"{self.path}/rows", f"load_no={load_no}"),
+            partial(save_table, state, f"{self.path}/state", next_slot),
+        )
         write_note(self.spark, f"{self._state_path(next_slot)}/_load", str(load_no))
 
     def _latest(self) -> tuple[int, str]:

@@ -118,7 +118,8 @@ SELECT symbol, fold, count(*) FILTER (trains) AS n_train, count(*) FILTER (valid
 FROM cut GROUP BY ALL
 """
 
-SCALER_STATISTICS_PER_FOLD = _statistics(
-    f"FROM ({with_indicators(TRAINING_BARS)}) JOIN ({FOLDS}) USING (symbol) WHERE time <= train_end",
-    "symbol, fold",
-)
+_ROWS_PER_FOLD = f"""
+FROM ({with_indicators(TRAINING_BARS)}) JOIN ({FOLDS}) USING (symbol) WHERE time <= train_end
+"""
+
+SCALER_STATISTICS_PER_FOLD = _statistics(_ROWS_PER_FOLD, "symbol, fold")

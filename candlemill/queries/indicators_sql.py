@@ -47,8 +47,10 @@ def with_indicators(bars: str) -> str:
         CASE WHEN n >= 12 THEN avg(high - low) OVER w12 END AS atr_12,
         sum(coalesce(sign(change), 0) * volume) OVER w AS obv,
         fast - slow - signal AS macd_hist,
-        CASE WHEN n >= 20 THEN avg(close) OVER w20 + 2 * stddev_samp(close) OVER w20 END AS bb_upper,
-        CASE WHEN n >= 20 THEN avg(close) OVER w20 - 2 * stddev_samp(close) OVER w20 END AS bb_lower
+        CASE WHEN n >= 20
+             THEN avg(close) OVER w20 + 2 * stddev_samp(close) OVER w20 END AS bb_upper,
+        CASE WHEN n >= 20
+             THEN avg(close) OVER w20 - 2 * stddev_samp(close) OVER w20 END AS bb_lower
     FROM moved JOIN averages USING (symbol, split, n)
     WINDOW w AS ({IN_SERIES}), w12 AS (w ROWS 11 PRECEDING), w14 AS (w ROWS 13 PRECEDING),
         w20 AS (w ROWS 19 PRECEDING)
@@ -70,7 +72,8 @@ BOLLINGER_BANDS = _indicators("bb_upper, bb_lower")
 ALL_INDICATORS = _indicators(TEN_FEATURES)
 
 INDICATORS_BY_LOAD = _indicators(f"""
-CASE WHEN time < DATE '2024-03-01' THEN 1 WHEN time < DATE '2024-11-01' THEN 2 ELSE 3 END AS load_no,
+CASE WHEN time < DATE '2024-03-01' THEN 1
+     WHEN time < DATE '2024-11-01' THEN 2 ELSE 3 END AS load_no,
 {TEN_FEATURES}
 """)
 

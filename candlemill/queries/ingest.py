@@ -48,8 +48,8 @@ def ingest_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_configured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that each valid run of the settings table stores, at its own frequency and dates."""
-    runs = read_table(spark, data_dir, "run_settings")
-    return ingest.ingest_runs(runs, landed_lines(spark, data_dir), new_workspace(spark, "runs")).bars
+    runs, lines = read_table(spark, data_dir, "run_settings"), landed_lines(spark, data_dir)
+    return ingest.ingest_runs(runs, lines, new_workspace(spark, "runs")).bars
 
 
 def ingest_missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def holdout_refresh(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 11)
 ) -> DataFrame:
     """Move the watched pairs' holdouts in a copy of the bar store to a new run date."""
-    store = _copy_of(stored_series(spark, data_dir))
-    return ingest.refresh_holdouts(store, landed_lines(spark, data_dir), watched(spark, data_dir), as_of)
+    store, lines = _copy_of(stored_series(spark, data_dir)), landed_lines(spark, data_dir)
+    return ingest.refresh_holdouts(store, lines, watched(spark, data_dir), as_of)
 
 
 def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ SELECT *,
     len([item FOR item IN items[1:6]
          IF item IS NULL OR regexp_full_match(item, '(?i)[+-]?(nan|inf|infinity)')]) AS n_missing,
     CASE WHEN items IS NULL THEN 'not_array' WHEN len(items) <> 12 THEN 'field_count'
-         WHEN n_read + n_missing < 6 THEN 'malformed' WHEN n_missing > 0 THEN 'missing' END AS reason
+         WHEN n_read + n_missing < 6 THEN 'malformed'
+         WHEN n_missing > 0 THEN 'missing' END AS reason
 FROM ({_PARSED_LINES})
 """
 

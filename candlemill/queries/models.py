@@ -26,8 +26,9 @@ from candlemill.sources.tables import table_path
 
 def logistic_fit(spark: SparkSession, data_dir: str, pair: str = RESEARCH_PAIR) -> DataFrame:
     """The coefficients of the baseline L2 logistic regression on one pair's training rows."""
-    models = research.fit_logistic(_training(spark, data_dir, pair), new_workspace(spark, "logistic"))
-    return models.terms().select("term", "input_no", "n_train", "coefficient")
+    features, output = _training(spark, data_dir, pair), new_workspace(spark, "logistic")
+    terms = research.fit_logistic(features, output).terms()
+    return terms.select("term", "input_no", "n_train", "coefficient")
 
 
 def logistic_l1_selection(

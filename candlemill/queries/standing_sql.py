@@ -5,7 +5,7 @@ recursion. It shares no code with the Spark jobs that it is compared with. Times
 """
 
 NUMBERS = "open, close, volume, low, high"
-FINITE = "isfinite(open) AND isfinite(close) AND isfinite(volume) AND isfinite(low) AND isfinite(high)"
+FINITE = " AND ".join(f"isfinite({name})" for name in NUMBERS.split(", "))
 FREQUENCY_LIST = "['Minutely', '15Minutely', 'Hourly', 'Daily', 'Weekly', 'Monthly', 'Yearly']"
 IN_SERIES = "PARTITION BY symbol, split ORDER BY time"
 

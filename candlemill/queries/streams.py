@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from stored tables. Each returns its table after the last batch."""
+"""The streaming jobs, backfilled from stored tables. Each returns its table at the end."""
 
 from functools import partial
 

@@ -41,3 +41,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a session setting for a block, such as the start of a stream, which copies it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

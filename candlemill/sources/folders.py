@@ -39,7 +39,8 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that doesn't try dictionaries on measurements, which halves its work."""
     repetitive = (name for name, kind in rows.dtypes if kind in ("string", "int", "bigint"))
     options = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
-    return rows.write.format("parquet").option("parquet.enable.dictionary", False).options(**options)
+    options["parquet.enable.dictionary"] = "false"
+    return rows.write.format("parquet").options(**options)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,6 +55,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators.bars import is_valid_trade, merge_partial_bars, partial_bars
 from candlemill.schemas import BAR_NUMBERS, TRADES, doubles
-from candlemill.session import cached, concurrently
+from candlemill.session import cached, concurrently, setting
 from candlemill.sources.folders import read_if_present
 from candlemill.sources.period_table import PeriodTable
 from candlemill.sources.tables import save_table
@@ -48,13 +48,23 @@ class TradeBars:
         schema = f"{TRADES}, reason string, batch bigint"
         return read_if_present(self.spark, f"{self.output}/set_aside", schema)
 
-    def start(self, trades: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-        """Start, or resume, on a stream of trades."""
-        watermarked = trades.withWatermark("received_at", f"{self.disorder.total_seconds()} seconds")
+    def start(
+        self, trades: DataFrame, trigger: Trigger = CATCH_UP, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start, or resume, on a stream of trades.
+
+        The remembered ids are kept in ``state_partitions``, by default one per core. Spark fixes
+        that number at the first start, and commits every one of them with every batch.
+        """
         is_late = F.col("received_at") > F.col("ts") + self.lateness
-        reason = F.when(~is_valid_trade(), "invalid").when(is_late, "late")
-        judged = watermarked.dropDuplicates(["trade_id", "received_at"]).withColumn("reason", reason)
-        return for_each_batch(judged, self._apply, self.output, trigger)
+        judged = (
+            trades.withWatermark("received_at", f"{self.disorder.total_seconds()} seconds")
+            .dropDuplicates(["trade_id", "received_at"])
+            .withColumn("reason", F.when(~is_valid_trade(), "invalid").when(is_late, "late"))
+        )
+        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        with setting(trades.sparkSession, "spark.sql.shuffle.partitions", partitions):
+            return for_each_batch(judged, self._apply, self.output, trigger)
 
     def _apply(self, judged: DataFrame, batch: int) -> None:
         with cached(judged):

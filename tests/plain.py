@@ -51,10 +51,10 @@ def area_under_curve(labels, scores):
 
 
 def macro_f1(labels, scores):
-    labels, predicted = np.asarray(labels), np.asarray(scores) > 0.5
+    labels, said = np.asarray(labels), np.asarray(scores) > 0.5
     per_class = [
-        2 * np.sum((labels == c) & (predicted == c)) / (np.sum(labels == c) + np.sum(predicted == c))
-        for c in {*labels, *predicted}
+        2 * np.sum((labels == c) & (said == c)) / (np.sum(labels == c) + np.sum(said == c))
+        for c in {*labels, *said}
     ]
     return np.mean(per_class)
 

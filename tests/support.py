@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results. All rows built here are made up."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -9,7 +10,6 @@ from unittest.mock import patch
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -115,6 +115,23 @@ def then_stop(real, *arguments):
     real(*arguments)
 
 
+def run_ahead(request, spark, data_dir):
+    """Start the queries of all selected tests that use the calling fixture; yield their futures.
+
+    On small data a query mostly waits for planning, so a few at a time finish much sooner.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
+
+        def start(query):
+            pool = streams if query.__name__.startswith("stream") else batches
+            return pool.submit(lambda: query(spark, data_dir).toArrow())
+
+        yield {query: start(query) for query in (test.callspec.params["query"] for test in tests)}
+        for pool in (batches, streams):
+            pool.shutdown(wait=False, cancel_futures=True)
+
+
 @cache
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
@@ -139,6 +156,7 @@ def assert_same_rows(actual, expected, atol=0.0, rtol=1e-9):
     """Equal up to row order and, for floating-point numbers, up to the tolerances."""
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()
+    if isinstance(actual, pa.Table):
         floats = (column for column in actual.columns if pa.types.is_floating(column.type))
         assert all(np.isfinite(column.drop_null().to_numpy()).all() for column in floats)
     actual, expected = to_pandas(actual), to_pandas(expected)

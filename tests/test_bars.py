@@ -30,8 +30,8 @@ HEADER = "Time,Open,Close,Volume,Low,High"
     ],
 )
 def test_buckets_follow_the_utc_calendar(spark, instant, starts):
-    buckets = spark.range(1).select(*(utc_text(time_bucket(F.lit(instant), f)) for f in FREQUENCIES))
-    *finer, month, year = buckets.first()
+    buckets = [utc_text(time_bucket(F.lit(instant), frequency)) for frequency in FREQUENCIES]
+    *finer, month, year = spark.range(1).select(*buckets).first()
     assert [text[5:16] for text in finer] == starts
     assert (month, year) == (f"{instant:%Y-%m}-01 00:00:00", f"{instant:%Y}-01-01 00:00:00")
 
@@ -39,7 +39,7 @@ def test_buckets_follow_the_utc_calendar(spark, instant, starts):
 def test_trades_of_one_instant_are_ordered_by_id(spark):
     made = [(2, 0, 5.0, 1.0), (1, 0, 4.0, 0.0), (3, 0, 3.0, 2.0), (4, 1, 9.0, 1.0)]
     unusable = [(5, 0, 0.0, 1.0), (6, 0, float("nan"), 1.0), (7, 0, 1.0, -1.0), (8, 0, 1.0, None)]
-    rows = [(i, "AB", at(minute), price, qty, START) for i, minute, price, qty in made * 2 + unusable]
+    rows = [(i, "AB", at(minute), *numbers, START) for i, minute, *numbers in made * 2 + unusable]
     bars = ohlcv_bars(clean_trades(frame(spark, rows, TRADES)), ["Minutely"]).orderBy("time")
     assert [row[3:] for row in bars.collect()] == [(4, 3, 3, 3, 5, 3), (9, 9, 1, 9, 9, 1)]
 
@@ -89,8 +89,8 @@ def folder(tmp_path):
 
 
 def test_scanning_plain_files_keeps_repeats_and_counts_rejects(spark, folder, output):
-    scanned = scan_bar_files(spark, folder, output).groupBy("symbol", "split", "pct_returns").count()
-    assert set(scanned.collect()) == {
+    scanned = scan_bar_files(spark, folder, output)
+    assert set(scanned.groupBy("symbol", "split", "pct_returns").count().collect()) == {
         ("Ab", "train", None, 4),
         ("Ab", "test", None, 1),
         ("CD", "test", 0.25, 1),

@@ -12,22 +12,36 @@ from candlemill.operators.selection import clean_bars
 from candlemill.operators.series import Series, time_order, together
 from candlemill.schemas import FEATURES
 from tests import plain
-from tests.support import GOLDEN_CLOSES, assert_same_rows, frame, random_walk, series_rows, to_pandas
+from tests.support import (
+    GOLDEN_CLOSES,
+    assert_same_rows,
+    frame,
+    random_walk,
+    series_rows,
+    to_pandas,
+)
 
 NAN = np.nan
-GOLDEN_ROWS = {
-    0: [NAN, NAN, 100.0, NAN, NAN, NAN, 0, 0, NAN, NAN],
-    1: [0.009950, NAN, 100.153846, NAN, NAN, NAN, 11, 0.063818, NAN, NAN],
-    14: [0.045670, 106.166667, 105.722262, 65, 0.032602, 3, 51, 0.412047, NAN, NAN],
-    19: [0.036040, 107.416667, 107.708069, 62.162162, 0.031838, 3, 57, 0.4368, 113.206912, 99.093088],
+# The features of rows 0, 1, 14, 19 and 29.
+GOLDEN = {
+    "log_return": [NAN, 0.009950, 0.045670, 0.036040, 0.018019],
+    "sma_12": [NAN, NAN, 106.166667, 107.416667, 109.583333],
+    "ema_12": [100, 100.153846, 105.722262, 107.708069, 109.593181],
+    "rsi_14": [NAN, NAN, 65, 62.162162, 55.882353],
+    "volatility_12": [NAN, NAN, 0.032602, 0.031838, 0.028708],
+    "atr_12": [NAN, NAN, 3, 3, 3],
+    "obv": [0, 11, 51, 57, 70],
+    "macd_hist": [0, 0.063818, 0.412047, 0.436800, 0.089359],
+    "bb_upper": [NAN, NAN, NAN, 113.206912, 115.082584],
+    "bb_lower": [NAN, NAN, NAN, 99.093088, 101.417416],
 }
 
 
 def test_golden_series(spark):
     bars = frame(spark, series_rows(GOLDEN_CLOSES))
     result = to_pandas(bars.transform(technical_indicators()))
-    for row, expected in GOLDEN_ROWS.items():
-        np.testing.assert_allclose(result[list(FEATURES)].iloc[row], expected, atol=1e-6)
+    for name in FEATURES:
+        np.testing.assert_allclose(result[name][[0, 1, 14, 19, 29]], GOLDEN[name], atol=1e-6)
     assert return_volatility(bars).first().volatility == pytest.approx(0.028953, abs=1e-6)
 
 

@@ -18,7 +18,7 @@ from candlemill.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_ahead, run_sql
 
 # Absolute tolerances, beside a relative one of 1e-9, for values that may lie near zero.
 EXACT, INDICATOR, STANDARDISED = 0.0, 1e-10, 1e-7
@@ -86,6 +86,11 @@ each_case = pytest.mark.parametrize(
 )
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    yield from run_ahead(request, spark, data_dir)
+
+
 @each_case
-def test_query_equals_its_sql(spark, data_dir, query, sql, atol):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir), atol)
+def test_query_equals_its_sql(results, data_dir, query, sql, atol):
+    assert_same_rows(results[query].result(), run_sql(sql, data_dir), atol)

@@ -72,7 +72,7 @@ def test_the_baseline_fit_reaches_its_minimum(spark, data_dir, table):
 def test_a_weaker_l1_penalty_keeps_more_inputs(spark, data_dir, table):
     path, (x, y) = to_pandas(models.logistic_l1_selection(spark, data_dir)), matrix(table)
     for c, terms in path.groupby("c"):
-        weights = terms.set_index("term").loc[[*MODEL_INPUTS, "intercept"], "coefficient"].to_numpy()
+        weights = terms.set_index("term")["coefficient"][[*MODEL_INPUTS, "intercept"]].to_numpy()
         reached = plain.logistic_objective(x, y, weights, Logistic(c, "l1"))
         assert reached <= plain.logistic_minimum(x, y, Logistic(c, "l1")) * (1 + 1e-5)
     kept = path.groupby("c_no")["selected"].sum()
@@ -83,7 +83,8 @@ def test_every_pair_gets_a_baseline_area_per_fold(spark, data_dir, folds, writte
     result = to_pandas(models.baseline_every_pair(spark, data_dir))
     areas = per_group(written("predictions"), ["symbol", "fold"], plain.area_under_curve)
     learned = folds["n_train_positive"].between(1, folds["n_train"] - 1)
-    expected = folds[["symbol", "fold", "n_train", "n_valid"]].assign(auc=np.where(learned, areas, np.nan))
+    sizes = folds[["symbol", "fold", "n_train", "n_valid"]]
+    expected = sizes.assign(auc=np.where(learned, areas, np.nan))
     means = expected.groupby("symbol")["auc"].transform(lambda auc: auc.mean(skipna=False))
     assert_same_rows(result, expected.assign(mean_auc=means))
     alone = models.baseline_cross_validation(spark, data_dir).drop("n_valid_positive")
@@ -94,11 +95,13 @@ def test_every_pair_gets_a_baseline_area_per_fold(spark, data_dir, folds, writte
     ("query", "size"),
     [(models.grid_logistic, 8), (models.grid_random_forest, 36), (models.grid_boosted_trees, 27)],
 )
-def test_a_full_grid_is_scored_from_its_predictions(spark, data_dir, folds, written, output, query, size):
+def test_a_full_grid_is_scored_from_its_predictions(
+    spark, data_dir, folds, written, output, query, size
+):
     result = to_pandas(query(spark, data_dir), ["candidate", "fold"])
-    scores = np.reshape(per_group(written("predictions"), ["candidate", "fold"], plain.macro_f1), (size, 5))
-    means = scores.mean(axis=1)
-    np.testing.assert_allclose(result["score"], scores.ravel())
+    scores = per_group(written("predictions"), ["candidate", "fold"], plain.macro_f1)
+    means = np.reshape(scores, (size, 5)).mean(axis=1)
+    np.testing.assert_allclose(result["score"], scores)
     np.testing.assert_allclose(result["mean_score"], np.repeat(means, 5))
     assert result.loc[result["is_best"], "candidate"].tolist() == [means.round(12).argmax()] * 5
     own = folds[folds["symbol"] == RESEARCH_PAIR]
@@ -115,7 +118,8 @@ def test_each_pair_chooses_the_family_with_the_best_mean(spark, data_dir, folds,
         np.testing.assert_allclose(np.concatenate(reported.tolist()), scores)
     means = result.pivot(index="symbol", columns="family", values="mean_score")[families]
     assert means.index.tolist() == folds["symbol"].unique().tolist()
-    assert result.loc[result["is_best"], "family"].tolist() == means.round(12).idxmax(axis=1).tolist()
+    winners = means.round(12).idxmax(axis=1)
+    assert result.loc[result["is_best"], "family"].tolist() == winners.tolist()
 
 
 @pytest.mark.parametrize("query", [models.random_forest_fit, models.boosted_trees_fit])
@@ -140,8 +144,8 @@ def test_importances_are_ranked_shares(spark, data_dir):
 def test_the_pooled_model_is_measured_from_its_predictions(spark, data_dir, table, written):
     result, log = to_pandas(models.pooled_direction_model(spark, data_dir)), written("predictions")
     assert result["n_rows"].tolist() == table.groupby(["symbol", "split"]).size().tolist()
-    measures = {"auc": plain.area_under_curve, "macro_f1": plain.macro_f1, "log_loss": plain.log_loss}
-    for name, measure in measures.items():
+    measures = plain.area_under_curve, plain.macro_f1, plain.log_loss
+    for name, measure in zip(["auc", "macro_f1", "log_loss"], measures):
         expected = per_group(log, ["symbol", "split"], measure, "probability")
         np.testing.assert_allclose(result[name], expected)
 
@@ -188,12 +192,13 @@ def test_the_research_run_resumes_and_ignores_the_holdout(spark, tmp_path):
     settings = IngestSettings(["AB"], "Minutely", "2024-01-01", "2024-01-31", "2024-06-02")
 
     def run(name, holdout_seed):
-        later = kline_rows(random_walk(30, holdout_seed).tolist(), start=utc(2024, 6, 1), first_id=500)
-        lines = frame(spark, kline_rows(random_walk(200).tolist()) + later, KLINE_LINES)
-        lines.write.parquet(str(tmp_path / name / "landing"), "ignore")
+        rows = kline_rows(random_walk(200).tolist())
+        rows += kline_rows(random_walk(30, holdout_seed).tolist(), "AB", utc(2024, 6, 1), 500)
         landing, output = (str(tmp_path / name / part) for part in ("landing", "output"))
-        ranking = research.rank_inputs_from_klines(spark, settings, landing, "AB", output, SMALL_GRIDS[2])
-        return to_pandas(ranking)
+        frame(spark, rows, KLINE_LINES).write.parquet(landing, "ignore")
+        return to_pandas(
+            research.rank_inputs_from_klines(spark, settings, landing, "AB", output, SMALL_GRIDS[2])
+        )
 
     with stopping(search, "cross_predict"):
         run("stopped", 1)

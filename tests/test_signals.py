@@ -74,8 +74,8 @@ def test_the_screener_is_close(spark, data_dir):
 
 
 def test_forward_selection_matches_refitting_every_candidate(spark, data_dir):
-    expected = []
-    for symbol, rows in to_pandas(run_sql(features_sql.TRAINING_FEATURES, data_dir)).groupby("symbol"):
+    table, expected = to_pandas(run_sql(features_sql.TRAINING_FEATURES, data_dir)), []
+    for symbol, rows in table.groupby("symbol"):
         y, chosen = rows["forward_return"].to_numpy(), []
         for step in range(1, 6) if len(rows) >= 50 and y.std() > 1e-9 else ():
             fits = {
@@ -101,7 +101,8 @@ def test_the_composite_is_the_least_squares_blend_of_training_rows(spark, data_d
 
 def trade_bar_by_bar(month, names, style, sides, commission):
     """One strategy's net return over one period's bars."""
-    readings = [month.eval(up) * 1 - month.eval(down) for up, down in map(strategies.SIGNALS.get, names)]
+    tests = [strategies.SIGNALS[name] for name in names]
+    readings = [month.eval(up).astype(int) - month.eval(down) for up, down in tests]
     wanted = np.sign(sum(readings)).to_numpy() * (1 if style == "follow" else -1)
     wanted = wanted.clip(0) if sides == "long_only" else wanted
     closes, held, net = month["close"].to_numpy(), 0, 0.0
@@ -134,6 +135,7 @@ def test_strategies_match_trading_bar_by_bar(spark):
 
 
 def test_a_price_that_always_reverses_is_faded(spark):
-    chosen = strategies.select_strategies(strategies.backtest(frame(spark, series_rows([100, 102] * 40))))
+    bars = frame(spark, series_rows([100, 102] * 40))
+    chosen = strategies.select_strategies(strategies.backtest(bars))
     found = chosen.select("indicators", "style", "sides", "worth_trading").collect()
     assert found == [("momentum", "fade", "long_short", True)]
