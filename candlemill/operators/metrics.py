@@ -121,7 +121,7 @@ def fold_mean(value: str, n_folds: int = N_FOLDS) -> Column:
 
 def cv_summary(log: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Per candidate of a clean log: the folds with examples, their areas, and both means."""
-    folds = roc_auc(log, FOLD_KEYS).join(macro_f1(log, FOLD_KEYS), list(FOLD_KEYS))
+    folds = evaluate(log, FOLD_KEYS)
     has_examples = F.col("fold").between(0, n_folds - 1) & F.col("macro_f1").isNotNull()
     return folds.groupBy(*CANDIDATE_KEYS).agg(
         F.count_if(has_examples).cast("int").alias("n_folds"),

@@ -1,4 +1,4 @@
-"""Reports on the faults of stored series and landed klines."""
+"""Reports on the faults of landed klines, stored series and their features."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import all_finite
 from candlemill.functions.prices import simple_return
 from candlemill.functions.times import MICROS_PER_MINUTE, utc_date
+from candlemill.operators.lookups import Lookup
 from candlemill.operators.returns import CLOSE, change
+from candlemill.operators.selection import holdout, training
 from candlemill.operators.series import Calculation, Rolling, Series, previous
-from candlemill.schemas import BAR_KEYS, BAR_NUMBERS, SERIES_KEYS
+from candlemill.schemas import BAR_KEYS, BAR_NUMBERS, FEATURES, SERIES_KEYS
 
 # 2**14 registers give a standard error under 1%.
 _COVERAGE_SKETCH_BITS = 14
+_EXTREME_DEVIATIONS = 3
 
 
 def series_quality(stored: DataFrame, flat_changes: int = 14) -> DataFrame:
@@ -65,6 +68,38 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
     return neighbours.where(F.col("missing_minutes") > 0).drop("time", "close")
 
 
+def split_overlap(bars: DataFrame) -> DataFrame:
+    """Per pair with both splits: how much of its holdout lies within its training range.
+
+    Such bars are no test of anything, because the scaler and the models have seen their time.
+    """
+    ends = Lookup.computed(training(bars).groupBy("symbol").agg(F.max("time").alias("train_end")))
+    return (
+        ends.join(holdout(bars), ["symbol"])
+        .groupBy("symbol", "train_end")
+        .agg(
+            F.min("time").alias("test_start"),
+            F.count("*").alias("n_test"),
+            F.count_if(F.col("time") <= F.col("train_end")).alias("n_overlapping"),
+        )
+    )
+
+
+def feature_drift(features: DataFrame) -> DataFrame:
+    """Per pair and feature: where its holdout values lie, in units of the training deviation.
+
+    Without drift ``mean`` is near 0 and ``deviation`` near 1. ``share_extreme`` is the share of
+    values more than three deviations out, where a model has next to nothing to go on.
+    """
+    values = holdout(features).unpivot(["symbol"], list(FEATURES), "feature", "z")
+    return values.groupBy("symbol", "feature").agg(
+        F.count("*").alias("n_rows"),
+        F.avg("z").alias("mean"),
+        F.stddev_pop("z").alias("deviation"),
+        F.avg((F.abs("z") > _EXTREME_DEVIATIONS).cast("int")).alias("share_extreme"),
+    )
+
+
 def landed_coverage(versions: DataFrame) -> DataFrame:
     """Per pair and month: the lines landed and an estimate of the different times among them.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import COMMISSION_TOLERANCE
 from candlemill.functions.times import time_bucket
 from candlemill.operators.indicators import bollinger_bands, ema, macd_hist, rsi
+from candlemill.operators.metrics import predicted_class
 from candlemill.operators.returns import forward_return, log_return
 from candlemill.operators.series import Calculation, following, previous, together
 from candlemill.schemas import BAR_KEYS, SERIES_KEYS
@@ -96,6 +97,27 @@ def select_strategies(results: DataFrame) -> DataFrame:
     )
 
 
+def trade_predictions(scored: DataFrame, commission: float = COMMISSION_TOLERANCE) -> DataFrame:
+    """Per series, the result of being long exactly while a model's ``probability`` says up.
+
+    ``scored`` holds every bar of the series with its ``raw_forward_return``. No position is held
+    on a bar that lacks either value, so the series ends flat. Returns are summed log returns.
+    """
+    ahead = F.col("raw_forward_return")
+    held = F.zeroifnull(F.when(ahead.isNotNull(), predicted_class("probability"))).alias("held")
+    traded = {"traded": F.abs(F.col("held") - F.zeroifnull(previous("held")))}
+    positions = scored.select(*BAR_KEYS, ahead, held).transform(Calculation(("held",), traded))
+    gross = F.zeroifnull(F.sum(F.col("held") * ahead))
+    return positions.groupBy(*SERIES_KEYS).agg(
+        F.count("*").alias("n_bars"),
+        F.sum("held").alias("n_long"),
+        F.sum("traded").alias("n_trades"),
+        gross.alias("gross_return"),
+        (gross - F.sum("traded") * commission).alias("net_return"),
+        F.zeroifnull(F.sum(ahead)).alias("market_return"),
+    )
+
+
 def _reading_changes(bars: DataFrame, period: str) -> DataFrame:
     """Per series, period and change of readings: the bars, and the return that followed them."""
     next_time = Calculation((), {"next_time": following("time")}, looks_ahead=True)

@@ -59,3 +59,8 @@ def series_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes that row-based indicators silently bridge, so that they can be fetched again."""
     return quality.bar_gaps(stored_series(spark, data_dir))
+
+
+def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each pair's holdout bars lie within its training range, and so test nothing."""
+    return quality.split_overlap(stored_series(spark, data_dir))

@@ -77,3 +77,11 @@ SELECT symbol, split, lag(time) OVER ({IN_SERIES}) AS gap_after, time AS gap_bef
     {simple_return(IN_SERIES)} AS gap_return
 FROM ({CLEAN_BARS}) QUALIFY missing_minutes > 0
 """
+
+OVERLAPS = f"""
+SELECT symbol, train_end, min(time) AS test_start, count(*) AS n_test,
+    count(*) FILTER (time <= train_end) AS n_overlapping
+FROM (SELECT *, max(time) FILTER (split = 'train') OVER (PARTITION BY symbol) AS train_end
+      FROM ({CLEAN_BARS}))
+WHERE split = 'test' AND train_end IS NOT NULL GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import features, folds
+from candlemill.operators import features, folds, quality
 from candlemill.operators.indicators import technical_indicators
 from candlemill.operators.selection import training
 from candlemill.operators.series import first_rows
@@ -85,6 +85,17 @@ def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.lagged_features(stored_series(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair's holdout features have moved from their training values."""
+    return quality.feature_drift(features.feature_table(stored_series(spark, data_dir)))
+
+
+def time_series_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row's segment: fold i trains on segments 0 to i and validates on the next."""
+    table = features.feature_table(training(stored_series(spark, data_dir)))
+    return folds.time_series_split(table.select("symbol", "time", "label"))
+
+
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's five expanding folds: their sizes, class counts and time bounds."""
     table = features.feature_table(training(stored_series(spark, data_dir)))

@@ -100,6 +100,21 @@ WINDOW w AS ({IN_SERIES})
 QUALIFY list_count(features) = 40 AND forward_return IS NOT NULL
 """
 
+HOLDOUT_DRIFT = f"""
+SELECT symbol, feature, count(*) AS n_rows, avg(z) AS mean, stddev_pop(z) AS deviation,
+    avg((abs(z) > 3)::INT) AS share_extreme
+FROM ({FEATURES_OF_BARS}) UNPIVOT (z FOR feature IN ({TEN_FEATURES}))
+WHERE split = 'test' GROUP BY ALL
+"""
+
+SEGMENTS = f"""
+SELECT *, len([i FOR i IN range(5) IF pos >= n_rows - (5 - i) * (n_rows // 6)])::INT AS segment
+FROM (SELECT symbol, time, label, row_number() OVER ({IN_SERIES}) - 1 AS pos,
+          count(*) OVER (PARTITION BY symbol) AS n_rows
+      FROM ({TRAINING_FEATURES}))
+WHERE n_rows >= 6
+"""
+
 FOLDS = f"""
 WITH placed AS (
     SELECT symbol, time, label, row_number() OVER ({IN_SERIES}) - 1 AS pos,

@@ -17,7 +17,7 @@ from candlemill.models.candidates import (
 from candlemill.models.search import settings_text
 from candlemill.operators.features import feature_table
 from candlemill.operators.selection import symbol_filter, training
-from candlemill.plans import research
+from candlemill.plans import fitting, research
 from candlemill.plans.research import Study
 from candlemill.queries.standing import RESEARCH_PAIR, ingest_settings, stored_series
 from candlemill.sources.folders import new_workspace
@@ -27,7 +27,7 @@ from candlemill.sources.tables import table_path
 def logistic_fit(spark: SparkSession, data_dir: str, pair: str = RESEARCH_PAIR) -> DataFrame:
     """The coefficients of the baseline L2 logistic regression on one pair's training rows."""
     features, output = _training(spark, data_dir, pair), new_workspace(spark, "logistic")
-    terms = research.fit_logistic(features, output).terms()
+    terms = fitting.fit_logistic(features, output).terms()
     return terms.select("term", "input_no", "n_train", "coefficient")
 
 
@@ -37,7 +37,7 @@ def logistic_l1_selection(
     """Which inputs an L1 penalty keeps at each strength of the grid."""
     path = [candidate for candidate in LOGISTIC_GRID if candidate.penalty == "l1"]
     output = new_workspace(spark, "logistic")
-    terms = research.fit_logistic(_training(spark, data_dir, pair), output, path).terms()
+    terms = fitting.fit_logistic(_training(spark, data_dir, pair), output, path).terms()
     return terms.select(
         F.col("candidate").alias("c_no"),
         "term",
@@ -51,18 +51,18 @@ def logistic_l1_selection(
 def random_forest_fit(spark: SparkSession, data_dir: str, pair: str = RESEARCH_PAIR) -> DataFrame:
     """One pair's training and holdout bars, scored by a random forest of the former."""
     features, output = _both_splits(spark, data_dir, pair), new_workspace(spark, "forest")
-    return research.fit_and_score(features, RandomForest(), output).drop("symbol")
+    return fitting.fit_and_score(features, RandomForest(), output).drop("symbol")
 
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str, pair: str = RESEARCH_PAIR) -> DataFrame:
     """One pair's training and holdout bars, scored by boosted trees of the former."""
     features, output = _both_splits(spark, data_dir, pair), new_workspace(spark, "boosted")
-    return research.fit_and_score(features, BoostedTrees(), output).drop("symbol")
+    return fitting.fit_and_score(features, BoostedTrees(), output).drop("symbol")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, pair: str = RESEARCH_PAIR) -> DataFrame:
     """The 15 inputs ranked by their importance in one pair's boosted trees and random forest."""
-    return research.rank_inputs(_training(spark, data_dir, pair), [BoostedTrees(), RandomForest()])
+    return fitting.rank_inputs(_training(spark, data_dir, pair), [BoostedTrees(), RandomForest()])
 
 
 def baseline_cross_validation(
@@ -114,12 +114,18 @@ def family_choice_every_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's holdout bars, scored by that pair's saved logistic model."""
-    return research.score_holdouts(_both_splits(spark, data_dir), new_workspace(spark, "scoring"))
+    return fitting.score_holdouts(_both_splits(spark, data_dir), new_workspace(spark, "scoring"))
+
+
+def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each pair's holdout on its logistic model would earn, net of commission."""
+    bars, output = stored_series(spark, data_dir), new_workspace(spark, "backtest")
+    return fitting.backtest_holdouts(bars, output)
 
 
 def pooled_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality, per pair and split, of one boosted model that learns from all pairs."""
-    return research.pooled_model(_both_splits(spark, data_dir), new_workspace(spark, "pooled"))
+    return fitting.pooled_model(_both_splits(spark, data_dir), new_workspace(spark, "pooled"))
 
 
 def _both_splits(spark: SparkSession, data_dir: str, pair: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from candlemill.models.linear import forward_selection
 from candlemill.operators import correlation, strategies
 from candlemill.operators.features import feature_quantiles, feature_table
 from candlemill.operators.selection import training
-from candlemill.plans.research import blend_indicators
+from candlemill.plans.fitting import blend_indicators
 from candlemill.queries.standing import stored_series
 from candlemill.sources.folders import new_workspace
 

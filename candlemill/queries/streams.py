@@ -9,8 +9,8 @@ from candlemill.operators.features import feature_rows, unscaled_features
 from candlemill.operators.indicators import technical_indicators
 from candlemill.operators.selection import holdout, training
 from candlemill.plans.features import load_scaler, save_scaler
+from candlemill.plans.fitting import fit_logistic
 from candlemill.plans.incremental import IndicatorTable
-from candlemill.plans.research import fit_logistic
 from candlemill.queries.standing import landed_lines, stored_series, watched
 from candlemill.sources.folders import new_workspace
 from candlemill.sources.tables import read_table

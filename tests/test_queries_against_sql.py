@@ -39,6 +39,7 @@ CASES = [
     (bars.bars_csv_export, bars_sql.EXPORTED_BARS, EXACT),
     (bars.series_quality_report, bars_sql.SERIES_FAULTS, EXACT),
     (bars.bar_gaps, bars_sql.GAPS, EXACT),
+    (bars.split_overlap, bars_sql.OVERLAPS, EXACT),
     (indicators.bar_returns, indicators_sql.BAR_MOVEMENTS, EXACT),
     (indicators.return_volatility, indicators_sql.TRAINING_VOLATILITY, EXACT),
     (indicators.volatility_by_frequency, indicators_sql.VOLATILITY_PER_FREQUENCY, EXACT),
@@ -64,6 +65,8 @@ CASES = [
     (features.feature_matrix, features_sql.MODEL_MATRIX, STANDARDISED),
     (features.feature_preview, features_sql.FIRST_FEATURE_ROWS, STANDARDISED),
     (features.lagged_features, features_sql.FEATURES_WITH_LAGS, STANDARDISED),
+    (features.feature_drift, features_sql.HOLDOUT_DRIFT, STANDARDISED),
+    (features.time_series_split, features_sql.SEGMENTS, EXACT),
     (features.time_series_folds, features_sql.FOLDS, EXACT),
     (features.fold_scaler_fit, features_sql.SCALER_STATISTICS_PER_FOLD, INDICATOR),
     (metrics.roc_auc, metrics_sql.AREA_PER_FOLD, EXACT),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.models import search
 from candlemill.models.candidates import BoostedTrees, Logistic, RandomForest, grid
-from candlemill.plans import research
+from candlemill.plans import fitting, research
 from candlemill.queries import features_sql, models, streams
 from candlemill.queries.standing import RESEARCH_PAIR
 from candlemill.schemas import KLINE_LINES, MODEL_INPUTS
@@ -23,6 +23,7 @@ from tests.support import (
     planted_rows,
     random_walk,
     run_sql,
+    series_rows,
     stopping,
     to_pandas,
     utc,
@@ -170,6 +171,16 @@ def test_holdout_scores_follow_from_the_saved_coefficients(spark, data_dir, tabl
     assert len(streamed) > len(both) and set(streamed["symbol"]) <= set(saved.index)
 
 
+def test_a_model_that_is_always_right_earns_every_rise(spark, output):
+    closes = np.tile([100, 102], 60) * (1 + random_walk(120) / 1e4)
+    bars = frame(spark, series_rows(closes) + series_rows(closes[:41], split="test"))
+    (result,) = fitting.backtest_holdouts(bars, output, commission=0.002).collect()
+    rises = np.diff(np.log(closes[:41]))[20::2]
+    assert (result.n_bars, result.n_long, result.n_trades) == (41, 10, 20)
+    assert result.net_return == pytest.approx(rises.sum() - 20 * 0.002)
+    assert result.market_return == pytest.approx(np.log(closes[40] / closes[0]))
+
+
 def test_a_restarted_comparison_reuses_finished_searches(spark, output):
     rows = planted_rows(spark, 300)
     with stopping(search, "refit"):
@@ -211,7 +222,7 @@ def test_the_research_run_resumes_and_ignores_the_holdout(spark, tmp_path):
 
 def test_training_rows_of_one_class_give_no_model(spark, output):
     rows = planted_rows(spark, 40).withColumn("label", F.lit(1))
-    assert research.fit_logistic(rows, output).terms().isEmpty()
-    assert research.fit_and_score(rows, RandomForest(), output).isEmpty()
-    assert research.rank_inputs(rows, [BoostedTrees()]).isEmpty()
+    assert fitting.fit_logistic(rows, output).terms().isEmpty()
+    assert fitting.fit_and_score(rows, RandomForest(), output).isEmpty()
+    assert fitting.rank_inputs(rows, [BoostedTrees()]).isEmpty()
     assert search.load_model(spark, output) is None

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from candlemill.operators import strategies
-from candlemill.plans.research import blend_indicators
+from candlemill.plans.fitting import blend_indicators
 from candlemill.queries import (
     features_sql,
     indicators,
