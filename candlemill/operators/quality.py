@@ -106,9 +106,11 @@ def landed_coverage(versions: DataFrame) -> DataFrame:
     Only fixed-size sketches are shuffled, and landing a candle again doesn't change them.
     """
     sketch = F.hll_sketch_agg(F.unix_micros("time"), _COVERAGE_SKETCH_BITS)
+    # A union is estimated from its registers alone, so the order of the lines doesn't matter.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return versions.groupBy("symbol", F.trunc(utc_date("time"), "month").alias("month_start")).agg(
         F.count("*").alias("n_lines"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-        F.hll_sketch_estimate(sketch).alias("n_minutes"),
+        estimate.alias("n_minutes"),
     )

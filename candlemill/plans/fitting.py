@@ -70,7 +70,7 @@ def fit_and_score(
     if loaded := search.load_model(spark, output):
         scored = loaded.score(features)
     else:
-        scored = features.withColumn("probability", F.lit(0.0)).limit(0)
+        scored = features.withColumn("probability", F.lit(0.0)).where(F.lit(False))
     return _save_predictions(scored, BAR_KEYS, output)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
+from candlemill.functions.times import MINUTES_PER_DAY, period_number
 from candlemill.sources.folders import parquet_writer
 
 INPUT_SCHEMAS = {
@@ -16,6 +17,7 @@ INPUT_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
     "run_settings": schemas.RUN_SETTINGS,
 }
+_MINUTES_PER_WRITER = 365 * MINUTES_PER_DAY
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,11 +45,14 @@ def restore_empty_names(rows: DataFrame) -> DataFrame:
 
 
 def in_file_order(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Arrange ``rows`` for a write partitioned by ``folders``, each file sorted by ``order``.
+    """Arrange rows with a ``time`` for a write partitioned by ``folders``, sorted by ``order``.
 
-    Rebalancing gives a small folder one file and splits a large one over many tasks.
+    A folder's rows are dealt out by about a year at a time, so a short series gets one file and a
+    long one many writers. Rebalancing splits whatever is still too large for a task.
     """
-    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+    stretches = rows.withColumn("_stretch", period_number("time", _MINUTES_PER_WRITER))
+    dealt = stretches.hint("rebalance", *folders, "_stretch").drop("_stretch")
+    return dealt.sortWithinPartitions(*folders, *order)
 
 
 def write_by_folder(

@@ -27,7 +27,7 @@ def for_each_batch(
 
     After a stop Spark offers the unfinished batch again, so ``apply`` must be safe to repeat.
     """
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 

@@ -29,7 +29,7 @@ class TradeBars:
 
     A trade is late if it was received more than ``lateness`` after it was made. That is a fact
     about the trade, so batching doesn't change which ones count. The watermark is on
-    ``received_at`` and serves only to forget trade ids: the stream must come in that order to
+    ``received_at`` and serves only to forget old trades: the stream must come in that order to
     within ``disorder``, and whatever is older than that can only be a replay.
     """
 
@@ -53,19 +53,27 @@ class TradeBars:
     ) -> StreamingQuery:
         """Start, or resume, on a stream of trades.
 
-        The remembered ids are kept in ``state_partitions``, by default one per core. Spark fixes
+        The remembered trades are kept in ``state_partitions``, by default one per core. Spark fixes
         that number at the first start, and commits every one of them with every batch.
         """
         is_late = F.col("received_at") > F.col("ts") + self.lateness
-        judged = (
-            trades.withWatermark("received_at", f"{self.disorder.total_seconds()} seconds")
-            .dropDuplicates(["trade_id", "received_at"])
-            .withColumn("reason", F.when(~is_valid_trade(), "invalid").when(is_late, "late"))
-        )
+        reason = F.when(~is_valid_trade(), "invalid").when(is_late, "late")
+        judged = self._first_sightings(trades).withColumn("reason", reason)
         partitions = state_partitions or self.spark.sparkContext.defaultParallelism
         with setting(trades.sparkSession, "spark.sql.shuffle.partitions", partitions):
             return for_each_batch(judged, self._apply, self.output, trigger)
 
+    def _first_sightings(self, trades: DataFrame) -> DataFrame:
+        """Each trade once, in the batch that first brings it.
+
+        ``dropDuplicates`` would ship all replays of a trade to one task. An aggregate collapses
+        them before the shuffle, and a trade is new if all its sightings carry one batch's clock.
+        """
+        watermarked = trades.withWatermark("received_at", f"{self.disorder.total_seconds()} second")
+        sightings = watermarked.withColumn("seen", F.current_timestamp()).groupBy(*trades.columns)
+        counted = sightings.agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        return counted.where("is_new").drop("is_new")
+
     def _apply(self, judged: DataFrame, batch: int) -> None:
         with cached(judged):
             parts = partial_bars(judged.where("reason is null"), "Minutely")

@@ -1,10 +1,14 @@
 """Reading landed klines. The damaged payloads here are made up for the tests."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from candlemill.operators.quality import landed_coverage
+from candlemill.plans.ingest import latest_bars
 from candlemill.schemas import KLINE_LINES
 from candlemill.sources import klines
 from tests.support import START, at, frame, payload, to_pandas
@@ -93,3 +97,22 @@ def test_the_latest_readable_version_wins(spark):
     versions = klines.accepted(klines.check_lines(frame(spark, rows, KLINE_LINES)))
     winners = klines.latest_versions(versions).select("symbol", "close", "line_id", "n_versions")
     assert sorted(winners.collect()) == [("AB", 3, 3, 3), ("ab", 5, 5, 1)]
+
+
+def test_in_a_text_dump_the_newer_file_and_then_the_later_line_wins(spark, tmp_path):
+    (tmp_path / "symbol=007").mkdir()
+    for name, modified, closes in (("a", 2_000, [2, 3]), ("b", 1_000, [1])):
+        dump = tmp_path / "symbol=007" / name
+        dump.write_text("\n".join(payload(START, close) for close in closes))
+        os.utime(dump, (modified, modified))
+    bars = latest_bars(klines.read_landed(spark, str(tmp_path), "text"))
+    assert bars.select("symbol", "close").collect() == [("007", 3)]
+
+
+def test_coverage_does_not_change_when_candles_land_again(spark):
+    def estimate(n_lines, partitions):
+        time = F.timestamp_seconds(F.col("id") * (2 * partitions + 1) % 5_000 * 60).alias("time")
+        versions = spark.range(0, n_lines, 1, partitions).select(F.lit("AB").alias("symbol"), time)
+        return landed_coverage(versions).first().n_minutes
+
+    assert estimate(5_000, 1) == estimate(15_000, 8) == pytest.approx(5_000, rel=0.05)
