@@ -9,7 +9,6 @@ Candidates share trees. A forest's first trees, cut off at any depth, are the sm
 forests, and a boosted model's first rounds are the shorter ones.
 """
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -18,18 +17,18 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.functions.numbers import without_noise
 from candlemill.models import mllib
 from candlemill.models.candidates import DEFAULT_SEED, BoostedTrees, Ensemble, RandomForest
-from candlemill.models.examples import Examples, class_counts, input_matrix, sample_id, tree_inputs
+from candlemill.models.examples import Examples, class_counts, sample_id, tree_inputs
+from candlemill.models.tree_table import TREE_ROWS, TreeTable
 from candlemill.models.trees import Trees, grow_boosted, grow_forest
-from candlemill.schemas import MODEL_INPUTS, SERIES_KEYS
-from candlemill.sources.folders import materialize, read_note, write_note
-from candlemill.sources.tables import save_table
+from candlemill.schemas import MODEL_INPUTS
+from candlemill.sources.folders import materialize
 
 # The most rows that a task is given: 60 MB of inputs, and about ten times that while trees grow.
 TASK_ROWS = 1_000_000
@@ -47,13 +46,6 @@ _VOTES = pa.schema(
         ("share", pa.float64()),
     ]
 )
-_TREES = pa.schema(
-    [
-        *((name, pa.int32()) for name in ("part", "n_trees", "depth")),
-        *((name, pa.list_(pa.int64())) for name in ("feature", "left")),
-        *((name, pa.list_(pa.float64())) for name in ("threshold", "value", "gain")),
-    ]
-)
 
 
 @dataclass(frozen=True)
@@ -61,18 +53,17 @@ class _ForestShare:
     """Trees ``first`` to ``last`` of the forests that have one leaf size."""
 
     members: dict[int, RandomForest]
+    leaf: int
     first: int
     last: int
 
     @property
     def effort(self) -> float:
-        leaf = min(member.min_samples_leaf for member in self.members.values())
-        return (self.last - self.first) * self._depth / math.sqrt(leaf)
+        return (self.last - self.first) * self._depth / math.sqrt(self.leaf)
 
     def grow(self, train: Examples, seed: int) -> Iterator[Trees]:
-        leaf = min(member.min_samples_leaf for member in self.members.values())
         rng = np.random.default_rng([seed, self.first])
-        return grow_forest(train.x, train.y, self.last - self.first, self._depth, leaf, rng)
+        return grow_forest(train.x, train.y, self.last - self.first, self._depth, self.leaf, rng)
 
     def vote(self, grown: Iterator[Trees], x: np.ndarray) -> dict[int, np.ndarray]:
         """What these trees add to each member's probability."""
@@ -129,6 +120,7 @@ def cross_predict(
 ) -> DataFrame:
     """Each candidate's ``score`` for every validation row, from a model of the rows before it."""
     tasks = list(product(range(n_folds), _divide(candidates, _TREES_PER_TASK)))
+    # The costliest tasks go first, so that none of them is left running alone at the end.
     tasks.sort(key=lambda task: -(task[0] + 1) * task[1].effort)
 
     def run(table: pa.Table) -> pa.Table:
@@ -163,62 +155,6 @@ def cross_predict(
     return scores
 
 
-@dataclass(frozen=True)
-class TreeTable:
-    """An ensemble kept as a table of its trees, so that it never has to fit on one machine."""
-
-    trees: DataFrame
-    inputs: Sequence[str]
-    n_trees: int
-    boosted: bool
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TreeTable":
-        """The model that :meth:`save` wrote."""
-        about = json.loads(read_note(spark, f"{folder}/trees/_about.json"))
-        return cls(spark.read.parquet(f"{folder}/trees"), **about)
-
-    def save(self, folder: str) -> None:
-        """Write the model as ``trees`` in ``folder``."""
-        save_table(self.trees, folder, "trees")
-        about = {"inputs": list(self.inputs), "n_trees": self.n_trees, "boosted": self.boosted}
-        write_note(self.trees.sparkSession, f"{folder}/trees/_about.json", json.dumps(about))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1 to rows of a feature table.
-
-        Each task meets one part of the trees with one shard of the rows, and Spark adds them up.
-        """
-        inputs, keys = self.inputs, [*SERIES_KEYS, "sample_id"]
-
-        def add_up(shard: pa.Table, part: pa.Table) -> pa.Table:
-            x = input_matrix(shard, inputs)
-            total = sum(trees.totals_by_depth(x)[-1] for trees in _stored_trees(part))
-            return shard.select(keys).append_column("total", pa.array(total))
-
-        n_shards = rows.count() // TASK_ROWS + 1
-        (last_part,) = self.trees.agg(F.max("part")).first()
-        identified = rows.select("*", sample_id())
-        shards = identified.select(*keys, *tree_inputs(inputs)).withColumns(
-            {"shard": F.pmod(F.hash(*keys), F.lit(n_shards)), "part": _each_up_to(last_part)}
-        )
-        parts = self.trees.withColumn("shard", _each_up_to(n_shards - 1))
-        met = shards.groupBy("part", "shard").cogroup(parts.groupBy("part", "shard"))
-        totals = met.applyInArrow(add_up, shards.select(*keys).schema.add("total", "double"))
-        total = F.sum("total")
-        probability = 1 / (1 + F.exp(-total)) if self.boosted else total / self.n_trees
-        scores = totals.groupBy(*keys).agg(without_noise(probability).alias("probability"))
-        return identified.join(scores, keys).select(*rows.columns, "probability")
-
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the split gain: per split if boosted, otherwise in total."""
-        splits = self.trees.select(F.inline(F.arrays_zip("feature", "gain"))).where("gain > 0")
-        measure = F.avg("gain") if self.boosted else F.sum("gain")
-        gains = dict(splits.groupBy("feature").agg(measure).collect())
-        total = sum(gains.values()) or 1.0
-        return {name: gains.get(index, 0.0) / total for index, name in enumerate(self.inputs)}
-
-
 def refit(
     rows: DataFrame,
     candidate: Ensemble,
@@ -240,10 +176,11 @@ def refit(
     def run(table: pa.Table) -> pa.Table:
         part = table["task"][0].as_py()
         grown = parts[part].grow(Examples.of(table, inputs), seed)
-        return pa.Table.from_pylist([trees._asdict() | {"part": part} for trees in grown], _TREES)
+        records = [trees._asdict() | {"part": part} for trees in grown]
+        return pa.Table.from_pylist(records, TREE_ROWS)
 
     dealt = _deal(rows.withColumn("segment", F.lit(0)), [0] * len(parts), 1, inputs)
-    trees = materialize(dealt.applyInArrow(run, from_arrow_schema(_TREES)), "trees")
+    trees = materialize(dealt.applyInArrow(run, from_arrow_schema(TREE_ROWS)), "trees")
     return TreeTable(trees, inputs, candidate.n_estimators, isinstance(candidate, BoostedTrees))
 
 
@@ -264,7 +201,7 @@ def _divide(candidates: Sequence[Ensemble], trees_per_task: int) -> list[_Work]:
         sizes = {member.n_estimators for member in members.values()}
         for first, last in pairwise(sorted({*range(0, max(sizes), trees_per_task), *sizes})):
             served = {n: member for n, member in members.items() if member.n_estimators >= last}
-            pieces.append(_ForestShare(served, first, last))
+            pieces.append(_ForestShare(served, shared.min_samples_leaf, first, last))
     return pieces
 
 
@@ -282,12 +219,3 @@ def _deal(
     slot = F.col("task") * lanes + F.pmod(F.hash("symbol"), F.lit(lanes))
     placed = copies.where("segment <= fold + 1").withColumn("slot", slot)
     return placed.repartitionById(len(folds) * lanes, "slot").groupBy("slot", "symbol")
-
-
-def _stored_trees(table: pa.Table) -> Iterator[Trees]:
-    for n_trees, depth, *nodes in zip(*(table[name] for name in Trees._fields)):
-        yield Trees(n_trees.as_py(), depth.as_py(), *(column.values.to_numpy() for column in nodes))
-
-
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(last)))

@@ -18,6 +18,7 @@ from candlemill.models.trees import N_BINS
 from candlemill.schemas import MODEL_INPUTS
 from candlemill.session import concurrently
 from candlemill.sources.folders import checkpoint, new_workspace, read_if_present
+from candlemill.sources.tables import restore_empty_names
 
 _LEAST_PARTITION_ROWS = 15_000
 _MOST_PARTITION_ROWS = 1_000_000
@@ -83,7 +84,7 @@ def cross_predict(
     spark = split_rows.sparkSession
     folder = new_workspace(spark, "long-pairs")
     split_rows.write.partitionBy("symbol").parquet(f"{folder}/rows")
-    by_pair = spark.read.schema(split_rows.schema).parquet(f"{folder}/rows")
+    by_pair = restore_empty_names(spark.read.schema(split_rows.schema).parquet(f"{folder}/rows"))
 
     def predict(pair: DataFrame, path: str, fold: int, number: int) -> None:
         train, valid = pair.where(f"segment <= {fold}"), pair.where(f"segment = {fold + 1}")

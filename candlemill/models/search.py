@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import without_noise
 from candlemill.models import ensembles, logistic
 from candlemill.models.candidates import DEFAULT_SEED, Candidate, Logistic, describe
-from candlemill.models.ensembles import TreeTable
 from candlemill.models.logistic import LogisticModels
 from candlemill.models.mllib import PipelineEnsemble
+from candlemill.models.tree_table import TreeTable
 from candlemill.operators import metrics
 from candlemill.operators.folds import N_FOLDS
 from candlemill.operators.metrics import CANDIDATE_KEYS, FOLD_KEYS

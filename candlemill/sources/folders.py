@@ -17,16 +17,20 @@ _ONE_SPLIT_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
+    """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
 
     Where it is unset, a local session gets a temporary one; on a cluster that is an error.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured:
+        system, location = _resolve(spark, configured)
+        if not current.startswith(f"{system.makeQualified(location)}/"):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candlemill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
     return context.getCheckpointDir()
 
 
