@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import STANDARDISED_SIZE, varies
+from candlemill.operators.calculation import together
 from candlemill.operators.comoments import comoments
 from candlemill.operators.indicators import ema, rsi, sma
 from candlemill.operators.returns import forward_return
-from candlemill.operators.series import BY_SYMBOL, together
+from candlemill.operators.series import BY_SYMBOL
 from candlemill.schemas import BAR_NUMBERS, FEATURES, MODEL_INPUTS, TEST, TRAIN
 
 # Fewer rows than this give no correlation.

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import COMMISSION_TOLERANCE, direction_label
 from candlemill.functions.times import time_bucket
+from candlemill.operators.calculation import Calculation, previous, together
 from candlemill.operators.indicators import ema, macd_hist, rsi, sma, technical_indicators
 from candlemill.operators.quantiles import approx_percentiles
 from candlemill.operators.returns import forward_return, log_return
 from candlemill.operators.scaling import Scaler, scaler_fit
 from candlemill.operators.selection import training
-from candlemill.operators.series import Calculation, previous, time_order, together
+from candlemill.operators.series import time_order
 from candlemill.schemas import (
     BAR_COLUMNS,
     BAR_KEYS,

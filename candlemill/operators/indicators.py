@@ -5,22 +5,13 @@ Apply one with ``bars.transform(sma(50))``, or several in one pass with
 and give null until they are full. Every indicator starts afresh in each series.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import gain_loss, log_ratio, price_direction
+from candlemill.operators.calculation import Calculation, Rolling, RunningTotal, previous, together
 from candlemill.operators.returns import CLOSE, change, log_return
-from candlemill.operators.series import (
-    Calculation,
-    Rolling,
-    RunningTotal,
-    from_row,
-    last_rows,
-    previous,
-    together,
-)
+from candlemill.operators.series import last_rows
 from candlemill.schemas import BAR_KEYS, SERIES_KEYS
 
 # After this many bars the slowest standard average has forgotten all but 3e-9 of its start.
@@ -29,8 +20,8 @@ SCREENING_BARS = 256
 
 def sma(n: int = 12) -> Calculation:
     """``sma_<n>``: the mean of the last ``n`` closes."""
-    closes = _rolling("closes", F.sum("close"), n)
-    return Calculation(CLOSE, {f"sma_{n}": from_row(n, closes.value / n)}, (closes,))
+    closes = _rolling("close", F.col("close"), n)
+    return Calculation(CLOSE, {f"sma_{n}": closes.sum() / n}, (closes,))
 
 
 def ema(span: int = 12) -> Calculation:
@@ -44,25 +35,22 @@ def rsi(n: int = 14) -> Calculation:
 
     Gains and losses are plain sums, not smoothed. The index is null where nothing moved.
     """
-    gain, loss = gain_loss(change())
-    rises, falls = _rolling("rises", F.sum(gain), n), _rolling("falls", F.sum(loss), n)
-    index = F.try_divide(rises.value, rises.value + falls.value) * 100
-    return Calculation(CLOSE, {f"rsi_{n}": from_row(n + 1, index)}, (rises, falls))
+    gain, _ = gain_loss(change())
+    rises, moves = _rolling("rise", gain, n), _rolling("move", F.abs(change()), n)
+    index = F.try_divide(rises.sum(), moves.sum()) * 100
+    return Calculation(CLOSE, {f"rsi_{n}": index}, (rises, moves))
 
 
 def rolling_volatility(n: int = 12) -> Calculation:
     """``volatility_<n>``: the sample deviation of the last ``n`` log returns, if all exist."""
-    # Aggregates skip nulls but not NaN, so a missing return voids its frames at no extra cost.
-    returns = F.coalesce(log_ratio(F.col("close"), previous("close")), F.lit(math.nan))
-    deviation = _rolling("return_deviation", F.stddev_samp(returns), n)
-    volatility = F.nanvl(deviation.value, F.lit(None))
-    return Calculation(CLOSE, {f"volatility_{n}": volatility}, (deviation,))
+    returns = _rolling("log_return", log_ratio(F.col("close"), previous("close")), n)
+    return Calculation(CLOSE, {f"volatility_{n}": returns.deviation()}, (returns,))
 
 
 def atr_proxy(n: int = 12) -> Calculation:
     """``atr_<n>``: the mean high-to-low range. Unlike a true range it ignores the last close."""
-    ranges = _rolling("ranges", F.sum(F.col("high") - F.col("low")), n)
-    return Calculation(("low", "high"), {f"atr_{n}": from_row(n, ranges.value / n)}, (ranges,))
+    ranges = _rolling("range", F.col("high") - F.col("low"), n)
+    return Calculation(("low", "high"), {f"atr_{n}": ranges.sum() / n}, (ranges,))
 
 
 def obv() -> Calculation:
@@ -100,11 +88,9 @@ def macd_hist(fast: int = 12, slow: int = 26, signal: int = 9) -> Calculation:
 
 def bollinger_bands(n: int = 20, k: float = 2.0) -> Calculation:
     """``bb_upper`` and ``bb_lower``: the mean of ``n`` closes +/- ``k`` sample deviations."""
-    closes = _rolling("closes", F.sum("close"), n)
-    deviation = _rolling("close_deviation", F.stddev_samp("close"), n)
-    middle, width = from_row(n, closes.value / n), deviation.value * k
-    bands = {"bb_upper": middle + width, "bb_lower": middle - width}
-    return Calculation(CLOSE, bands, (closes, deviation))
+    closes = _rolling("close", F.col("close"), n)
+    middle, width = closes.sum() / n, closes.deviation() * k
+    return Calculation(CLOSE, {"bb_upper": middle + width, "bb_lower": middle - width}, (closes,))
 
 
 def technical_indicators() -> Calculation:
@@ -141,9 +127,9 @@ def latest_indicators(bars: DataFrame, history: int = SCREENING_BARS) -> DataFra
     return recent.where(F.col("age") == 0).drop("age", "obv")
 
 
-def _rolling(name: str, aggregate: Column, n: int) -> Rolling:
+def _rolling(name: str, value: Column, n: int) -> Rolling:
     _check_length(n)
-    return Rolling(f"_{name}_{n}", aggregate, n)
+    return Rolling(name, value, n)
 
 
 def _average_offset(name: str, span: int) -> RunningTotal:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import all_finite
 from candlemill.functions.prices import simple_return
 from candlemill.functions.times import MICROS_PER_MINUTE, utc_date
+from candlemill.operators.calculation import Calculation, Rolling, previous
 from candlemill.operators.lookups import Lookup
 from candlemill.operators.returns import CLOSE, change
 from candlemill.operators.selection import holdout, training
-from candlemill.operators.series import Calculation, Rolling, Series, previous
+from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEYS, BAR_NUMBERS, FEATURES, SERIES_KEYS
 
 # 2**14 registers give a standard error under 1%.
@@ -35,8 +36,8 @@ def series_quality(stored: DataFrame, flat_changes: int = 14) -> DataFrame:
             F.max(F.col("volume") == 0).alias("no_volume"),
         )
     )
-    unmoved = Rolling("_unmoved", F.count_if(change() == 0), flat_changes)
-    flatness = Calculation(CLOSE, {"flat": unmoved.value == flat_changes}, (unmoved,))
+    moves = Rolling("move", F.abs(change()), flat_changes)
+    flatness = Calculation(CLOSE, {"flat": moves.sum() == 0}, (moves,))
     # Incomplete bars ride along as series of their own, so that one pass counts everything.
     return (
         flatness(bars, Series(keys=(*SERIES_KEYS, "complete")))

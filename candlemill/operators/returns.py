@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import gain_loss, log_ratio, price_direction, simple_return
 from candlemill.functions.times import time_bucket
+from candlemill.operators.calculation import Calculation, following, previous
 from candlemill.operators.quantiles import approx_percentiles
-from candlemill.operators.series import BY_SYMBOL, Calculation, Series, following, previous
+from candlemill.operators.series import BY_SYMBOL, Series
 
 CLOSE = ("close",)
 RETURN_MOMENTS = (

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import COMMISSION_TOLERANCE
 from candlemill.functions.times import time_bucket
+from candlemill.operators.calculation import Calculation, following, previous, together
 from candlemill.operators.indicators import bollinger_bands, ema, macd_hist, rsi
 from candlemill.operators.metrics import predicted_class
 from candlemill.operators.returns import forward_return, log_return
-from candlemill.operators.series import Calculation, following, previous, together
 from candlemill.schemas import BAR_KEYS, SERIES_KEYS
 
 # When each indicator reads up, and when down, by what is known at the bar's close.

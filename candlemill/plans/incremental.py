@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
+from candlemill.operators.calculation import Calculation, together
 from candlemill.operators.indicators import technical_indicators
 from candlemill.operators.lookups import Lookup
 from candlemill.operators.returns import forward_return
 from candlemill.operators.selection import clean_bars
-from candlemill.operators.series import Calculation, last_rows, together
+from candlemill.operators.series import last_rows
 from candlemill.schemas import BAR_COLUMNS, BAR_KEYS, FEATURES, SERIES_KEYS, doubles
 from candlemill.session import concurrently
 from candlemill.sources.folders import read_note, write_note

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.times import FREQUENCIES, utc_midnight
 from candlemill.operators import indicators, returns
 from candlemill.operators.bars import ohlcv_resample
+from candlemill.operators.calculation import Calculation, together
 from candlemill.operators.features import with_hourly_context
 from candlemill.operators.selection import drop_incomplete, time_slices, training
-from candlemill.operators.series import Calculation, Series, together
+from candlemill.operators.series import Series
 from candlemill.plans.incremental import IndicatorTable
 from candlemill.queries.standing import stored_series
 from candlemill.schemas import BAR_KEYS, FEATURES

@@ -6,10 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candlemill.operators import indicators
+from candlemill.operators.calculation import together
 from candlemill.operators.indicators import technical_indicators
 from candlemill.operators.returns import forward_return, price_diff, return_volatility
 from candlemill.operators.selection import clean_bars
-from candlemill.operators.series import Series, time_order, together
+from candlemill.operators.series import Series, time_order
 from candlemill.schemas import FEATURES
 from tests import plain
 from tests.support import (
@@ -111,6 +112,18 @@ def test_averages_of_any_span_run_through_a_long_series(spark, block_minutes):
         np.testing.assert_allclose(result[f"ema_{span}"], expected, rtol=1e-11)
 
 
+@pytest.mark.parametrize("n", [2, 20, 21, 60])
+def test_short_and_long_frames_follow_the_same_rules(spark, n):
+    closes = random_walk(200)
+    closes[100] = 0
+    calculation = together(indicators.bollinger_bands(n, 1), indicators.rolling_volatility(n))
+    result = to_pandas(calculation(frame(spark, series_rows(closes)), Series(block_minutes=25)))
+    band = plain.rolling(closes, n, lambda values: values.mean() + values.std(ddof=1))
+    volatility = plain.rolling(plain.indicators(result)["log_return"].values, n, np.cov) ** 0.5
+    np.testing.assert_allclose(result["bb_upper"], band, rtol=1e-12)
+    np.testing.assert_allclose(result[f"volatility_{n}"], volatility, rtol=1e-9)
+
+
 @pytest.mark.parametrize(("fast", "slow", "signal"), [(5, 35, 5), (3, 10, 16), (1, 4, 2)])
 def test_macd_with_other_spans(spark, fast, slow, signal):
     closes = random_walk(300)

@@ -57,6 +57,13 @@ def test_all_indicators_share_one_shuffle_of_the_bars(spark, data_dir, final_pla
     assert "ReusedExchange" in plan
 
 
+def test_the_indicators_code_stays_small_enough_for_the_jit(spark, data_dir, capsys):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        indicators.technical_indicators(spark, data_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_pair_split_and_dates_reach_the_scan(spark, data_dir, capsys):
     training(symbol_filter(stored_series(spark, data_dir), ["AB"])).explain("formatted")
     bars.bars_range_extract(spark, data_dir).explain("formatted")
