@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, product
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -22,6 +23,7 @@ from candlemill.sources.tables import restore_empty_names
 
 _LEAST_PARTITION_ROWS = 15_000
 _MOST_PARTITION_ROWS = 1_000_000
+_MOST_FITS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ def cross_predict(
     split_rows.write.partitionBy("symbol").parquet(f"{folder}/rows")
     by_pair = restore_empty_names(spark.read.schema(split_rows.schema).parquet(f"{folder}/rows"))
 
-    def predict(pair: DataFrame, path: str, fold: int, number: int) -> None:
+    def predict(symbol: str, fold: int, number: int, path: str) -> None:
+        pair = by_pair.where(F.col("symbol") == symbol)
         train, valid = pair.where(f"segment <= {fold}"), pair.where(f"segment = {fold + 1}")
         model = PipelineEnsemble.fit(train, candidates[number], seed, inputs)
         if model:
@@ -95,15 +98,18 @@ def cross_predict(
             scored = valid.withColumn("probability", F.lit(float(train.first().label)))
         keys = F.lit(fold).alias("fold"), F.lit(number).alias("candidate")
         score = F.col("probability").alias("score")
-        scored.select(sample_id(), "symbol", *keys, "label", score).write.parquet(
-            f"{path}-{fold}-{number}"
-        )
+        scored.select(sample_id(), "symbol", *keys, "label", score).write.parquet(path)
 
-    for index, (symbol,) in enumerate(by_pair.select("symbol").distinct().toLocalIterator()):
-        fit = partial(predict, by_pair.where(F.col("symbol") == symbol), f"{folder}/scores/{index}")
-        concurrently(
-            spark, *(partial(fit, f, n) for f in range(n_folds) for n in range(len(candidates)))
-        )
+    pairs = by_pair.select("symbol").distinct().toLocalIterator()
+    fits = (
+        partial(predict, symbol, fold, number, f"{folder}/scores/{index}-{fold}-{number}")
+        for index, (symbol,) in enumerate(pairs)
+        for fold, number in product(range(n_folds), range(len(candidates)))
+    )
+    # A fit keeps only a few cores busy, so a large cluster is given many at a time.
+    at_once = min(max(spark.sparkContext.defaultParallelism // 4, 4), _MOST_FITS_AT_ONCE)
+    for wave in batched(fits, 16 * at_once):
+        concurrently(spark, *wave, at_once=at_once)
     return read_if_present(spark, f"{folder}/scores", PREDICTIONS, recursiveFileLookup="true")
 
 

@@ -31,6 +31,7 @@ def cross_predict(
     n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
     inputs: Sequence[str] = MODEL_INPUTS,
+    task_rows: int = ensembles.TASK_ROWS,
 ) -> DataFrame:
     """The validation log of one family's candidates on the rows of ``time_series_split``.
 
@@ -42,7 +43,7 @@ def cross_predict(
     if isinstance(candidates[0], Logistic):
         scores = logistic.cross_predict(split_rows, candidates, n_folds, inputs)
     else:
-        scores = ensembles.cross_predict(split_rows, candidates, n_folds, seed, inputs)
+        scores = ensembles.cross_predict(split_rows, candidates, n_folds, seed, inputs, task_rows)
     named = scores.withColumn("family", F.lit(candidates[0].family))
     return named.select("sample_id", *FOLD_KEYS, "label", "score")
 
@@ -82,11 +83,12 @@ def refit(
     candidate: Candidate,
     seed: int = DEFAULT_SEED,
     inputs: Sequence[str] = MODEL_INPUTS,
+    task_rows: int = ensembles.TASK_ROWS,
 ) -> Model | None:
     """A searched candidate's model of all of one pair's rows; None if trees have one class."""
     if isinstance(candidate, Logistic):
         return LogisticModels.fit(rows, [candidate], inputs)
-    return ensembles.refit(rows, candidate, seed, inputs)
+    return ensembles.refit(rows, candidate, seed, inputs, task_rows)
 
 
 def save_model(spark: SparkSession, model: Model | None, output: str) -> None:

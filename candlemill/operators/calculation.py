@@ -28,7 +28,7 @@ class Rolling:
     """The last ``n`` values of a named expression. Its summaries are null unless all exist.
 
     Spark aggregates a sliding frame afresh for every row, outside generated code. Short frames
-    are therefore spelled out as arithmetic on lagged values, which is three times as fast. NaN
+    are therefore spelled out as arithmetic on lagged values, which is much faster. NaN
     stands for a missing value on the way, as it carries through a sum without any null checks.
     """
 
@@ -198,9 +198,15 @@ def _outline(
         | {"_from_end": F.row_number().over(newest_first)}
     )
     age, opens_block = F.col("_from_end") - 1, previous("time").isNull()
-    parts = {t.name: F.when(~opens_block, t.step * _power(t.decay, age)) for t in totals}
+
+    def at_block_end(total: RunningTotal) -> Column:
+        if total.decay == 1:
+            return F.when(~opens_block, total.step)
+        still_counts = ~opens_block & (age < _lap_length(total.decay))
+        return F.when(still_counts, total.step * _power(total.decay, age))
+
     whole_block = newest_first.rowsBetween(*WHOLE)
-    inner = {f"_inner_{name}": F.sum(part).over(whole_block) for name, part in parts.items()}
+    inner = {f"_inner_{t.name}": F.sum(at_block_end(t)).over(whole_block) for t in totals}
     on_edge = F.col("_from_end") <= calculation.lookback
     if totals or calculation.looks_ahead:
         on_edge |= opens_block
@@ -295,4 +301,4 @@ def _lap_length(decay: float) -> int:
 
 
 def _power(decay: float, exponent: Column) -> Column:
-    return F.lit(1.0) if decay == 1 else F.exp(exponent * math.log(decay))
+    return F.exp(exponent * math.log(decay))

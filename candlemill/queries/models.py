@@ -138,13 +138,13 @@ def _training(spark: SparkSession, data_dir: str, pair: str | None = None) -> Da
 
 def _baseline(features: DataFrame) -> DataFrame:
     output = new_workspace(features.sparkSession, "baseline")
-    scores = Study.of(features).cross_validate([Logistic()], output, "roc_auc")
+    scores = Study(features).cross_validate([Logistic()], output, "roc_auc")
     areas = scores.withColumnsRenamed({"score": "auc", "mean_score": "mean_auc"})
     return areas.drop("family", "candidate", "is_best")
 
 
 def _tuned(features: DataFrame, grid: Sequence[Candidate]) -> DataFrame:
-    scores = Study.of(features).tune(grid, new_workspace(features.sparkSession, "search"))
+    scores = Study(features).tune(grid, new_workspace(features.sparkSession, "search"))
     described = scores.withColumn("settings", F.from_json(settings_text(grid), grid[0].schema))
     return described.select(
         "candidate", "fold", "settings.*", "n_train", "n_valid", "score", "mean_score", "is_best"

@@ -8,8 +8,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_CONCURRENT_JOBS = 8
-
 
 def local_session(cores: int | str = "*", memory: str = "4g", partitions: int = 8) -> SparkSession:
     """A session for one machine. On a cluster, pass the session that ``spark-submit`` gives you."""
@@ -28,9 +26,9 @@ def local_session(cores: int | str = "*", memory: str = "4g", partitions: int =
     )
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent actions at once, so that none leaves the cluster idle; their results."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]
 

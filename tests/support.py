@@ -102,9 +102,9 @@ def stopping(owner, name, partly=None):
     """
     real = getattr(owner, name)
 
-    def stop(*arguments):
+    def stop(*arguments, **options):
         if partly:
-            partly(real, *arguments)
+            partly(real, *arguments, **options)
         raise RuntimeError("stopped by the test")
 
     with patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
