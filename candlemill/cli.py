@@ -10,6 +10,7 @@ from candlemill.functions.times import FREQUENCIES, HOLDOUT_DAYS
 from candlemill.models.candidates import DEFAULT_SEED, STANDARD_GRIDS
 from candlemill.plans import features, ingest, research
 from candlemill.settings import IngestSettings
+from candlemill.sources.klines import LANDED_FORMATS
 
 _GRIDS = {grid[0].family: grid for grid in STANDARD_GRIDS}
 _ROWS_SHOWN = 50
@@ -53,7 +54,8 @@ def _compare(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Tune and compare the classifier families for one pair of a written feature table."""
     table = features.read_features(spark, given.features)
     grids = [_GRIDS[family] for family in given.families]
-    return research.compare_models(table, given.pair, given.output, grids, given.seed)
+    comparison = research.compare_models(table, given.pair, given.output, grids, given.seed)
+    return comparison.orderBy("family")
 
 
 def _row_counts(table: DataFrame) -> DataFrame:
@@ -61,14 +63,15 @@ def _row_counts(table: DataFrame) -> DataFrame:
 
 
 def _ingest_settings(given: argparse.Namespace) -> IngestSettings:
-    names = "frequency", "start_date", "end_date", "as_of", "holdout_days"
+    names = "frequency", "start_date", "end_date", "as_of", "holdout_days", "landed_format"
     rest = {name: getattr(given, name) for name in names}
     return IngestSettings.for_tickers(given.tickers, given.base_currency, **rest)
 
 
 def _parser() -> argparse.ArgumentParser:
     klines = argparse.ArgumentParser(add_help=False)
-    klines.add_argument("--landing", required=True, help="Parquet files of landed kline lines")
+    klines.add_argument("--landing", required=True, help="the files of landed kline lines")
+    klines.add_argument("--landed-format", default="parquet", choices=LANDED_FORMATS)
     klines.add_argument("--tickers", required=True, nargs="+")
     klines.add_argument("--base-currency", required=True)
     klines.add_argument("--frequency", default="Minutely", choices=FREQUENCIES)

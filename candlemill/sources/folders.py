@@ -66,9 +66,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+    """Whether any file or folder matches ``path``, which may be a glob."""
     system, location = _resolve(spark, path)
-    return system.exists(location)
+    return bool(system.globStatus(location))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -88,10 +88,9 @@ def read_if_present(
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal rows that are costly to parse over all cores, if ``path`` is too small to be split."""
+    """Deal rows that are costly to parse over all cores, if ``path`` is one small file."""
     system, location = _resolve(rows.sparkSession, path)
-    matches = system.globStatus(location)
-    if len(matches) == 1 and matches[0].isFile() and matches[0].getLen() < _ONE_SPLIT_BYTES:
+    if system.isFile(location) and system.getFileStatus(location).getLen() < _ONE_SPLIT_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return rows
 

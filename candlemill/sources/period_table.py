@@ -31,23 +31,21 @@ class PeriodTable:
         if not nests_in("Daily", self.period):
             raise ValueError(f"a table's periods must be whole days, not {self.period}")
 
-    def periods_of(self, rows: DataFrame) -> list[int]:
-        """The periods that ``rows`` fall in, as days since the epoch: at most one per day."""
-        return [day for (day,) in rows.select(F.unix_date(self._period())).distinct().collect()]
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The first days of the periods that ``rows`` fall in; the calendar bounds their number."""
+        return [day for (day,) in rows.select(self._period()).distinct().collect()]
 
-    def falls_in(self, periods: Sequence[int]) -> Column:
+    def falls_in(self, periods: Sequence[str]) -> Column:
         """Whether a row's time lies in one of ``periods``."""
-        return F.unix_date(self._period()).isin(list(periods))
+        return self._period().isin(list(periods))
 
-    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or only the folders of ``periods``."""
-        rows = read_if_present(self.spark, f"{self.path}/data", f"{self.schema}, period date")
-        if periods is not None:
-            rows = rows.where(F.unix_date("period").isin(list(periods)))
-        return rows.drop("period")
+    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of ``periods``, in which case no other folder's files are listed."""
+        folders = "" if periods is None else "/period={" + ",".join(periods) + "}"
+        return read_if_present(self.spark, f"{self.path}/data{folders}", self.schema).drop("period")
 
     def merge(
-        self, change: str, periods: Sequence[int], combine: Callable[[DataFrame], DataFrame]
+        self, change: str, periods: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the rows of ``periods`` by what ``combine`` makes of them, exactly once.
 
@@ -76,7 +74,7 @@ class PeriodTable:
         write_by_folder(placed, data, ["period"], ["symbol", "time"], keep_others=True)
 
     def _period(self) -> Column:
-        return utc_date(time_bucket("time", self.period))
+        return utc_date(time_bucket("time", self.period)).cast("string")
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()

@@ -71,7 +71,7 @@ class KlineIngest:
             if periods:
                 self._derive(versions, periods, batch)
 
-    def _derive(self, versions: DataFrame, periods: Sequence[int], batch: int) -> None:
+    def _derive(self, versions: DataFrame, periods: Sequence[str], batch: int) -> None:
         """Bring tables derived from ``minutes`` up to date with a batch that has been merged."""
 
     def _table(self, name: str, schema: str) -> PeriodTable:
@@ -85,7 +85,7 @@ class HourlyRollup(KlineIngest):
     def hours(self) -> PeriodTable:
         return self._table("hours", f"{_BAR}, n_bars bigint")
 
-    def _derive(self, versions: DataFrame, periods: Sequence[int], batch: int) -> None:
+    def _derive(self, versions: DataFrame, periods: Sequence[str], batch: int) -> None:
         hour = time_bucket("time", "Hourly")
         changed = versions.select("symbol", hour.alias("hour")).distinct()
         minutes = self.minutes.read(periods).withColumn("hour", hour)
@@ -109,7 +109,7 @@ class LiveVolatility(KlineIngest):
         """Per pair: ``n_bars``, ``last_time`` and the ``volatility`` as of the last batch."""
         return read_if_present(self.spark, f"{self.output}/volatility", _VOLATILITY)
 
-    def _derive(self, versions: DataFrame, periods: Sequence[int], batch: int) -> None:
+    def _derive(self, versions: DataFrame, periods: Sequence[str], batch: int) -> None:
         moments = self._table("moments", RETURN_MOMENTS)
         moments.overwrite(return_moments(self.minutes.read(periods), self.period))
         save_table(volatility_from_moments(moments.read()), self.output, "volatility")
