@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, product
+from itertools import batched
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -19,11 +19,12 @@ from candlemill.models.trees import N_BINS
 from candlemill.schemas import MODEL_INPUTS
 from candlemill.session import concurrently
 from candlemill.sources.folders import checkpoint, new_workspace, read_if_present
-from candlemill.sources.tables import restore_empty_names
+from candlemill.sources.tables import restore_empty_names, save_table, write_by_folder
 
-_LEAST_PARTITION_ROWS = 15_000
-_MOST_PARTITION_ROWS = 1_000_000
+_SMALL_PARTITION_ROWS = 15_000
+_LARGE_PARTITION_ROWS = 1_000_000
 _MOST_FITS_AT_ONCE = 64
+_FOLDS_PER_WAVE = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,20 +41,9 @@ class PipelineEnsemble:
         seed: int = DEFAULT_SEED,
         inputs: Sequence[str] = MODEL_INPUTS,
     ) -> "PipelineEnsemble | None":
-        """One model of all ``rows``, or None if they lack a class.
-
-        MLlib's sampling depends on where rows lie, so they are laid out by their own keys and
-        number. The same seed then gives the same model however the input was partitioned.
-        """
-        n_rows, n_positive = class_counts(rows)
-        if n_positive in (0, n_rows):
-            return None
-        placed = rows.repartition(_partitions(n_rows), "symbol", "time")
-        ordered = placed.sortWithinPartitions("time", "symbol")
-        examples = checkpoint(ordered.select(*tree_inputs(inputs), "label"))
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="_inputs")
-        pipeline = Pipeline(stages=[assembler, _learner(candidate, seed, len(inputs))])
-        return cls(pipeline.fit(examples))
+        """One model of all ``rows``, or None if they lack a class."""
+        examples = _lay_out(rows, inputs)
+        return None if examples is None else _fit(examples, candidate, seed, inputs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PipelineEnsemble":
@@ -85,34 +75,60 @@ def cross_predict(
     """Validation scores from one distributed fit per pair, fold and candidate."""
     spark = split_rows.sparkSession
     folder = new_workspace(spark, "long-pairs")
-    split_rows.write.partitionBy("symbol").parquet(f"{folder}/rows")
+    write_by_folder(split_rows, f"{folder}/rows", ["symbol"], ["time"], keep_others=False)
     by_pair = restore_empty_names(spark.read.schema(split_rows.schema).parquet(f"{folder}/rows"))
-
-    def predict(symbol: str, fold: int, number: int, path: str) -> None:
-        pair = by_pair.where(F.col("symbol") == symbol)
-        train, valid = pair.where(f"segment <= {fold}"), pair.where(f"segment = {fold + 1}")
-        model = PipelineEnsemble.fit(train, candidates[number], seed, inputs)
-        if model:
-            scored = model.score(valid)
-        else:
-            scored = valid.withColumn("probability", F.lit(float(train.first().label)))
-        keys = F.lit(fold).alias("fold"), F.lit(number).alias("candidate")
-        score = F.col("probability").alias("score")
-        scored.select(sample_id(), "symbol", *keys, "label", score).write.parquet(path)
-
-    pairs = by_pair.select("symbol").distinct().toLocalIterator()
-    fits = (
-        partial(predict, symbol, fold, number, f"{folder}/scores/{index}-{fold}-{number}")
-        for index, (symbol,) in enumerate(pairs)
-        for fold, number in product(range(n_folds), range(len(candidates)))
-    )
     # A fit keeps only a few cores busy, so a large cluster is given many at a time.
-    at_once = min(max(spark.sparkContext.defaultParallelism // 4, 4), _MOST_FITS_AT_ONCE)
-    for wave in batched(fits, 16 * at_once):
-        concurrently(spark, *wave, at_once=at_once)
+    fits_at_once = min(max(spark.sparkContext.defaultParallelism // 4, 4), _MOST_FITS_AT_ONCE)
+
+    def validate(symbol: str, fold: int, path: str) -> None:
+        pair = by_pair.where(F.col("symbol") == symbol).withColumn("fold", F.lit(fold))
+        train, valid = pair.where("segment <= fold"), pair.where("segment = fold + 1")
+        examples = _lay_out(train, inputs)
+
+        def predict(number: int) -> None:
+            if examples is None:
+                scored = valid.withColumn("probability", F.lit(float(train.first().label)))
+            else:
+                scored = _fit(examples, candidates[number], seed, inputs).score(valid)
+            candidate, score = F.lit(number).alias("candidate"), F.col("probability").alias("score")
+            log = scored.select(sample_id(), "symbol", "fold", candidate, "label", score)
+            save_table(log, path, str(number))
+
+        fits = (partial(predict, number) for number in range(len(candidates)))
+        concurrently(spark, *fits, at_once=fits_at_once)
+
+    folds = (
+        partial(validate, symbol, fold, f"{folder}/scores/{index}-{fold}")
+        for index, (symbol,) in enumerate(by_pair.select("symbol").distinct().toLocalIterator())
+        for fold in range(n_folds)
+    )
+    for wave in batched(folds, _FOLDS_PER_WAVE):
+        concurrently(spark, *wave, at_once=math.ceil(fits_at_once / len(candidates)))
     return read_if_present(spark, f"{folder}/scores", PREDICTIONS, recursiveFileLookup="true")
 
 
+def _lay_out(rows: DataFrame, inputs: Sequence[str]) -> DataFrame | None:
+    """The rows as examples to fit on, or None if they lack a class.
+
+    MLlib's sampling depends on where rows lie, so they are placed by their own keys and number.
+    The same seed then gives the same model however the input was partitioned.
+    """
+    n_rows, n_positive = class_counts(rows)
+    if n_positive in (0, n_rows):
+        return None
+    placed = rows.repartition(_partitions(n_rows), "symbol", "time")
+    ordered = placed.sortWithinPartitions("time", "symbol")
+    return checkpoint(ordered.select(*tree_inputs(inputs), "label"))
+
+
+def _fit(
+    examples: DataFrame, candidate: Ensemble, seed: int, inputs: Sequence[str]
+) -> PipelineEnsemble:
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="_inputs")
+    pipeline = Pipeline(stages=[assembler, _learner(candidate, seed, len(inputs))])
+    return PipelineEnsemble(pipeline.fit(examples))
+
+
 def _learner(candidate: Ensemble, seed: int, n_inputs: int) -> Estimator:
     common = {"featuresCol": "_inputs", "maxBins": N_BINS, "seed": seed}
     if isinstance(candidate, RandomForest):
@@ -133,4 +149,5 @@ def _learner(candidate: Ensemble, seed: int, n_inputs: int) -> Estimator:
 
 def _partitions(n_rows: int) -> int:
     """Every tree level is a job, so small inputs get few tasks, and large ones bounded tasks."""
-    return math.ceil(max(math.sqrt(n_rows / _LEAST_PARTITION_ROWS), n_rows / _MOST_PARTITION_ROWS))
+    wanted = max(1, math.sqrt(n_rows / _SMALL_PARTITION_ROWS), n_rows / _LARGE_PARTITION_ROWS)
+    return 2 ** round(math.log2(wanted))
