@@ -1,7 +1,8 @@
-"""The command line: ingest landed klines, build features from them, and compare models."""
+"""The command line: ingest landed klines, build features, compare models or run a query."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from candlemill.models.candidates import DEFAULT_SEED, STANDARD_GRIDS
 from candlemill.plans import features, ingest, research
 from candlemill.settings import IngestSettings
 from candlemill.sources.klines import LANDED_FORMATS
+from candlemill.sources.tables import save_table
 
 _GRIDS = {grid[0].family: grid for grid in STANDARD_GRIDS}
 _ROWS_SHOWN = 50
@@ -58,6 +60,19 @@ def _compare(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return comparison.orderBy("family")
 
 
+def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Run a named query on a data folder, and write its result as a table of that name."""
+    return save_table(given.query(spark, given.data), given.output, given.query.__name__)
+
+
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"candlemill.queries.{module}"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from None
+
+
 def _row_counts(table: DataFrame) -> DataFrame:
     return table.groupBy("symbol", "split").count().orderBy("symbol", "split")
 
@@ -102,4 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     comparing.add_argument("--pair", required=True)
     comparing.add_argument("--families", nargs="+", choices=list(_GRIDS), default=list(_GRIDS))
     comparing.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    querying = command("query", _query)
+    querying.add_argument("query", type=_named_query, help="module and name, such as bars.bar_gaps")
+    querying.add_argument("--data", required=True, help="the folder of input tables")
     return parser

@@ -3,7 +3,7 @@
 import pytest
 
 from candlemill.cli import main
-from tests.support import kline_rows, random_walk, utc, write_data_folder
+from tests.support import kline_rows, random_walk, series_rows, utc, write_data_folder
 
 DATES = ["--start-date", "2024-01-01", "--end-date", "2024-01-31", "--as-of", "2024-06-02"]
 PAIR = ["--tickers", "A", "--base-currency", "B"]
@@ -21,6 +21,12 @@ def test_features_then_comparison(spark, tmp_path, output, capsys):
     assert "|logistic|macro_f1|60    |8 " in capsys.readouterr().out
 
 
+def test_a_named_query_is_written_under_its_name(spark, tmp_path, output):
+    data = write_data_folder(tmp_path, bars=series_rows([1, 2], minutes=[0, 5]))
+    main(["query", "bars.bar_gaps", "--data", data, "--output", output])
+    assert spark.read.parquet(f"{output}/bar_gaps").first().missing_minutes == 4
+
+
 def test_bad_settings_stop_the_run_before_anything_is_read(output, capsys):
     with pytest.raises(SystemExit):
         main(["ingest", "--landing", "nowhere", "--output", output, *PAIR, *DATES[:-1], "soon"])
