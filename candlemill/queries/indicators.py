@@ -32,7 +32,9 @@ def return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's training volatility at every frequency, to choose one to trade at."""
-    rolled = ohlcv_resample(training(stored_series(spark, data_dir)), FREQUENCIES, ["symbol"])
+    # Copies can't change a bucket's close, so the shuffle that removes them is spared.
+    bars = training(drop_incomplete(read_table(spark, data_dir, "bars")))
+    rolled = ohlcv_resample(bars, FREQUENCIES, ["symbol"])
     volatility = returns.return_volatility(rolled, Series(keys=("symbol", "frequency")))
     return volatility.withColumnRenamed("n_bars", "n_buckets")
 

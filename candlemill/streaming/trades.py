@@ -60,7 +60,11 @@ class TradeBars:
         reason = F.when(~is_valid_trade(), "invalid").when(is_late, "late")
         judged = self._first_sightings(trades).withColumn("reason", reason)
         partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        with setting(trades.sparkSession, "spark.sql.shuffle.partitions", partitions):
+        with (
+            setting(trades.sparkSession, "spark.sql.shuffle.partitions", partitions),
+            # No bar waits for the watermark, so a batch without trades has nothing to write.
+            setting(trades.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+        ):
             return for_each_batch(judged, self._apply, self.output, trigger)
 
     def _first_sightings(self, trades: DataFrame) -> DataFrame:
