@@ -1,8 +1,7 @@
 """The command line: ingest landed klines, build features, compare models or run a query."""
 
 import argparse
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +9,7 @@ from candlemill.functions.prices import COMMISSION_TOLERANCE
 from candlemill.functions.times import FREQUENCIES, HOLDOUT_DAYS
 from candlemill.models.candidates import DEFAULT_SEED, STANDARD_GRIDS
 from candlemill.plans import features, ingest, research
+from candlemill.queries.catalog import named_queries
 from candlemill.settings import IngestSettings
 from candlemill.sources.klines import LANDED_FORMATS
 from candlemill.sources.tables import save_table
@@ -62,15 +62,7 @@ def _compare(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder, and write its result as a table of that name."""
-    return save_table(given.query(spark, given.data), given.output, given.query.__name__)
-
-
-def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(import_module(f"candlemill.queries.{module}"), function)
-    except (ImportError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from None
+    return save_table(named_queries()[given.name](spark, given.data), given.output, given.name)
 
 
 def _row_counts(table: DataFrame) -> DataFrame:
@@ -118,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     comparing.add_argument("--families", nargs="+", choices=list(_GRIDS), default=list(_GRIDS))
     comparing.add_argument("--seed", type=int, default=DEFAULT_SEED)
     querying = command("query", _query)
-    querying.add_argument("query", type=_named_query, help="module and name, such as bars.bar_gaps")
+    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.epilog = "\n".join(f"{name}\n    {q.__doc__}" for name, q in named_queries().items())
+    querying.add_argument("name", metavar="name", choices=named_queries(), help="see below")
     querying.add_argument("--data", required=True, help="the folder of input tables")
     return parser

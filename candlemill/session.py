@@ -17,6 +17,7 @@ def local_session(cores: int | str = "*", memory: str = "4g", partitions: int =
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", partitions)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -23,7 +23,7 @@ def test_features_then_comparison(spark, tmp_path, output, capsys):
 
 def test_a_named_query_is_written_under_its_name(spark, tmp_path, output):
     data = write_data_folder(tmp_path, bars=series_rows([1, 2], minutes=[0, 5]))
-    main(["query", "bars.bar_gaps", "--data", data, "--output", output])
+    main(["query", "bar_gaps", "--data", data, "--output", output])
     assert spark.read.parquet(f"{output}/bar_gaps").first().missing_minutes == 4
 
 
