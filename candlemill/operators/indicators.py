@@ -1,4 +1,4 @@
-"""Technical indicators, each a :class:`~candlemill.operators.series.Calculation`.
+"""Technical indicators, each a :class:`~candlemill.operators.calculation.Calculation`.
 
 Apply one with ``bars.transform(sma(50))``, or several in one pass with
 ``bars.transform(together(sma(50), rsi()))``. Rolling frames count rows, whatever the gaps in time,

@@ -34,6 +34,7 @@ def backtest(
     A position is taken at a bar's close and earns the next bar's return, and each unit traded
     costs ``commission``. Every period starts and ends flat, so none sees into the next.
     """
+    # A strategy's number holds its sides in bit 0, its style in bit 1 and its indicators above.
     strategy = F.col("strategy")
     members, fades, long_only = F.shiftright(strategy, 2), strategy % 4 >= 2, strategy % 2 == 0
 

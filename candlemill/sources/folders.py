@@ -1,4 +1,4 @@
-"""Folders on the cluster's shared file system: workspaces, completion markers and small notes.
+"""Folders on the cluster's shared file system: workspaces, intermediate tables and small notes.
 
 Everything goes through Hadoop's ``FileSystem``, so a path may be any URI that Spark can write to.
 """
@@ -66,9 +66,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether any file or folder matches ``path``, which may be a glob."""
+    """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
-    return bool(system.globStatus(location))
+    return system.exists(location)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -81,10 +81,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def read_if_present(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """The table at ``path`` with its declared schema; empty if nothing has been written yet."""
-    if not exists(spark, path):
+    """The files that match ``path``, which may be a glob; an empty table if there are none."""
+    system, location = _resolve(spark, path)
+    found = [status.getPath().toString() for status in system.globStatus(location) or ()]
+    if not found:
         return small_table(spark, [], schema)
-    return spark.read.load(path, file_format, schema, **options)
+    return spark.read.load(found, file_format, schema, **options)
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:

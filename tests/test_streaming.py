@@ -90,7 +90,9 @@ def test_trades_count_once_through_replays_and_a_stop(spark, deliver, output):
     with stopping(TradeBars, "_apply", then_stop):
         send(first + second)
     send([trade(6, 5_000, 5_000, 7.0)])
-    send(first + second)
+    # The replays meet their trades' state first, then its eviction, then only the watermark.
+    for _ in range(3):
+        send(first + second)
     bars = job.bars().orderBy("time").select("open", "close", "volume", "n_trades")
     assert bars.collect() == [(4, 5, 2, 2), (7, 7, 1, 1), (8, 8, 1, 1)]
     assert sorted(job.set_aside().select("trade_id", "reason").collect()) == [
