@@ -6,7 +6,7 @@ Everything goes through Hadoop's ``FileSystem``, so a path may be any URI that S
 import os
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -119,6 +119,14 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def run_once(spark: SparkSession, marker: str, inputs: tuple, stage: Callable[[], object]) -> None:
+    """Run a stage unless the note at ``marker`` says that it finished with the same inputs."""
+    if read_note(spark, marker) != repr(inputs):
+        write_note(spark, marker)
+        stage()
+        write_note(spark, marker, repr(inputs))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
 from candlemill.functions.times import MINUTES_PER_DAY, period_number
-from candlemill.sources.folders import parquet_writer
+from candlemill.sources.folders import exists, parquet_writer
 
 INPUT_SCHEMAS = {
     "bars": schemas.BARS,
@@ -39,6 +39,17 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
+def extend_table(rows: DataFrame, folder: str, name: str, keys: Sequence[str]) -> None:
+    """Add to the table ``name`` of a job's output folder the rows whose ``keys`` it lacks."""
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        save_table(rows, folder, name)
+        return
+    new = rows.join(spark.read.schema(rows.schema).parquet(path), list(keys), "anti")
+    if not new.isEmpty():
+        parquet_writer(new).save(path, mode="append")
+
+
 def restore_empty_names(rows: DataFrame) -> DataFrame:
     """Undo Spark's reading of a folder named for an empty symbol or split as null."""
     return rows.fillna("", subset=[name for name in schemas.SERIES_KEYS if name in rows.columns])
