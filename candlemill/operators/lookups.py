@@ -31,13 +31,13 @@ class Lookup:
         return cls.stored(materialize(summary, "lookup"))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows``, which need a ``time`` column, to the summary: inner, left, semi or anti.
+        """Join ``rows`` to the summary: inner, left, semi or anti.
 
         A summary within the bound is broadcast, and ``rows`` stay where they are. A larger one is
-        copied per salt, and each key's rows are spread over the salts by their time.
+        copied per salt, and rows take the salt of their input partition, which parts even copies.
         """
         if self.n_rows <= BROADCAST_ROWS:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash("time"), F.lit(SALTS)))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")

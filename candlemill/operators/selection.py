@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import all_finite
 from candlemill.functions.prices import pair_symbol
 from candlemill.functions.times import HOLDOUT_DAYS, holdout_bounds, utc_midnight
+from candlemill.operators.lookups import Lookup
 from candlemill.operators.returns import pct_returns
 from candlemill.operators.series import BY_SYMBOL, Series
 from candlemill.schemas import BAR_KEYS, BAR_NUMBERS, TEST, TRAIN
@@ -50,7 +51,8 @@ def symbol_filter(rows: DataFrame, pairs: Pairs | None) -> DataFrame:
     if pairs is None:
         return rows
     if isinstance(pairs, DataFrame):
-        return rows.join(pairs.select("symbol"), "symbol", "left_semi").select(*rows.columns)
+        wanted = Lookup.stored(pairs.select("symbol"))
+        return wanted.join(rows, ["symbol"], "semi").select(*rows.columns)
     return rows.where(F.col("symbol").isin([pairs] if isinstance(pairs, str) else list(pairs)))
 
 

@@ -6,14 +6,25 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.operators import lookups
 from candlemill.operators.indicators import technical_indicators
 from candlemill.operators.selection import symbol_filter, training
 from candlemill.operators.series import Series, time_order
-from candlemill.queries import bars, indicators, ingest, metrics, signals
+from candlemill.queries import (
+    bars,
+    features,
+    features_sql,
+    indicators,
+    ingest,
+    ingest_sql,
+    metrics,
+    signals,
+    streams,
+)
 from candlemill.queries.standing import stored_series
 from candlemill.session import setting
 from candlemill.sources.folders import new_workspace, shared_folder
-from tests.support import frame, random_walk, series_rows
+from tests.support import assert_same_rows, frame, random_walk, run_sql, series_rows
 
 
 @pytest.fixture
@@ -80,6 +91,23 @@ def test_one_long_series_is_spread_over_the_tasks(spark):
             assert tasks.value_counts(normalize=True).max() < 0.25
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (features.klines_to_features, features_sql.FEATURES_OF_KLINES),
+        (streams.stream_kline_ingest, ingest_sql.WATCHED_BARS),
+    ],
+    ids=["batch", "stream"],
+)
+def test_jobs_give_the_same_rows_when_nothing_may_be_broadcast(
+    spark, data_root, monkeypatch, query, sql
+):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
+    small = str(data_root / "sf0.001")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert_same_rows(query(spark, small), run_sql(sql, small), atol=1e-7)
+
+
 def test_workspaces_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_workspace(spark, "test")
 
