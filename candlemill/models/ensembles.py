@@ -30,7 +30,7 @@ from candlemill.models.trees import Trees, grow_boosted, grow_forest
 from candlemill.schemas import MODEL_INPUTS
 from candlemill.sources.folders import materialize
 
-# The most rows that a task is given: 60 MB of inputs, and about ten times that while trees grow.
+# The most rows that a task is given: 60 MB of inputs, and up to 1 GB in all while trees grow.
 TASK_ROWS = 1_000_000
 _TREES_PER_TASK = 50
 _TREES_PER_REFIT_TASK = 10
