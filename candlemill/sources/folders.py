@@ -6,7 +6,8 @@ Everything goes through Hadoop's ``FileSystem``, so a path may be any URI that S
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -39,6 +40,24 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new workspace for the length of a block, removed with all that the block wrote there."""
+    path = new_workspace(spark, purpose)
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that doesn't try dictionaries on measurements, which halves its work."""
     repetitive = (name for name, kind in rows.dtypes if kind in ("string", "int", "bigint"))
