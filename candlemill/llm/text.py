@@ -44,12 +44,12 @@ def shingles(docs: DataFrame, keys: Sequence[str], text: Column, width: int) ->
     """
     if width < 1:
         raise ValueError("a shingle needs at least one word")
-    starts = F.expr(f"if(size(_words) > 0, sequence(1, greatest(size(_words) - {width - 1}, 1)), null)")
-    runs = docs.select(*keys, words(text).alias("_words")).withColumn(
-        "_start", F.explode_outer(starts)
-    )
-    parts = (F.try_element_at("_words", F.col("_start") + step) for step in range(width))
-    return runs.select(*keys, F.concat_ws(" ", *parts).alias("_shingle"))
+    n_words, start = F.size("_words"), F.col("_start")
+    starts = F.when(n_words > 0, F.sequence(F.lit(1), F.greatest(n_words - width + 1, F.lit(1))))
+    spelled = docs.select(*keys, words(text).alias("_words"))
+    runs = spelled.withColumn("_start", F.explode_outer(starts))
+    joined = F.concat_ws(" ", *(F.try_element_at("_words", start + step) for step in range(width)))
+    return runs.select(*keys, F.when(start.isNotNull(), joined).alias("_shingle"))
 
 
 def id_remainder(modulus: int) -> Column:
