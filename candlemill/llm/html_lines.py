@@ -45,6 +45,8 @@ _CHROME_NAMES = _names(
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
+# Python refuses to read thousands of digits; eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -85,7 +87,7 @@ class Page(NamedTuple):
 def read_page(html: str) -> Page:
     """Parse ``html``, however broken: unclosed elements end with their parent, stray ends are ignored."""
     reader = _LineReader()
-    reader.feed(html.removeprefix("\ufeff"))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
     return Page(reader.lines, reader.elements)
 

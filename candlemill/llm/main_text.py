@@ -18,6 +18,8 @@ from candlemill.llm.text import or_empty
 
 SMOOTHING_LINES = 1.0
 _MENU_LINK_SHARE = 0.7
+# A container of the same kind as the densest is a further section if it has this share of its text.
+_SECTION_SHARE = 0.1
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -119,9 +121,8 @@ def _content_regions(page: Page, dense: np.ndarray, is_title: np.ndarray) -> np.
     ]
     best = max(titled or votes, key=votes.__getitem__)
 
-    alike = [best, *(element for element in votes if element.shape == best.shape)]
-    if titled:
-        alike = [element for element in titled if element.shape == best.shape]
+    rivals = titled or (e for e in votes if votes[e] >= _SECTION_SHARE * votes[best])
+    alike = [element for element in rivals if element.shape == best.shape]
     kept = np.zeros(len(page.lines), bool)
     first = min(element.first for element in alike)
     kept[first : max(element.last for element in alike)] = True
