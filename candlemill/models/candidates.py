@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 DEFAULT_SEED = 7
+MAX_DEPTH = 30
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Logistic:
 class RandomForest:
     """Trees on bootstrap samples, trying the square root of the number of inputs per split.
 
-    A ``max_depth`` of None stands for the deepest that Spark supports, 30.
+    A ``max_depth`` of None stands for the deepest that is supported, 30.
     """
 
     family: ClassVar[str] = "random_forest"
@@ -44,10 +45,11 @@ class RandomForest:
     def __post_init__(self) -> None:
         if min(self.depth, self.min_samples_leaf, self.n_estimators) < 1:
             raise ValueError(f"depth, leaf size and tree count must be positive: {self}")
+        _check_depth(self.depth)
 
     @property
     def depth(self) -> int:
-        return 30 if self.max_depth is None else self.max_depth
+        return MAX_DEPTH if self.max_depth is None else self.max_depth
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,12 @@ class BoostedTrees:
     def __post_init__(self) -> None:
         if not 0 < self.learning_rate <= 1 or min(self.max_depth, self.n_estimators) < 1:
             raise ValueError(f"rate must lie in (0, 1], depth and rounds be positive: {self}")
+        _check_depth(self.max_depth)
+
+
+def _check_depth(depth: int) -> None:
+    if depth > MAX_DEPTH:
+        raise ValueError(f"the depth must be at most {MAX_DEPTH}, not {depth}")
 
 
 Ensemble = RandomForest | BoostedTrees

@@ -1,221 +1,156 @@
-"""Searching forests and boosted trees: hundreds of fits, spread over the cluster in one job.
+"""Growing the forests or boosted trees of all pairs, folds and settings in the same Spark passes.
 
-MLlib spends a Spark job on every level of every tree, which makes a search over short histories
-take hours of pure scheduling. So for pairs of a checked length the *fits* are what Spark
-partitions: one task per pair, fold and share of the trees. Longer pairs go to MLlib, which
-partitions the rows of each fit instead.
-
-Candidates share trees. A forest's first trees, cut off at any depth, are the smaller and shallower
-forests, and a boosted model's first rounds are the shorter ones.
+Rows lie in shards of bounded size. In a pass every shard tallies the split statistics of one level,
+Spark sums them per node, the best splits are chosen, and the shards move their rows down. A sum
+over one shard needs no exchange, so once all rows of a node lie in one, its task takes the same
+steps on its own; the rows of a forest's small nodes are brought together for that. The statistics
+are whole numbers, so the trees are the same to the last bit for any shard size.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlemill.functions.numbers import without_noise
-from candlemill.models import mllib
-from candlemill.models.candidates import DEFAULT_SEED, BoostedTrees, Ensemble, RandomForest
-from candlemill.models.examples import Examples, class_counts, sample_id, tree_inputs
-from candlemill.models.tree_table import TREE_ROWS, TreeTable
-from candlemill.models.trees import Trees, grow_boosted, grow_forest
-from candlemill.schemas import MODEL_INPUTS
-from candlemill.sources.folders import materialize
-
-# The most rows that a task is given: 60 MB of inputs, and up to 1 GB in all while trees grow.
-TASK_ROWS = 1_000_000
-_TREES_PER_TASK = 50
-_TREES_PER_REFIT_TASK = 10
-_PAIRS_PER_PARTITION = 50
-
-_VOTES = pa.schema(
+from candlemill.models.binning import MODEL, binned_shards, each_below
+from candlemill.models.growth import ForestPart, Part, Shard
+from candlemill.models.splits import N_BINS, SPLIT_FIELDS, Splits
+from candlemill.sources.folders import LARGE_ROWS, materialize, read_if_present, scratch_folder
+
+SHARD_ROWS = 32_768
+_SHARDS_PER_TASK = 16
+
+_WORK = [*MODEL, "part"]
+_WORK_FIELDS = [("owner", pa.string()), ("fold", pa.int32()), ("part", pa.int32())]
+_SUMS = ("target", "weight", "size")
+_TALLY = ("node", "cut", *_SUMS)
+_SPLITS = pa.schema([*_WORK_FIELDS, *SPLIT_FIELDS])
+_STATES = pa.schema(
     [
-        ("symbol", pa.string()),
-        ("fold", pa.int32()),
-        ("candidate", pa.int32()),
-        ("sample_id", pa.int64()),
-        ("label", pa.int32()),
-        ("share", pa.float64()),
+        *_WORK_FIELDS,
+        *((name, pa.int64()) for name in ("shard", "n_shards", "lot")),
+        ("rows", pa.binary()),
+        *((name, pa.list_(pa.int64())) for name in _TALLY),
     ]
 )
 
 
-@dataclass(frozen=True)
-class _ForestShare:
-    """Trees ``first`` to ``last`` of the forests that have one leaf size."""
-
-    members: dict[int, RandomForest]
-    leaf: int
-    first: int
-    last: int
-
-    @property
-    def effort(self) -> float:
-        return (self.last - self.first) * self._depth / math.sqrt(self.leaf)
-
-    def grow(self, train: Examples, seed: int) -> Iterator[Trees]:
-        rng = np.random.default_rng([seed, self.first])
-        return grow_forest(train.x, train.y, self.last - self.first, self._depth, self.leaf, rng)
-
-    def vote(self, grown: Iterator[Trees], x: np.ndarray) -> dict[int, np.ndarray]:
-        """What these trees add to each member's probability."""
-        votes = {number: np.zeros(len(x)) for number in self.members}
-        for trees in grown:
-            totals = trees.totals_by_depth(x)
-            for number, member in self.members.items():
-                votes[number] += totals[min(member.depth, trees.depth)] / member.n_estimators
-        return votes
-
-    @property
-    def _depth(self) -> int:
-        return max(member.depth for member in self.members.values())
-
-
-@dataclass(frozen=True)
-class _BoostingRun:
-    """The rounds of the boosted models that differ only in their number."""
-
-    members: dict[int, BoostedTrees]
-
-    @property
-    def effort(self) -> float:
-        return self._longest.n_estimators * self._longest.max_depth**2
-
-    def grow(self, train: Examples, _seed: int) -> Iterator[Trees]:
-        run = self._longest
-        return grow_boosted(train.x, train.y, run.n_estimators, run.max_depth, run.learning_rate)
-
-    def vote(self, grown: Iterator[Trees], x: np.ndarray) -> dict[int, np.ndarray]:
-        """Each member's probability."""
-        votes, margin = {}, np.zeros(len(x))
-        for rounds, tree in enumerate(grown, start=1):
-            margin += tree.totals_by_depth(x)[-1]
-            ending = (n for n, member in self.members.items() if member.n_estimators == rounds)
-            votes |= {number: 1 / (1 + np.exp(-margin)) for number in ending}
-        return votes
-
-    @property
-    def _longest(self) -> BoostedTrees:
-        return max(self.members.values(), key=lambda member: member.n_estimators)
-
-
-_Work = _ForestShare | _BoostingRun
-
-
-def cross_predict(
-    split_rows: DataFrame,
-    candidates: Sequence[Ensemble],
-    n_folds: int,
-    seed: int = DEFAULT_SEED,
-    inputs: Sequence[str] = MODEL_INPUTS,
-    task_rows: int = TASK_ROWS,
+def grow(
+    examples: DataFrame, parts: Sequence[Part], inputs: Sequence[str], shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
-    """Each candidate's ``score`` for every validation row, from a model of the rows before it."""
-    tasks = list(product(range(n_folds), _divide(candidates, _TREES_PER_TASK)))
-    # The costliest tasks go first, so that none of them is left running alone at the end.
-    tasks.sort(key=lambda task: -(task[0] + 1) * task[1].effort)
-
-    def run(table: pa.Table) -> pa.Table:
-        fold, work = tasks[table["task"][0].as_py()]
-        examples = Examples.of(table, inputs)
-        valid = examples.validation(fold)
-        votes = work.vote(work.grow(examples.training(fold), seed), valid.x)
-        size = len(votes) * len(valid.y)
-        columns = [
-            pa.repeat(table["symbol"][0], size),
-            np.full(size, fold),
-            np.repeat(list(votes), len(valid.y)),
-            np.tile(valid.sample_id, len(votes)),
-            np.tile(valid.y, len(votes)),
-            np.concatenate(list(votes.values())),
-        ]
-        return pa.table(columns, schema=_VOTES)
-
-    fits_a_task = F.col("n_rows") <= task_rows
-    n_short, n_long = (
-        split_rows.where("pos = 0").agg(F.count_if(fits_a_task), F.count_if(~fits_a_task)).first()
-    )
-    dealt = _deal(split_rows.where(fits_a_task), [fold for fold, _ in tasks], n_short, inputs)
-    scores = (
-        dealt.applyInArrow(run, from_arrow_schema(_VOTES))
-        .groupBy("sample_id", "symbol", "fold", "candidate", "label")
-        .agg(without_noise(F.sum("share")).alias("score"))
-    )
-    if n_long:
-        rest = split_rows.where(~fits_a_task)
-        return scores.unionByName(mllib.cross_predict(rest, candidates, n_folds, seed, inputs))
-    return scores
-
-
-def refit(
-    rows: DataFrame,
-    candidate: Ensemble,
-    seed: int = DEFAULT_SEED,
-    inputs: Sequence[str] = MODEL_INPUTS,
-    task_rows: int = TASK_ROWS,
-) -> TreeTable | mllib.PipelineEnsemble | None:
-    """A model of all of one pair's ``rows``, by the learner that :func:`cross_predict` used.
-
-    None if the rows lack a class.
+    """The splits of every model and ``part``, with the model's bin ``edges`` and ``prior``."""
+    spark = examples.sparkSession
+    models, shards = binned_shards(examples, inputs, shard_rows)
+    n_shards, most = models.agg(F.sum("n_shards"), F.max("n_shards")).fillna(0).first()
+    n_tasks = 4 * spark.sparkContext.defaultParallelism + n_shards * len(parts) // _SHARDS_PER_TASK
+    work = shards.withColumn("part", each_below(F.lit(len(parts))))
+
+    with scratch_folder(spark, "growth") as scratch:
+        if most > 1:
+            work = _rewritten(work, f"{scratch}/shards")
+        lots = work.where("n_shards = 1").select(*_WORK, F.col("shard").alias("lot"), "rows")
+        if most > 1:
+            _run_passes(work.where("n_shards > 1"), parts, len(inputs), shard_rows, scratch)
+            lots = lots.unionByName(read_if_present(spark, f"{scratch}/lots", lots.schema.toDDL()))
+        schema = from_arrow_schema(_SPLITS).toDDL()
+        upper = read_if_present(spark, f"{scratch}/splits", schema, recursiveFileLookup="true")
+        splits = _finish(lots, parts, n_tasks).unionByName(upper)
+        return materialize(splits.join(models.drop("n_shards"), MODEL), "trees", **LARGE_ROWS)
+
+
+def _run_passes(
+    work: DataFrame, parts: Sequence[Part], width: int, shard_rows: int, scratch: str
+) -> None:
+    """Split the nodes that span shards, into ``splits``; leave the rows of small ones in ``lots``.
+
+    Each pass writes the shards' state to the shared folder, so a lost executor costs one pass.
     """
-    n_rows, n_positive = class_counts(rows)
-    if n_positive in (0, n_rows):
-        return None
-    if n_rows > task_rows:
-        return mllib.PipelineEnsemble.fit(rows, candidate, seed, inputs)
-    parts = _divide([candidate], _TREES_PER_REFIT_TASK)
-
-    def run(table: pa.Table) -> pa.Table:
-        part = table["task"][0].as_py()
-        grown = parts[part].grow(Examples.of(table, inputs), seed)
-        records = [trees._asdict() | {"part": part} for trees in grown]
-        return pa.Table.from_pylist(records, TREE_ROWS)
-
-    dealt = _deal(rows.withColumn("segment", F.lit(0)), [0] * len(parts), 1, inputs)
-    trees = materialize(dealt.applyInArrow(run, from_arrow_schema(TREE_ROWS)), "trees")
-    return TreeTable(trees, inputs, candidate.n_estimators, isinstance(candidate, BoostedTrees))
-
-
-def _divide(candidates: Sequence[Ensemble], trees_per_task: int) -> list[_Work]:
-    """The distinct growing that the candidates need, in pieces that can run side by side."""
-    alike = defaultdict(dict)
-    for number, candidate in enumerate(candidates):
-        shared = replace(candidate, n_estimators=1)
-        if isinstance(candidate, RandomForest):
-            shared = replace(shared, max_depth=1)
-        alike[shared][number] = candidate
-
-    pieces = []
-    for shared, members in alike.items():
-        if isinstance(shared, BoostedTrees):
-            pieces.append(_BoostingRun(members))
-            continue
-        sizes = {member.n_estimators for member in members.values()}
-        for first, last in pairwise(sorted({*range(0, max(sizes), trees_per_task), *sizes})):
-            served = {n: member for n, member in members.items() if member.n_estimators >= last}
-            pieces.append(_ForestShare(served, shared.min_samples_leaf, first, last))
-    return pieces
-
-
-def _deal(
-    rows: DataFrame, folds: Sequence[int], n_pairs: int, inputs: Sequence[str]
-) -> GroupedData:
-    """Group by pair and ``task``, giving task ``i`` the rows that fold ``folds[i]`` uses.
-
-    The groups are few and costly, so they get partitions by number rather than by hash.
-    """
-    to_fill_cores = math.ceil(4 * rows.sparkSession.sparkContext.defaultParallelism / len(folds))
-    lanes = max(1, min(n_pairs, to_fill_cores), n_pairs // _PAIRS_PER_PARTITION)
-    tasks = F.posexplode(F.lit(list(folds))).alias("task", "fold")
-    copies = rows.select("symbol", sample_id(), "segment", "label", *tree_inputs(inputs), tasks)
-    slot = F.col("task") * lanes + F.pmod(F.hash("symbol"), F.lit(lanes))
-    placed = copies.where("segment <= fold + 1").withColumn("slot", slot)
-    return placed.repartitionById(len(folds) * lanes, "slot").groupBy("slot", "symbol")
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for state in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield pa.RecordBatch.from_pylist(list(_step(state, parts, shard_rows)), _STATES)
+
+    def choose(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([("node", "ascending"), ("cut", "ascending")])
+        keys, node = np.unique(cells["node"], return_inverse=True)
+        numbered = node * width * N_BINS + cells["cut"].to_numpy()
+        sums = np.array([cells[name] for name in _SUMS])
+        part = parts[cells["part"][0].as_py()]
+        return _split_row(cells, part.choose(keys, numbered, sums, width))
+
+    for number in count():
+        stepped = work.mapInArrow(step, from_arrow_schema(_STATES))
+        states = _rewritten(stepped, f"{scratch}/states-{number % 2}")
+        n_lots, n_states = states.agg(F.count("lot"), F.count("*")).first()
+        if n_lots:
+            handed_over = states.where("lot is not null").select(*_WORK, "lot", "rows")
+            handed_over.write.parquet(f"{scratch}/lots", "append")
+        if n_lots == n_states:
+            return
+        cells = states.select(*_WORK, F.inline(F.arrays_zip(*_TALLY)))
+        sums = cells.groupBy(*_WORK, "node", "cut").agg(*(F.sum(n).alias(n) for n in _SUMS))
+        chosen = sums.groupBy(_WORK).applyInArrow(choose, from_arrow_schema(_SPLITS))
+        waiting = states.where("lot is null").drop("lot", *_TALLY)
+        work = waiting.join(_rewritten(chosen, f"{scratch}/splits/{number}"), _WORK)
+
+
+def _step(state: pa.RecordBatch, parts: Sequence[Part], shard_rows: int) -> Iterator[dict]:
+    """Move a shard's rows down by the last level's splits, if any, and tally the next level."""
+    (names,) = state.select([*_WORK, "shard", "n_shards"]).to_pylist()
+    part, shard = parts[names["part"]], Shard.unpacked(state["rows"][0].as_py())
+    if shard.keys is None:
+        shard = part.begin(shard)
+    elif isinstance(part, ForestPart):
+        splits = Splits.of(state)
+        sides, is_large = shard.sides(splits), splits.sizes > shard_rows
+        small = shard.moved(splits, sides, (splits.sizes > 0) & ~is_large)
+        lots = small.keys[small.node] % (2 * names["n_shards"] * len(part.trees) + 1)
+        order = np.argsort(lots)
+        numbers, firsts = np.unique(lots[order], return_index=True)
+        for lot, entries in zip(numbers, np.split(order, firsts[1:])):
+            yield names | {"lot": lot, "rows": small.excerpt(entries).packed()}
+        shard = shard.moved(splits, sides, is_large)
+    else:
+        shard = part.advance(shard, Splits.of(state))
+    if len(shard.row):
+        cells, sums = part.tally(shard)
+        node, cut = np.divmod(cells, shard.bins.shape[1] * N_BINS)
+        tally = shard.keys[node], cut, sums[0], sums[1], sums[-1]
+        yield names | {"rows": shard.packed()} | dict(zip(_TALLY, tally))
+
+
+def _finish(lots: DataFrame, parts: Sequence[Part], n_tasks: int) -> DataFrame:
+    """The splits below the nodes whose rows all lie in one ``lot``."""
+
+    def finish(lot: pa.Table) -> pa.Table:
+        part, levels = parts[lot["part"][0].as_py()], []
+        pieces = [Shard.unpacked(rows.as_py()) for rows in lot["rows"]]
+        shard = part.begin(pieces[0]) if pieces[0].keys is None else Shard.gathered(pieces)
+        while len(shard.row):
+            levels.append(part.choose(shard.keys, *part.tally(shard), shard.bins.shape[1]))
+            shard = part.advance(shard, levels[-1])
+        return _split_row(lot, *levels)
+
+    # Lots cost far more than their size suggests, so they get partitions by number, not by bytes.
+    turn = F.col("fold") * len(parts) + F.col("part") + F.hash("owner", "lot").cast("long")
+    placed = lots.withColumn("task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
+    grouped = placed.repartitionById(n_tasks, "task").groupBy("task", *_WORK, "lot")
+    return grouped.applyInArrow(finish, from_arrow_schema(_SPLITS))
+
+
+def _split_row(work: pa.Table, *levels: Splits) -> pa.Table:
+    """One row with the keys of ``work`` and the nodes of all ``levels``."""
+    row = work.select(_WORK).slice(0, 1)
+    for name, kind in SPLIT_FIELDS:
+        values = np.concatenate([getattr(level, name) for level in levels] or [[]])
+        row = row.append_column(name, pa.ListArray.from_arrays([0, len(values)], values).cast(kind))
+    return row
+
+
+def _rewritten(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**LARGE_ROWS).parquet(path, "overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

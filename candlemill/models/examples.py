@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.series import BY_SYMBOL, time_order
 
-PREDICTIONS = "sample_id bigint, symbol string, fold int, candidate int, label int, score double"
-
 
 def sample_id() -> Column:
     """What identifies an example within its pair: its time in epoch microseconds."""

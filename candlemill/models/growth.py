@@ -1,0 +1,213 @@
+"""What a shard of rows contributes to the growing trees of forests and boosted models.
+
+Candidates share trees. A forest's first trees, cut off at any depth, are the smaller and shallower
+forests, and a boosted model's first rounds are the shorter ones. Everything random is a hash of the
+seed with a row's or a node's own key, so it is the same in whichever task it is drawn.
+"""
+
+import math
+import pickle
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+from candlemill.models.candidates import BoostedTrees, Ensemble, RandomForest
+from candlemill.models.splits import N_BINS, PLACE_MASK, TREE_SHIFT, Splits, add_up, best_splits
+
+TREES_PER_PART = 25
+# Gradients are counted in these fractions of 1. A leaf's ridge and least curvature are both 1.
+_UNIT = 2**20
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+
+
+class Shard(NamedTuple):
+    """Binned rows, and entries: each a ``row`` with the ``amounts`` it adds to ``keys[node]``."""
+
+    bins: np.ndarray
+    label: np.ndarray | None = None
+    row_key: np.ndarray | None = None
+    margin: np.ndarray | None = None
+    keys: np.ndarray | None = None
+    row: np.ndarray | None = None
+    node: np.ndarray | None = None
+    amounts: np.ndarray | None = None
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "Shard":
+        return cls(*pickle.loads(packed))
+
+    @classmethod
+    def gathered(cls, excerpts: Sequence["Shard"]) -> "Shard":
+        """One shard of the entries of several :meth:`excerpt` results."""
+        keys, node = np.unique(np.hstack([part.keys for part in excerpts]), return_inverse=True)
+        bins = np.vstack([part.bins for part in excerpts])
+        amounts = np.hstack([part.amounts for part in excerpts])
+        return cls(bins, keys=keys, row=np.arange(len(node)), node=node, amounts=amounts)
+
+    def packed(self) -> bytes:
+        return pickle.dumps(tuple(self))
+
+    def excerpt(self, entries: np.ndarray) -> "Shard":
+        """Some entries, each with its own bins and node key, to be sent to another task."""
+        keys, amounts = self.keys[self.node[entries]], self.amounts[:, entries]
+        return Shard(self.bins[self.row[entries]], keys=keys, amounts=amounts)
+
+    def sides(self, splits: Splits) -> np.ndarray:
+        """The side of ``splits`` that each entry goes to."""
+        return splits.sides(splits.key.searchsorted(self.keys)[self.node], self.bins, self.row)
+
+    def moved(self, splits: Splits, sides: np.ndarray, wanted: np.ndarray) -> "Shard":
+        """The entries one level down, in the ``wanted`` children."""
+        kept = np.flatnonzero(wanted[sides])
+        return self._replace(
+            keys=splits.children()[wanted],
+            row=self.row[kept],
+            node=(np.cumsum(wanted) - 1)[sides[kept]],
+            amounts=self.amounts.take(kept, axis=1),
+        )
+
+
+@dataclass(frozen=True)
+class ForestPart:
+    """The trees numbered ``trees`` of the ``members``, forests of one leaf size."""
+
+    members: dict[int, RandomForest]
+    trees: range
+    depth: int
+    leaf: int
+    seed: int
+
+    def begin(self, shard: Shard) -> Shard:
+        """The roots, each with a bootstrap sample that takes a row a Poisson number of times."""
+        roots = np.array(self.trees) << TREE_SHIFT | 1
+        draws = _POISSON.searchsorted(_hashed(self.seed, roots, shard.row_key) / 2.0**64)
+        node, row = draws.nonzero()
+        weight = draws[node, row]
+        amounts = np.array([weight * shard.label[row], weight, np.ones_like(row)], np.int8)
+        return shard._replace(keys=roots, row=row, node=node, amounts=amounts)
+
+    def tally(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """The cells and sums of the few inputs that each node may try."""
+        width = shard.bins.shape[1]
+        tried = _hashed(~self.seed, shard.keys, np.arange(width)).argsort()[:, : math.isqrt(width)]
+        inputs = tried.take(shard.node, axis=0)
+        bins = shard.bins.take(shard.row[:, None] * width + inputs)
+        cells = (shard.node[:, None] * width + inputs) * N_BINS + bins
+        return add_up(cells, shard.amounts, len(shard.keys) * width * N_BINS)
+
+    def choose(self, keys: np.ndarray, cells: np.ndarray, sums: np.ndarray, width: int) -> Splits:
+        """A level's splits. A side goes on if it holds both classes and room for two leaves."""
+        splits, sides = best_splits(keys, cells, sums, width, 0, self.leaf)
+        mixed = (0 < sides[0]) & (sides[0] < sides[1]) & (sides[2] >= 2 * self.leaf)
+        return splits._replace(sizes=splits.sizes * (mixed & _above(splits, self.depth)))
+
+    def advance(self, shard: Shard, splits: Splits) -> Shard:
+        """The next level: the entries of the children that go on."""
+        return shard.moved(splits, shard.sides(splits), splits.sizes > 0)
+
+    def scores(self, by_depth: Sequence[np.ndarray], prior: float) -> dict[int, np.ndarray]:
+        """What the trees add to each member's probability, given their values at every depth.
+
+        A tree that happened to draw no row votes for the share of all rows.
+        """
+        undrawn = (len(self.trees) - by_depth[0].shape[1]) * _logistic(prior)
+        totals = {n: by_depth[: forest.depth][-1].sum(axis=1) for n, forest in self.members.items()}
+        return {n: (total + undrawn) / self.members[n].n_estimators for n, total in totals.items()}
+
+
+@dataclass(frozen=True)
+class BoostingPart:
+    """The ``rounds`` of the ``members``, boosted models that differ only in their number."""
+
+    members: dict[int, BoostedTrees]
+    rounds: int
+    depth: int
+    rate: float
+
+    def begin(self, shard: Shard, tree: int = 0) -> Shard:
+        """A round's root, with the gradient and curvature of every row's log loss."""
+        p, row = _logistic(shard.margin), np.arange(len(shard.margin))
+        amounts = np.array([np.rint((shard.label - p) * _UNIT), p * (1 - p) * _UNIT + 1], np.int32)
+        root = np.array([tree << TREE_SHIFT | 1])
+        return shard._replace(keys=root, row=row, node=np.zeros_like(row), amounts=amounts)
+
+    def tally(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """The cells and sums of all inputs."""
+        per_node = shard.bins.shape[1] * N_BINS
+        cells = (shard.node * per_node)[:, None] + np.arange(0, per_node, N_BINS)
+        cells += shard.bins.take(shard.row, axis=0)
+        return add_up(cells, shard.amounts, len(shard.keys) * per_node)
+
+    def choose(self, keys: np.ndarray, cells: np.ndarray, sums: np.ndarray, width: int) -> Splits:
+        """The splits of a level, with values in log odds that are shrunk by the rate."""
+        splits, _ = best_splits(keys, cells, sums, width, _UNIT, _UNIT)
+        sizes = splits.sizes * ((splits.sizes >= 2 * _UNIT) & _above(splits, self.depth))
+        return splits._replace(values=self.rate * splits.values, sizes=sizes)
+
+    def advance(self, shard: Shard, splits: Splits) -> Shard:
+        """The next level, or the next round once the tree is whole. Leaves add to the margins."""
+        sides, going_on = shard.sides(splits), splits.sizes > 0
+        margin = shard.margin.copy()
+        margin[shard.row] += np.where(going_on, 0, splits.values)[sides]
+        shard, next_tree = shard._replace(margin=margin), int(splits.key[0] >> TREE_SHIFT) + 1
+        if going_on.any() or next_tree == self.rounds:
+            return shard.moved(splits, sides, going_on)
+        return self.begin(shard, next_tree)
+
+    def scores(self, by_depth: Sequence[np.ndarray], prior: float) -> dict[int, np.ndarray]:
+        """Each member's probability, from the trees' values by depth and the prior log odds."""
+        margins = prior + by_depth[-1].cumsum(axis=1)
+        return {n: _logistic(margins[:, m.n_estimators - 1]) for n, m in self.members.items()}
+
+
+Part = ForestPart | BoostingPart
+
+
+def divide(candidates: Sequence[Ensemble], seed: int) -> list[Part]:
+    """The distinct growing that the candidates need, in parts that can run side by side."""
+    alike = defaultdict(dict)
+    for number, candidate in enumerate(candidates):
+        shared = replace(candidate, n_estimators=1)
+        if isinstance(candidate, RandomForest):
+            shared = replace(shared, max_depth=1)
+        alike[shared][number] = candidate
+
+    parts = []
+    for shared, members in alike.items():
+        sizes = {member.n_estimators for member in members.values()}
+        if isinstance(shared, BoostedTrees):
+            parts.append(BoostingPart(members, max(sizes), shared.max_depth, shared.learning_rate))
+            continue
+        for first, last in pairwise(sorted({*range(0, max(sizes), TREES_PER_PART), *sizes})):
+            served = {n: member for n, member in members.items() if member.n_estimators >= last}
+            depth = max(member.depth for member in served.values())
+            trees = range(first, last)
+            parts.append(ForestPart(served, trees, depth, shared.min_samples_leaf, seed))
+    return parts
+
+
+def _above(splits: Splits, depth: int) -> np.ndarray:
+    """Whether each child lies above the deepest level."""
+    return splits.children() & PLACE_MASK < 1 << depth
+
+
+def _hashed(seed: int, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every combination of a first and a second key."""
+    salted = _split_mix(_split_mix(np.array([seed])) ^ firsts.astype(np.uint64))
+    return _split_mix(salted[:, None] ^ seconds.astype(np.uint64))
+
+
+def _split_mix(values: np.ndarray) -> np.ndarray:
+    """The output function of the SplitMix64 generator (Steele, Lea and Flood, 2014)."""
+    mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return mixed ^ mixed >> 31
+
+
+def _logistic(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-margin))

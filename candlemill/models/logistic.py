@@ -48,11 +48,17 @@ def fit_folds(
     n_folds: int,
     inputs: Sequence[str] = MODEL_INPUTS,
     shard_rows: int = SHARD_ROWS,
+    max_iter: int | None = None,
 ) -> DataFrame:
     """Per pair, fold and candidate: ``n_train``, ``has_both_classes`` and the fitted weights.
 
     With one class the ``coefficients`` are 0 and the ``intercept`` infinite, so it is predicted.
+    A fit that reaches ``max_iter`` steps is kept and marked as not ``converged``. Without such a
+    limit, a fit that doesn't converge fails the job.
     """
+    if max_iter is not None and max_iter < 1:
+        raise ValueError(f"the iteration limit must be positive, not {max_iter}")
+    n_steps = max_iter or _MAX_STEPS
     n_shards = F.ceil(F.col("n_rows") / shard_rows)
     # Rows are dealt by hash, so that the first shard is a sample of the whole history.
     shard = F.when(F.col("pos") == 0, 0).otherwise(F.pmod(F.xxhash64("time"), n_shards))
@@ -61,7 +67,7 @@ def fit_folds(
     )
 
     def start(first_shard: pa.Table) -> pa.Table:
-        return _start(first_shard, candidates, n_folds, inputs)
+        return _start(first_shard, candidates, n_folds, inputs, n_steps)
 
     # Solving costs far more than the rows' size suggests, so Spark mustn't coalesce these tasks.
     cores = split_rows.sparkSession.sparkContext.defaultParallelism
@@ -71,19 +77,18 @@ def fit_folds(
     if not models.where("not done").isEmpty():
         long_pairs = shards.where("n_shards > 1").repartition("symbol", "shard")
         with cached(long_pairs.sortWithinPartitions("symbol", "shard")) as placed:
-            models = _descend(models, placed, inputs)
+            models = _descend(models, placed, inputs, n_steps)
+        if max_iter is None and not models.where("not done").isEmpty():
+            raise RuntimeError(f"logistic regression did not converge in {n_steps} steps")
     return _coefficients(models, len(inputs))
 
 
-def cross_predict(
-    split_rows: DataFrame,
-    candidates: Sequence[Logistic],
-    n_folds: int,
-    inputs: Sequence[str] = MODEL_INPUTS,
+def score_validation(
+    split_rows: DataFrame, fitted: DataFrame, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
-    """Each candidate's ``score`` for every validation row, from a model of the rows before it."""
-    models = Lookup.stored(fit_folds(split_rows, candidates, n_folds, inputs))
-    scored = models.join(split_rows.withColumn("fold", F.col("segment") - 1), ["symbol", "fold"])
+    """Each candidate's ``score`` for every validation row, by the models of :func:`fit_folds`."""
+    valid = split_rows.withColumn("fold", F.col("segment") - 1)
+    scored = Lookup.stored(fitted).join(valid, ["symbol", "fold"])
     return scored.select(sample_id(), *_MODEL_KEYS, "label", _probability(inputs).alias("score"))
 
 
@@ -100,9 +105,11 @@ class LogisticModels:
         rows: DataFrame,
         candidates: Sequence[Logistic] = (Logistic(),),
         inputs: Sequence[str] = MODEL_INPUTS,
+        max_iter: int | None = None,
     ) -> "LogisticModels":
         """Learn from all of each pair's ``rows``, and from no other pair's."""
-        return cls(fit_folds(as_one_segment(rows), candidates, 1, inputs).drop("fold"), inputs)
+        fitted = fit_folds(as_one_segment(rows), candidates, 1, inputs, max_iter=max_iter)
+        return cls(fitted.drop("fold"), inputs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModels":
@@ -138,7 +145,11 @@ class LogisticModels:
 
 
 def _start(
-    shard: pa.Table, candidates: Sequence[Logistic], n_folds: int, inputs: Sequence[str]
+    shard: pa.Table,
+    candidates: Sequence[Logistic],
+    n_folds: int,
+    inputs: Sequence[str],
+    n_steps: int,
 ) -> pa.Table:
     """Solve a pair's models on one shard, weighted to stand for all of them."""
     examples, n_shards = Examples.of(shard, inputs), shard["n_shards"][0].as_py()
@@ -149,19 +160,22 @@ def _start(
         for number, candidate in enumerate(candidates):
             l1 = candidate.penalty == "l1"
             descent = Descent.starting_at(candidate.c * n_shards, l1, centre, zeros)
-            for _ in range(_MAX_STEPS):
+            for _ in range(n_steps):
                 descent.advance(loss_sums(x, y, centre, descent.trial))
                 if descent.done:
                     break
             if n_shards > 1:
                 descent = Descent.starting_at(candidate.c, l1, centre, descent.weights)
             key = {"symbol": shard["symbol"][0].as_py(), "fold": fold, "candidate": number}
-            models.append(asdict(descent) | key | {"n_shards": n_shards, "done": n_shards == 1})
+            models.append(asdict(descent) | key | {"n_shards": n_shards})
     return pa.Table.from_pylist(models, _STATE)
 
 
-def _descend(models: DataFrame, shards: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Take Newton steps over all shards until every model is done."""
+def _descend(
+    models: DataFrame, shards: DataFrame, inputs: Sequence[str], n_steps: int
+) -> DataFrame:
+    """Take up to ``n_steps`` Newton steps over all shards, for the models that have several."""
+    unfinished = "n_shards > 1 and not done"
 
     def shard_sums(shard: pa.Table, open_models: pa.Table) -> pa.Table:
         examples, parts = Examples.of(shard, inputs), []
@@ -170,17 +184,17 @@ def _descend(models: DataFrame, shards: DataFrame, inputs: Sequence[str]) -> Dat
             parts.append(model | {"sums": loss_sums(x, y, model["centre"], _descent(model).trial)})
         return pa.Table.from_pylist(parts, _SUMS)
 
-    for _ in range(_MAX_STEPS):
-        copies = models.where("not done").withColumn(
+    for _ in range(n_steps):
+        if models.where(unfinished).isEmpty():
+            break
+        copies = models.where(unfinished).withColumn(
             "shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
         )
         grouped = shards.groupBy("symbol", "shard").cogroup(copies.groupBy("symbol", "shard"))
         sums = _add_vectors(grouped.applyInArrow(shard_sums, from_arrow_schema(_SUMS)))
         stepped = models.join(sums, list(_MODEL_KEYS), "left").mapInArrow(_step, models.schema)
         models = materialize(stepped, "models")
-        if models.where("not done").isEmpty():
-            return models
-    raise RuntimeError(f"logistic regression did not converge in {_MAX_STEPS} passes")
+    return models
 
 
 def _add_vectors(parts: DataFrame) -> DataFrame:
@@ -195,7 +209,7 @@ def _step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         models = batch.to_pylist()
         for model in models:
-            if not model["done"]:
+            if model["sums"] is not None:
                 descent = _descent(model)
                 descent.advance(np.array(model["sums"]))
                 model |= asdict(descent)
@@ -218,6 +232,7 @@ def _coefficients(models: DataFrame, n_inputs: int) -> DataFrame:
         *_MODEL_KEYS,
         F.col("n_rows").alias("n_train"),
         (~no_positive & ~no_negative).alias("has_both_classes"),
+        (F.col("done") | no_positive | no_negative).alias("converged"),
         F.slice("weights", 1, n_inputs).alias("coefficients"),
         intercept.alias("intercept"),
     )

@@ -1,15 +1,14 @@
 """Cross-validating, refitting and storing candidates of any family in the same way."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import without_noise
-from candlemill.models import ensembles, logistic
+from candlemill.models import logistic, tree_table
 from candlemill.models.candidates import DEFAULT_SEED, Candidate, Logistic, describe
 from candlemill.models.logistic import LogisticModels
-from candlemill.models.mllib import PipelineEnsemble
 from candlemill.models.tree_table import TreeTable
 from candlemill.operators import metrics
 from candlemill.operators.folds import N_FOLDS
@@ -18,10 +17,10 @@ from candlemill.operators.series import WHOLE
 from candlemill.schemas import MODEL_INPUTS
 from candlemill.sources.folders import read_note, small_table, write_note
 
-Model = LogisticModels | TreeTable | PipelineEnsemble
+Model = LogisticModels | TreeTable
 
 METRICS = ("macro_f1", "roc_auc")
-_MODEL_KINDS = {kind.__name__: kind for kind in (LogisticModels, TreeTable, PipelineEnsemble)}
+_MODEL_KINDS = {kind.__name__: kind for kind in (LogisticModels, TreeTable)}
 _IMPORTANCES = "feature string, input_no int, importance double, rank int"
 
 
@@ -31,19 +30,24 @@ def cross_predict(
     n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
     inputs: Sequence[str] = MODEL_INPUTS,
-    task_rows: int = ensembles.TASK_ROWS,
+    max_iter: int | None = None,
+    report: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """The validation log of one family's candidates on the rows of ``time_series_split``.
 
     Every pair, fold and candidate gets a fresh model, which learns only from that pair's earlier
-    rows. If those hold one class, it predicts that class.
+    rows. If those hold one class, it predicts that class. ``report`` is given the logistic fits
+    that reached ``max_iter`` unconverged.
     """
     if len({candidate.family for candidate in candidates}) != 1:
         raise ValueError("give one or more candidates, all of one family")
     if isinstance(candidates[0], Logistic):
-        scores = logistic.cross_predict(split_rows, candidates, n_folds, inputs)
+        fitted = logistic.fit_folds(split_rows, candidates, n_folds, inputs, max_iter=max_iter)
+        if report:
+            report(fitted.where("not converged").select("symbol", "fold", "candidate", "n_train"))
+        scores = logistic.score_validation(split_rows, fitted, inputs)
     else:
-        scores = ensembles.cross_predict(split_rows, candidates, n_folds, seed, inputs, task_rows)
+        scores = tree_table.cross_predict(split_rows, candidates, n_folds, seed, inputs)
     named = scores.withColumn("family", F.lit(candidates[0].family))
     return named.select("sample_id", *FOLD_KEYS, "label", "score")
 
@@ -83,12 +87,12 @@ def refit(
     candidate: Candidate,
     seed: int = DEFAULT_SEED,
     inputs: Sequence[str] = MODEL_INPUTS,
-    task_rows: int = ensembles.TASK_ROWS,
+    max_iter: int | None = None,
 ) -> Model | None:
     """A searched candidate's model of all of one pair's rows; None if trees have one class."""
     if isinstance(candidate, Logistic):
-        return LogisticModels.fit(rows, [candidate], inputs)
-    return ensembles.refit(rows, candidate, seed, inputs, task_rows)
+        return LogisticModels.fit(rows, [candidate], inputs, max_iter)
+    return TreeTable.fit(rows, candidate, seed, inputs)
 
 
 def save_model(spark: SparkSession, model: Model | None, output: str) -> None:

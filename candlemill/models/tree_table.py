@@ -1,90 +1,161 @@
-"""A fitted ensemble kept as a table of its trees, so that it never has to fit on one machine."""
+"""Fitted ensembles as tables of their splits, so that none has to fit on one machine."""
 
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import without_noise
-from candlemill.models.examples import input_matrix, sample_id, tree_inputs
-from candlemill.models.trees import Trees
-from candlemill.schemas import SERIES_KEYS
+from candlemill.models.binning import MODEL, each_below, to_bins
+from candlemill.models.candidates import DEFAULT_SEED, BoostedTrees, Ensemble, RandomForest
+from candlemill.models.ensembles import SHARD_ROWS, grow
+from candlemill.models.examples import class_counts, input_matrix, sample_id, tree_inputs
+from candlemill.models.growth import Part, divide
+from candlemill.models.splits import PLACE_MASK, Splits
+from candlemill.operators.lookups import Lookup
+from candlemill.schemas import MODEL_INPUTS, SERIES_KEYS
 from candlemill.sources.folders import read_note, write_note
 from candlemill.sources.tables import save_table
 
-TREE_ROWS = pa.schema(
-    [
-        *((name, pa.int32()) for name in ("part", "n_trees", "depth")),
-        *((name, pa.list_(pa.int64())) for name in ("feature", "left")),
-        *((name, pa.list_(pa.float64())) for name in ("threshold", "value", "gain")),
-    ]
-)
-_SHARD_ROWS = 250_000
+_TILE_ROWS = 250_000
+_ROWS_AT_ONCE = 2_000
+_FAMILIES = {kind.family: kind for kind in (RandomForest, BoostedTrees)}
+
+
+def cross_predict(
+    split_rows: DataFrame,
+    candidates: Sequence[Ensemble],
+    n_folds: int,
+    seed: int = DEFAULT_SEED,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    shard_rows: int = SHARD_ROWS,
+) -> DataFrame:
+    """Each candidate's ``score`` for every validation row, from a model of the rows before it."""
+    parts = divide(candidates, seed)
+    about = F.col("symbol").alias("owner"), "segment", sample_id(), _row_key(), "label"
+    rows = split_rows.select(*about, *tree_inputs(inputs))
+    later_folds = F.explode(F.sequence("segment", F.lit(n_folds - 1)))
+    train = rows.where(F.col("segment") < n_folds).withColumn("fold", later_folds)
+    trees = grow(train.drop("segment", "sample_id"), parts, inputs, shard_rows)
+    valid = rows.where("segment > 0").withColumn("fold", F.col("segment") - 1)
+    scores = _scores(trees, parts, valid, ["sample_id", "label"], inputs)
+    return scores.withColumnRenamed("owner", "symbol")
 
 
 @dataclass(frozen=True)
 class TreeTable:
-    """A forest or boosted model: rows of :class:`Trees`, each tagged with its ``part``."""
+    """One forest or boosted model: the ``trees`` of a ``candidate`` over some ``inputs``."""
 
     trees: DataFrame
+    candidate: Ensemble
     inputs: Sequence[str]
-    n_trees: int
-    boosted: bool
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        candidate: Ensemble,
+        seed: int = DEFAULT_SEED,
+        inputs: Sequence[str] = MODEL_INPUTS,
+        shard_rows: int = SHARD_ROWS,
+    ) -> "TreeTable | None":
+        """One model of all ``rows``, or None if they lack a class."""
+        n_rows, n_positive = class_counts(rows)
+        if n_positive in (0, n_rows):
+            return None
+        examples = rows.select(*_one_model(), _row_key(), "label", *tree_inputs(inputs))
+        return cls(grow(examples, divide([candidate], seed), inputs, shard_rows), candidate, inputs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeTable":
         """The model that :meth:`save` wrote."""
         about = json.loads(read_note(spark, f"{folder}/trees/_about.json"))
-        return cls(spark.read.parquet(f"{folder}/trees"), **about)
+        candidate = _FAMILIES[about["family"]](**about["settings"])
+        return cls(spark.read.parquet(f"{folder}/trees"), candidate, about["inputs"])
 
     def save(self, folder: str) -> None:
         """Write the model as ``trees`` in ``folder``."""
         save_table(self.trees, folder, "trees")
-        about = {"inputs": list(self.inputs), "n_trees": self.n_trees, "boosted": self.boosted}
-        write_note(self.trees.sparkSession, f"{folder}/trees/_about.json", json.dumps(about))
+        settings = {"family": self.candidate.family, "settings": asdict(self.candidate)}
+        about = json.dumps(settings | {"inputs": list(self.inputs)})
+        write_note(self.trees.sparkSession, f"{folder}/trees/_about.json", about)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1 to rows of a feature table.
-
-        Each task meets one part of the trees with one shard of the rows, and Spark adds them up.
-        """
-        inputs, keys = self.inputs, [*SERIES_KEYS, "sample_id"]
-
-        def add_up(shard: pa.Table, part: pa.Table) -> pa.Table:
-            x = input_matrix(shard, inputs)
-            total = sum(trees.totals_by_depth(x)[-1] for trees in _stored_trees(part))
-            return shard.select(keys).append_column("total", pa.array(total))
-
-        n_shards = rows.count() // _SHARD_ROWS + 1
-        (last_part,) = self.trees.agg(F.max("part")).first()
-        identified = rows.select("*", sample_id())
-        shards = identified.select(*keys, *tree_inputs(inputs)).withColumns(
-            {"shard": F.pmod(F.hash(*keys), F.lit(n_shards)), "part": _each_up_to(last_part)}
-        )
-        parts = self.trees.withColumn("shard", _each_up_to(n_shards - 1))
-        met = shards.groupBy("part", "shard").cogroup(parts.groupBy("part", "shard"))
-        totals = met.applyInArrow(add_up, shards.select(*keys).schema.add("total", "double"))
-        total = F.sum("total")
-        probability = 1 / (1 + F.exp(-total)) if self.boosted else total / self.n_trees
-        scores = totals.groupBy(*keys).agg(without_noise(probability).alias("probability"))
-        return identified.join(scores, keys).select(*rows.columns, "probability")
+        """Add the ``probability`` of label 1 to rows of a feature table."""
+        identified, keys = rows.select("*", sample_id()), [*SERIES_KEYS, "sample_id"]
+        asked = identified.select(*_one_model(), *keys, *tree_inputs(self.inputs))
+        scores = _scores(self.trees, divide([self.candidate], seed=0), asked, keys, self.inputs)
+        probabilities = scores.select(*keys, F.col("score").alias("probability"))
+        return identified.join(probabilities, keys).select(*rows.columns, "probability")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the split gain: per split if boosted, otherwise in total."""
-        splits = self.trees.select(F.inline(F.arrays_zip("feature", "gain"))).where("gain > 0")
-        measure = F.avg("gain") if self.boosted else F.sum("gain")
-        gains = dict(splits.groupBy("feature").agg(measure).collect())
+        splits = self.trees.select(F.inline(F.arrays_zip("input", "gain"))).where("gain > 0")
+        measure = F.avg("gain") if isinstance(self.candidate, BoostedTrees) else F.sum("gain")
+        gains = dict(splits.groupBy("input").agg(measure).collect())
         total = sum(gains.values()) or 1.0
         return {name: gains.get(index, 0.0) / total for index, name in enumerate(self.inputs)}
 
 
-def _stored_trees(table: pa.Table) -> Iterator[Trees]:
-    for n_trees, depth, *nodes in zip(*(table[name] for name in Trees._fields)):
-        yield Trees(n_trees.as_py(), depth.as_py(), *(column.values.to_numpy() for column in nodes))
-
+def _scores(
+    trees: DataFrame, parts: Sequence[Part], rows: DataFrame, keys: list[str], inputs: Sequence[str]
+) -> DataFrame:
+    """The ``score`` that each ``candidate`` of a row's model gives the row, named by its ``keys``.
+
+    Each task meets one part of the trees with one tile of the rows, and Spark adds the parts up.
+    """
+    names, meeting = [*MODEL, *keys], [*MODEL, "part", "tile"]
+
+    def vote(tile: pa.Table, grown: pa.Table) -> pa.Table:
+        part, splits = parts[grown["part"][0].as_py()], Splits.of(grown)
+        bins = to_bins(input_matrix(tile, inputs), grown["edges"][0])
+        prior = grown["prior"][0].as_py()
+        votes = [part.scores(by_depth, prior) for by_depth in _walk(splits, bins)]
+        return pa.concat_tables(
+            tile.select(names)
+            .append_column("candidate", pa.array(np.full(len(tile), number, np.int32)))
+            .append_column("share", pa.array(np.concatenate([some[number] for some in votes])))
+            for number in part.members
+        )
 
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(last)))
+    n_tiles = F.ceil(F.count("*") / _TILE_ROWS).alias("n_tiles")
+    sizes = Lookup.computed(rows.groupBy(MODEL).agg(n_tiles))
+    tiles = sizes.join(rows.select(*names, *inputs), MODEL).withColumns(
+        {"tile": F.pmod(F.xxhash64(*keys), "n_tiles"), "part": each_below(F.lit(len(parts)))}
+    )
+    copies = sizes.join(trees, MODEL).withColumn("tile", each_below(F.col("n_tiles")))
+    met = tiles.drop("n_tiles").groupBy(meeting).cogroup(copies.drop("n_tiles").groupBy(meeting))
+    schema = f"{rows.select(names).schema.toDDL()}, candidate int, share double"
+    shares = met.applyInArrow(vote, schema)
+    return shares.groupBy(*names, "candidate").agg(without_noise(F.sum("share")).alias("score"))
+
+
+def _walk(splits: Splits, bins: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For some rows at a time, their value in every tree if cut off at depth 1, 2 and so on."""
+    children = splits.children()
+    below = splits.key.searchsorted(children).clip(max=len(splits.key) - 1)
+    below[splits.key[below] != children] = -1
+    roots = np.flatnonzero(splits.key & PLACE_MASK == 1)
+    for first in range(0, len(bins), _ROWS_AT_ONCE):
+        some = bins[first : first + _ROWS_AT_ONCE]
+        values, by_depth = np.zeros((len(some), len(roots))), []
+        paths, nodes = np.arange(values.size), np.tile(roots, len(some))
+        while len(paths) or not by_depth:
+            sides = splits.sides(nodes, some, paths // len(roots))
+            values.flat[paths] = splits.values[sides]
+            by_depth.append(values.copy())
+            nodes = below[sides]
+            paths, nodes = paths[nodes >= 0], nodes[nodes >= 0]
+        yield by_depth
+
+
+def _row_key() -> Column:
+    return F.xxhash64("symbol", "time").alias("row_key")
+
+
+def _one_model() -> tuple[Column, Column]:
+    return F.lit("").alias("owner"), F.lit(0).alias("fold")

@@ -10,7 +10,7 @@ from candlemill.functions.prices import COMMISSION_TOLERANCE
 from candlemill.models import linear, search
 from candlemill.models.candidates import DEFAULT_SEED, BoostedTrees, Ensemble, Logistic
 from candlemill.models.logistic import LogisticModels
-from candlemill.models.mllib import PipelineEnsemble
+from candlemill.models.tree_table import TreeTable
 from candlemill.operators import metrics
 from candlemill.operators.features import (
     feature_rows,
@@ -65,7 +65,7 @@ def fit_and_score(
     Writes ``model`` and ``predictions``. If the training rows lack a class, nothing is scored.
     """
     spark = features.sparkSession
-    fitted = PipelineEnsemble.fit(training(features), candidate, seed, inputs)
+    fitted = TreeTable.fit(training(features), candidate, seed, inputs)
     search.save_model(spark, fitted, output)
     if loaded := search.load_model(spark, output):
         scored = loaded.score(features)
@@ -94,7 +94,7 @@ def rank_inputs(
     spark = features.sparkSession
 
     def ranked(candidate: Ensemble) -> DataFrame:
-        model = PipelineEnsemble.fit(training(features), candidate, seed)
+        model = TreeTable.fit(training(features), candidate, seed)
         ranking = search.feature_importance(spark, model.importances() if model else {})
         return ranking.select(F.lit(candidate.family).alias("family"), "*")
 

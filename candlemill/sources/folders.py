@@ -16,6 +16,16 @@ from pyspark.sql.types import StructType
 
 _ONE_SPLIT_BYTES = 128 * 2**20
 
+# Parquet looks at a row group's size every hundred rows, too seldom for rows of megabytes.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "compression": "zstd",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
@@ -66,7 +76,7 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**options)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     Use it for a result that several branches read: it is computed once, survives the loss of
@@ -74,22 +84,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_workspace(spark, purpose)
-    parquet_writer(rows).save(path)
+    parquet_writer(rows).options(**options).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` that have a folder in the partitioned table at ``path``."""
+    system, location = _resolve(spark, path)
+    names = (status.getPath().getName().partition("=") for status in system.listStatus(location))
+    return sorted(value for name, _, value in names if name == column)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or results as a table that lives in the plan and needs no job."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
