@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.prices import COMMISSION_TOLERANCE
 from candlemill.functions.times import FREQUENCIES, HOLDOUT_DAYS
 from candlemill.models.candidates import DEFAULT_SEED, STANDARD_GRIDS
+from candlemill.operators import indicators
+from candlemill.operators.calculation import Calculation
+from candlemill.operators.folds import N_FOLDS
 from candlemill.plans import features, ingest, research
 from candlemill.queries.catalog import named_queries
+from candlemill.schemas import MODEL_INPUTS
 from candlemill.settings import IngestSettings
 from candlemill.sources.klines import LANDED_FORMATS
 from candlemill.sources.tables import save_table
 
 _GRIDS = {grid[0].family: grid for grid in STANDARD_GRIDS}
+_INDICATORS = {
+    "sma": indicators.sma,
+    "ema": indicators.ema,
+    "rsi": indicators.rsi,
+    "volatility": indicators.rolling_volatility,
+    "atr": indicators.atr_proxy,
+}
 _ROWS_SHOWN = 50
 
 
@@ -48,16 +59,26 @@ def _features(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _features_from_files(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Write the feature table of a folder of SYMBOL.csv and SYMBOL_TESTING.csv files."""
-    table = features.features_from_files(spark, given.folder, given.output, given.commission_tol)
+    table = features.features_from_files(
+        spark, given.folder, given.output, given.commission_tol, given.pairs, _added(given)
+    )
     return _row_counts(table)
 
 
+def _study(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Validate the classifier families on chosen pairs' bar files, indicators and inputs."""
+    scores = research.study_from_files(
+        spark, given.folder, given.pairs, given.output, _added(given), **_modelling(given)
+    )
+    return scores.orderBy("symbol", "family", "fold")
+
+
 def _compare(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Tune and compare the classifier families for one pair of a written feature table."""
     table = features.read_features(spark, given.features)
     grids = [_GRIDS[family] for family in given.families]
-    comparison = research.compare_models(table, given.pair, given.output, grids, given.seed)
-    return comparison.orderBy("family")
+    result = research.compare_models(table, given.pair, given.output, grids, **_modelling(given))
+    return result.orderBy("family")
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -69,6 +90,21 @@ def _row_counts(table: DataFrame) -> DataFrame:
     return table.groupBy("symbol", "split").count().orderBy("symbol", "split")
 
 
+def _indicator(name: str) -> tuple[str, int]:
+    kind, _, length = name.rpartition("_")
+    if kind not in _INDICATORS or not length.isdecimal():
+        raise argparse.ArgumentTypeError(f"expected {'|'.join(_INDICATORS)}_LENGTH, as in sma_50")
+    return kind, int(length)
+
+
+def _added(given: argparse.Namespace) -> list[Calculation]:
+    return [_INDICATORS[kind](length) for kind, length in given.add]
+
+
+def _modelling(given: argparse.Namespace) -> dict:
+    return {name: getattr(given, name) for name in ("inputs", "n_folds", "max_iter", "seed")}
+
+
 def _ingest_settings(given: argparse.Namespace) -> IngestSettings:
     names = "frequency", "start_date", "end_date", "as_of", "holdout_days", "landed_format"
     rest = {name: getattr(given, name) for name in names}
@@ -88,6 +124,14 @@ def _parser() -> argparse.ArgumentParser:
     klines.add_argument("--holdout-days", type=int, default=HOLDOUT_DAYS)
     labels = argparse.ArgumentParser(add_help=False)
     labels.add_argument("--commission-tol", type=float, default=COMMISSION_TOLERANCE)
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--folder", required=True, help="the folder of bar files")
+    files.add_argument("--add", nargs="+", type=_indicator, default=[], help="such as sma_50")
+    models = argparse.ArgumentParser(add_help=False)
+    models.add_argument("--inputs", nargs="+", default=MODEL_INPUTS, help="what models learn from")
+    models.add_argument("--folds", dest="n_folds", type=int, default=N_FOLDS)
+    models.add_argument("--max-iter", type=int, help="the most steps of a logistic fit")
+    models.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     parser = argparse.ArgumentParser(prog="candlemill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -102,13 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     storing.add_argument("--strict", action="store_true", help="fail on a malformed number")
     storing.add_argument("--refresh", action="store_true", help="replace series already stored")
     command("features", _features, klines, labels)
-    loading = command("features-from-files", _features_from_files, labels)
-    loading.add_argument("--folder", required=True, help="the folder of bar files")
-    comparing = command("compare", _compare)
+    loading = command("features-from-files", _features_from_files, files, labels)
+    loading.add_argument("--pairs", nargs="+", help="by default all in the folder")
+    command("study", _study, files, models).add_argument("--pairs", required=True, nargs="+")
+    comparing = command("compare", _compare, models)
     comparing.add_argument("--features", required=True, help="the output folder of a feature job")
     comparing.add_argument("--pair", required=True)
     comparing.add_argument("--families", nargs="+", choices=list(_GRIDS), default=list(_GRIDS))
-    comparing.add_argument("--seed", type=int, default=DEFAULT_SEED)
     querying = command("query", _query)
     querying.formatter_class = argparse.RawDescriptionHelpFormatter
     querying.epilog = "\n".join(f"{name}\n    {q.__doc__}" for name, q in named_queries().items())

@@ -28,12 +28,17 @@ from candlemill.sources.folders import materialize
 LABEL_SOURCES = {"scaled": "forward_return", "raw": "raw_forward_return"}
 
 
-def unscaled_features(bars: DataFrame) -> DataFrame:
-    """Every clean bar with its ten indicators and ``raw_forward_return``.
+def feature_names(added: Sequence[Calculation] = ()) -> list[str]:
+    """The ten standard features, and after them any others that ``added`` indicators give."""
+    return list(dict.fromkeys([*FEATURES, *(name for one in added for name in one.columns)]))
+
+
+def unscaled_features(bars: DataFrame, added: Sequence[Calculation] = ()) -> DataFrame:
+    """Every clean bar with its ten indicators, any ``added`` ones and ``raw_forward_return``.
 
     The result is materialized, because fitting the scaler and applying it both read it.
     """
-    calculation = together(technical_indicators(), forward_return())
+    calculation = together(technical_indicators(), *added, forward_return())
     return materialize(calculation(bars.select(*BAR_COLUMNS)), "indicators")
 
 
@@ -62,9 +67,9 @@ def scale_and_label(
     return scaled.withColumn("label", label)
 
 
-def warmup_trim(unscaled: DataFrame) -> DataFrame:
+def warmup_trim(unscaled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Drop rows that lack a feature or a forward return: at least a series' first 19 and last."""
-    return unscaled.dropna(subset=[*FEATURES, "raw_forward_return"])
+    return unscaled.dropna(subset=[*features, "raw_forward_return"])
 
 
 def feature_rows(
@@ -74,10 +79,9 @@ def feature_rows(
     label_source: str = "scaled",
 ) -> DataFrame:
     """The feature table under a given scaler: the rows that are complete once they are scaled."""
-    labelled = scale_and_label(
-        warmup_trim(unscaled), scaler, commission_tol, label_source, keep_unfitted=False
-    )
-    return labelled.select(*FEATURE_TABLE_COLUMNS)
+    trimmed = warmup_trim(unscaled, scaler.features)
+    labelled = scale_and_label(trimmed, scaler, commission_tol, label_source, keep_unfitted=False)
+    return labelled.select(*dict.fromkeys([*FEATURE_TABLE_COLUMNS, *scaler.features]))
 
 
 def feature_table(

@@ -13,11 +13,11 @@ from candlemill.schemas import FEATURES
 # These features come from differences of larger numbers, so their rounding error follows not
 # their own size but that of the price, of a price ratio, or of a price counted in ticks.
 _ROUNDING_SIZES = {
-    "atr_12": "max(abs(close))",
+    "atr": "max(abs(close))",
     "macd_hist": "max(abs(close))",
     "log_return": "1d",
-    "volatility_12": "1d",
-    "rsi_14": "1e5d",
+    "volatility": "1d",
+    "rsi": "1e5d",
 }
 
 
@@ -32,7 +32,7 @@ def scaler_fit(
     moments = [
         f"named_struct('feature', '{name}', 'n_values', count({name}), 'mean', avg({name}), "
         f"'deviation', stddev_pop({name}), 'largest', max({name}), "
-        f"'size', {_ROUNDING_SIZES.get(name, '0d')})"
+        f"'size', {_ROUNDING_SIZES.get(name.rstrip('_0123456789'), '0d')})"
         for name in features
     ]
     fitted = rows.groupBy(*by).agg(F.expr(f"array({', '.join(moments)})").alias("moments"))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import all_finite
@@ -13,6 +13,7 @@ from candlemill.operators.lookups import Lookup
 from candlemill.operators.returns import pct_returns
 from candlemill.operators.series import BY_SYMBOL, Series
 from candlemill.schemas import BAR_KEYS, BAR_NUMBERS, TEST, TRAIN
+from candlemill.sources.folders import small_table
 
 Pairs = DataFrame | Iterable[str]
 
@@ -46,6 +47,13 @@ def watched_pairs(watchlist: DataFrame) -> DataFrame:
     return watchlist.select(pair_symbol("ticker", "base_currency").alias("symbol")).dropna()
 
 
+def pair_table(spark: SparkSession, pairs: Pairs) -> DataFrame:
+    """The pairs as a table with a ``symbol`` column."""
+    if isinstance(pairs, DataFrame):
+        return pairs.select("symbol")
+    return small_table(spark, zip([pairs] if isinstance(pairs, str) else pairs), "symbol string")
+
+
 def symbol_filter(rows: DataFrame, pairs: Pairs | None) -> DataFrame:
     """Keep the rows of ``pairs``: names, a table with a ``symbol`` column, or None for all."""
     if pairs is None:

@@ -5,24 +5,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.selection import holdout, training, with_returns
+from candlemill.operators.lookups import Lookup
+from candlemill.operators.selection import Pairs, holdout, symbol_filter, training, with_returns
 from candlemill.schemas import BAR_COLUMNS, BAR_KEYS, BAR_NUMBERS, TEST, TRAIN
 from candlemill.session import concurrently
 from candlemill.sources import bar_files
 from candlemill.sources.folders import materialize
 from candlemill.sources.tables import save_table
 
+_MOST_PAIRS_IN_A_FILTER = 10_000
+
 
 def export_bar_files(bars: DataFrame, output: str) -> DataFrame:
     """Write clean bars to ``bar_files`` under ``output``, and return them as read back.
 
-    Holdouts gain their returns and lose the bars without one. A rerun replaces each file name.
+    Holdouts gain their returns and lose the bars without one. A holdout whose file name belongs to
+    a training series is left out, and listed in ``name_taken``. A rerun replaces both tables whole.
     """
     spark, folder = bars.sparkSession, f"{output}/bar_files"
+    names = training(bars).select(bar_files.file_name(TRAIN))
+    clashing = names.where(F.col("file_name").endswith(bar_files.ENDINGS[TEST])).distinct()
+    taken = Lookup.computed(clashing.select(bar_files.file_symbol(), "file_name"))
+    test = with_returns(taken.join(holdout(bars), ["symbol"], "anti"))
+    left_out = taken.join(holdout(bars).select("symbol"), ["symbol"]).distinct()
     concurrently(
         spark,
-        partial(bar_files.write_bar_files, training(bars), folder, TRAIN),
-        partial(bar_files.write_bar_files, with_returns(holdout(bars)), folder, TEST),
+        partial(bar_files.write_bar_files, training(bars), test, folder),
+        partial(save_table, left_out if taken.n_rows else taken.table, output, "name_taken"),
     )
     return bar_files.read_bar_files(spark, folder)
 
@@ -34,13 +43,15 @@ def scan_bar_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return checked.where("is_bar").select(*BAR_COLUMNS, "pct_returns")
 
 
-def load_bar_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """A folder's bars as clean series; writes ``file_report`` and ``quarantine``.
+def load_bar_files(
+    spark: SparkSession, folder: str, output: str, pairs: Pairs | None = None
+) -> DataFrame:
+    """The bars of ``pairs``, or of all, as clean series; writes ``file_report`` and ``quarantine``.
 
     Identical lines count once. Where lines for one time disagree nothing says which is right, so
     all of them are set aside as ``conflicting``, next to the ``unreadable`` ones.
     """
-    checked = _check_folder(spark, folder)
+    checked = _check_folder(spark, folder, pairs)
     lines = checked.where("is_bar")
     differ = F.greatest(*(F.min(name) != F.max(name) for name in BAR_NUMBERS))
     numbers = (F.min(name).alias(name) for name in BAR_NUMBERS)
@@ -57,8 +68,14 @@ def load_bar_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return bars.where("not differ").select(*BAR_COLUMNS)
 
 
-def _check_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(bar_files.check_bar_lines(bar_files.read_lines(spark, folder)), "lines")
+def _check_folder(spark: SparkSession, folder: str, pairs: Pairs | None = None) -> DataFrame:
+    """Only the lines of ``pairs`` are parsed; if they are few, no other file is even opened."""
+    if isinstance(pairs, DataFrame):
+        named = pairs.select("symbol").distinct().take(_MOST_PAIRS_IN_A_FILTER + 1)
+        pairs = pairs if len(named) > _MOST_PAIRS_IN_A_FILTER else [name for (name,) in named]
+    lines = bar_files.read_lines(spark, folder).select("*", bar_files.file_symbol())
+    chosen = symbol_filter(lines, pairs).drop("symbol")
+    return materialize(bar_files.check_bar_lines(chosen), "lines")
 
 
 def _file_report(checked: DataFrame) -> DataFrame:

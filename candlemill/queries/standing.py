@@ -26,7 +26,8 @@ def watched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_settings(spark: SparkSession, data_dir: str) -> IngestSettings:
     """The standing ingest: minute bars of the watched pairs."""
-    return IngestSettings(watched(spark, data_dir), "Minutely", TRAIN_START, TRAIN_END, RUN_DATE)
+    dates = TRAIN_START, TRAIN_END, RUN_DATE
+    return IngestSettings(watched(spark, data_dir), "Minutely", *dates, idle_if_empty=True)
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

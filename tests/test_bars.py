@@ -136,3 +136,32 @@ def test_the_feature_job_loads_exported_files_and_reports_lone_splits(spark, tmp
         ("AB", "test", 9),
     }
     assert spark.read.parquet(f"{output}/lacking_splits").collect() == [("LONE", True, False)]
+
+
+def test_a_second_export_keeps_no_file_of_the_first(spark, output):
+    train = series_rows([1, 2])
+    others = series_rows([3], "CD") + series_rows([4, 5], split="test")
+    export_bar_files(frame(spark, train + others), output)
+    again = export_bar_files(frame(spark, train), output)
+    assert sorted(again.select("file_name", "close").collect()) == [("AB.csv", 1), ("AB.csv", 2)]
+
+
+def test_a_training_series_wins_a_name_that_looks_like_a_holdouts(spark, output):
+    rows = series_rows([1], "X_TESTING") + series_rows([2], "Y_TESTING")
+    rows += series_rows([3, 6], "X", "test") + series_rows([4, 8], "Z", "test")
+    written = export_bar_files(frame(spark, rows), output)
+    exported = written.select("file_name", "close", "pct_returns")
+    expected = [("X_TESTING.csv", 1, None), ("Y_TESTING.csv", 2, None), ("Z_TESTING.csv", 8, 1)]
+    assert sorted(exported.collect()) == expected
+    assert spark.read.parquet(f"{output}/name_taken").collect() == [("X", "X_TESTING.csv")]
+
+
+def test_only_the_chosen_pairs_files_are_loaded(spark, tmp_path, output):
+    series = [(symbol, split) for symbol in ("AB", "CD") for split in ("train", "test")]
+    bars = frame(spark, [row for keys in series for row in series_rows(GOLDEN_CLOSES, *keys)])
+    export_bar_files(bars, str(tmp_path))
+    table = features_from_files(spark, str(tmp_path / "bar_files"), output, pairs=["CD", "ABSENT"])
+    assert {row.symbol for row in table.collect()} == {"CD"}
+    loaded = {row.file_name for row in spark.read.parquet(f"{output}/file_report").collect()}
+    assert loaded == {"CD.csv", "CD_TESTING.csv"}
+    assert spark.read.parquet(f"{output}/lacking_splits").collect() == [("ABSENT", False, False)]

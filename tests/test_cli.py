@@ -1,8 +1,10 @@
 """The command line, from landed klines to a model comparison."""
 
+import numpy as np
 import pytest
 
 from candlemill.cli import main
+from candlemill.plans.features import read_features
 from tests.support import kline_rows, random_walk, series_rows, utc, write_data_folder
 
 DATES = ["--start-date", "2024-01-01", "--end-date", "2024-01-31", "--as-of", "2024-06-02"]
@@ -21,6 +23,26 @@ def test_features_then_comparison(spark, tmp_path, output, capsys):
     assert "|logistic|macro_f1|60    |8 " in capsys.readouterr().out
 
 
+def test_a_study_takes_pairs_indicators_inputs_and_folds(spark, tmp_path, output, capsys):
+    closes, folder = random_walk(130), tmp_path / "files"
+    folder.mkdir()
+    for symbol, n_bars in (("AB", 130), ("SHORT", 52), ("OTHER", 130)):
+        rows = series_rows(closes[:n_bars])
+        lines = [f"{row[2]:%Y-%m-%d %H:%M:%S},{','.join(map(str, row[3:]))}" for row in rows]
+        for ending in (".csv", "_TESTING.csv"):
+            (folder / f"{symbol}{ending}").write_text("\n".join(lines))
+    chosen = "--pairs AB SHORT --add sma_50 --inputs obv sma_50 --folds 3 --max-iter 99".split()
+    main(["study", "--folder", str(folder), "--output", output, *chosen])
+    shown = capsys.readouterr().out
+    assert shown.count("|AB ") == 9 and "OTHER" not in shown and "|2   |60     |20 " in shown
+    assert spark.read.parquet(f"{output}/too_short").collect() == [("SHORT", 2)]
+
+    means = np.convolve(closes, np.full(50, 1 / 50), "valid")
+    added = read_features(spark, output).where("symbol = 'AB' and split = 'train'").orderBy("time")
+    expected = ((means - means.mean()) / means.std())[:-1]
+    np.testing.assert_allclose([row.sma_50 for row in added.collect()], expected, atol=1e-9)
+
+
 def test_a_named_query_is_written_under_its_name(spark, tmp_path, output):
     data = write_data_folder(tmp_path, bars=series_rows([1, 2], minutes=[0, 5]))
     main(["query", "bar_gaps", "--data", data, "--output", output])
