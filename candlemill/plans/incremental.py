@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
+from candlemill.functions.numbers import all_finite
 from candlemill.operators.calculation import Calculation, together
 from candlemill.operators.indicators import technical_indicators
 from candlemill.operators.lookups import Lookup
 from candlemill.operators.returns import forward_return
 from candlemill.operators.selection import clean_bars
 from candlemill.operators.series import last_rows
-from candlemill.schemas import BAR_COLUMNS, BAR_KEYS, FEATURES, SERIES_KEYS, doubles
+from candlemill.schemas import BAR_COLUMNS, BAR_KEYS, BAR_NUMBERS, FEATURES, SERIES_KEYS, doubles
 from candlemill.session import concurrently
 from candlemill.sources.folders import read_note, write_note
 from candlemill.sources.tables import save_table
@@ -22,11 +23,6 @@ from candlemill.sources.tables import save_table
 _SLOTS = ("a", "b")
 
 
-def new_indicator_rows(rows: DataFrame) -> DataFrame:
-    """The ten indicators of a load's own bars."""
-    return rows.where("is_new").select(*BAR_KEYS, *FEATURES)
-
-
 @dataclass(frozen=True)
 class IndicatorTable:
     """An append-only table in folders ``rows/load_no=<n>``, and what each series needs to go on.
@@ -35,47 +31,86 @@ class IndicatorTable:
     cost. It alternates between two folders, and a load counts once its state is marked: a stopped
     load is redone from the state before it, and a finished one is not applied again.
 
-    ``emit`` makes the stored rows. It is given the load's bars, flagged ``is_new``, and the bar
-    before them in each series, all with their indicators and ``raw_forward_return``.
+    With ``emit`` the table also keeps, and is read as, other rows: ``emitted``. It is given the
+    load's bars, flagged ``is_new``, and the bar before them in each series, all with their
+    indicators and ``raw_forward_return``.
     """
 
     spark: SparkSession
     path: str
-    emit: Callable[[DataFrame], DataFrame] = new_indicator_rows
+    emit: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self) -> DataFrame:
         """The rows of all finished loads, with their ``load_no``."""
-        last_load, _ = self._latest()
-        return self.spark.read.parquet(f"{self.path}/rows").where(F.col("load_no") <= last_load)
+        if self.emit:
+            return self._finished("emitted")
+        return self._finished("rows").where("age is null").select(*BAR_KEYS, *FEATURES, "load_no")
+
+    def set_aside(self) -> DataFrame:
+        """Per load, the bars that couldn't be used and the ``reason``.
+
+        That is ``incomplete``, or ``out_of_order`` for an unseen bar that is older than its series'
+        last. Rows are never revised, so to take those in, build a new table from all the bars.
+        """
+        return self._finished("set_aside")
 
     def append(self, bars: DataFrame, load_no: int) -> None:
         """Add a load of uncleaned bars. Load numbers must rise from 0 or above.
 
-        Loads must come in time order: a bar no newer than its series' last is taken for a repeat.
+        Every bar is used, repeats one that was, or is set aside.
         """
         last_load, slot = self._latest()
         if load_no <= last_load:
             return
-        indicators = technical_indicators()
-        totals = [total.name for total in indicators.totals]
-        expose_totals = Calculation((), {name: F.col(name) for name in totals})
-        rows = clean_bars(bars.select(*BAR_COLUMNS)).withColumn("age", F.lit(None).cast("int"))
-        if last_load >= 0:
-            rows = _continue_from(self._read_state(slot, totals), rows)
+        totals = [total.name for total in technical_indicators().totals]
+        state = self._read_state(slot, totals) if last_load >= 0 else None
+        marked = _mark_stale(bars.select(*BAR_COLUMNS), state)
         next_slot = next(other for other in _SLOTS if other != slot)
-
-        calculation = together(indicators, forward_return(), expose_totals)
-        computed = save_table(calculation(rows), self.path, "last_load")
-        current = computed.where("age is null or age = 0").withColumn("is_new", F.isnull("age"))
-        emitted = self.emit(current.drop("age", *totals))
-        state = _closing_state(computed, indicators.lookback + 1, totals)
         concurrently(
             self.spark,
-            partial(save_table, emitted, f"{self.path}/rows", f"load_no={load_no}"),
-            partial(save_table, state, f"{self.path}/state", next_slot),
+            partial(self._extend, marked, state, load_no, next_slot),
+            partial(self._set_aside, marked, load_no),
         )
         write_note(self.spark, f"{self._state_path(next_slot)}/_load", str(load_no))
 
+    def _extend(self, marked: DataFrame, state: DataFrame | None, load_no: int, slot: str) -> None:
+        indicators = technical_indicators()
+        totals = [total.name for total in indicators.totals]
+        expose_totals = Calculation((), {name: F.col(name) for name in totals})
+        fresh = clean_bars(marked.where("not is_stale").drop("is_stale"))
+        rows = fresh.withColumn("age", F.lit(None).cast("int"))
+        if state is not None:
+            rows = rows.unionByName(state, allowMissingColumns=True)
+
+        calculation = together(indicators, forward_return(), expose_totals)
+        computed = self._save(calculation(rows), "rows", load_no)
+        closing = _closing_state(computed, indicators.lookback + 1, totals)
+        writes = [partial(save_table, closing, f"{self.path}/state", slot)]
+        if self.emit:
+            current = computed.where("age is null or age = 0").withColumn("is_new", F.isnull("age"))
+            emitted = self.emit(current.drop("age", *totals))
+            writes.append(partial(self._save, emitted, "emitted", load_no))
+        concurrently(self.spark, *writes)
+
+    def _set_aside(self, marked: DataFrame, load_no: int) -> None:
+        """Stored bars are looked up only if the load has stale ones, and only in their range."""
+        complete = F.coalesce(all_finite(BAR_NUMBERS), F.lit(False))
+        refused, stale = marked.where(~complete), marked.where(complete & F.col("is_stale"))
+        first, last = stale.agg(*(end(F.unix_micros("time")) for end in (F.min, F.max))).first()
+        if first is not None:
+            within = F.col("time").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
+            stored = self._finished("rows").where(within)
+            refused = refused.unionByName(stale.distinct().join(stored, list(BAR_KEYS), "anti"))
+        reason = F.when(complete, "out_of_order").otherwise("incomplete").alias("reason")
+        self._save(refused.select(*BAR_COLUMNS, reason).distinct(), "set_aside", load_no)
+
+    def _save(self, rows: DataFrame, table: str, load_no: int) -> DataFrame:
+        return save_table(rows, f"{self.path}/{table}", f"load_no={load_no}")
+
+    def _finished(self, table: str) -> DataFrame:
+        last_load, _ = self._latest()
+        return self.spark.read.parquet(f"{self.path}/{table}").where(F.col("load_no") <= last_load)
+
     def _latest(self) -> tuple[int, str]:
         """The last finished load, or -1, and the slot that holds its state."""
         return max(
@@ -91,11 +126,13 @@ class IndicatorTable:
         return f"{self.path}/state/{slot}"
 
 
-def _continue_from(state: DataFrame, bars: DataFrame) -> DataFrame:
+def _mark_stale(bars: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Add ``is_stale``: whether a bar is no newer than its series' last."""
+    if state is None:
+        return bars.withColumn("is_stale", F.lit(False))
     newest = state.where("age = 0").select(*SERIES_KEYS, F.col("time").alias("last_time"))
-    marked = Lookup.stored(newest).join(bars, SERIES_KEYS, "left")
-    fresh = marked.where("last_time is null or time > last_time").drop("last_time")
-    return fresh.unionByName(state, allowMissingColumns=True)
+    joined = Lookup.stored(newest).join(bars, SERIES_KEYS, "left")
+    return joined.selectExpr(*bars.columns, "coalesce(time <= last_time, false) as is_stale")
 
 
 def _closing_state(computed: DataFrame, n_bars: int, totals: list[str]) -> DataFrame:

@@ -1,82 +1,127 @@
 """A Parquet table partitioned by calendar period, into which changes are merged row by row."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.functions.times import nests_in, time_bucket, utc_date
-from candlemill.sources.folders import read_if_present, read_note, write_note
-from candlemill.sources.tables import save_table, write_by_folder
+from candlemill.sources.folders import partition_values, read_note, small_table, write_note
+from candlemill.sources.tables import write_by_folder
+
+# This many layers of one size class are folded into one of the next.
+FAN_IN = 8
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """All rows as they are: the rule of a table that is only added to."""
+    return rows
+
+
+def newest_by(*keys: str) -> Transform:
+    """The rule that a merged row replaces any stored one with the same ``keys``."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.drop(*keys).columns), "layer").alias("newest")
+        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+    return resolve
 
 
 @dataclass(frozen=True)
 class PeriodTable:
-    """Rows with a ``symbol`` and a ``time``, in folders ``data/period=<first day>``.
+    """Rows with a ``symbol`` and a ``time``, in folders ``data/layer=<n>/period=<first day>``.
 
-    A merge rewrites only the periods that it touches, so choose ``Daily`` periods for frequent
-    small changes and longer ones for backfills. The merged periods are staged in full before they
-    replace the old ones: after a stop at any point every row is in the table or in the stage,
-    and the next merge finishes the job. One job at a time may write.
+    A merge writes just its own rows, as a new layer. Where a period has several layers, readers get
+    what ``resolve`` makes of their rows, which come with their ``layer``. Small layers are folded
+    into larger ones, so a row is rewritten once per eightfold growth of its period.
+
+    A layer counts once a manifest lists it, and its files never change. So readers always find the
+    whole table, also after a stop. One job at a time may write.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    resolve: Transform
     period: str = "Monthly"
 
     def __post_init__(self) -> None:
         if not nests_in("Daily", self.period):
             raise ValueError(f"a table's periods must be whole days, not {self.period}")
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The first days of the periods that ``rows`` fall in; the calendar bounds their number."""
-        return [day for (day,) in rows.select(self._period()).distinct().collect()]
-
-    def falls_in(self, periods: Sequence[str]) -> Column:
-        """Whether a row's time lies in one of ``periods``."""
-        return self._period().isin(list(periods))
+    def period_of(self, time: str = "time") -> Column:
+        """The first day, as text, of the period that a time falls in."""
+        return utc_date(time_bucket(time, self.period)).cast("string")
 
-    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of ``periods``, in which case no other folder's files are listed."""
-        folders = "" if periods is None else "/period={" + ",".join(periods) + "}"
-        return read_if_present(self.spark, f"{self.path}/data{folders}", self.schema).drop("period")
+    def read(self, periods: Sequence[str] | None = None, keep: Transform = unchanged) -> DataFrame:
+        """All rows, or those of ``periods``. ``keep`` picks keys before versions are resolved."""
+        layers = self._manifest()["layers"]
+        wanted = layers if periods is None else {p: layers[p] for p in periods if p in layers}
+        settled = self._scan({period: own for period, own in wanted.items() if len(own) == 1})
+        layered = self._scan({period: own for period, own in wanted.items() if len(own) > 1})
+        return self._stored(keep(settled)).unionByName(self._stored(self.resolve(keep(layered))))
 
-    def merge(
-        self, change: str, periods: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the rows of ``periods`` by what ``combine`` makes of them, exactly once.
+    def merge(self, change: str, rows: DataFrame) -> list[str]:
+        """Add ``rows``, one version per key, exactly once; return the periods that they touch.
 
-        ``change`` names the merge. If it was also the last one, it is only completed, so a caller
+        ``change`` names the merge. If it was also the last one it isn't applied again, so a caller
         that can't tell whether it got through may simply ask again.
         """
-        self.recover()
-        if not periods or self._note("staged") == change:
-            return
-        merged = combine(self.read(periods)).select(*self._columns())
-        save_table(merged, self.path, "stage")
-        write_note(self.spark, f"{self.path}/_staged", change)
-        self.recover()
-
-    def recover(self) -> None:
-        """Finish a merge that was staged but may not have reached the table."""
-        staged = self._note("staged")
-        if staged and staged != self._note("applied"):
-            self.overwrite(self.spark.read.schema(self.schema).parquet(f"{self.path}/stage"))
-            write_note(self.spark, f"{self.path}/_applied", staged)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the periods that ``rows`` fall in. For rows that can be derived again."""
-        placed = rows.select(*self._columns(), self._period().alias("period"))
-        data = f"{self.path}/data"
-        write_by_folder(placed, data, ["period"], ["symbol", "time"], keep_others=True)
-
-    def _period(self) -> Column:
-        return utc_date(time_bucket("time", self.period)).cast("string")
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
-
-    def _note(self, name: str) -> str:
-        return read_note(self.spark, f"{self.path}/_{name}")
+        manifest = self._manifest()
+        if manifest["change"] != change:
+            touched = self._write_layer(rows, manifest)
+            for period in touched:
+                manifest["layers"].setdefault(period, []).append([manifest["commit"], 0])
+            self._commit(manifest := manifest | {"change": change, "touched": touched})
+        self._fold(manifest)
+        return manifest["touched"]
+
+    def _fold(self, manifest: dict) -> None:
+        """Replace the newest layers of a period by one, for as long as enough are of one class."""
+        layers = manifest["layers"]
+        while full := {
+            period: own[-FAN_IN:]
+            for period, own in layers.items()
+            if len(own) >= FAN_IN and own[-FAN_IN][1] == own[-1][1]
+        }:
+            self._write_layer(self.resolve(self._scan(full)), manifest)
+            for period, folded in full.items():
+                layers[period][-FAN_IN:] = [[manifest["commit"], folded[0][1] + 1]]
+            self._commit(manifest)
+
+    def _write_layer(self, rows: DataFrame, manifest: dict) -> list[str]:
+        manifest["commit"] += 1
+        folder = f"{self.path}/data/layer={manifest['commit']}"
+        placed = self._stored(rows).withColumn("period", self.period_of())
+        write_by_folder(placed, folder, ["period"], ["symbol", "time"], keep_others=False)
+        return partition_values(self.spark, folder, "period")
+
+    def _scan(self, layers: Mapping[str, list]) -> DataFrame:
+        schema, data = f"{self.schema}, layer bigint", f"{self.path}/data"
+        folders = [f"{data}/layer={n}/period={day}" for day in layers for n, _ in layers[day]]
+        if not folders:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", data)
+        return reader.parquet(*folders).drop("period")
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(StructType.fromDDL(self.schema).fieldNames())
+
+    def _manifest(self) -> dict:
+        """The newer of two manifests; one that was cut off while being written doesn't parse."""
+        found = [{"commit": 0, "change": None, "touched": [], "layers": {}}]
+        for slot in (0, 1):
+            with suppress(json.JSONDecodeError):
+                found.append(json.loads(read_note(self.spark, f"{self.path}/_manifest_{slot}")))
+        return max(found, key=lambda manifest: manifest["commit"])
+
+    def _commit(self, manifest: dict) -> None:
+        slot = manifest["commit"] % 2
+        write_note(self.spark, f"{self.path}/_manifest_{slot}", json.dumps(manifest))

@@ -1,7 +1,7 @@
 """Tables kept current from a stream of landed klines.
 
 A candle can be corrected days later, so no watermark could ever release its state. The versions
-are therefore compared in a table on shared storage, of which a batch touches only its own periods.
+are therefore compared in a table on shared storage, to which a batch adds only its own rows.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import time_bucket
 from candlemill.operators.bars import roll_up
+from candlemill.operators.lookups import Lookup
 from candlemill.operators.returns import RETURN_MOMENTS, return_moments, volatility_from_moments
 from candlemill.operators.selection import Pairs, symbol_filter
 from candlemill.schemas import BAR_NUMBERS, doubles
 from candlemill.session import cached, concurrently
 from candlemill.sources import klines
 from candlemill.sources.folders import read_if_present
-from candlemill.sources.period_table import PeriodTable
+from candlemill.sources.period_table import PeriodTable, Transform, newest_by
 from candlemill.sources.tables import save_table
 from candlemill.streaming.feeds import CATCH_UP, Trigger, for_each_batch
 
@@ -42,7 +43,8 @@ class KlineIngest:
 
     @property
     def minutes(self) -> PeriodTable:
-        return self._table("minutes", f"{_BAR}, line_id bigint, fetched_at timestamp")
+        schema = f"{_BAR}, line_id bigint, fetched_at timestamp"
+        return self._table("minutes", schema, klines.latest_versions)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, with their reason and the batch that they came in."""
@@ -57,15 +59,10 @@ class KlineIngest:
     def _apply(self, checked: DataFrame, batch: int) -> None:
         with cached(checked):
             versions = klines.accepted(checked)
-            periods = self.minutes.periods_of(versions)
-
-            def keep_latest(stored: DataFrame) -> DataFrame:
-                return klines.latest_versions(stored.unionByName(versions))
-
             quarantine = f"{self.output}/quarantine"
-            concurrently(
+            periods, _ = concurrently(
                 self.spark,
-                partial(self.minutes.merge, str(batch), periods, keep_latest),
+                partial(self.minutes.merge, str(batch), klines.latest_versions(versions)),
                 partial(save_table, klines.rejected(checked), quarantine, f"batch={batch}"),
             )
             if periods:
@@ -74,8 +71,20 @@ class KlineIngest:
     def _derive(self, versions: DataFrame, periods: Sequence[str], batch: int) -> None:
         """Bring tables derived from ``minutes`` up to date with a batch that has been merged."""
 
-    def _table(self, name: str, schema: str) -> PeriodTable:
-        return PeriodTable(self.spark, f"{self.output}/{name}", schema, self.period)
+    def _table(
+        self, name: str, schema: str, resolve: Transform = newest_by("symbol", "time")
+    ) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.output}/{name}", schema, resolve, self.period)
+
+    def _changed_minutes(self, versions: DataFrame, periods: Sequence[str], span: str) -> DataFrame:
+        """All minutes of each pair's stretches, of the frequency ``span``, that got a version."""
+        bucket = time_bucket("time", span).alias("bucket")
+        changed = Lookup.computed(versions.select("symbol", bucket).distinct())
+
+        def in_changed(rows: DataFrame) -> DataFrame:
+            return changed.join(rows.select("*", bucket), ["symbol", "bucket"], "semi")
+
+        return self.minutes.read(periods, in_changed)
 
 
 class HourlyRollup(KlineIngest):
@@ -86,23 +95,15 @@ class HourlyRollup(KlineIngest):
         return self._table("hours", f"{_BAR}, n_bars bigint")
 
     def _derive(self, versions: DataFrame, periods: Sequence[str], batch: int) -> None:
-        hour = time_bucket("time", "Hourly")
-        changed = versions.select("symbol", hour.alias("hour")).distinct()
-        minutes = self.minutes.read(periods).withColumn("hour", hour)
-        rebuilt = roll_up(minutes.join(changed, ["symbol", "hour"], "semi"), hour, ["symbol"])
-
-        def replace_changed(stored: DataFrame) -> DataFrame:
-            keys = changed.withColumnRenamed("hour", "time")
-            return stored.join(keys, ["symbol", "time"], "anti").unionByName(rebuilt)
-
-        self.hours.merge(str(batch), periods, replace_changed)
+        minutes = self._changed_minutes(versions, periods, "Hourly")
+        self.hours.merge(str(batch), roll_up(minutes, time_bucket("time", "Hourly"), ["symbol"]))
 
 
 class LiveVolatility(KlineIngest):
     """Also keeps each pair's return ``volatility``.
 
-    Returns are summarised per period in ``moments``. A late candle makes only its own period be
-    summarised again, and the volatility is then combined from the summaries.
+    Returns are summarised per period in ``moments``. A late candle makes only its own pair's period
+    be summarised again, and the volatility is then combined from the summaries.
     """
 
     def volatility(self) -> DataFrame:
@@ -111,5 +112,6 @@ class LiveVolatility(KlineIngest):
 
     def _derive(self, versions: DataFrame, periods: Sequence[str], batch: int) -> None:
         moments = self._table("moments", RETURN_MOMENTS)
-        moments.overwrite(return_moments(self.minutes.read(periods), self.period))
+        minutes = self._changed_minutes(versions, periods, self.period)
+        moments.merge(str(batch), return_moments(minutes, self.period))
         save_table(volatility_from_moments(moments.read()), self.output, "volatility")

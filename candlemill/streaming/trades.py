@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators.bars import is_valid_trade, merge_partial_bars, partial_bars
 from candlemill.schemas import BAR_NUMBERS, TRADES, doubles
-from candlemill.session import cached, concurrently, setting
+from candlemill.session import cached, concurrently
 from candlemill.sources.folders import read_if_present
-from candlemill.sources.period_table import PeriodTable
+from candlemill.sources.period_table import PeriodTable, unchanged
 from candlemill.sources.tables import save_table
 from candlemill.streaming.feeds import CATCH_UP, Trigger, for_each_batch
 
@@ -21,6 +21,7 @@ _OPEN_BARS = (
     f"symbol string, time timestamp, {doubles(BAR_NUMBERS)}, n_trades bigint, "
     f"first_trade {_TRADE}, last_trade {_TRADE}"
 )
+_SIGHTINGS = "symbol string, time timestamp, trade_id bigint, batch bigint"
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,14 @@ class TradeBars:
     """Keeps minute ``bars`` current, and puts late and invalid trades in ``set_aside``.
 
     A trade is late if it was received more than ``lateness`` after it was made. That is a fact
-    about the trade, so batching doesn't change which ones count. The watermark is on
-    ``received_at`` and serves only to forget old trades: the stream must come in that order to
-    within ``disorder``, and whatever is older than that can only be a replay.
+    about the trade, so neither batching nor the order of the stream changes which ones count, and
+    every distinct trade ends up in one of the two tables. Replays are told by the ids in ``seen``,
+    which are filed by the time of receipt, so a batch looks up only its own stretch of time.
     """
 
     spark: SparkSession
     output: str
     lateness: timedelta = timedelta(minutes=10)
-    disorder: timedelta = timedelta(hours=1)
     period: str = "Daily"
 
     def bars(self) -> DataFrame:
@@ -48,50 +48,39 @@ class TradeBars:
         schema = f"{TRADES}, reason string, batch bigint"
         return read_if_present(self.spark, f"{self.output}/set_aside", schema)
 
-    def start(
-        self, trades: DataFrame, trigger: Trigger = CATCH_UP, state_partitions: int | None = None
-    ) -> StreamingQuery:
-        """Start, or resume, on a stream of trades.
-
-        The remembered trades are kept in ``state_partitions``, by default one per core. Spark fixes
-        that number at the first start, and commits every one of them with every batch.
-        """
+    def start(self, trades: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+        """Start, or resume, on a stream of trades."""
         is_late = F.col("received_at") > F.col("ts") + self.lateness
         reason = F.when(~is_valid_trade(), "invalid").when(is_late, "late")
-        judged = self._first_sightings(trades).withColumn("reason", reason)
-        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        with (
-            setting(trades.sparkSession, "spark.sql.shuffle.partitions", partitions),
-            # No bar waits for the watermark, so a batch without trades has nothing to write.
-            setting(trades.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
-        ):
-            return for_each_batch(judged, self._apply, self.output, trigger)
-
-    def _first_sightings(self, trades: DataFrame) -> DataFrame:
-        """Each trade once, in the batch that first brings it.
-
-        ``dropDuplicates`` would ship all replays of a trade to one task. An aggregate collapses
-        them before the shuffle, and a trade is new if all its sightings carry one batch's clock.
-        """
-        watermarked = trades.withWatermark("received_at", f"{self.disorder.total_seconds()} second")
-        sightings = watermarked.withColumn("seen", F.current_timestamp()).groupBy(*trades.columns)
-        counted = sightings.agg((F.min("seen") == F.max("seen")).alias("is_new"))
-        return counted.where("is_new").drop("is_new")
+        judged = trades.withColumn("reason", reason)
+        return for_each_batch(judged, self._apply, self.output, trigger)
 
     def _apply(self, judged: DataFrame, batch: int) -> None:
-        with cached(judged):
-            parts = partial_bars(judged.where("reason is null"), "Minutely")
-
-            def add_trades(stored: DataFrame) -> DataFrame:
-                return merge_partial_bars(stored.select(*parts.columns).unionByName(parts))
-
-            refused = judged.where("reason is not null")
+        with cached(self._first_sightings(judged, batch)) as new:
+            bars = merge_partial_bars(partial_bars(new.where("reason is null"), "Minutely"))
+            sightings = new.selectExpr("*", "received_at as time", f"{batch}L as batch")
+            refused = new.where("reason is not null")
             concurrently(
                 self.spark,
-                partial(self._table.merge, str(batch), self._table.periods_of(parts), add_trades),
+                partial(self._table.merge, str(batch), bars),
+                partial(self._seen.merge, str(batch), sightings),
                 partial(save_table, refused, f"{self.output}/set_aside", f"batch={batch}"),
             )
 
+    def _first_sightings(self, trades: DataFrame, batch: int) -> DataFrame:
+        """Each of a batch's trades once, unless an earlier batch brought it."""
+        periods, earliest = trades.agg(
+            F.collect_set(self._seen.period_of("received_at")), F.min(F.unix_micros("received_at"))
+        ).first()
+        recent = F.col("time") >= F.timestamp_micros(F.lit(earliest))
+        known = self._seen.read(periods).where(recent & (F.col("batch") < batch))
+        return trades.distinct().join(known, ["trade_id", "symbol"], "anti")
+
     @property
     def _table(self) -> PeriodTable:
-        return PeriodTable(self.spark, f"{self.output}/bars", _OPEN_BARS, self.period)
+        path = f"{self.output}/bars"
+        return PeriodTable(self.spark, path, _OPEN_BARS, merge_partial_bars, self.period)
+
+    @property
+    def _seen(self) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.output}/seen", _SIGHTINGS, unchanged, self.period)

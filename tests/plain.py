@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 
+from candlemill.schemas import FEATURES
+
 
 def exponential_average(values, span):
     averages = []
@@ -39,6 +41,20 @@ def indicators(bars):
     )
 
 
+def with_forward_return(bars):
+    rows = indicators(bars)
+    return rows.assign(raw_forward_return=rows["log_return"].shift(-1))
+
+
+def scaled_and_labelled(rows, fitted_on, features=FEATURES):
+    """Rows of :func:`with_forward_return`, standardised by the statistics of other such rows."""
+    known = fitted_on[list(features)]
+    mean, scale = known.mean(), known.std(ddof=0).where(lambda spread: spread > 1e-9, 1)
+    ahead = (rows["raw_forward_return"] - mean["log_return"]) / scale["log_return"]
+    scaled = (rows[list(features)] - mean) / scale
+    return rows.assign(**scaled, forward_return=ahead, label=(ahead > 0.001).astype(int))
+
+
 def per_series(bars, compute):
     groups = bars.sort_values("time").groupby(["symbol", "split"])
     return pd.concat(compute(series) for _, series in groups)

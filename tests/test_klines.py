@@ -36,6 +36,9 @@ REASONS = {
         with_item(4, "0"),
         with_item(7, "n/a"),
         with_item(11, {"any": ["thing"]}),
+        with_item(6, 10**1_200),
+        with_item(11, [f'",{10**1_200},', {"n": -(10**1_200)}]),
+        SOUND.replace('"1.5"', "1." + "5" * 1_200),
     ],
     "not_array": [
         None,
@@ -48,6 +51,7 @@ REASONS = {
         SOUND.replace('"', "'"),
         SOUND.replace('"1.5"', "NaN"),
         SOUND.replace(",7,", ",07,"),
+        SOUND.replace(",7,", f",0{10**1_200},"),
         '{"status": 429}',
         "<html>" + "down " * 14_000,
     ],
@@ -57,6 +61,7 @@ REASONS = {
         with_item(0, 1.5),
         with_item(0, 10**17),
         with_item(3, "1e999"),
+        with_item(3, 10**1_200),
         with_item(3, "n/a").replace('"1.5"', "null"),
     ],
     "missing": [with_item(0, None), *(with_item(5, gap) for gap in (None, "NaN", "-INFINITY"))],
@@ -116,3 +121,8 @@ def test_coverage_does_not_change_when_candles_land_again(spark):
         return landed_coverage(versions).first().n_minutes
 
     assert estimate(5_000, 1) == estimate(15_000, 8) == pytest.approx(5_000, rel=0.05)
+
+
+def test_a_very_long_bare_number_is_null_in_its_own_column_only(spark):
+    (row,) = klines.kline_scan(lines(spark, [with_item(7, 10**1_200)])).collect()
+    assert (row.close, row.quote_asset_volume, row.number_of_trades) == (2.0, None, 7)

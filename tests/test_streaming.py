@@ -6,15 +6,22 @@ import numpy as np
 import pytest
 
 from candlemill import schemas
-from candlemill.operators.features import feature_table, training_scaler, unscaled_features
+from candlemill.models.logistic import LogisticModels
+from candlemill.operators.features import (
+    feature_rows,
+    feature_table,
+    training_scaler,
+    unscaled_features,
+)
 from candlemill.operators.indicators import technical_indicators
 from candlemill.plans import incremental
 from candlemill.plans.incremental import IndicatorTable
 from candlemill.sources.period_table import PeriodTable
-from candlemill.streaming.bars import follow, labelled_feature_table
+from candlemill.streaming.bars import direction_score_table, follow, labelled_feature_table
 from candlemill.streaming.feeds import read_inbox
 from candlemill.streaming.klines import HourlyRollup, KlineIngest, LiveVolatility
 from candlemill.streaming.trades import TradeBars
+from tests import plain
 from tests.support import (
     START,
     assert_same_rows,
@@ -27,6 +34,7 @@ from tests.support import (
     series_rows,
     stopping,
     then_stop,
+    to_pandas,
 )
 
 
@@ -90,7 +98,6 @@ def test_trades_count_once_through_replays_and_a_stop(spark, deliver, output):
     with stopping(TradeBars, "_apply", then_stop):
         send(first + second)
     send([trade(6, 5_000, 5_000, 7.0)])
-    # The replays meet their trades' state first, then its eviction, then only the watermark.
     for _ in range(3):
         send(first + second)
     bars = job.bars().orderBy("time").select("open", "close", "volume", "n_trades")
@@ -101,6 +108,50 @@ def test_trades_count_once_through_replays_and_a_stop(spark, deliver, output):
     ]
 
 
+def test_every_trade_is_used_or_set_aside_in_whatever_order_they_come(spark, deliver, output):
+    def trade(trade_id, made, received):
+        return trade_id, "AB", at(made), 5.0, 1.0, at(received)
+
+    job = TradeBars(spark, output)
+    send = partial(deliver, schemas.TRADES, job.start)
+    send([trade(1, 9_000, 9_000)])
+    send([trade(2, 9_001, 9_001)])
+    send([trade(3, 0, 1), trade(3, 0, 1), trade(4, 0, 30), trade(1, 9_000, 9_000)])
+    assert [row.n_trades for row in job.bars().collect()] == [1, 1, 1]
+    assert job.set_aside().select("trade_id", "reason").collect() == [(4, "late")]
+
+
+def test_every_bar_is_used_or_set_aside_in_whatever_order_they_come(spark, deliver, output):
+    bars, table = series_rows([1, 2, 3, np.nan, 5]), IndicatorTable(spark, output)
+    for batch in ([bars[0], bars[2]], bars + bars):
+        deliver(schemas.BARS, partial(follow, table), batch)
+    assert table.read().count() == 3
+    assert table.set_aside().orderBy("time").select("volume", "reason", "load_no").collect() == [
+        (11, "out_of_order", 1),
+        (13, "incomplete", 1),
+    ]
+
+
+def test_every_warmed_up_bar_is_scored_once_through_a_stop(spark, deliver, output):
+    train, test = series_rows(random_walk(80)), series_rows(random_walk(40, 1), split="test")
+    unscaled = unscaled_features(frame(spark, train))
+    scaler = training_scaler(unscaled)
+    models = LogisticModels.fit(feature_rows(unscaled, scaler))
+    table = direction_score_table(spark, output, scaler, models)
+    send = partial(deliver, schemas.BARS, partial(follow, table))
+    send(test[:25] + series_rows(random_walk(30), "UNTRAINED", "test"))
+    with stopping(incremental, "write_note"):
+        send(test[20:30])
+    send(test)
+
+    both = plain.per_series(to_pandas(frame(spark, train + test)), plain.with_forward_return)
+    test_rows, train_rows = (rows for _, rows in both.groupby("split"))
+    due, model = plain.scaled_and_labelled(test_rows, train_rows)[19:], models.table.first()
+    p = plain.sigmoid(due[list(schemas.MODEL_INPUTS)] @ model.coefficients + model.intercept)
+    expected = due[["symbol", "time", "close"]].assign(probability=p, prediction=(p > 0.5) * 1)
+    assert_same_rows(table.read().drop("load_no"), expected, atol=1e-9)
+
+
 def test_indicators_run_on_through_silences_repeats_and_stops(spark, deliver, output):
     busy = series_rows(random_walk(90))
     quiet = series_rows(random_walk(30, 1), "QUIET", minutes=[0, 1, *range(62, 90)])
