@@ -74,14 +74,15 @@ def split_overlap(bars: DataFrame) -> DataFrame:
 
     Such bars are no test of anything, because the scaler and the models have seen their time.
     """
-    ends = Lookup.computed(training(bars).groupBy("symbol").agg(F.max("time").alias("train_end")))
+    ends = F.min("time").alias("train_start"), F.max("time").alias("train_end")
+    ranges = Lookup.computed(training(bars).groupBy("symbol").agg(*ends))
     return (
-        ends.join(holdout(bars), ["symbol"])
-        .groupBy("symbol", "train_end")
+        ranges.join(holdout(bars), ["symbol"])
+        .groupBy("symbol", "train_start", "train_end")
         .agg(
             F.min("time").alias("test_start"),
             F.count("*").alias("n_test"),
-            F.count_if(F.col("time") <= F.col("train_end")).alias("n_overlapping"),
+            F.count_if(F.expr("time between train_start and train_end")).alias("n_overlapping"),
         )
     )
 

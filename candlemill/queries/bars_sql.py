@@ -50,7 +50,8 @@ EXPORTED_BARS = f"""
 SELECT symbol || if(split = 'test', '_TESTING.csv', '.csv') AS file_name, time, {NUMBERS},
     CASE WHEN split = 'test' THEN {simple_return(IN_SERIES)} END AS pct_returns
 FROM ({CLEAN_BARS})
-QUALIFY split = 'train' OR pct_returns IS NOT NULL
+QUALIFY split = 'train'
+    OR pct_returns IS NOT NULL AND bool_and(split != 'train') OVER (PARTITION BY file_name)
 """
 
 SERIES_FAULTS = f"""
@@ -79,9 +80,10 @@ FROM ({CLEAN_BARS}) QUALIFY missing_minutes > 0
 """
 
 OVERLAPS = f"""
-SELECT symbol, train_end, min(time) AS test_start, count(*) AS n_test,
-    count(*) FILTER (time <= train_end) AS n_overlapping
-FROM (SELECT *, max(time) FILTER (split = 'train') OVER (PARTITION BY symbol) AS train_end
-      FROM ({CLEAN_BARS}))
+SELECT symbol, train_start, train_end, min(time) AS test_start, count(*) AS n_test,
+    count(*) FILTER (time BETWEEN train_start AND train_end) AS n_overlapping
+FROM (SELECT *, min(time) FILTER (split = 'train') OVER pair AS train_start,
+          max(time) FILTER (split = 'train') OVER pair AS train_end
+      FROM ({CLEAN_BARS}) WINDOW pair AS (PARTITION BY symbol))
 WHERE split = 'test' AND train_end IS NOT NULL GROUP BY ALL
 """
