@@ -3,6 +3,7 @@
 A row with a null score is no example, but its group is still reported.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,12 +35,20 @@ def predicted_class(score: Column | str) -> Column:
     return (probability > DECISION_THRESHOLD).cast("int")
 
 
-def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_cuts(scored: DataFrame) -> list[float]:
+    """Scores that cut the rows into a few even stretches per shuffle partition, from one scan."""
+    n = 2 * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    finite = scored.select("score").where(is_finite("score"))
+    return sorted(set(finite.approxQuantile("score", [i / n for i in range(1, n)], 0.25 / n)))
+
+
+def evaluate(scored: DataFrame, by: Sequence[str], cuts: list[float] | None = None) -> DataFrame:
     """Per group, in one pass: class and confusion counts, ``auc``, ``macro_f1`` and ``log_loss``.
 
-    The area is exact, and null with one class. Equal scores collapse first. The rest are
-    range-partitioned, which cuts a large group into even stretches wherever its scores bunch, and
-    the couples that a positive wins are counted within and then across the stretches.
+    The area is exact, and null with one class. Equal scores collapse first. The rest fall into
+    stretches between the ``cuts``, wherever scores bunch, and the couples that a positive wins are
+    counted within and then across the stretches. Cuts only spread the work, so if ``scored`` is
+    costly, pass the :func:`score_cuts` of the table that it comes from.
     """
     positives, negatives, score = F.col("n_positive"), F.col("n_negative"), F.col("score")
     surprise = [-F.log(F.greatest(p, F.lit(_LEAST_PROBABILITY))) for p in (score, 1 - score)]
@@ -49,13 +58,8 @@ def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         "log_loss": positives * surprise[0] + negatives * surprise[1],
     }
     sums = [F.sum(name).alias(name) for name in additive]
-    stretches = (
-        _tally(scored, by)
-        .repartitionByRange(*by, "score")
-        .withColumn("stretch", F.spark_partition_id())
-        .repartition("stretch", *by)
-        .withColumns(additive | {"wins": _tied_wins()})
-    )
+    placed = _with_stretch(_tally(scored, by), score_cuts(scored) if cuts is None else cuts)
+    stretches = placed.repartition("stretch", *by).withColumns(additive | {"wins": _tied_wins()})
     within = _merge_in_order(stretches, ["stretch", *by], "score", *sums)
     merged = _merge_in_order(within, by, "stretch", *sums).withColumns(
         {
@@ -68,9 +72,9 @@ def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return merged.withColumn("macro_f1", _macro_f1()).drop("wins")
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_auc(scored: DataFrame, by: Sequence[str], cuts: list[float] | None = None) -> DataFrame:
     """Per group: the class counts and the exact area under the ROC curve, ties counting half."""
-    return evaluate(scored, by).select(*by, "n_positive", "n_negative", "auc")
+    return evaluate(scored, by, cuts).select(*by, "n_positive", "n_negative", "auc")
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str], error: float = 0.002) -> DataFrame:
@@ -119,9 +123,11 @@ def fold_mean(value: str, n_folds: int = N_FOLDS) -> Column:
     return sum(_fold_values(value, n_folds)) / n_folds
 
 
-def cv_summary(log: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+def cv_summary(
+    log: DataFrame, n_folds: int = N_FOLDS, cuts: list[float] | None = None
+) -> DataFrame:
     """Per candidate of a clean log: the folds with examples, their areas, and both means."""
-    folds = evaluate(log, FOLD_KEYS)
+    folds = evaluate(log, FOLD_KEYS, cuts)
     has_examples = F.col("fold").between(0, n_folds - 1) & F.col("macro_f1").isNotNull()
     return folds.groupBy(*CANDIDATE_KEYS).agg(
         F.count_if(has_examples).cast("int").alias("n_folds"),
@@ -153,6 +159,16 @@ def _fold_values(value: str, n_folds: int) -> list[Column]:
     return [F.expr(f"max(if(fold = {fold}, {value}, null))") for fold in range(n_folds)]
 
 
+def _with_stretch(rows: DataFrame, cuts: list[float]) -> DataFrame:
+    """Add ``stretch``, the number of ``cuts`` below the score, by an unrolled binary search."""
+    listed = F.from_json(F.lit(json.dumps(cuts)), "array<double>")
+    rows, stretch = rows.withColumn("stretch", F.lit(0)), F.col("stretch")
+    for bit in reversed(range(len(cuts).bit_length())):
+        passed = F.get(listed, stretch + (2**bit - 1)) < F.col("score")
+        rows = rows.withColumn("stretch", F.when(passed, stretch + 2**bit).otherwise(stretch))
+    return rows
+
+
 def _tally(scored: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
     """Per group and score: the examples of each class."""
     counts = (

@@ -9,7 +9,7 @@ from candlemill.sources.tables import read_table
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve per pair, candidate and fold."""
-    return metrics.roc_auc(_examples(spark, data_dir), FOLD_KEYS)
+    return metrics.roc_auc(_examples(spark, data_dir), FOLD_KEYS, _cuts(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's area by fold, and its mean area and macro F1."""
-    return metrics.cv_summary(_examples(spark, data_dir))
+    return metrics.cv_summary(_examples(spark, data_dir), cuts=_cuts(spark, data_dir))
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,7 @@ def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.clean_predictions(read_table(spark, data_dir, "fold_predictions"))
+
+
+def _cuts(spark: SparkSession, data_dir: str) -> list[float]:
+    return metrics.score_cuts(read_table(spark, data_dir, "fold_predictions"))

@@ -68,6 +68,11 @@ def test_all_indicators_share_one_shuffle_of_the_bars(spark, data_dir, final_pla
     assert "ReusedExchange" in plan
 
 
+def test_the_area_takes_three_shuffles_and_a_merge_of_their_sums(spark, data_dir, final_plan):
+    plan = final_plan(metrics.roc_auc(spark, data_dir))
+    assert re.findall(r"- Exchange (\w+)", plan) == ["hashpartitioning"] * 4
+
+
 def test_the_indicators_code_stays_small_enough_for_the_jit(spark, data_dir, capsys):
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         indicators.technical_indicators(spark, data_dir).explain("codegen")
