@@ -34,16 +34,42 @@ def backtest(
     A position is taken at a bar's close and earns the next bar's return, and each unit traded
     costs ``commission``. Every period starts and ends flat, so none sees into the next.
     """
-    # A strategy's number holds its sides in bit 0, its style in bit 1 and its indicators above.
-    strategy = F.col("strategy")
-    members, fades, long_only = F.shiftright(strategy, 2), strategy % 4 >= 2, strategy % 2 == 0
+    return try_all(readings(bars, period), commission)
 
-    def position(ups: str, downs: str) -> Column:
-        votes = [F.bit_count(F.col(name).bitwiseAND(members)) for name in (ups, downs)]
-        side = F.signum(votes[0] - votes[1]).cast("int") * F.when(fades, -1).otherwise(1)
-        return F.when(long_only, F.greatest(side, F.lit(0))).otherwise(side)
 
-    tried = _reading_changes(bars, period).withColumn(
+def readings(bars: DataFrame, period: str) -> DataFrame:
+    """Each clean bar's ``period`` and next return, and which indicators read up and which down."""
+    next_time = Calculation((), {"next_time": following("time")}, looks_ahead=True)
+    indicators = together(
+        log_return(), ema(), macd_hist(), rsi(), bollinger_bands(), forward_return(), next_time
+    )
+    placed = indicators(bars.select(*BAR_KEYS, "close"))
+    placed = placed.withColumn("period", time_bucket("time", period))
+    can_trade = (time_bucket("next_time", period) == F.col("period")) & (F.col("close") > 0)
+
+    def mask(side: int) -> Column:
+        bits = (f"if({tests[side]}, {1 << bit}, 0)" for bit, tests in enumerate(SIGNALS.values()))
+        return F.when(can_trade, F.expr(" + ".join(bits))).otherwise(0)
+
+    masks = mask(0).alias("ups"), mask(1).alias("downs")
+    return placed.select(*BAR_KEYS, "close", "period", "raw_forward_return", *masks)
+
+
+def position(ups: str, downs: str) -> Column:
+    """The position, -1, 0 or 1, that the row's ``strategy`` takes on two masks of readings.
+
+    A strategy's number holds its sides in bit 0, its style in bit 1 and its indicators above.
+    """
+    members, fades, long_only = _parts_of_strategy()
+    votes = [F.bit_count(F.col(name).bitwiseAND(members)) for name in (ups, downs)]
+    side = F.signum(votes[0] - votes[1]).cast("int") * F.when(fades, -1).otherwise(1)
+    return F.when(long_only, F.greatest(side, F.lit(0))).otherwise(side)
+
+
+def try_all(bar_readings: DataFrame, commission: float) -> DataFrame:
+    """The :func:`backtest` of bars whose :func:`readings` have been taken."""
+    members, fades, long_only = _parts_of_strategy()
+    tried = _reading_changes(bar_readings).withColumn(
         "strategy", F.explode(F.sequence(F.lit(4), F.lit(4 * 2 ** len(SIGNALS) - 1)))
     )
     held = tried.withColumns(
@@ -66,22 +92,31 @@ def backtest(
     )
 
 
+def winners(results: DataFrame) -> DataFrame:
+    """Each period's best result among those that traded; ties go to fewer indicators.
+
+    If no strategy traded, the period's row names none.
+    """
+    traded, n_indicators = F.col("n_trades") > 0, F.bit_count(F.shiftright("strategy", 2))
+    best_first = Window.partitionBy(*SERIES_KEYS, "period").orderBy(
+        F.desc(traded), F.desc(F.rint(F.col("net_return") * 1e9)), n_indicators, "strategy"
+    )
+    best = results.withColumn("place", F.row_number().over(best_first)).where("place = 1")
+    naming = "strategy", "indicators", "style", "sides"
+    return best.drop("place").withColumns({name: F.when(traded, F.col(name)) for name in naming})
+
+
 def select_strategies(results: DataFrame) -> DataFrame:
-    """Each period's best strategy among those that traded, and how it did in the next period.
+    """The :func:`winners` of all periods, and how each did in the next period.
 
-    Ties go to fewer indicators. ``worth_trading`` says whether it beat staying out. Its own
-    ``net_return`` is chosen with hindsight; ``next_net_return`` is what acting on it would earn.
+    ``worth_trading`` says whether it beat staying out. Its own ``net_return`` is chosen with
+    hindsight; ``next_net_return`` is what acting on it would earn.
     """
     onward = Window.partitionBy(*SERIES_KEYS, "strategy").orderBy("period")
     followed = results.withColumns(
         {f"next_{name}": F.lead(name).over(onward) for name in ("period", "net_return")}
     )
-    n_indicators = F.bit_count(F.shiftright("strategy", 2))
-    best_first = Window.partitionBy(*SERIES_KEYS, "period").orderBy(
-        F.desc(F.rint(F.col("net_return") * 1e9)), n_indicators, "strategy"
-    )
-    ranked = followed.where("n_trades > 0").withColumn("place", F.row_number().over(best_first))
-    return ranked.where("place = 1").select(
+    return winners(followed).select(
         *SERIES_KEYS,
         "period",
         "n_bars",
@@ -94,7 +129,7 @@ def select_strategies(results: DataFrame) -> DataFrame:
         "market_return",
         (F.col("net_return") > 0).alias("worth_trading"),
         "next_period",
-        "next_net_return",
+        F.when(F.col("n_trades") > 0, F.col("next_net_return")).alias("next_net_return"),
     )
 
 
@@ -119,25 +154,15 @@ def trade_predictions(scored: DataFrame, commission: float = COMMISSION_TOLERANC
     )
 
 
-def _reading_changes(bars: DataFrame, period: str) -> DataFrame:
-    """Per series, period and change of readings: the bars, and the return that followed them."""
-    next_time = Calculation((), {"next_time": following("time")}, looks_ahead=True)
-    indicators = together(
-        log_return(), ema(), macd_hist(), rsi(), bollinger_bands(), forward_return(), next_time
-    )
-    placed = indicators(bars.select(*BAR_KEYS, "close"))
-    placed = placed.withColumn("period", time_bucket("time", period))
-    can_trade = (time_bucket("next_time", period) == F.col("period")) & (F.col("close") > 0)
+def _parts_of_strategy() -> tuple[Column, Column, Column]:
+    strategy = F.col("strategy")
+    return F.shiftright(strategy, 2), strategy % 4 >= 2, strategy % 2 == 0
 
-    def mask(side: int) -> Column:
-        bits = (f"if({tests[side]}, {1 << bit}, 0)" for bit, tests in enumerate(SIGNALS.values()))
-        return F.when(can_trade, F.expr(" + ".join(bits))).otherwise(0)
 
-    readings = placed.select(
-        *BAR_KEYS, "period", "raw_forward_return", mask(0).alias("ups"), mask(1).alias("downs")
-    )
+def _reading_changes(bar_readings: DataFrame) -> DataFrame:
+    """Per series, period and change of readings: the bars, and the return that followed them."""
     before = {f"{name}_before": F.zeroifnull(previous(name)) for name in ("ups", "downs")}
-    changes = readings.transform(Calculation(("ups", "downs"), before))
+    changes = bar_readings.drop("close").transform(Calculation(("ups", "downs"), before))
     return changes.groupBy(*SERIES_KEYS, "period", "ups", "downs", *before).agg(
         F.count("*").alias("n_bars"), F.zeroifnull(F.sum("raw_forward_return")).alias("earned")
     )

@@ -16,12 +16,20 @@ from candlemill.models.candidates import (
 )
 from candlemill.models.search import settings_text
 from candlemill.operators.features import feature_table
+from candlemill.operators.indicators import sma
 from candlemill.operators.selection import symbol_filter, training
 from candlemill.plans import fitting, research
 from candlemill.plans.research import Study
-from candlemill.queries.standing import RESEARCH_PAIR, ingest_settings, stored_series
+from candlemill.plans.walk_forward import retrain_monthly
+from candlemill.queries.standing import (
+    RESEARCH_PAIR,
+    bar_folder,
+    ingest_settings,
+    stored_series,
+    watched,
+)
 from candlemill.sources.folders import new_workspace
-from candlemill.sources.tables import table_path
+from candlemill.sources.tables import read_table, table_path
 
 
 def logistic_fit(spark: SparkSession, data_dir: str, pair: str = RESEARCH_PAIR) -> DataFrame:
@@ -112,6 +120,25 @@ def family_choice_every_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.choose_families(_training(spark, data_dir), new_workspace(spark, "families"))
 
 
+def csv_files_to_custom_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three families on the watched pairs' bar files, with an added average and five inputs."""
+    return research.study_from_files(
+        spark,
+        bar_folder(spark, data_dir),
+        watched(spark, data_dir),
+        new_workspace(spark, "study"),
+        added=[sma(50)],
+        inputs=["log_return", "rsi_14", "volatility_12", "macd_hist", "sma_50"],
+        n_folds=3,
+        max_iter=1_000,
+    )
+
+
+def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdout month scored by a scaler and model retrained on all history before it."""
+    return retrain_monthly(read_table(spark, data_dir, "bars"), new_workspace(spark, "retraining"))
+
+
 def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's holdout bars, scored by that pair's saved logistic model."""
     return fitting.score_holdouts(_both_splits(spark, data_dir), new_workspace(spark, "scoring"))

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.models.linear import forward_selection
 from candlemill.operators import correlation, strategies
+from candlemill.operators.bars import clean_trades, ohlcv_bars
 from candlemill.operators.features import feature_quantiles, feature_table
+from candlemill.operators.lead_lag import lead_lag
+from candlemill.operators.portfolio import portfolio_equity
 from candlemill.operators.selection import training
 from candlemill.plans.fitting import blend_indicators
 from candlemill.queries.standing import stored_series
 from candlemill.sources.folders import new_workspace
+from candlemill.sources.tables import read_table
 
 
 def indicator_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +54,17 @@ def strategy_selection(spark: SparkSession, data_dir: str, period: str = "Monthl
     return strategies.select_strategies(strategies.backtest(stored_series(spark, data_dir), period))
 
 
+def strategy_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily equity and drawdown of all holdouts, each traded on its last month's best strategy."""
+    return portfolio_equity(stored_series(spark, data_dir))
+
+
+def cross_pair_lead_lag(
+    spark: SparkSession, data_dir: str, frequencies: Sequence[str] = ("Minutely", "Hourly", "Daily")
+) -> DataFrame:
+    """The correlation of every two pairs' traded returns, in the same bar and one bar apart."""
+    return lead_lag(ohlcv_bars(clean_trades(read_table(spark, data_dir, "trades")), frequencies))
+
+
 def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(training(stored_series(spark, data_dir)))

@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+from candlemill.queries.bars_sql import TRADE_BARS
 from candlemill.queries.features_sql import FEATURES_OF_BARS, TRAINING_FEATURES
 from candlemill.queries.indicators_sql import TEN_FEATURES, movements
 from candlemill.queries.standing_sql import NUMBERS, TRAINING_BARS
@@ -64,3 +65,22 @@ SELECT symbol, indicator, n_window, count(x + y) AS n_rows,
 FROM readings UNPIVOT INCLUDE NULLS (x FOR indicator IN (sma_gap, ema_gap, rsi))
 GROUP BY ALL
 """
+
+LEAD_LAG_CORRELATIONS = f"""
+WITH closes AS (
+    SELECT frequency, symbol, close, epoch(time)::BIGINT // seconds AS step
+    FROM ({TRADE_BARS})
+    JOIN (VALUES ('Minutely', 60), ('Hourly', 3600), ('Daily', 86400)) lengths(frequency, seconds)
+        USING (frequency)
+), returns AS MATERIALIZED (
+    SELECT frequency, symbol, step, ln(close / lag(close) OVER w) AS value
+    FROM closes WINDOW w AS (PARTITION BY frequency, symbol ORDER BY step)
+    QUALIFY lag(step) OVER w = step - 1
+)
+SELECT a.frequency, a.symbol AS symbol_a, b.symbol AS symbol_b, lag_bars, count(*) AS n_matches,
+    CASE WHEN count(*) >= 20 AND least(stddev_pop(a.value), stddev_pop(b.value)) > 1e-12
+        THEN corr(a.value, b.value) END AS correlation
+FROM (SELECT *, unnest([0, 1]) AS lag_bars FROM returns) a
+JOIN returns b ON b.frequency = a.frequency AND b.step = a.step + lag_bars AND b.symbol != a.symbol
+GROUP BY ALL
+"""

@@ -76,6 +76,7 @@ CASES = [
     (signals.indicator_ranking, signals_sql.RANKED_INDICATORS, STANDARDISED),
     (signals.indicator_window_sweep, signals_sql.CORRELATION_PER_WINDOW, STANDARDISED),
     (signals.feature_correlation, signals_sql.INPUT_CORRELATIONS, STANDARDISED),
+    (signals.cross_pair_lead_lag, signals_sql.LEAD_LAG_CORRELATIONS, STANDARDISED),
     (streams.stream_kline_ingest, ingest_sql.WATCHED_BARS, EXACT),
     (streams.stream_hourly_rollup, streams_sql.HOURLY_KLINE_BARS, EXACT),
     (streams.stream_return_volatility, streams_sql.KLINE_VOLATILITY, EXACT),

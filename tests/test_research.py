@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.models import search
-from candlemill.models.candidates import BoostedTrees, Logistic, RandomForest, grid
+from candlemill.models.candidates import BOOSTED_GRID, BoostedTrees, Logistic, RandomForest, grid
 from candlemill.plans import fitting, research
 from candlemill.queries import features_sql, models, streams
 from candlemill.queries.standing import RESEARCH_PAIR
@@ -110,6 +110,58 @@ def test_a_full_grid_is_scored_from_its_predictions(
     assert search.load_model(spark, output)
 
 
+def test_the_full_comparison_reports_each_grids_winner(spark, data_dir, table, written, output):
+    result = to_pandas(models.model_comparison(spark, data_dir)).set_index("family")
+    sizes = {"baseline": 1, "boosted_trees": 27, "logistic": 8, "random_forest": 36}
+    assert result["n_candidates"].to_dict() == sizes
+    assert set(result["n_rows"]) == {len(matrix(table)[1])}
+    for family, row in result.iterrows():
+        measure = plain.area_under_curve if family == "baseline" else plain.macro_f1
+        scores = per_group(written(f"{family}/predictions"), ["candidate", "fold"], measure)
+        scores = np.reshape(scores, (-1, 5))
+        assert row["best_candidate"] == scores.mean(axis=1).round(12).argmax()
+        np.testing.assert_allclose(row["fold_scores"], scores[row["best_candidate"]])
+        assert row["mean_score"] == pytest.approx(row["fold_scores"].mean())
+        assert family == "baseline" or search.load_model(spark, f"{output}/{family}")
+    assert sorted(written("importances")["rank"]) == list(range(1, 16))
+
+
+def test_the_full_research_run_ranks_its_winners_inputs(spark, data_dir, written, output):
+    result = to_pandas(models.klines_to_feature_ranking(spark, data_dir), ["rank"])
+    _, labels = matrix(to_pandas(run_sql(features_sql.FEATURES_OF_KLINES, data_dir)))
+    scores = per_group(written("search/predictions"), ["candidate", "fold"], plain.macro_f1)
+    best = np.reshape(scores, (27, 5)).mean(axis=1).round(12).argmax()
+    assert result[["n_rows", "best_candidate"]].values.tolist() == [[len(labels), best]] * 15
+    assert result["feature"].tolist() == [MODEL_INPUTS[place] for place in result["input_no"]]
+    assert result["importance"].is_monotonic_decreasing
+    assert result["importance"].sum() == pytest.approx(1, abs=0.001)
+    assert search.load_model(spark, f"{output}/search").candidate == BOOSTED_GRID[best]
+
+
+def test_the_custom_study_validates_the_watched_pairs_on_three_folds(spark, data_dir, written):
+    result = to_pandas(models.csv_files_to_custom_study(spark, data_dir))
+    listed = "SELECT ticker || base_currency AS symbol FROM watchlist"
+    watchlist = to_pandas(run_sql(listed, data_dir))
+    standard = to_pandas(run_sql(features_sql.FEATURES_OF_FILES, data_dir))
+    rows = written("features").query("split == 'train'").sort_values("time")
+    assert set(rows["symbol"]) <= set(watchlist["symbol"]) and rows["sma_50"].notna().all()
+    assert len(rows.merge(standard, on=["symbol", "split", "time", "label"])) == len(rows) > 0
+
+    sizes = [
+        (symbol, fold, start, len(own) // 4, own["label"][start : start + len(own) // 4].sum())
+        for symbol, own in rows.groupby("symbol")
+        for fold, start in enumerate(len(own) - np.arange(3, 0, -1) * (len(own) // 4))
+        if len(own) >= 4
+    ]
+    assert result["family"].nunique() == 3
+    for family, own in result.groupby("family"):
+        scores = per_group(written(f"{family}/predictions"), ["symbol", "fold"], plain.macro_f1)
+        assert list(own.drop(columns="family").iloc[:, :5].itertuples(index=False)) == sizes
+        np.testing.assert_allclose(own["score"], scores)
+        np.testing.assert_allclose(own["mean_score"][::3], np.reshape(scores, (-1, 3)).mean(axis=1))
+    assert written("logistic/unconverged").empty
+
+
 def test_each_pair_chooses_the_family_with_the_best_mean(spark, data_dir, folds, written):
     result = to_pandas(models.family_choice_every_pair(spark, data_dir))
     families = ["logistic", "random_forest", "boosted_trees"]
@@ -168,7 +220,9 @@ def test_holdout_scores_follow_from_the_saved_coefficients(spark, data_dir, tabl
     streamed = to_pandas(streams.stream_direction_scores(spark, data_dir))
     both = result.dropna().merge(streamed, "left", ["symbol", "time"])
     np.testing.assert_allclose(both["probability_x"], both["probability_y"], atol=1e-6)
-    assert len(streamed) > len(both) and set(streamed["symbol"]) <= set(saved.index)
+    warm = to_pandas(run_sql(features_sql.SCALED_INDICATORS, data_dir)).dropna()
+    due = warm[(warm["split"] == "test") & warm["symbol"].isin(saved.index)]
+    assert_same_rows(streamed[["symbol", "time"]], due[["symbol", "time"]])
 
 
 def test_a_model_that_is_always_right_earns_every_rise(spark, output):
@@ -199,6 +253,35 @@ def test_a_restarted_comparison_reuses_finished_searches(spark, output):
     assert [row.n_rows for row in fewer.collect()] == [200, 200]
 
 
+def test_a_rerun_is_not_served_the_scores_of_other_inputs(spark, tmp_path):
+    def scores(rows, folder):
+        found = research.Study(rows).cross_validate([Logistic()], str(tmp_path / folder), "roc_auc")
+        return to_pandas(found)["score"].tolist()
+
+    rows = planted_rows(spark, 120)
+    earlier = scores(rows, "reused")
+    for name, value in (("volume", F.col("obv") ** 2), ("rsi_14", F.col("forward_return"))):
+        rows = rows.withColumn(name, value)
+        rerun = scores(rows, "reused")
+        assert earlier != rerun == scores(rows, name)
+        earlier = rerun
+
+
+def test_inputs_folds_and_iteration_limit_reach_the_comparison(spark, output):
+    rows = planted_rows(spark, 300)
+    (blind,) = research.compare_models(rows, "AB", output, (), inputs=["obv"], n_folds=3).collect()
+    assert len(blind.fold_scores) == 3 and blind.mean_score < 0.6
+    (hasty,) = research.compare_models(rows, "AB", output, (), max_iter=1).collect()
+    assert hasty.fold_scores == [0.5] * 5
+    assert spark.read.parquet(f"{output}/baseline/unconverged").count() == 5
+
+
+@pytest.mark.parametrize("inputs", [["label"], ["forward_return"], ["sma_50"], [], ["obv", "obv"]])
+def test_bad_inputs_are_refused_before_any_file_is_read(spark, output, inputs):
+    with pytest.raises(ValueError, match="inputs|must not"):
+        research.study_from_files(spark, "nowhere", ["AB"], output, inputs=inputs)
+
+
 def test_the_research_run_resumes_and_ignores_the_holdout(spark, tmp_path):
     settings = IngestSettings(["AB"], "Minutely", "2024-01-01", "2024-01-31", "2024-06-02")
 

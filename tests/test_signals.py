@@ -5,8 +5,11 @@ from itertools import combinations, product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.operators import strategies
+from candlemill.operators.lead_lag import lead_lag
+from candlemill.operators.portfolio import portfolio_equity
 from candlemill.plans.fitting import blend_indicators
 from candlemill.queries import (
     features_sql,
@@ -99,12 +102,16 @@ def test_the_composite_is_the_least_squares_blend_of_training_rows(spark, data_d
     assert result["composite"][train].corr(y[train]) == pytest.approx(best, abs=1e-6)
 
 
-def trade_bar_by_bar(month, names, style, sides, commission):
-    """One strategy's net return over one period's bars."""
+def wanted_positions(month, names, style, sides):
     tests = [strategies.SIGNALS[name] for name in names]
     readings = [month.eval(up).astype(int) - month.eval(down) for up, down in tests]
     wanted = np.sign(sum(readings)).to_numpy() * (1 if style == "follow" else -1)
-    wanted = wanted.clip(0) if sides == "long_only" else wanted
+    return wanted.clip(0) if sides == "long_only" else wanted
+
+
+def trade_bar_by_bar(month, names, style, sides, commission):
+    """One strategy's net return over one period's bars."""
+    wanted = wanted_positions(month, names, style, sides)
     closes, held, net = month["close"].to_numpy(), 0, 0.0
     for position, close, following in zip(wanted, closes, closes[1:]):
         net += position * np.log(following / close) - abs(position - held) * commission
@@ -139,3 +146,57 @@ def test_a_price_that_always_reverses_is_faded(spark):
     chosen = strategies.select_strategies(strategies.backtest(bars))
     found = chosen.select("indicators", "style", "sides", "worth_trading").collect()
     assert found == [("momentum", "fade", "long_short", True)]
+
+
+def test_a_period_in_which_nothing_trades_names_no_strategy(spark):
+    chosen = strategies.select_strategies(strategies.backtest(frame(spark, series_rows([5] * 30))))
+    found = chosen.select("n_bars", "indicators", "n_trades", "net_return", "worth_trading")
+    assert found.collect() == [(30, None, 0, 0, False)]
+
+
+def test_the_portfolio_matches_trading_each_member_bar_by_bar(spark):
+    rows = series_rows([5] * 9, "FLAT") + series_rows(random_walk(9), "FLAT", "test", range(-9, 0))
+    for seed, (symbol, first) in enumerate({"AB": 100, "CD": 30}.items()):
+        minutes = np.arange(200) * 500
+        rows += series_rows(random_walk(150, seed) ** (seed + 1), symbol, "train", minutes)
+        rows += series_rows(random_walk(200, seed + 5), symbol, "test", first * 500 + minutes)
+    bars = frame(spark, rows)
+    winners = to_pandas(strategies.select_strategies(strategies.backtest(bars)))
+    winners = winners.sort_values(["period", "split"], ascending=[True, False])
+    table = plain.per_series(to_pandas(bars).query("symbol != 'FLAT'"), plain.with_forward_return)
+
+    def traded(symbol, month):
+        start = month["time"].iloc[0].to_period("M").start_time
+        held = np.zeros(len(month), int)
+        earlier = winners[(winners["symbol"] == symbol) & (winners["period"] < start)]
+        for chosen in earlier[-1:].itertuples():
+            held = wanted_positions(month, chosen.indicators.split("+"), chosen.style, chosen.sides)
+        held = np.pad(held[:-1], (1, 2))
+        n_trades = np.abs(held[1:-1]) * (1 * (held[1:-1] != held[:-2]) + (held[1:-1] != held[2:]))
+        earned = held[1:-1] * month["raw_forward_return"].fillna(0)
+        net = earned - 0.001 * n_trades
+        return month.assign(n_trades=n_trades, net=net, day=month["time"].dt.date)
+
+    test, train = (own for _, own in table.groupby("split"))
+    months = test.groupby(["symbol", test["time"].dt.month])
+    booked = pd.concat(traded(symbol, month) for (symbol, _), month in months)
+    calm = 1 / train.groupby("symbol")["close"].agg(lambda close: close.pct_change().std())
+    growth = np.exp(booked.pivot_table("net", "day", "symbol", "sum", fill_value=0).cumsum())
+    expected = booked.groupby("day")[["n_trades"]].sum().assign(equity=growth @ calm / calm.sum())
+    expected["drawdown"] = 1 - expected["equity"] / expected["equity"].cummax().clip(1)
+    assert expected["n_trades"].sum() > 20
+    assert_same_rows(portfolio_equity(bars), expected.reset_index(), atol=1e-10)
+
+
+def test_a_pair_that_repeats_another_a_bar_later_is_led_by_it(spark):
+    closes = random_walk(60)
+    rows = series_rows(closes, "LEAD") + series_rows(3 * closes, "LAG", minutes=range(1, 61))
+    rows += series_rows(1.01 ** np.arange(60), "STEADY") + series_rows(closes[:9], "SHORT")
+    rows += series_rows(closes, "GAPPY", minutes=range(0, 120, 2))
+    bars = frame(spark, rows).withColumn("frequency", F.lit("Minutely"))
+    result = to_pandas(lead_lag(bars))
+    assert_same_rows(lead_lag(bars, group_pairs=1, block_bars=7), result, atol=1e-9)
+    found = result.set_index(["symbol_a", "symbol_b", "lag_bars"])
+    assert len(found) == 4 * 3 * 2 and found["correlation"].count() == 4
+    assert found.loc["LEAD", "LAG", 1].tolist() == ["Minutely", 59, pytest.approx(1)]
+    assert abs(found.loc["LAG", "LEAD", 1]["correlation"]) < 0.5
