@@ -50,7 +50,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(links):
         lowest = _lowest_parents(links).withColumnRenamed("node", "parent")
         raised = join_salted(links, lowest, "parent", "left")
-        links = staged(raised.select("node", F.coalesce("lowest", "parent").alias("parent")), "links")
+        parent = F.coalesce("lowest", "parent").alias("parent")
+        links = staged(raised.select("node", parent), "links")
 
         beside = join_salted(links, _lowest_parents(links), "node")
         child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))

@@ -28,7 +28,7 @@ _CONTAINERS = _names(
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS
 # Start tags that end an open sibling, with the siblings that they end.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
+_ENDS = {tag: kin for kin in (("li",), ("dd", "dt"), ("td", "th")) for tag in kin}
 _ENDS["tr"] = ("td", "th", "tr")
 
 # How pages commonly mark what surrounds an article: by element, by ARIA role, by class or id.
@@ -39,9 +39,9 @@ _CHROME_ROLES = _names(
 _CHROME_NAMES = _names(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment"
     " commentlist comments consent cookie cookies copyright disclaimer disqus footer gdpr header"
-    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget"
+    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe"
+    " toolbar topbar widget"
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
@@ -85,7 +85,7 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Parse ``html``, however broken: unclosed elements end with their parent, stray ends are ignored."""
+    """Parse any ``html``: unclosed elements end with their parent, and stray ends are ignored."""
     reader = _LineReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
@@ -117,7 +117,7 @@ class _LineReader(HTMLParser):
         element = Element(tag, shape, len(self.lines), outer=self._container)
         element.is_chrome = tag in _CHROME_TAGS or bool(named) and _is_marked_chrome(tag, named)
         element.is_unshown = (
-            tag in _UNSHOWN or bool(named) and _is_hidden(tag, named) or element.is_chrome > is_block
+            tag in _UNSHOWN or _is_hidden(tag, named) or element.is_chrome and not is_block
         )
         self._stack.append(element)
         self._open[tag] += 1
@@ -185,7 +185,7 @@ def _is_marked_chrome(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in ("html", "body", "main", "h1", "code"):
         return False
     names = attributes.get("class") or ""
-    # The id of a heading or a paragraph is usually made from its words, and says nothing of its part.
+    # The id of a heading or paragraph is usually made from its words, so it isn't looked at.
     if tag in _CONTAINERS or tag in ("ul", "ol"):
         names += f" {attributes.get('id') or ''}"
     parts = map(str.lower, _NAME_PARTS.findall(_DESCRIPTIVE_CLASS.sub("", names)))

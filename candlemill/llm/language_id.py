@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import spans, text_spans
+from candlemill.llm.batches import text_spans
 from candlemill.llm.lattice import Lattice, PieceIndex
 from candlemill.llm.staging import staged
 from candlemill.llm.text import or_empty
@@ -48,7 +48,7 @@ class LanguageIdentifier:
         sample_docs: int = SAMPLE_DOCS,
         steps: int = EM_STEPS,
     ) -> "LanguageIdentifier":
-        """Learn from the ``text`` and ``lang`` of documents; those with a null ``lang`` are skipped.
+        """Learn from the ``text`` and ``lang`` of those documents whose ``lang`` isn't null.
 
         A language with more than ``sample_docs`` documents is learned from about that many, whole,
         drawn by a hash of id and text. The model has one number per piece and language, and at most
@@ -69,10 +69,11 @@ class LanguageIdentifier:
         weights = _normalised(np.zeros((len(pieces), len(counted))))
         for _ in range(steps):
             weights = _normalised(_expected_counts(words, index, weights))
-        return cls(index, tuple(lang for lang, _ in counted), np.log(n_docs / n_docs.sum()), weights)
+        languages = tuple(lang for lang, _ in counted)
+        return cls(index, languages, np.log(n_docs / n_docs.sum()), weights)
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, the likeliest language of the whole ``text``, and its posterior ``score``.
+        """Add ``lang_pred``, the whole ``text``'s likeliest language, and its posterior ``score``.
 
         Only the text's letters are looked at, and nothing is shuffled. A null text or one without a
         letter is ``und`` with score 0, as is every text if no language was learned. Ties go to the
@@ -159,7 +160,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 
 
 def _expected_counts(words: DataFrame, index: PieceIndex, weights: np.ndarray) -> np.ndarray:
-    """The expectation step: how often each language uses each piece, if it has these ``weights``."""
+    """The expectation step: how often each language uses each piece under these ``weights``."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(weights.shape)

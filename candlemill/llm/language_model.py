@@ -22,11 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.llm.batches import pack, rows_of, unpack
 from candlemill.llm.elias_fano import Trie
-from candlemill.llm.staging import LARGE_ROWS, staged, written
+from candlemill.llm.staging import staged, written
 from candlemill.llm.trigrams import STEPS_PER_DECADE, Trigrams, sorting_order, tallied
 from candlemill.llm.word_ids import END, Frequencies, id_blocks, learn_vocabulary, word_blocks
 from candlemill.operators.lookups import Lookup
-from candlemill.sources.folders import qualified, read_note, scratch_folder, write_note
+from candlemill.sources.folders import LARGE_ROWS, qualified, read_note, scratch_folder, write_note
 
 SHARD_TOKENS = 2**20
 
@@ -132,8 +132,8 @@ def _build_tries(blocks: DataFrame, trigrams: Trigrams, folder: str) -> DataFram
             trie = trigrams.encode_shard(counted[:3], counted[3])
             name = f"{shard}-{uuid.uuid4().hex}.trie"
             _write_trie(folder, name, trie)
-            entry = {"shard": shard, "file": name, "n_trigrams": len(counted[3]), "n_bytes": len(trie)}
-            yield pa.RecordBatch.from_pylist([entry])
+            entry = [shard], [name], [counted.shape[1]], [len(trie)]
+            yield pa.record_batch(list(entry), ["shard", "file", "n_trigrams", "n_bytes"])
 
     packets = blocks.drop("doc_ids").mapInArrow(deal, from_arrow_schema(_PACKETS))
     return packets.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, _TRIES)
@@ -206,7 +206,7 @@ def _ask_shards(model: TrigramModel, blocks: DataFrame) -> DataFrame:
 
 
 def _packets(trigrams: Trigrams, block: int, rows: np.ndarray) -> pa.RecordBatch:
-    """One packet per shard of sorted trigrams, each with a number. The first two words go as gaps."""
+    """One packet per shard of sorted trigrams, each with a number; v and w travel as gaps."""
     packets = []
     for shard, span in trigrams.by_shard(rows[:3]):
         v, w, u, number = rows[:, span]

@@ -24,7 +24,7 @@ class PieceIndex:
         prefixes = {piece[:length] for piece in ids for length in range(len(piece) + 1)}
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(ordered)}
-        steps = np.array([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in ordered[1:]], np.uint64)
+        steps = np.uint64([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in ordered[1:]])
         self.n_pieces = len(pieces)
         self._piece_at = np.array([ids.get(prefix, -1) for prefix in ordered], np.int32)
         self._children = np.zeros(4 * len(ordered), np.uint64)
@@ -32,7 +32,7 @@ class PieceIndex:
         self._ends = np.cumsum(np.bitwise_count(self._children), dtype=np.int32)
 
     def matches(self, data: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """Rows of start, length and id of every piece in ``data`` that fits its start's ``room``."""
+        """Start, length and id of every piece in ``data`` that fits its start's ``room``."""
         start, node, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
         for length in count(1):
             step = node << 8 | data[start + (length - 1)]

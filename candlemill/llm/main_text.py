@@ -64,7 +64,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
 
 
 def smoothed(ratios: np.ndarray, deviation: float) -> np.ndarray:
-    """The logarithms of the ratios under a Gaussian kernel, so one huge line can't drown the rest."""
+    """The ratios under a Gaussian kernel, as logarithms so that no huge line drowns the rest."""
     radius = int(np.ceil(3 * deviation))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
     return np.convolve(np.log1p(ratios), kernel / kernel.sum())[radius:-radius]
@@ -93,7 +93,7 @@ def _outside_chrome(page: Page, prose: np.ndarray, is_title: np.ndarray) -> np.n
     in_declared = _covered(page, declared)
 
     def is_misleading(element: Element) -> bool:
-        """An article's own heading, or a wrapper of the whole page that is merely named like chrome."""
+        """An article's own heading, or a wrapper of the whole page that is named like chrome."""
         if titles_before[element.last] == titles_before[element.first]:
             return False
         own_prose = prose_before[element.last] - prose_before[element.first]

@@ -52,7 +52,7 @@ class Merger:
     def __call__(self, piece: bytes) -> list[int]:
         """The token ids of ``piece``.
 
-        Tokens form a linked list over the byte positions. A merge leaves its neighbours' old entries
+        Tokens form a linked list over the byte positions. A merge leaves its neighbours' entries
         in the queue; they are skipped when the pair at their position no longer has their rank.
         """
         queue, rank_of, made = self._queue, self._rank_of, self._made

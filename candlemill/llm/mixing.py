@@ -54,7 +54,7 @@ class Mixture:
     seed: int
 
     def manifest(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, its ``source_size`` and ``target``, and words ``taken``."""
+        """Per row: its ``size``, its source's size and ``target``, and the words ``taken``."""
         taken = F.col("epochs") * F.col("size") + _last_epoch_words(F.col("size"))
         return self.cuts.join(self.sizes, ["origin"]).select(
             "doc_id", "size", "source_size", "target", taken.alias("taken"), "origin.source"
@@ -99,12 +99,14 @@ def plan_mixture(
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("the share can't be negative, and there must be at least one epoch")
-    sizes = staged(docs.select("doc_id", *_placement(seed), word_count("text").alias("size")), "sizes")
+    size = word_count("text").alias("size")
+    sizes = staged(docs.select("doc_id", *_placement(seed), size), "sizes")
     sources = sizes.groupBy("origin").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
     )
+    weighted = sources.withColumn("weight", weights(F.col("origin.source")))
     budgets = Lookup.computed(
-        _with_targets(sources.withColumn("weight", weights(F.col("origin.source"))), share, max_epochs)
+        _with_targets(weighted, share, max_epochs)
         .withColumn("budget", F.round("target").cast("long"))
         .withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
         .withColumn("rest", F.expr("budget - epochs * source_size"))
@@ -123,7 +125,7 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     """Add ``target`` by water-filling, on one row per source.
 
     Sources fill up in the order of their limit per unit of weight. Supposing any number of the
-    first ones full gives a lower bound on the words per unit of weight, and the best bound is exact.
+    first ones full gives a lower bound on the words per unit of weight, and the best one is exact.
     """
     limit, weight = F.col("source_size") * float(max_epochs), F.col("weight")
     filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "origin")

@@ -24,7 +24,7 @@ def near_duplicate_groups(
     and every such link is honoured. Copies are searched once, however many there are.
 
     Null and wordless texts have fingerprint 0 and link like any other. Rows that repeat id and text
-    give one row, a null id names a component only if it has no other, and other columns are ignored.
+    give one row, a null id names only a component without other ids, and other columns are ignored.
     """
     return _groups(docs, shingle_words, max_distance).select(
         "record.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -34,7 +34,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each of :func:`near_duplicate_groups`, that with the least id, with all columns."""
+    """The whole row with the least id in each of the :func:`near_duplicate_groups`, once."""
     kept = _groups(docs, shingle_words, max_distance).where("record = first").select("record")
     rows = docs.select(_record(), F.struct("*").alias("row")).join(kept, "record", "semi")
     repeat = F.row_number().over(Window.partitionBy("record").orderBy("record"))

@@ -41,13 +41,14 @@ class BitPartition:
 
     def costs(self, fingerprints: np.ndarray, n_stored: int, radius: int) -> np.ndarray:
         """Per fingerprint, the estimated cost of the thresholds -1, 0, ..., ``radius``."""
+        distances = range(radius + 1)
         at_distance = np.zeros((len(fingerprints), radius + 1))
         at_distance[:, 0] = n_stored
         for group, shares in zip(batched(self.bits, _HISTOGRAM_BITS), self.shares):
             own = shares[_project(fingerprints, group)]
-            convolved = [(at_distance[:, : d + 1] * own[:, d::-1]).sum(1) for d in range(radius + 1)]
+            convolved = [np.vecdot(at_distance[:, : d + 1], own[:, d::-1]) for d in distances]
             at_distance = np.column_stack(convolved)
-        probes = np.array([comb(len(self.bits), d) for d in range(radius + 1)], float)
+        probes = np.array([comb(len(self.bits), d) for d in distances], float)
         return np.pad(np.cumsum(at_distance + PROBE_COST * probes, axis=1), ((0, 0), (1, 0)))
 
 

@@ -25,7 +25,7 @@ _MEMO_KEY_LENGTH = 48
 
 
 def splitter(pattern: str) -> Callable[[str], list[str]]:
-    """A function that gives all matches of ``pattern``, with the character classes of Unicode 16."""
+    """A function that gives all matches of ``pattern``, by the character classes of Unicode 16."""
     recent = f"[{_RECENT_BASIC}{_RECENT_SUPPLEMENTARY}]"
     narrowed = re.sub(r"\\p\{[LN]\w?\}", lambda found: f"[{found[0]}--{recent}]", pattern)
     usual, careful = regex.compile(pattern), regex.compile(narrowed, regex.VERSION1)

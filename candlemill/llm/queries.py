@@ -39,12 +39,12 @@ def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def standing_mixture(docs: DataFrame) -> Mixture:
-    """One and a half times the words, at weights 5, 2, 1 in turn, with no document more than twice."""
+    """One and a half times the words, at weights 5, 2, 1 in turn, in at most two epochs."""
     return plan_mixture(docs, cycled_weights((5, 2, 1)), share=1.5, max_epochs=2)
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's ``token_ids``, with their number, their SHA-256 and that of their decoding."""
+    """Each document's ``token_ids``, their number, their SHA-256 and that of their decoding."""
     ids_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     encoded = encode_documents(docs.select("doc_id", "text"), vocabulary).drop("text")
     return decode_documents(encoded, vocabulary).select(
@@ -63,7 +63,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as eight shuffled shards of equal counts, and list what the files hold."""
+    """Write the documents as eight equal shuffled shards, and list what the files hold."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return write_shards(docs, new_workspace(spark, "shards"), N_SHARDS).select(
         "doc_id",
@@ -83,20 +83,20 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a trigram model of nine tenths of them, beside a unigram baseline."""
+    """Score every document with a trigram model of nine tenths of them, and with its unigrams."""
     docs, held_out = read_corpus(spark, data_dir), id_remainder(10).eqNullSafe(0)
     model, scores = fit_and_score(docs, ~held_out, new_workspace(spark, "trigram-model"))
     n_learned = F.lit(model.trigrams.frequencies.n_tokens).cast("long").alias("train_tokens")
-    return scores.select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", n_learned, "base_score", "score"
-    )
+    reported = held_out.alias("held_out"), "n_tokens", "n_known", n_learned, "base_score", "score"
+    return scores.select("doc_id", *reported)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it overflows a context of 512 tokens."""
     vocabulary = Vocabulary.from_json(tokenizer_file(COUNTING_TOKENIZER))
     n_bytes = F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
-    counted = count_tokens(read_corpus(spark, data_dir).select("doc_id", n_bytes, "text"), vocabulary)
+    docs = read_corpus(spark, data_dir).select("doc_id", n_bytes, "text")
+    counted = count_tokens(docs, vocabulary)
     return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -60,8 +60,8 @@ def shuffle_into_shards(
     sizes = staged(docs.select(draw, F.octet_length("text").alias("size")), "record-sizes")
     n_rows, n_bytes = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     n_buckets = math.ceil(max(1, n_rows / bucket_rows, n_bytes / bucket_bytes))
-    wanted = max(shuffle_partitions(docs.sparkSession), n_bytes / _WRITER_BYTES, n_rows / _WRITER_ROWS)
-    n_writers = min(n_buckets, math.ceil(wanted))
+    needed = max(n_bytes / _WRITER_BYTES, n_rows / _WRITER_ROWS)
+    n_writers = min(n_buckets, max(shuffle_partitions(docs.sparkSession), math.ceil(needed)))
 
     def scattered(rows: DataFrame) -> DataFrame:
         """A writer takes a run of neighbouring buckets, so its files hold neighbouring slots."""
@@ -74,7 +74,8 @@ def shuffle_into_shards(
 
     records = docs.drop("shard", "slot").select(draw, F.struct("*").alias("row"))
     mixed = _shuffle_buckets(scattered(records).repartitionById(n_writers, "writer"), seed)
-    in_writer = Window.partitionBy("writer").orderBy("bucket", "place", *(F.col("row")[k] for k in keys))
+    tie_breaks = (F.col("row")[key] for key in keys)
+    in_writer = Window.partitionBy("writer").orderBy("bucket", "place", *tie_breaks)
     ranked = starts.join(mixed.withColumn("rank", F.row_number().over(in_writer)), ["writer"])
     position = "(start + rank - 1)"
     return (

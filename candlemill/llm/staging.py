@@ -8,16 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.session import setting
 from candlemill.sources.folders import new_workspace
 
-# Parquet looks at a row group's size every hundred rows, too seldom for rows of megabytes.
-LARGE_ROWS = {
-    "parquet.block.size": str(8 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-    "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled": "false",
-    "compression": "zstd",
-}
-
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:

@@ -136,7 +136,7 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 def _quantised(table: DataFrame, scale: float) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of the rows that take part."""
-    # Null, NaN and infinite components all fail this bound, under which any two vectors' score fits.
+    # Null, NaN and infinite components all fail this bound, under which every score fits 64 bits.
     squares = F.aggregate(
         "embedding", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * float(scale)) + 1, 2)
     )

@@ -89,7 +89,7 @@ class Trigrams:
         return Trie.encode(grams, [np.zeros(len(counts), np.int8), *values])
 
     def look_up(self, trie: Trie | None, grams: np.ndarray) -> np.ndarray:
-        """The value of each of a shard's sorted n-grams; a shard that learned nothing has no trie."""
+        """The value of each of a shard's sorted n-grams. A shard that saw none has no trie."""
         pairs = run_starts(*grams[:2])
         unseen = self.unseen_steps(*self.frequencies.count(grams[:2, pairs]))
         otherwise = over_runs(unseen, pairs, grams.shape[1])
@@ -101,7 +101,7 @@ class Trigrams:
 
 
 def sorting_order(grams: np.ndarray) -> np.ndarray:
-    """The order that sorts n-grams, given as columns, by as few integer sorts as their ids allow."""
+    """The order that sorts n-grams, given as columns, by as few sorts as their ids allow."""
     keys, n_keys = np.zeros(grams.shape[1], np.int64), 1
     for labels in grams if keys.size else ():
         floor = int(labels.min())

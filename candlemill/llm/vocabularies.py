@@ -55,7 +55,7 @@ class Vocabulary:
         _require_plain_byte_level(spec)
         model, byte_of = spec["model"], _printable_bytes()
         ids = model["vocab"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         added = tuple(token["content"] for token in spec["added_tokens"])
         spelled = {bytes(map(byte_of.get, name)): n for name, n in ids.items() if name not in added}
         ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}

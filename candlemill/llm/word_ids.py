@@ -54,7 +54,7 @@ class Frequencies:
 
     @classmethod
     def of(cls, word_counts: DataFrame) -> "Frequencies":
-        """The runs of a table of words with their ``times``, and one of count 0 for unknown words."""
+        """The runs of a table of words and their ``times``, and a last one for unknown words."""
         runs = word_counts.groupBy("times").count().toArrow().sort_by([("times", "descending")])
         return cls(np.append(runs["times"].to_numpy(), 0), np.append(runs["count"].to_numpy(), 1))
 
@@ -133,7 +133,8 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFra
         ids[entries["place"].to_numpy()] = entries["id"].to_numpy()
         return block.drop_columns("tokens").append_column("tokens", pa.array([pack(ids[tokens])]))
 
-    asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word"))
+    each_word = F.posexplode("words").alias("place", "word")
+    asked = blocks.select(F.col("block").alias("asker"), each_word)
     answers = asked.join(vocabulary, "word").select("asker", "place", "id")
     both = blocks.select(*ID_BLOCKS.names).groupBy("block").cogroup(answers.groupBy("asker"))
     return both.applyInArrow(translate, from_arrow_schema(ID_BLOCKS))

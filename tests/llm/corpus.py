@@ -40,7 +40,8 @@ def lower_ascii(text):
 def prose(n_words, seed, n_kinds=500):
     """Words whose frequencies fall off as in real text."""
     weights = [1 / rank for rank in range(1, n_kinds + 1)]
-    return " ".join(f"w{n}" for n in random.Random(seed).choices(range(n_kinds), weights, k=n_words))
+    drawn = random.Random(seed).choices(range(n_kinds), weights, k=n_words)
+    return " ".join(f"w{n}" for n in drawn)
 
 
 def document_rows(texts, first_id=0, lang="en", source="web"):
@@ -50,7 +51,8 @@ def document_rows(texts, first_id=0, lang="en", source="web"):
 def odd_rows():
     """Nulls in every column, a very long text, copies of a text and a repeated row."""
     rows = document_rows([*AWKWARD_TEXTS, prose(30_000, 1), *[prose(40, 2)] * 3])
-    return [*rows, rows[-1], (None, prose(30, 3), "en", "web", 1), (-7, prose(20, 4), None, None, None)]
+    nulls = [(None, prose(30, 3), "en", "web", 1), (-7, prose(20, 4), None, None, None)]
+    return [*rows, rows[-1], *nulls]
 
 
 def documents(spark, rows, clashing=False):
@@ -74,4 +76,5 @@ def in_any_order(rows):
 
 
 def runs_python(table):
-    return bool(re.search("Python|Arrow|Pandas", table._jdf.queryExecution().sparkPlan().toString()))
+    plan = table._jdf.queryExecution().sparkPlan().toString()
+    return bool(re.search("Python|Arrow|Pandas", plan))

@@ -66,7 +66,9 @@ def test_a_small_edit_moves_few_bits_and_another_text_many(spark):
     assert apart(found[0], found[1]) <= 6 and apart(found[0], found[2]) >= 20
 
 
-@pytest.mark.parametrize(("radius", "key_blocks", "slice_members"), [(3, 3, 512), (5, 1, 3), (0, 1, 9)])
+@pytest.mark.parametrize(
+    ("radius", "key_blocks", "slice_members"), [(3, 3, 512), (5, 1, 3), (0, 1, 9)]
+)
 def test_block_tables_find_every_close_fingerprint_once(spark, radius, key_blocks, slice_members):
     stored = clustered_fingerprints(6, 40)
     table = frame(spark, [(None,), *zip(stored)], "fingerprint long")
@@ -77,7 +79,8 @@ def test_block_tables_find_every_close_fingerprint_once(spark, radius, key_block
 
 def test_neighbours_are_counted_with_all_their_copies(spark):
     rows = list(enumerate([0b1] * 300 + [0b1111, 0b11111, -1, None]))
-    counted = dict(tuples(count_neighbours(frame(spark, rows, "id long, fingerprint long")), "id", "n_neighbours"))
+    table = frame(spark, rows, "id long, fingerprint long")
+    counted = dict(tuples(count_neighbours(table), "id", "n_neighbours"))
     assert counted == dict.fromkeys(range(300), 300) | {300: 301, 301: 1, 302: 0, 303: 0}
 
 

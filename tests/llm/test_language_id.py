@@ -12,7 +12,8 @@ from candlemill.llm.language_id import LanguageIdentifier
 from candlemill.llm.lattice import Lattice, PieceIndex
 from tests.llm.corpus import CLASHING, document_rows, documents, odd_rows, stored_rows, tuples
 
-PIECES = [bytes([byte]) for byte in range(256)] + [b"ab", b"ba", b"aba", b"abab", b" a", b"\xc3\xa9", b"xyz"]
+PIECES = [bytes([byte]) for byte in range(256)]
+PIECES += [b"ab", b"ba", b"aba", b"abab", b" a", b"\xc3\xa9", b"xyz"]
 WORDS = ["a", "ababab", " abéa", "xy", "baba", "xyzab"]
 
 
@@ -27,7 +28,7 @@ def segmentations(word):
 def identifier(spark):
     """Two languages that are made up for the test, and a third that is the second's twin."""
     rows = document_rows(["Abab aba ba.", "ab abab", None, ""], lang="ab")
-    rows += document_rows(["xyz zyx xyz"], 10, lang="xy") + document_rows(["xyz zyx xyz"], 20, lang="yx")
+    rows += document_rows(["xyz zyx xyz"], 10, "xy") + document_rows(["xyz zyx xyz"], 20, "yx")
     rows += document_rows(["qqq qqq"] * 5, 30, lang=None)
     return LanguageIdentifier.fit(documents(spark, rows, clashing=True), PIECES)
 

@@ -38,7 +38,8 @@ class PlainModel:
         self.words, self.grams = Counter(), Counter()
         for text in texts:
             self.words.update(tokens := tokens_of(text))
-            self.grams.update([*zip([None, *tokens], tokens), *zip([None, *tokens], tokens, tokens[1:])])
+            before = [None, *tokens]
+            self.grams.update([*zip(before, tokens), *zip(before, tokens, tokens[1:])])
         self.n = self.words.total()
 
     def probability(self, w, context=()):
@@ -116,7 +117,8 @@ def test_scores_follow_the_formula_however_the_model_is_sharded(spark, tmp_path)
 def test_the_formula_is_a_probability_distribution():
     plain = PlainModel(prose(40, seed, n_kinds=12) for seed in range(9))
     for context in [(None,), (None, "w0"), ("w0", "w1"), ("w11", "w11"), ("unseen", "w2")]:
-        assert sum(plain.probability(w, context) for w in [*plain.words, "unseen"]) == pytest.approx(1)
+        total = sum(plain.probability(w, context) for w in [*plain.words, "unseen"])
+        assert total == pytest.approx(1)
 
 
 @pytest.mark.parametrize("texts", [[], ["some words", None]])

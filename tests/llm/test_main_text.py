@@ -14,7 +14,8 @@ from tests.llm.corpus import in_any_order, prose, stored_rows, tuples
 from tests.support import frame
 
 FIRST, SECOND, ASIDE = prose(120, 1), prose(90, 2), prose(25, 3)
-BODY = f"<h1>A title</h1><p>{FIRST}<h2>Part</h2><p>Short.<ul><li>one<li>two</ul><p>{SECOND}</p><p>End."
+LIST = "<ul><li>one<li>two</ul>"
+BODY = f"<h1>A title</h1><p>{FIRST}<h2>Part</h2><p>Short.{LIST}<p>{SECOND}</p><p>End."
 ARTICLE = f"A title\n{FIRST}\nPart\nShort.\none\ntwo\n{SECOND}\nEnd."
 LINKS = "".join(f'<li><a href="/{n}">Link {n}</a>' for n in range(6))
 COMMENT = f"<div><b>A reader</b><p>{prose(150, 4)}</p></div>"
@@ -23,7 +24,7 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
     f"<section id='comments'><article>{COMMENT * 4}</article></section></main>"
     f"<aside><p>{ASIDE}</aside><footer>{ASIDE}</footer>",
-    "named": f"<body class='sidebar'><div id='cookieNotice'>{ASIDE}</div><div class='post tag-social'>"
+    "named": f"<body class='sidebar'><div id=cookieNotice>{ASIDE}</div><div class='post tag-ads'>"
     f"{BODY}</div><div class='comment-list'>{COMMENT * 4}</div><div id='footer'>{ASIDE}</div>",
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>We use cookies.</div><div>{BODY}</div>"
     f"<div><ul>{LINKS}</ul></div><div><span>All</span> <span>rights</span> reserved</div>",
@@ -32,12 +33,12 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>Buy now<tr><td>Small print</table>",
     "inside a form": f"<form><div class='menu'>{LINKS}</div><div>{BODY}</div><input></form>",
     "interrupted": "<article>"
-    + BODY.replace("<h2>", f"<div class='ad'>{ASIDE}</div><form>Sign up<button>Go</button></form><h2>")
+    + BODY.replace("<h2>", f"<div class='ad'>{ASIDE}</div><form>Join<button>Go</button></form><h2>")
     + f"<script>a = '<p>b'</script><ul>{LINKS}</ul><p hidden>Secret<footer>Tags</footer></article>",
     "title apart": f"<div><ul>{LINKS}</ul></div><div><div class='a'>"
-    + BODY.replace("</h1>", "</h1></div><div class='b'>").replace("<h2>", "</div><div class='b'><h2>")
+    + BODY.replace("</h1>", "</h1></div><div class=b>").replace("<h2>", "</div><div class=b><h2>")
     + "</div></div><div class='c'>Imprint</div>",
-    "own header": "<article><header>" + BODY.replace("</h1>", "</h1></header>") + "</article><p>Legal",
+    "own header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article><p>Legal",
     "bare": BODY,
 }
 
@@ -67,8 +68,9 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
 
 
 fragments = st.sampled_from(
-    "<p> </p> <div> </div> <h1> </h1> <li> <td> <tr> <nav> <article> </article> <a\thref=x> </a> <br/>"
-    " <svg> </svg> <script> <![x <!-- --> <? < </> & &#x110000; &#xD800; <p\thidden> word \x00".split(" ")
+    "<p> </p> <div> </div> <h1> </h1> <li> <td> <tr> <nav> <article> </article> <a\thref=x> </a>"
+    " <br/> <svg> </svg> <script> <![x <!-- --> <? < </> & &#x110000; &#xD800; <p\thidden> word"
+    " \x00".split(" ")
 )
 
 
@@ -96,7 +98,8 @@ def test_odd_pages_keep_their_rows(spark):
 
 def test_the_stored_pages_give_their_articles(spark, data_dir):
     def article(page):
-        blocks = re.split("<p>|<br>|</h1>", "".join(re.findall("(?s)<article>.*</article>", page or "")))
+        body = "".join(re.findall("(?s)<article>.*</article>", page or ""))
+        blocks = re.split("<p>|<br>|</h1>", body)
         lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 

@@ -54,7 +54,9 @@ def rows_with_near_copies():
     return odd_rows() + document_rows(copies, first_id=100)
 
 
-@pytest.mark.parametrize(("radius", "n_partitions", "slice_members"), [(4, 2, 512), (4, 3, 2), (6, None, 5)])
+@pytest.mark.parametrize(
+    ("radius", "n_partitions", "slice_members"), [(4, 2, 512), (4, 3, 2), (6, None, 5)]
+)
 def test_no_link_within_the_radius_is_lost(spark, radius, n_partitions, slice_members):
     stored = clustered_fingerprints(8, 50)
     table = frame(spark, zip(stored), "fingerprint long").coalesce(2)
@@ -66,7 +68,8 @@ def test_thresholds_are_the_cheapest_that_add_up():
     costs = [np.random.default_rng(n).random((30, 6)).cumsum(axis=1) for n in range(3)]
     valid = [ts for ts in product(range(-1, 5), repeat=3) if sum(ts) == 4 - 3 + 1]
     for row, chosen in enumerate(allocate_thresholds(costs, 4).T):
-        assert tuple(chosen) == min(valid, key=lambda ts: sum(c[row, t + 1] for c, t in zip(costs, ts)))
+        totals = {ts: sum(cost[row, t + 1] for cost, t in zip(costs, ts)) for ts in valid}
+        assert tuple(chosen) == min(totals, key=totals.get)
 
 
 def test_a_partition_on_which_all_fingerprints_agree_is_left_out():

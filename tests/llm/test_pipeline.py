@@ -20,7 +20,7 @@ from tests.support import arrow_table
 
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, data_root, tmp_path):
-    clean = [tuple(row.values()) for row in stored_rows(data_root / "sf0.001") if row["doc_id"] > 99]
+    clean = [tuple(r.values()) for r in stored_rows(data_root / "sf0.001") if r["doc_id"] > 99]
     rows = clean + odd_rows() + document_rows(["1234 ---", clean[0][1]], 1_000)
     outputs = [documents(spark, rows, clashing=True)]
     for name, stage in corpus_pipeline.STAGES:
@@ -34,7 +34,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data_root, tmp_path):
     firsts = {first for *_, first in plain_groups(identified)}
     assert in_any_order(doc_id for doc_id, _ in distinct) == in_any_order(firsts)
     assert 1_001 in kept - firsts
-    n_distinct, n_mixed = (sum(len(words_of(text)) for _, text in rows) for rows in (distinct, mixed))
+    n_distinct, n_mixed = (sum(len(words_of(t)) for _, t in some) for some in (distinct, mixed))
     assert abs(n_mixed - 1.5 * n_distinct) < 12
     digests = [(doc_id, sha256(text.encode()).hexdigest()) for doc_id, text in mixed]
     assert tuples(outputs[-1], "doc_id", "decoded_sha256") == in_any_order(digests)

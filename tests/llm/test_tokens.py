@@ -33,7 +33,9 @@ def merge(ranked):
 @pytest.fixture(scope="module")
 def encode(ranked):
     ranks = {token: rank for rank, token in enumerate(ranked.tokens)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -105,7 +107,8 @@ def test_odd_rows_encode_as_tiktoken_and_decode_exactly(spark, ranked, encode):
 
 def test_impossible_ids_decode_to_null(spark, ranked):
     lists = [[0], None, [], [0, None], [-1], [0, 10**6]]
-    decoded = decode_documents(frame(spark, enumerate(lists), "n int, token_ids array<int>").coalesce(1), ranked)
+    encoded = frame(spark, enumerate(lists), "n int, token_ids array<int>").coalesce(1)
+    decoded = decode_documents(encoded, ranked)
     assert [row.decoded for row in decoded.collect()] == [b"!", None, b"", None, None, None]
 
 
