@@ -27,7 +27,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near duplicates; a repeated row stays once."""
+    """Keep the first document of each group of near duplicates; a repeated row stays once."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, with digests of them and of their decoding; none for a null text."""
+    """Each row's ``token_ids``, none for a null text, with digests of them and their decoding."""
     return round_trip_digests(docs, multilingual_vocabulary())
 
 
