@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.batches import spans, text_spans
 from candlemill.llm.pre_tokens import Memo, splitter
-from candlemill.llm.text import or_empty
+from candlemill.llm.text import decodable
 from candlemill.llm.vocabularies import Vocabulary
 
 _BYTES_AT_ONCE = 2 * 2**20
@@ -43,7 +43,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
 
     # Marked so, the optimizer won't copy the encoding into every expression that reads the ids.
-    return docs.withColumn("token_ids", encode.asNondeterministic()(or_empty("text")))
+    return docs.withColumn("token_ids", encode.asNondeterministic()(decodable("text")))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.batches import text_spans
 from candlemill.llm.lattice import Lattice, PieceIndex
 from candlemill.llm.staging import staged
-from candlemill.llm.text import or_empty
+from candlemill.llm.text import decodable
 from candlemill.operators.lookups import Lookup
 from candlemill.sources.folders import small_table
 
@@ -51,8 +51,8 @@ class LanguageIdentifier:
         """Learn from the ``text`` and ``lang`` of those documents whose ``lang`` isn't null.
 
         A language with more than ``sample_docs`` documents is learned from about that many, whole,
-        drawn by a hash of id and text. The model has one number per piece and language, and at most
-        ``MAX_LANGUAGES`` languages, which bounds what tasks are sent.
+        drawn by a hash of the text; copies count once. The model has one number per piece and
+        language, and at most ``MAX_LANGUAGES`` languages, which bounds what tasks are sent.
         """
         labelled = docs.where(F.col("lang").isNotNull())
         counted = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -61,9 +61,9 @@ class LanguageIdentifier:
         n_docs = np.array([n for _, n in counted], float)
         numbered = [(lang, number, n) for number, (lang, n) in enumerate(counted)]
         table = small_table(docs.sparkSession, numbered, "lang string, language int, n_docs long")
-        drawn = labelled.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-        sample = Lookup(table, len(numbered)).join(drawn, ["lang"])
-        words = _word_counts(sample.where(F.pmod("draw", "n_docs") < sample_docs))
+        sized = Lookup(table, len(numbered)).join(labelled.select("lang", "text"), ["lang"])
+        drawn = sized.where(F.pmod(F.xxhash64("text"), "n_docs") < sample_docs)
+        words = _word_counts(drawn.select("language", "text").distinct())
 
         index = PieceIndex(pieces)
         weights = _normalised(np.zeros((len(pieces), len(counted))))
@@ -113,7 +113,7 @@ class LanguageIdentifier:
                 yield from (self._identify(texts[span]) for span in text_spans(texts, text_bytes))
 
         # Marked so, the optimizer won't score again for every expression that reads the guess.
-        guess = identify.asNondeterministic()(or_empty("text"))
+        guess = identify.asNondeterministic()(decodable("text"))
         return docs.select(F.struct("*").alias("row"), guess.alias("guess"))
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
@@ -154,7 +154,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
                 columns = [pa.repeat(language, len(words)), words, np.bincount(occurrences)]
                 yield pa.record_batch(columns, ["language", "word", "times"])
 
-    texts = sample.select("language", or_empty("text").alias("text"))
+    texts = sample.select("language", decodable("text").alias("text"))
     tallies = texts.mapInArrow(tally, "language int, word string, times long")
     return staged(tallies.groupBy("language", "word").agg(F.sum("times").alias("times")), "words")
 

@@ -15,6 +15,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """The text as Python can read it: empty for null, and with U+FFFD for broken UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.pre_tokens import Memo, splitter
-from candlemill.llm.text import or_empty
+from candlemill.llm.text import decodable
 from candlemill.llm.vocabularies import Vocabulary
 
 
@@ -38,7 +38,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.array([count_text(text.as_py()) for text in texts], pa.int64())
 
     # Marked so, the optimizer won't count again for every expression that reads the result.
-    return docs.withColumn("n_tokens", count.asNondeterministic()(or_empty("text")))
+    return docs.withColumn("n_tokens", count.asNondeterministic()(decodable("text")))
 
 
 def _counter(vocabulary: Vocabulary, proven: frozenset[str]) -> Callable[[str], int]:

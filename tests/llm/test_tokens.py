@@ -105,6 +105,11 @@ def test_odd_rows_encode_as_tiktoken_and_decode_exactly(spark, ranked, encode):
     assert tuples(result, "doc_id", "token_ids", "decoded") == in_any_order(expected)
 
 
+def test_broken_utf8_is_encoded_as_the_replacement_character(spark, ranked, encode):
+    docs = spark.sql("SELECT cast(x'61ff62' AS string) AS text")
+    assert encode_documents(docs, ranked).first().token_ids == encode("a\ufffdb")
+
+
 def test_impossible_ids_decode_to_null(spark, ranked):
     lists = [[0], None, [], [0, None], [-1], [0, 10**6]]
     encoded = frame(spark, enumerate(lists), "n int, token_ids array<int>").coalesce(1)
