@@ -44,7 +44,12 @@ _CHROME_NAMES = _names(
     " toolbar topbar widget"
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
+# Classes that mention chrome without being it, such as has-sidebar, comments-open or post-header.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|tag|category|layout)[-_]\S+"
+    r"|\S+[-_](?:open|closed|enabled|disabled|layout)"
+    r"|(?:article|content|entry|post|story)[-_]+header)(?!\S)"
+)
 # Python refuses to read thousands of digits; eight already lie beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.html_lines import Element, Page, read_page
-from candlemill.llm.text import or_empty
+from candlemill.llm.text import decodable
 
 SMOOTHING_LINES = 1.0
 _MENU_LINK_SHARE = 0.7
 # A container of the same kind as the densest is a further section if it has this share of its text.
 _SECTION_SHARE = 0.1
+# A form around more lines than this, and around all, is a framework's wrapper of the page.
+_FORM_LINES = 5
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -39,7 +41,7 @@ def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> D
             yield pa.array([main_text(html.as_py(), smoothing) for html in batch], pa.string())
 
     # Marked so, the optimizer won't parse again for every expression that reads the text.
-    return pages.withColumn("text", extract.asNondeterministic()(or_empty("html")))
+    return pages.withColumn("text", extract.asNondeterministic()(decodable("html")))
 
 
 def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
@@ -59,7 +61,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     candidates = eligible & (prose > 0)
     threshold = min(two_cluster_threshold(ratios), ratios[candidates].max())
     dense = np.where(candidates & (ratios >= threshold), prose, 0)
-    kept = eligible & _content_regions(page, dense, eligible & (is_title > 0))
+    kept = eligible & _content_region(page, dense, eligible & (is_title > 0), in_menu)
     return "\n".join(line.text for line, keep in zip(page.lines, kept) if keep)
 
 
@@ -91,46 +93,62 @@ def _outside_chrome(page: Page, prose: np.ndarray, is_title: np.ndarray) -> np.n
     prose_before, titles_before = (np.append(0, np.cumsum(x)).tolist() for x in (prose, is_title))
     declared = [e for e in page.elements if e.tag in ("article", "main") and not e.is_chrome]
     in_declared = _covered(page, declared)
+    mains = [e.first for e in declared if e.tag == "main"][:1]
 
     def is_misleading(element: Element) -> bool:
         """An article's own heading, or a wrapper of the whole page that is named like chrome."""
-        if titles_before[element.last] == titles_before[element.first]:
-            return False
-        own_prose = prose_before[element.last] - prose_before[element.first]
-        wraps = element.tag not in ("header", "nav") and 2 * own_prose > prose_before[-1]
-        return in_declared[element.first] and element.tag != "aside" or wraps
+        first, last = element.first, element.last
+        n_titles = titles_before[last] - titles_before[first]
+        if element.tag in ("header", "nav") or n_titles == last - first:
+            return n_titles > 0 and in_declared[first]
+        holds_most = 2 * (prose_before[last] - prose_before[first]) > prose_before[-1]
+        holds_all = element.tag == "form" and last - first == len(prose) > _FORM_LINES
+        return holds_all or holds_most and (n_titles > 0 or any(first <= m < last for m in mains))
 
     outside = ~_covered(page, (e for e in page.elements if e.is_chrome and not is_misleading(e)))
     titled = outside & in_declared & (is_title > 0)
     return outside & in_declared if titled.any() else outside
 
 
-def _content_regions(page: Page, dense: np.ndarray, is_title: np.ndarray) -> np.ndarray:
-    """The lines of the kind of container that holds most ``dense`` text, and of its title."""
-    articles: dict[Element | None, Element | None] = {None: None}
-    for element in page.elements:
-        articles[element] = element if element.tag == "article" else articles[element.outer]
-    homes = [articles[line.container] or line.container for line in page.lines]
-
+def _content_region(
+    page: Page, dense: np.ndarray, is_title: np.ndarray, in_menu: np.ndarray
+) -> np.ndarray:
+    """The lines that the containers with most ``dense`` text span, and their title."""
+    homes = _homes(page)
     votes: Counter[Element] = Counter()
     for line in np.flatnonzero(dense).tolist():
         votes[homes[line]] += dense[line]
-    titles = np.flatnonzero(is_title).tolist()
+    titles, enough = np.flatnonzero(is_title).tolist(), _SECTION_SHARE * max(votes.values())
     titled = [homes[line] for line in titles if homes[line].tag == "article"] or [
-        homes[line] for line in titles if votes[homes[line]] > dense[line] + dense.sum() / 4
+        homes[line] for line in titles if votes[homes[line]] - dense[line] >= enough
     ]
-    best = max(titled or votes, key=votes.__getitem__)
-
-    rivals = titled or (e for e in votes if votes[e] >= _SECTION_SHARE * votes[best])
+    rivals = titled or [element for element in votes if votes[element] >= enough]
+    best = max(rivals, key=votes.__getitem__)
     alike = [element for element in rivals if element.shape == best.shape]
+    first, last = min(e.first for e in alike), max(e.last for e in alike)
+
     kept = np.zeros(len(page.lines), bool)
-    first = min(element.first for element in alike)
-    kept[first : max(element.last for element in alike)] = True
     if not titled:
-        kept[[line for line in titles if line < first][-1:]] = True
+        parent = best.outer or best
+        # A parent without a menu is no frame of the page, so its sparse sections belong too.
+        if parent.tag not in ("", "html", "body") and not in_menu[parent.first : parent.last].any():
+            lines = range(parent.first, parent.last)
+            own = [n for n in lines if homes[n] is parent or homes[n].shape == best.shape]
+            first, last = min(first, own[0]), max(last, own[-1] + 1)
+        for title in [line for line in titles if line < first][-1:]:
+            kept[title] = not in_menu[title:first].any()
+    kept[first:last] = True
     return kept
 
 
+def _homes(page: Page) -> list[Element]:
+    """The element that each line votes for: its article if it has one, or its container."""
+    articles: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        articles[element] = element if element.tag == "article" else articles[element.outer]
+    return [articles[line.container] or line.container for line in page.lines]
+
+
 def _covered(page: Page, elements: Iterable[Element]) -> np.ndarray:
     depth_changes = [0] * (len(page.lines) + 1)
     for element in elements:

@@ -39,6 +39,11 @@ LAYOUTS = {
     + BODY.replace("</h1>", "</h1></div><div class=b>").replace("<h2>", "</div><div class=b><h2>")
     + "</div></div><div class='c'>Imprint</div>",
     "own header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article><p>Legal",
+    "only divisions": f"<div><ul>{LINKS}</ul></div><div><div><div>"
+    + ARTICLE.replace("\n", "</div><div>")
+    + f"</div></div><div>{ASIDE}</div></div>",
+    "named like chrome": "<div id=header><h1>Site</h1></div><div class='sidebar-left'><main>"
+    f"<div class=post-header>{BODY.replace('</h1>', '</h1></div>')}</main></div>",
     "bare": BODY,
 }
 
