@@ -33,9 +33,9 @@ def nearest_by_inner_product(
     Both tables have a ``vec_id`` and an ``embedding``, whose components become
     ``floor(scale * x)``. Ties go to the smaller id, and a query never finds its own id.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or the
-    vector is too large for 64-bit scores. Shorter vectors are padded with zeros, a repeated id
-    counts once, with its greatest vector, and other columns are ignored.
+    A row takes no part if its id or vector is null, or a component is null, not finite or too
+    large for 64 bits; scores stop at the ends of that range. Shorter vectors are padded with zeros,
+    a repeated id counts once, with its greatest vector, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -88,7 +88,7 @@ class SortedLists:
         while len(active) and seen < len(self._ids):
             step = slice(seen, seen + min(max(seen, 2 * k), _MOST_ROWS_PER_STEP))
             ids = self._ids[step]
-            scores = _exact_product(queries[active], self._vectors[step].T).astype(np.int64)
+            scores = _exact_product(queries[active], self._vectors[step].T)
             scores[query_ids[active, None] == ids] = _NO_SCORE
             best_ids[active], best[active] = _merge(best_ids[active], best[active], ids, scores)
             seen += len(ids)
@@ -123,8 +123,10 @@ def _merge(
 def _exact_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The product of integer matrices: in doubles, which is fast, as long as they are exact."""
     largest = int(np.abs(left).max()) * int(np.abs(right).max()) * len(right)
-    kind = float if largest < 2**53 else object
-    return left.astype(kind) @ right.astype(kind)
+    if largest < 2**53:
+        return (left.astype(float) @ right.astype(float)).astype(np.int64)
+    exact = left.astype(object) @ right.astype(object)
+    return exact.clip(_NO_SCORE + 1, ~_NO_SCORE).astype(np.int64)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -136,11 +138,8 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 def _quantised(table: DataFrame, scale: float) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of the rows that take part."""
-    # Null, NaN and infinite components all fail this bound, under which every score fits 64 bits.
-    squares = F.aggregate(
-        "embedding", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * float(scale)) + 1, 2)
-    )
-    usable = table.where(F.col("vec_id").isNotNull() & (squares < 9e18))
+    fits = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < 2.0**63)
+    usable = table.where(F.col("vec_id").isNotNull() & fits)
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
         F.max(vector).alias("vector")

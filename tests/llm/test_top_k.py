@@ -29,7 +29,7 @@ def plain_top_k(rows, k):
 def test_results_are_exact_with_ties_and_odd_vectors(spark, shard_rows, block_queries):
     coarse = np.random.default_rng(0).integers(-2, 3, (90, 4)) / 3
     odd = [None, [], [1.0], [None, 1.0], [math.nan], [-math.inf], [1e30], [0.0] * 4, [7e6, -3e6]]
-    rows = list(enumerate([*coarse.tolist(), *odd, [7e6, -3e6, 0.01]], start=-10))
+    rows = list(enumerate([*coarse.tolist(), *odd, [7e6, -3e6, 0.01], [0, 0, 0, 1e9]], start=-10))
     rows += [rows[0], (None, [9.0] * 4)]
     table = frame(spark, rows, EMBEDDINGS)
     found = nearest_by_inner_product(table, table, 5, 256, shard_rows, block_queries)
