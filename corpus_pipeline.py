@@ -4,6 +4,8 @@ Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 cluster's shared folder and read again as the next stage's documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.llm.language_id import LanguageIdentifier
@@ -59,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in the session that ``spark-submit`` configures."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the table of tokens")
+    given = parser.parse_args()
+    spark = SparkSession.builder.appName("candlemill corpus pipeline").getOrCreate()
+    run(spark, given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
