@@ -67,11 +67,16 @@ def fit_folds(
     )
 
     def start(first_shard: pa.Table) -> pa.Table:
-        return _start(first_shard, candidates, n_folds, inputs, n_steps)
+        return _start(first_shard, candidates, inputs, n_steps)
 
     # Solving costs far more than the rows' size suggests, so Spark mustn't coalesce these tasks.
     cores = split_rows.sparkSession.sparkContext.defaultParallelism
-    first_shards = shards.where("shard = 0").repartition(cores, "symbol").groupBy("symbol")
+    first_shards = (
+        shards.where(f"shard = 0 and segment < {n_folds}")
+        .withColumn("fold", F.explode(F.sequence("segment", F.lit(n_folds - 1))))
+        .repartition(cores, "symbol", "fold")
+        .groupBy("symbol", "fold")
+    )
     models = materialize(first_shards.applyInArrow(start, from_arrow_schema(_STATE)), "models")
 
     if not models.where("not done").isEmpty():
@@ -145,29 +150,22 @@ class LogisticModels:
 
 
 def _start(
-    shard: pa.Table,
-    candidates: Sequence[Logistic],
-    n_folds: int,
-    inputs: Sequence[str],
-    n_steps: int,
+    shard: pa.Table, candidates: Sequence[Logistic], inputs: Sequence[str], n_steps: int
 ) -> pa.Table:
-    """Solve a pair's models on one shard, weighted to stand for all of them."""
-    examples, n_shards = Examples.of(shard, inputs), shard["n_shards"][0].as_py()
-    models = []
-    for fold in range(n_folds):
-        *_, x, y = examples.training(fold)
-        centre, zeros = x.mean(axis=0), np.zeros(len(inputs) + 1)
-        for number, candidate in enumerate(candidates):
-            l1 = candidate.penalty == "l1"
-            descent = Descent.starting_at(candidate.c * n_shards, l1, centre, zeros)
-            for _ in range(n_steps):
-                descent.advance(loss_sums(x, y, centre, descent.trial))
-                if descent.done:
-                    break
-            if n_shards > 1:
-                descent = Descent.starting_at(candidate.c, l1, centre, descent.weights)
-            key = {"symbol": shard["symbol"][0].as_py(), "fold": fold, "candidate": number}
-            models.append(asdict(descent) | key | {"n_shards": n_shards})
+    """Solve a fold's models on one shard of its rows, weighted to stand for all of them."""
+    (key,) = shard.select(["symbol", "fold", "n_shards"]).slice(0, 1).to_pylist()
+    *_, x, y = Examples.of(shard, inputs)
+    centre, zeros, models = x.mean(axis=0), np.zeros(len(inputs) + 1), []
+    for number, candidate in enumerate(candidates):
+        l1 = candidate.penalty == "l1"
+        descent = Descent.starting_at(candidate.c * key["n_shards"], l1, centre, zeros)
+        for _ in range(n_steps):
+            descent.advance(loss_sums(x, y, centre, descent.trial))
+            if descent.done:
+                break
+        if key["n_shards"] > 1:
+            descent = Descent.starting_at(candidate.c, l1, centre, descent.weights)
+        models.append(asdict(descent) | key | {"candidate": number})
     return pa.Table.from_pylist(models, _STATE)
 
 
