@@ -113,7 +113,11 @@ def _outside_chrome(page: Page, prose: np.ndarray, is_title: np.ndarray) -> np.n
 def _content_region(
     page: Page, dense: np.ndarray, is_title: np.ndarray, in_menu: np.ndarray
 ) -> np.ndarray:
-    """The lines that the containers with most ``dense`` text span, and their title."""
+    """The lines that the containers with most ``dense`` text span, and their title.
+
+    Dense lines vote for their containers by length, and containers with a title go first. The
+    region runs over the winner and its rivals of the same shape, which are further sections.
+    """
     homes = _homes(page)
     votes: Counter[Element] = Counter()
     for line in np.flatnonzero(dense).tolist():

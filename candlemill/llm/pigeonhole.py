@@ -101,9 +101,9 @@ def close_links(
         bucket(F.col("signature")), "fingerprint"
     )
     candidates = probe_buckets(index, probes, slice_members).drop("bucket")
-    return candidates.where(F.array_min("members") < member).mapInArrow(
-        verify, "node long, parent long"
-    )
+    promising = candidates.where(F.array_min("members") < member)
+    # A rerun task may pick another forest, so each task's links are committed whole, not shuffled.
+    return staged(promising.mapInArrow(verify, "node long, parent long"), "forests")
 
 
 def group_bits(correlation: np.ndarray, n_groups: int) -> list[tuple[int, ...]]:
