@@ -1,77 +1,66 @@
-"""Byte-pair merging of one pre-token, in time close to linear in its length."""
+"""Byte-pair merging of one pre-token, in time close to linear in its length.
 
-from collections.abc import Mapping, Sequence
-from heapq import heappop, heappush
-from itertools import pairwise
-
-
-class RankQueue:
-    """Positions waiting in one bucket per merge rank, under a two-level bitmap of the buckets.
-
-    A leaf word marks which of 256 ranks have entries, and the root which leaves are not zero, so
-    two find-first-set steps give the lowest rank however many entries wait.
-    """
+Tokens form a linked list over the byte positions. Each position that starts a mergeable pair waits
+in the bucket of that pair's rank. Above the buckets lies a two-level bitmap: a leaf word marks
+which of 256 ranks have entries, and the root which leaves are not zero. Two find-first-set steps so
+give the next rank, however many entries wait. A merge leaves its neighbours' old entries in their
+buckets, and they are skipped when their turn comes.
+"""
 
-    def __init__(self, n_ranks: int) -> None:
-        self.root = 0
-        self._leaves = [0] * (n_ranks // 256 + 1)
-        self._buckets: list[list[int]] = [[] for _ in range(n_ranks)]
+from collections.abc import Callable, Mapping, Sequence
+from heapq import heappop, heappush
 
-    def push(self, rank: int, position: int) -> None:
-        """Note that the pair at ``position`` merges at ``rank``."""
-        bucket = self._buckets[rank]
-        if not bucket:
-            self._leaves[rank >> 8] |= 1 << (rank & 255)
-            self.root |= 1 << (rank >> 8)
-        heappush(bucket, position)
+_LEAF_RANKS = 256
 
-    def pop(self) -> tuple[int, int]:
-        """The lowest rank and its leftmost position. The queue is empty when ``root`` is 0."""
-        high = (self.root & -self.root).bit_length() - 1
-        leaf = self._leaves[high]
-        lowest = leaf & -leaf
-        rank = (high << 8) + lowest.bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self._leaves[high] = leaf ^ lowest
-            if leaf == lowest:
-                self.root ^= 1 << high
-        return rank, position
 
+def merger(
+    byte_ids: Sequence[int], ranks: Mapping[tuple[int, int], int], made: Sequence[int]
+) -> Callable[[bytes], list[int]]:
+    """A function from bytes to token ids: lowest rank first, and the leftmost of equals.
 
-class Merger:
-    """Applies merge rules to bytes: always the pair of lowest rank, and the leftmost of equals."""
+    The queue's steps are written out in place, as calls would cost as much as the steps do.
+    """
+    # Ranks take the bitmap's slots from the top down, which makes bit_length the find-first-set.
+    token_of, gone = made[::-1], max(*byte_ids, *made) + 1
+    slots: list[dict[int, int]] = [{} for _ in range(gone + 1)]
+    for (first, second), rank in ranks.items():
+        slots[first][second] = len(made) - 1 - rank
+    bits = [1 << bit for bit in range(max(_LEAF_RANKS, len(made) // _LEAF_RANKS + 1))]
+    leaves, buckets = [0] * len(bits), [[] for _ in made]
 
-    def __init__(
-        self, byte_ids: Sequence[int], ranks: Mapping[tuple[int, int], int], made: Sequence[int]
-    ) -> None:
-        self._byte_ids, self._rank_of, self._made = byte_ids, ranks.get, made
-        self._queue = RankQueue(len(made))
+    def merge(piece: bytes) -> list[int]:
+        # The extra token closes the list into a ring, as position -1 is the last.
+        ids = [*map(byte_ids.__getitem__, piece), gone]
+        after, before = [*range(1, len(ids)), 0], [*range(-1, len(piece))]
+        current, changed, root = [None] * len(ids), range(len(piece) - 1), 0
+        while True:
+            for left in changed:
+                slot = current[left] = slots[ids[left]].get(ids[after[left]])
+                if slot is not None:
+                    high = slot // _LEAF_RANKS
+                    if not leaves[high]:
+                        root |= bits[high]
+                    leaves[high] |= bits[slot % _LEAF_RANKS]
+                    heappush(buckets[slot], left)
 
-    def __call__(self, piece: bytes) -> list[int]:
-        """The token ids of ``piece``.
+            while root:
+                high = root.bit_length() - 1
+                low = leaves[high].bit_length() - 1
+                slot = high * _LEAF_RANKS + low
+                left = heappop(bucket := buckets[slot])
+                if not bucket:
+                    leaves[high] ^= bits[low]
+                    if not leaves[high]:
+                        root ^= bits[high]
+                if current[left] == slot:
+                    break
+            else:
+                return [token for token in ids if token != gone]
 
-        Tokens form a linked list over the byte positions. A merge leaves its neighbours' entries
-        in the queue; they are skipped when the pair at their position no longer has their rank.
-        """
-        queue, rank_of, made = self._queue, self._rank_of, self._made
-        # The None closes both ends of the list, as position -1 is the last.
-        ids = [*map(self._byte_ids.__getitem__, piece), None]
-        after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids))]
-        for position, rank in enumerate(map(rank_of, pairwise(ids))):
-            if rank is not None:
-                queue.push(rank, position)
-        while queue.root:
-            rank, left = queue.pop()
             right = after[left]
-            if rank_of((ids[left], ids[right])) != rank:
-                continue
-            token, earlier, later = made[rank], before[left], after[right]
-            ids[left], ids[right] = token, None
-            after[left], before[later] = later, left
-            if (rank := rank_of((ids[earlier], token))) is not None:
-                queue.push(rank, earlier)
-            if (rank := rank_of((token, ids[later]))) is not None:
-                queue.push(rank, left)
-        return [token for token in ids if token is not None]
+            ids[left], ids[right], current[right] = token_of[slot], gone, None
+            after[left] = later = after[right]
+            before[later] = left
+            changed = before[left], left
+
+    return merge

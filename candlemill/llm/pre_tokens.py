@@ -20,24 +20,37 @@ _RECENT_SUPPLEMENTARY = (
     "\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
     "\U0002cea2-\U0002cead\U000323b0-\U0003ffff"
 )
+_CLASS_OR_ESCAPE = re.compile(r"(?P<set>\[(?:\\.|[^\]\\])+\]|\\[pP]\{\w+\}|\\[sSdDwW])|\\.")
 _MEMO_ENTRIES = 600_000
 _MEMO_KEY_LENGTH = 48
 
 
 def splitter(pattern: str) -> Callable[[str], list[str]]:
-    """A function that gives all matches of ``pattern``, by the character classes of Unicode 16."""
+    """A function that gives all matches of ``pattern``, by the character classes of Unicode 16.
+
+    The standard engine is twice as fast but lacks those classes. It takes the texts within the
+    basic plane, for which they are short enough to spell out.
+    """
     recent = f"[{_RECENT_BASIC}{_RECENT_SUPPLEMENTARY}]"
     narrowed = re.sub(r"\\p\{[LN]\w?\}", lambda found: f"[{found[0]}--{recent}]", pattern)
-    usual, careful = regex.compile(pattern), regex.compile(narrowed, regex.VERSION1)
-    doubtful = re.compile(f"[{_RECENT_BASIC}\U00010000-\U0001efff\U00020000-\U0003ffff]")
+    general = regex.compile(narrowed, regex.VERSION1)
+    basic = re.compile(_CLASS_OR_ESCAPE.sub(_spelled_out, pattern))
+    unusual = re.compile(f"[{_RECENT_BASIC}\U00010000-\U0010ffff]")
 
     def split(text: str) -> list[str]:
-        chosen = careful if not text.isascii() and doubtful.search(text) else usual
-        return chosen.findall(text, concurrent=False)
+        return (general if not text.isascii() and unusual.search(text) else basic).findall(text)
 
     return split
 
 
+def _spelled_out(found: re.Match) -> str:
+    """A character class as the ranges that it covers in the basic plane."""
+    if not found["set"]:
+        return found[0]
+    runs = regex.finditer(f"{found[0]}+", "".join(map(chr, range(0x10000))))
+    return "[" + "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in runs) + "]"
+
+
 class Memo(dict):
     """Results by pre-token, worked out on first use. It falls back to ``known`` when it is full."""
 

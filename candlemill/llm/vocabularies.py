@@ -3,12 +3,12 @@
 import base64
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from pathlib import Path
 
-from candlemill.llm.merging import Merger
+from candlemill.llm.merging import merger
 from candlemill.llm.pre_tokens import SPLIT_PATTERN
 
 
@@ -62,10 +62,10 @@ class Vocabulary:
         made = [ids[left + right] for left, right in merges]
         return cls(_by_id(spelled), ranks, made, SPLIT_PATTERN, added)
 
-    def merger(self) -> Merger:
+    def merger(self) -> Callable[[bytes], list[int]]:
         """A function from the bytes of a pre-token to the ids that the merge rules leave."""
         singles = {token[0]: n for n, token in enumerate(self.tokens) if len(token) == 1}
-        return Merger([singles[byte] for byte in range(256)], self.ranks, self.made)
+        return merger([singles[byte] for byte in range(256)], self.ranks, self.made)
 
     def strings(self) -> Iterator[tuple[str, int]]:
         """The tokens that are whole UTF-8 texts, and so can equal a pre-token, with their ids."""

@@ -3,6 +3,7 @@
 import json
 import time
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 import tiktoken
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from candlemill.llm import pre_tokens, queries
 from candlemill.llm.byte_pair import decode_documents, encode_documents
-from candlemill.llm.merging import Merger, RankQueue
+from candlemill.llm.merging import merger
 from candlemill.llm.pre_tokens import SPLIT_PATTERN, Memo, splitter
 from candlemill.llm.token_counts import count_tokens, whole_tokens
 from candlemill.llm.vocabularies import Vocabulary, tokenizer_file
@@ -53,18 +54,22 @@ def library_count(library, text):
     return len(library.encode(text or "", add_special_tokens=False))
 
 
-@given(st.lists(st.tuples(st.integers(0, 999), st.integers(0, 50))))
-def test_the_queue_gives_the_lowest_rank_and_then_the_leftmost(entries):
-    queue = RankQueue(1_000)
-    for entry in entries:
-        queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries) and not queue.root
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.integers(0, 2)),
+    st.dictionaries(st.tuples(*[st.integers(0, 4)] * 2), st.integers(0, 999), min_size=8),
+)
+def test_any_rules_apply_by_lowest_rank_and_then_from_the_left(ids, ranks):
+    made, piece = [rank % 5 for rank in range(1_000)], bytes(ids)
+    while due := [(ranks[pair], at) for at, pair in enumerate(pairwise(ids)) if pair in ranks]:
+        rank, at = min(due)
+        ids[at : at + 2] = [made[rank]]
+    assert merger(range(256), ranks, made)(piece) == ids
 
 
 def test_a_merge_that_opens_a_lower_rank_goes_there_first():
     a, aa, aaa = ord("a"), 257, 256
-    merger = Merger(range(256), {(a, a): aa, (aa, a): aaa}, range(258))
-    assert merger(b"aaaa") == [aaa, a]
+    assert merger(range(256), {(a, a): aa, (aa, a): aaa}, range(258))(b"aaaa") == [aaa, a]
 
 
 @settings(deadline=None, max_examples=300)
@@ -84,9 +89,9 @@ def test_a_very_long_pre_token_merges_in_about_linear_time(ranked, merge):
 
 def test_every_code_point_is_split_as_the_library_does(library):
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 7)]
-    text = "".join(f"a{chr(point)}1" for point in points)
-    expected = [text[slice(*ends)] for _, ends in library.pre_tokenizer.pre_tokenize_str(text)]
-    assert splitter(SPLIT_PATTERN)(text) == expected
+    split, theirs = splitter(SPLIT_PATTERN), library.pre_tokenizer.pre_tokenize_str
+    for text in (f"a{chr(point)}1 {chr(point)}" for point in points):
+        assert split(text) == [text[slice(*ends)] for _, ends in theirs(text)]
 
 
 def test_a_full_memo_starts_again_from_what_is_known(monkeypatch):
