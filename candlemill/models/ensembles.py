@@ -12,7 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -83,13 +83,13 @@ def _run_passes(
         return _split_row(cells, part.choose(keys, numbered, sums, width))
 
     for number in count():
-        stepped = work.mapInArrow(step, from_arrow_schema(_STATES))
-        states = _rewritten(stepped, f"{scratch}/states-{number % 2}")
-        n_lots, n_states = states.agg(F.count("lot"), F.count("*")).first()
-        if n_lots:
+        stepped, made = work.mapInArrow(step, from_arrow_schema(_STATES)), Observation()
+        counted = stepped.observe(made, *(F.count(name).alias(name) for name in ("lot", "node")))
+        states = _rewritten(counted, f"{scratch}/states-{number % 2}")
+        if made.get["lot"]:
             handed_over = states.where("lot is not null").select(*_WORK, "lot", "rows")
-            handed_over.write.parquet(f"{scratch}/lots", "append")
-        if n_lots == n_states:
+            handed_over.write.options(**LARGE_ROWS).parquet(f"{scratch}/lots", "append")
+        if not made.get["node"]:
             return
         cells = states.select(*_WORK, F.inline(F.arrays_zip(*_TALLY)))
         sums = cells.groupBy(*_WORK, "node", "cut").agg(*(F.sum(n).alias(n) for n in _SUMS))
