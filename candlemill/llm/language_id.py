@@ -27,8 +27,8 @@ EM_STEPS = 3
 MIN_SCORE = 0.5
 MAX_LANGUAGES = 300
 _PRIOR_COUNT = 0.01
-_TEXT_BYTES = 16 * 2**20
-_LATTICE_CELLS = 2**19
+_TEXT_BYTES = 4 * 2**20
+_LATTICE_CELLS = 2**17
 
 
 @dataclass(frozen=True)
