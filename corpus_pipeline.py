@@ -18,6 +18,8 @@ from candlemill.llm.queries import (
 )
 from candlemill.llm.staging import staged
 
+ARROW_BATCH_BYTES = 4_000_000
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages of the labels.
@@ -25,6 +27,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and letterless texts go, and so does everything if no document has a label. A document
     needs no label of its own to stay, and rows that stay are unchanged.
     """
+    _limit_batches(spark)
     return LanguageIdentifier.fit(docs, multilingual_vocabulary().tokens).keep_identified(docs)
 
 
@@ -44,9 +47,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, with digests of them and their decoding."""
+    _limit_batches(spark)
     return round_trip_digests(docs, multilingual_vocabulary())
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, as idle workers hold on to the memory they used."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("language_id", identify_languages),
     ("simhash_near_dedup", remove_near_duplicates),
