@@ -5,21 +5,18 @@ epochs as fit its budget, and then its documents in key order up to the very wor
 That cut is found by prefix sums over keys and sizes, so the texts themselves are never shuffled.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.skew import shuffle_partitions, total_before
+from candlemill.llm.skew import stretch_rows, total_before
 from candlemill.llm.staging import staged
 from candlemill.llm.text import first_words, word_count
 from candlemill.operators.lookups import Lookup
 
 SEED = 42
-_RANGE_ROWS = 1_000_000
-_RANGES_PER_PARTITION = 8
 
 Weights = Callable[[Column], Column]
 
@@ -147,8 +144,7 @@ def _cut_points(sizes: DataFrame, budgets: Lookup) -> DataFrame:
 
     Keys are uniform, so equal key ranges hold equal numbers of rows, and a large source gets many.
     """
-    n_ranges = _RANGES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
-    range_rows = min(_RANGE_ROWS, max(1, math.ceil(sizes.count() / n_ranges)))
+    range_rows = stretch_rows(sizes.sparkSession, sizes.count())
     records = (
         budgets.join(sizes, ["origin"])
         .where("rest > 0")

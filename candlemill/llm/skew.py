@@ -11,6 +11,8 @@ from candlemill.operators.lookups import Lookup
 HOT_ROWS = 200
 SLICE_MEMBERS = 512
 _HOT_KEYS = 1_000
+_STRETCHES_PER_PARTITION = 8
+_LEAST_STRETCH_ROWS, _MOST_STRETCH_ROWS = 2_000, 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -59,6 +61,12 @@ def probe_buckets(
     return asking.drop("_slices").join(slices, tile).select(*probes.columns, "members")
 
 
+def stretch_rows(spark: SparkSession, n_rows: int) -> int:
+    """A size for the stretches of :func:`total_before` that evens out the partitions."""
+    even = n_rows // (_STRETCHES_PER_PARTITION * shuffle_partitions(spark))
+    return min(max(even, _LEAST_STRETCH_ROWS), _MOST_STRETCH_ROWS)
+
+
 def total_before(
     rows: DataFrame, by: Sequence[str], stretch: Column, order: Sequence[str], amount: Column
 ) -> DataFrame:
