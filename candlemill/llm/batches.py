@@ -53,25 +53,31 @@ def one_row(values: Mapping[str, object], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Equally long integer columns, compressed byte plane by byte plane."""
+    """Equally long integer columns, each compressed as the byte planes that its range needs."""
     matrix = np.array(columns, "<i8")
     floors = matrix.min(axis=1, keepdims=True)
     matrix -= floors
-    width = max(1, (int(matrix.max()).bit_length() + 7) // 8)
-    planes = matrix.view(np.uint8).reshape(len(matrix), -1, 8)[:, :, :width].transpose(0, 2, 1)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    parts = [bytes([len(matrix), width]), floors.tobytes()]
-    for plane in planes.reshape(len(matrix) * width, -1):
+    widths = [max(1, (int(top).bit_length() + 7) // 8) for top in matrix.max(axis=1)]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * matrix.shape[1])
+    parts = [bytes([len(widths), *widths]), floors.tobytes()]
+    for plane in _planes(matrix, widths):
         parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The columns that :func:`pack` was given, as the rows of a matrix."""
-    n_columns, width = packed[:2]
-    floors = np.frombuffer(packed, "<i8", n_columns, offset=2)
-    planes = np.frombuffer(zstandard.decompress(packed[2 + floors.nbytes :]), np.uint8)
-    matrix = floors[:, None]
-    for shift, plane in enumerate(planes.reshape(n_columns, width, -1).transpose(1, 0, 2)):
-        matrix = matrix + (plane.astype(np.int64) << 8 * shift)
+    widths = packed[1 : 1 + packed[0]]
+    floors = np.frombuffer(packed, "<i8", len(widths), offset=1 + len(widths))
+    octets = zstandard.decompress(packed[1 + len(widths) + floors.nbytes :])
+    stored = np.frombuffer(octets, np.uint8).reshape(sum(widths), -1)
+    matrix = np.zeros((len(widths), stored.shape[1]), "<i8")
+    for plane, values in zip(_planes(matrix, widths), stored):
+        plane[:] = values
+    matrix += floors[:, None]
     return matrix
+
+
+def _planes(matrix: np.ndarray, widths: Iterable[int]) -> Iterator[np.ndarray]:
+    for column, width in zip(matrix.view(np.uint8), widths):
+        yield from (column[place::8] for place in range(width))

@@ -1,16 +1,14 @@
 """Fitting a trigram language model on a whole corpus, and scoring documents with it.
 
 Nothing is pruned, so the model grows with the corpus and no machine holds it. It is a folder of
-Elias-Fano tries, one per shard of the n-grams. Blocks of documents send each shard one packet of
-n-grams; the shard's task maps its trie into memory and returns one sum per document.
+Elias-Fano tries, one per shard of the n-grams. Blocks of documents send their n-grams there in
+packets; a shard's task maps its trie into memory and returns one sum per document.
 """
 
 import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -18,19 +16,26 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlemill.llm.batches import pack, rows_of, unpack
+from candlemill.llm import routing
+from candlemill.llm.batches import rows_of, unpack
 from candlemill.llm.elias_fano import Trie
+from candlemill.llm.routing import PACKETS, Route, in_order, received, tallied
 from candlemill.llm.staging import staged, written
-from candlemill.llm.trigrams import STEPS_PER_DECADE, Trigrams, sorting_order, tallied
-from candlemill.llm.word_ids import END, Frequencies, id_blocks, learn_vocabulary, word_blocks
+from candlemill.llm.trigrams import STEPS_PER_DECADE, Trigrams
+from candlemill.llm.word_ids import (
+    END,
+    Frequencies,
+    id_blocks,
+    learn_vocabulary,
+    partition_of,
+    word_blocks,
+)
 from candlemill.operators.lookups import Lookup
 from candlemill.sources.folders import LARGE_ROWS, qualified, read_note, scratch_folder, write_note
 
 SHARD_TOKENS = 2**20
 
-_PACKETS = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("packet", pa.binary())])
 _TRIES = "shard long, file string, n_trigrams long, n_bytes long"
 _TALLIES = (
     "block long, place long, doc_id long, learned boolean, n_tokens long, n_known long,"
@@ -117,26 +122,26 @@ def _build_tries(blocks: DataFrame, trigrams: Trigrams, folder: str) -> DataFram
     Every attempt of a task writes under a new name, and only the list that Spark commits counts. So
     a lost or repeated task can't leave a broken model.
     """
+    route = trigrams.route
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
             (tokens,) = unpack(block["tokens"])
             tokens = tokens[np.repeat(block["learned"], block["lengths"])]
             if len(tokens):
-                counted = tallied(np.vstack([trigrams.of(tokens), np.ones_like(tokens)]))
-                yield _packets(trigrams, block["block"], counted)
+                yield route.send(tallied(np.vstack([trigrams.of(tokens), np.ones_like(tokens)])))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, packets in groupby(rows_of(batches), itemgetter("shard")):
-            counted = _merged(map(_open_packet, packets), 2 * trigrams.shard_tokens)
+        for shard, lots in received(batches):
+            counted = routing.total(lots)
             trie = trigrams.encode_shard(counted[:3], counted[3])
             name = f"{shard}-{uuid.uuid4().hex}.trie"
             _write_trie(folder, name, trie)
             entry = [shard], [name], [counted.shape[1]], [len(trie)]
             yield pa.record_batch(list(entry), ["shard", "file", "n_trigrams", "n_bytes"])
 
-    packets = blocks.drop("doc_ids").mapInArrow(deal, from_arrow_schema(_PACKETS))
-    return packets.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, _TRIES)
+    packets = route.forward(blocks.drop("doc_ids").mapInArrow(deal, PACKETS))
+    return routing.gathered_by_address(packets).mapInArrow(build, _TRIES)
 
 
 def _score(model: TrigramModel, blocks: DataFrame) -> DataFrame:
@@ -171,69 +176,35 @@ def _score(model: TrigramModel, blocks: DataFrame) -> DataFrame:
 
 def _ask_shards(model: TrigramModel, blocks: DataFrame) -> DataFrame:
     """``shard_steps``: the summed values that the tries give each ``place`` of each ``block``."""
-    trigrams, folder = model.trigrams, model.folder
+    trigrams, folder, outward = model.trigrams, model.folder, model.trigrams.route
+    last_block = blocks.agg(F.max("block")).first()[0] or 0
+    homeward = Route.to(partition_of(last_block) + 1, lambda replies: partition_of(replies[0]))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
+            grams = trigrams.of(unpack(block["tokens"])[0])
             places = np.repeat(np.arange(len(block["lengths"])), block["lengths"])
-            asked = np.vstack([trigrams.of(unpack(block["tokens"])[0]), places])
-            asked = asked.compress(asked[:2].max(axis=0) < trigrams.frequencies.unknown, axis=1)
-            yield _packets(trigrams, block["block"], asked.take(sorting_order(asked[:2]), axis=1))
+            known = grams[:2].max(axis=0) < trigrams.frequencies.unknown
+            asked = in_order(np.vstack([grams, places]).compress(known, axis=1), 2)
+            yield outward.send(np.insert(asked, 3, block["block"], axis=0))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, packets in groupby(rows_of(batches), itemgetter("file")):
+        for file, lots in received(batches, "file"):
             trie = Trie(_map_trie(folder, file)) if file else None
-            for packet in packets:
-                asked = _open_packet(packet)
-                sums = np.bincount(asked[3], trigrams.look_up(trie, asked[:3])).astype(np.int64)
-                if len(places := np.flatnonzero(sums)):
-                    reply = pack(np.diff(places, prepend=0), sums[places])
-                    yield pa.record_batch({"block": [packet["block"]], "reply": [reply]})
-
-    def gather(replies: pa.Table) -> pa.Table:
-        parts = [unpack(reply.as_py()) for reply in replies["reply"]]
-        places = np.concatenate([np.cumsum(gaps) for gaps, _ in parts])
-        sums = np.bincount(places, np.concatenate([steps for _, steps in parts])).astype(np.int64)
-        block = pa.repeat(replies["block"][0], len(sums))
-        return pa.table({"block": block, "place": np.arange(len(sums)), "shard_steps": sums})
-
-    files = blocks.sparkSession.read.parquet(f"{folder}/shards").select("shard", "file")
-    asked = blocks.select("block", "lengths", "tokens").mapInArrow(ask, from_arrow_schema(_PACKETS))
-    # Any task can map any trie, so rebalancing may split a shard that is asked very often.
-    addressed = Lookup.stored(files).join(asked, ["shard"], "left").hint("rebalance", "shard")
-    replies = addressed.sortWithinPartitions("shard").mapInArrow(answer, "block long, reply binary")
-    return replies.groupBy("block").applyInArrow(gather, "block long, place long, shard_steps long")
-
-
-def _packets(trigrams: Trigrams, block: int, rows: np.ndarray) -> pa.RecordBatch:
-    """One packet per shard of sorted trigrams, each with a number; v and w travel as gaps."""
-    packets = []
-    for shard, span in trigrams.by_shard(rows[:3]):
-        v, w, u, number = rows[:, span]
-        v_gaps = np.diff(v, prepend=-1)
-        packet = pack(v_gaps, np.where(v_gaps, w, np.diff(w, prepend=0)), u, number)
-        packets.append({"shard": shard, "block": block, "packet": packet})
-    return pa.RecordBatch.from_pylist(packets, _PACKETS)
-
-
-def _open_packet(packet: dict) -> np.ndarray:
-    rows = unpack(packet["packet"])
-    v_gaps, w_gaps = rows[:2]
-    running = np.cumsum(w_gaps)
-    rows[1] = running - np.maximum.accumulate(np.where(v_gaps, running - w_gaps, 0))
-    rows[0] = np.cumsum(v_gaps) - 1
-    return rows
-
-
-def _merged(tallies: Iterator[np.ndarray], at_once: int) -> np.ndarray:
-    """The sum of a stream of tallies, taking in about ``at_once`` new n-grams at a time."""
-    held, n_new = [], 0
-    for tally in tallies:
-        held.append(tally)
-        n_new += tally.shape[1]
-        if n_new > at_once:
-            held, n_new = [tallied(np.hstack(held))], 0
-    return tallied(np.hstack(held))
+            for asked in (in_order(lot, 2) for lot in lots):
+                values = trigrams.look_up(trie, asked[:3])
+                yield homeward.send(tallied(np.vstack([asked[3:], values])))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lots in received(batches):
+            yield pa.record_batch(list(routing.total(lots)), ["block", "place", "shard_steps"])
+
+    files = blocks.sparkSession.read.parquet(f"{folder}/shards")
+    by_address = Lookup.stored(files.selectExpr("shard as address", "file"))
+    asked = outward.forward(blocks.select("block", "lengths", "tokens").mapInArrow(ask, PACKETS))
+    addressed = routing.spread_by_address(by_address.join(asked, ["address"], "left"))
+    replies = routing.gathered_by_address(homeward.forward(addressed.mapInArrow(answer, PACKETS)))
+    return replies.mapInArrow(gather, "block long, place long, shard_steps long")
 
 
 def _tries_folder(folder: str) -> tuple[fs.FileSystem, str]:

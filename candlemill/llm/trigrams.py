@@ -14,14 +14,13 @@ Koehn and Lavie, 2012). A text's total stays the same, but all that a token need
 last two words. So the trie is ordered (v, w, u) and can be cut anywhere, even inside a hot word.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
 from candlemill.llm.batches import over_runs, run_starts
 from candlemill.llm.elias_fano import Trie
+from candlemill.llm.routing import Route
 from candlemill.llm.word_ids import Frequencies
 
 ADDED_COUNT = 0.1
@@ -46,19 +45,20 @@ class Trigrams:
         earlier = np.where(previous == self.end, self.end, np.roll(previous, 1))
         return np.stack([previous, tokens, earlier])
 
-    def by_shard(self, grams: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The shards of sorted n-grams of known words, each with its slice of them.
+    @property
+    def route(self) -> Route:
+        """The way from any task to the shards."""
+        return Route.to(self.frequencies.n_tokens // self.shard_tokens + 1, self.shards)
+
+    def shards(self, pairs: np.ndarray) -> np.ndarray:
+        """The shard of each pair v, w of known words.
 
         Shards are equal stretches of the training tokens sorted by v. Within v's stretch, w lies as
         it does in the whole, so a frequent v is spread over as many shards as it fills.
         """
-        pairs = run_starts(*grams[:2])
-        start, size = self.frequencies.extent(grams[0, pairs])
-        within = self.frequencies.extent(grams[1, pairs])[0] / max(self.frequencies.n_tokens, 1)
-        shards = (start + (size * within).astype(np.int64)) // self.shard_tokens
-        heads = run_starts(shards)
-        bounds = pairwise([*pairs[heads].tolist(), grams.shape[1]])
-        return zip(shards[heads].tolist(), (slice(*ends) for ends in bounds))
+        start, size = self.frequencies.extent(pairs[0])
+        within = self.frequencies.extent(pairs[1])[0] / max(self.frequencies.n_tokens, 1)
+        return (start + (size * within).astype(np.int64)) // self.shard_tokens
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         """P(w) of words with these counts."""
@@ -100,28 +100,6 @@ class Trigrams:
         return _strength(TRIGRAM_PRIOR, by_chance)
 
 
-def sorting_order(grams: np.ndarray) -> np.ndarray:
-    """The order that sorts n-grams, given as columns, by as few sorts as their ids allow."""
-    keys, n_keys = np.zeros(grams.shape[1], np.int64), 1
-    for labels in grams if keys.size else ():
-        floor = int(labels.min())
-        n_labels = int(labels.max()) - floor + 1
-        if n_keys * n_labels >= 2**63:
-            distinct, keys = np.unique(keys, return_inverse=True)
-            n_keys = len(distinct)
-        keys, n_keys = keys * n_labels + (labels - floor), n_keys * n_labels
-    return np.argsort(keys)
-
-
-def tallied(counted: np.ndarray) -> np.ndarray:
-    """Columns of n-grams with a last row of counts, sorted, with equal n-grams added up."""
-    counted = counted.take(sorting_order(counted[:-1]), axis=1)
-    heads = run_starts(*counted[:-1])
-    distinct = counted.take(heads, axis=1)
-    distinct[-1] = np.add.reduceat(counted[-1], heads)
-    return distinct
-
-
 def _strength(weight: float, counts: np.ndarray) -> np.ndarray:
     return weight * (1.0 + counts) ** PRIOR_GROWTH
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.llm.batches import one_row, pack, text_spans, unpack
-from candlemill.llm.skew import shuffle_partitions, total_before
+from candlemill.llm.skew import stretch_rows, total_before
 from candlemill.llm.staging import written
 from candlemill.llm.text import or_empty
 from candlemill.operators.lookups import Lookup
@@ -27,6 +27,7 @@ from candlemill.operators.lookups import Lookup
 # The token after a text's last word, which is also the context of its first. No word is empty.
 END = ""
 BLOCK_BYTES = 12 * 2**20
+_BLOCK_BITS = 24
 
 ID_BLOCKS = pa.schema(
     [
@@ -97,7 +98,7 @@ def word_blocks(docs: DataFrame, learn_from: Column, block_bytes: int = BLOCK_BY
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
+        numbers = count(TaskContext.get().partitionId() << _BLOCK_BITS)
         for batch in batches:
             for span in text_spans(batch["text"], block_bytes):
                 yield _word_block(next(numbers), batch[span])
@@ -110,6 +111,11 @@ def word_blocks(docs: DataFrame, learn_from: Column, block_bytes: int = BLOCK_BY
     return texts.mapInArrow(cut, from_arrow_schema(_WORD_BLOCKS))
 
 
+def partition_of(block: int | np.ndarray) -> int | np.ndarray:
+    """The partition of the documents that a block was cut from."""
+    return block >> _BLOCK_BITS
+
+
 def learn_vocabulary(blocks: DataFrame, scratch: str) -> DataFrame:
     """``word``, ``times`` and ``id`` of every word that is counted in ``blocks``."""
     spark = blocks.sparkSession
@@ -117,11 +123,12 @@ def learn_vocabulary(blocks: DataFrame, scratch: str) -> DataFrame:
     summed = entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("times"))
     words = written(summed, f"{scratch}/word-counts")
     runs = Frequencies.of(words)
-    firsts = spark.createDataFrame(pa.table({"times": runs.counts, "first_id": runs.first_ids}))
-    lane = F.pmod(F.xxhash64("word"), F.ceil(8 * shuffle_partitions(spark) / F.col("times")))
-    ranked = total_before(words, ["times"], lane, ["word"], F.lit(1))
-    numbered = Lookup(firsts, len(runs.counts)).join(ranked, ["times"])
-    return numbered.select("word", "times", (F.col("first_id") + F.col("before")).alias("id"))
+    n_lanes = 1 + runs.n_words // stretch_rows(spark, runs.unknown)
+    listed = pa.table({"times": runs.counts, "first_id": runs.first_ids, "n_lanes": n_lanes})
+    in_runs = Lookup(spark.createDataFrame(listed), len(listed)).join(words, ["times"])
+    lane = F.pmod(F.xxhash64("word"), "n_lanes")
+    ranked = total_before(in_runs, ["times"], lane, ["word"], F.lit(1))
+    return ranked.select("word", "times", (F.col("first_id") + F.col("before")).alias("id"))
 
 
 def id_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:

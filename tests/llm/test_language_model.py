@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlemill.llm import queries, trigrams
+from candlemill.llm import queries, routing, trigrams
 from candlemill.llm.batches import pack, unpack
 from candlemill.llm.elias_fano import EliasFano, Trie
 from candlemill.llm.language_model import TrigramModel, fit_and_score
@@ -92,17 +92,18 @@ def test_a_trie_finds_the_longest_stored_prefix(stored, asked):
 
 @given(grams)
 def test_tallies_are_sorted_and_summed_whatever_the_size_of_the_ids(listed):
-    tally = trigrams.tallied(np.array([(*gram, 1) for gram in listed]).T)
+    tally = routing.tallied(np.array([(*gram, 1) for gram in listed]).T)
     assert tally.T.tolist() == [[*gram, n] for gram, n in sorted(Counter(listed).items())]
 
 
-def test_scores_follow_the_formula_however_the_model_is_sharded(spark, tmp_path):
+def test_scores_follow_the_formula_however_the_model_is_sharded(spark, tmp_path, monkeypatch):
     texts = [prose(60, seed, n_kinds=900) for seed in range(20, 60)] + ["hot pair " * 2_000]
     rows = odd_rows() + document_rows(texts, 100)
     docs, learned = documents(spark, rows, clashing=True), F.col("doc_id") % 3 != 1
     plain = PlainModel(text for n, text, *_ in rows if n is not None and (n < 0 or n % 3 != 1))
     text_of = {doc_id: text for doc_id, text, *_ in rows}
 
+    monkeypatch.setattr(routing, "FAN_OUT", 5)
     _, scores = fit_and_score(docs, learned, str(tmp_path / "many shards"), shard_tokens=400)
     assert len(list((tmp_path / "many shards" / "tries").iterdir())) > 50
     assert scores.count() == len(rows)
@@ -111,7 +112,7 @@ def test_scores_follow_the_formula_however_the_model_is_sharded(spark, tmp_path)
 
     TrigramModel.fit(docs.where(learned), str(tmp_path / "one"))
     reloaded = TrigramModel.load(spark, str(tmp_path / "one"))
-    assert tuples(reloaded.score(docs.repartition(3))) == tuples(scores.drop("learned"))
+    assert tuples(reloaded.score(docs.repartition(7))) == tuples(scores.drop("learned"))
 
 
 def test_the_formula_is_a_probability_distribution():
