@@ -32,15 +32,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, merge = splitter(vocabulary.pattern), vocabulary.merger()
-        whole = {string: array("i", [number]).tobytes() for string, number in vocabulary.strings()}
-        memo = Memo(lambda pre_token: array("i", merge(pre_token.encode())).tobytes(), whole)
-        for batch in batches:
-            for span in text_spans(batch, _BYTES_AT_ONCE):
-                texts = batch[span].to_pylist()
-                encoded = [b"".join(map(memo.__getitem__, split(text))) for text in texts]
-                offsets = np.cumsum([0, *map(len, encoded)]) // 4
-                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        return _encoded(batches, vocabulary)
 
     # Marked so, the optimizer won't copy the encoding into every expression that reads the ids.
     return docs.withColumn("token_ids", encode.asNondeterministic()(decodable("text")))
@@ -59,11 +51,40 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         tokens = pa.array(spellings, pa.binary())
         for batch in batches:
             lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for span in spans(lengths + 1, _IDS_AT_ONCE):
-                ids = batch[span].flatten().fill_null(-1).to_numpy()
-                pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                offsets = np.concatenate([[0], np.cumsum(lengths[span])])
-                lists = pa.ListArray.from_arrays(offsets, pieces, mask=batch[span].is_null())
-                yield pc.binary_join(lists, pa.scalar(b""))
+            yield from (_decoded(batch[span], tokens) for span in spans(lengths + 1, _IDS_AT_ONCE))
 
     return encoded.withColumn("decoded", decode("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, in one Python worker per task."""
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(vocabulary.tokens, pa.binary())
+        for ids in _encoded(batches, vocabulary):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["token_ids", "decoded"])
+
+    trip = there_and_back.asNondeterministic()(decodable("text")).alias("trip")
+    rows = docs.drop("token_ids", "decoded").select(F.struct("*").alias("row"), trip)
+    return rows.select("row.*", "trip.*")
+
+
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    split, merge = splitter(vocabulary.pattern), vocabulary.merger()
+    whole = {string: array("i", [number]).tobytes() for string, number in vocabulary.strings()}
+    memo = Memo(lambda pre_token: array("i", merge(pre_token.encode())).tobytes(), whole)
+    for batch in batches:
+        for span in text_spans(batch, _BYTES_AT_ONCE):
+            texts = batch[span].to_pylist()
+            encoded = [b"".join(map(memo.__getitem__, split(text))) for text in texts]
+            offsets = np.cumsum([0, *map(len, encoded)]) // 4
+            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+
+
+def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    offsets = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0)))
+    spelled = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
+    return pc.binary_join(spelled, pa.scalar(b""))

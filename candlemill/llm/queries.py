@@ -6,7 +6,7 @@ Each query is a function of ``(spark, data_dir)`` and gives a compact report on
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm.byte_pair import decode_documents, encode_documents
+from candlemill.llm.byte_pair import round_trip
 from candlemill.llm.fingerprints import as_hex
 from candlemill.llm.language_id import LanguageIdentifier
 from candlemill.llm.language_model import fit_and_score
@@ -46,8 +46,7 @@ def standing_mixture(docs: DataFrame) -> Mixture:
 def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's ``token_ids``, their number, their SHA-256 and that of their decoding."""
     ids_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary).drop("text")
-    return decode_documents(encoded, vocabulary).select(
+    return round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_text, 256).alias("ids_sha256"),

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from candlemill.llm import pre_tokens, queries
-from candlemill.llm.byte_pair import decode_documents, encode_documents
+from candlemill.llm.byte_pair import decode_documents, encode_documents, round_trip
 from candlemill.llm.merging import merger
 from candlemill.llm.pre_tokens import SPLIT_PATTERN, Memo, splitter
 from candlemill.llm.token_counts import count_tokens, whole_tokens
@@ -107,7 +107,8 @@ def test_odd_rows_encode_as_tiktoken_and_decode_exactly(spark, ranked, encode):
     result = decode_documents(encode_documents(docs, ranked), ranked)
     assert result.columns == docs.columns
     expected = [(n, encode(text), (text or "").encode()) for n, text, *_ in rows]
-    assert tuples(result, "doc_id", "token_ids", "decoded") == in_any_order(expected)
+    for table in (result, round_trip(docs, ranked)):
+        assert tuples(table, "doc_id", "token_ids", "decoded") == in_any_order(expected)
 
 
 def test_broken_utf8_is_encoded_as_the_replacement_character(spark, ranked, encode):
