@@ -1,6 +1,6 @@
 """Indicators, labelled features and model scores computed live from a stream of bars.
 
-Batches must ascend in time; repeats may come at any point. Each batch is a load of an
+Repeats may come at any point; a new bar out of time order is set aside. Each batch is a load of an
 :class:`~candlemill.plans.incremental.IndicatorTable`, so it runs the batch jobs' own indicator
 code, and a busy series is spread over many tasks rather than held as one state-store group.
 """
