@@ -43,6 +43,21 @@ _CHROME_NAMES = _names(
     " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe"
     " toolbar topbar widget"
 )
+# The schema.org types of comments and page furniture.
+_CHROME_TYPES = _names(
+    "BreadcrumbList Comment SiteNavigationElement UserComments WPAdBlock WPFooter WPHeader"
+    " WPSideBar"
+)
+# Whole captions that announce a thread of comments, or a box of adverts or teasers.
+THREAD_CAPTION = re.compile(
+    r"(?:(?:reader |user )?comments(?: \(\d+\))?|leave a (?:comment|reply)"
+    r"|\d+ (?:comments?|repl(?:y|ies)|responses?)(?: (?:on|to) (?P<subject>.+))?):?",
+    re.IGNORECASE,
+)
+BOX_CAPTION = re.compile(
+    r"(?:advert(?:isement)?|sponsored(?: content| links?)?|related (?:articles|posts|stories)):?",
+    re.IGNORECASE,
+)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes that mention chrome without being it, such as has-sidebar, comments-open or post-header.
 _DESCRIPTIVE_CLASS = re.compile(
@@ -194,7 +209,20 @@ def _is_marked_chrome(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in _CONTAINERS or tag in ("ul", "ol"):
         names += f" {attributes.get('id') or ''}"
     parts = map(str.lower, _NAME_PARTS.findall(_DESCRIPTIVE_CLASS.sub("", names)))
-    return attributes.get("role") in _CHROME_ROLES or not _CHROME_NAMES.isdisjoint(parts)
+    return not _CHROME_NAMES.isdisjoint(parts) or _is_annotated_chrome(attributes)
+
+
+def _is_annotated_chrome(attributes: dict[str, str | None]) -> bool:
+    """Whether ARIA, microdata or an advert slot's settings say that an element is no content."""
+    label = attributes.get("aria-label")
+    return (
+        attributes.get("role") in _CHROME_ROLES
+        or attributes.get("aria-hidden") == "true"
+        or attributes.get("itemprop") == "comment"
+        or (attributes.get("itemtype") or "").rpartition("/")[2] in _CHROME_TYPES
+        or "data-ad-slot" in attributes
+        or bool(label and (THREAD_CAPTION.fullmatch(label) or BOX_CAPTION.fullmatch(label)))
+    )
 
 
 def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:

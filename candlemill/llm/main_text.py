@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.html_lines import Element, Page, read_page
+from candlemill.llm.html_lines import BOX_CAPTION, THREAD_CAPTION, Element, Page, read_page
 from candlemill.llm.text import decodable
 
 SMOOTHING_LINES = 1.0
@@ -22,6 +22,8 @@ _MENU_LINK_SHARE = 0.7
 _SECTION_SHARE = 0.1
 # A form around more lines than this, and around all, is a framework's wrapper of the page.
 _FORM_LINES = 5
+# A captioned box holds at most this share of the page's prose; a larger one is the article going on.
+_BOX_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -106,10 +108,32 @@ def _outside_chrome(page: Page, prose: np.ndarray, is_title: np.ndarray) -> np.n
         return holds_all or holds_most and (n_titles > 0 or any(first <= m < last for m in mains))
 
     outside = ~_covered(page, (e for e in page.elements if e.is_chrome and not is_misleading(e)))
+    outside &= ~_captioned_chrome(page, prose_before, titles_before)
     titled = outside & in_declared & (is_title > 0)
     return outside & in_declared if titled.any() else outside
 
 
+def _captioned_chrome(page: Page, prose_before: list[int], titles_before: list[int]) -> np.ndarray:
+    """The lines of untitled containers that open with "3 Comments", "Advertisement" or the like."""
+    titles = {line.text for line in page.lines if line.is_title}
+    captions, announced = np.zeros(len(page.lines), bool), []
+    for number, line in enumerate(page.lines):
+        box = line.container
+        if box.first != number or titles_before[box.last] > titles_before[number]:
+            continue
+        size = prose_before[box.last] - prose_before[number]
+        if thread := THREAD_CAPTION.fullmatch(line.text):
+            on_this_page = not thread["subject"] or thread["subject"].strip('"“”') in titles
+            # A thread follows its article; a count of comments above the article is a byline.
+            if on_this_page and prose_before[number] >= _SECTION_SHARE * size:
+                announced.append(box)
+        elif BOX_CAPTION.fullmatch(line.text):
+            captions[number] = True
+            if size <= _BOX_SHARE * prose_before[-1]:
+                announced.append(box)
+    return captions | _covered(page, announced)
+
+
 def _content_region(
     page: Page, dense: np.ndarray, is_title: np.ndarray, in_menu: np.ndarray
 ) -> np.ndarray:

@@ -53,6 +53,42 @@ def test_the_whole_article_and_nothing_else_is_kept(page):
     assert main_text(f"<title>Tab</title><style>p {{}}</style>{page}") == ARTICLE
 
 
+INSERTS = {
+    "comment property": f"<div itemprop=comment><p>{ASIDE}</div>",
+    "comment type": f"<div itemscope itemtype='https://schema.org/Comment'><p>{ASIDE}</div>",
+    "counted comments": f"<div><h3>6 Comments</h3>{COMMENT * 6}</div>",
+    "replies": f"<section><h2>2 responses to A title</h2>{COMMENT * 2}</section>",
+    "labelled advert": f"<section aria-label=Advertisement><p>{ASIDE}</section>",
+    "captioned advert": f"<div><small>Sponsored content</small><p>{ASIDE}</div>",
+    "advert slot": f"<ins data-ad-slot=1>{ASIDE}</ins>",
+    "teasers": f"<div><h3>Related articles:</h3><p>{ASIDE}</div>",
+    "hidden from readers": f"<div aria-hidden=true><p>{ASIDE}</div>",
+}
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("insert", INSERTS.values(), ids=list(INSERTS))
+def test_chrome_without_a_class_name_is_cut_out_of_an_article(wrapper, insert):
+    assert main_text(f"<{wrapper}>{BODY.replace('<h2>', f'{insert}<h2>')}</{wrapper}>") == ARTICLE
+
+
+@pytest.mark.parametrize("heading", ["Responses", "Comments on the law", "Advertisement in Rome"])
+def test_a_section_that_only_sounds_like_chrome_stays(heading):
+    section = f"<section aria-label='{heading}'><h2>{heading}</h2><p>{ASIDE}</section>"
+    assert main_text(f"<article>{BODY}{section}</article>") == f"{ARTICLE}\n{heading}\n{ASIDE}"
+
+
+def test_an_article_stays_behind_a_dialog_and_below_an_empty_advert():
+    assert main_text(f"<div aria-hidden=true>{BODY}</div><dialog>{ASIDE}</dialog>") == ARTICLE
+    below = f"<h1>A title</h1><div><p>Advertisement<p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(below) == f"A title\n{FIRST}\n{SECOND}"
+
+
+def test_a_count_of_comments_above_an_article_announces_no_thread():
+    page = f"<h1>A title</h1><div><p>12 comments<p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page).endswith(f"{FIRST}\n{SECOND}")
+
+
 def test_ratios_alone_find_an_article_without_title_or_markers():
     page = LAYOUTS["unnamed"].replace("<h1>A title</h1>", "")
     assert main_text(page) == ARTICLE.removeprefix("A title\n")
