@@ -1,6 +1,7 @@
 """Helpers for the Arrow batches that Spark hands to tasks."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +9,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing_memory(task: Task) -> Task:
+    """Make a task hand its freed memory back, which its worker would otherwise keep for good."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        # NumPy's arrays come from the system's allocator, not from Arrow's own.
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
+
+    return run
+
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices over all items, each of about ``limit`` in size, plus at most one item."""

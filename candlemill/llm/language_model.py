@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import routing
-from candlemill.llm.batches import rows_of, unpack
+from candlemill.llm.batches import releasing_memory, rows_of, spans, unpack
 from candlemill.llm.elias_fano import Trie
 from candlemill.llm.routing import PACKETS, Route, in_order, received, tallied
 from candlemill.llm.staging import staged, written
 from candlemill.llm.trigrams import STEPS_PER_DECADE, Trigrams
 from candlemill.llm.word_ids import (
+    BLOCK_BYTES,
     END,
     Frequencies,
     id_blocks,
@@ -32,9 +33,11 @@ from candlemill.llm.word_ids import (
     word_blocks,
 )
 from candlemill.operators.lookups import Lookup
+from candlemill.session import setting
 from candlemill.sources.folders import LARGE_ROWS, qualified, read_note, scratch_folder, write_note
 
 SHARD_TOKENS = 2**20
+_TOKENS_AT_ONCE = 700_000
 
 _TRIES = "shard long, file string, n_trigrams long, n_bytes long"
 _TALLIES = (
@@ -77,7 +80,7 @@ class TrigramModel:
         ids are scored like any other, and other columns are ignored.
         """
         with scratch_folder(docs.sparkSession, "word-ids") as scratch:
-            spelled = written(word_blocks(docs, F.lit(False)), f"{scratch}/words", **LARGE_ROWS)
+            spelled = _spell(docs, F.lit(False), f"{scratch}/words")
             return _score(self, _translate(self, spelled, scratch)).drop("learned")
 
 
@@ -100,7 +103,7 @@ def _fit(
     """The model, and all ``docs`` as blocks of its ids in ``scratch``."""
     spark = docs.sparkSession
     with scratch_folder(spark, "words") as words:
-        spelled = written(word_blocks(docs, learn_from), f"{words}/blocks", **LARGE_ROWS)
+        spelled = _spell(docs, learn_from, f"{words}/blocks")
         vocabulary = written(learn_vocabulary(spelled, words), f"{folder}/vocabulary")
         end = vocabulary.where(F.col("word") == END).agg(F.max("id")).first()[0] or 0
         settings = {"end": end, "shard_tokens": shard_tokens}
@@ -111,6 +114,21 @@ def _fit(
     return model, blocks
 
 
+def _spell(docs: DataFrame, learn_from: Column, path: str) -> DataFrame:
+    """Write the blocks of words, handing a task only one block's texts at a time."""
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES):
+        return written(word_blocks(docs, learn_from), path, **LARGE_ROWS)
+
+
+def _portions(block: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A block's tokens and their documents' places, some whole documents at a time."""
+    (tokens,), lengths = unpack(block["tokens"]), np.array(block["lengths"])
+    starts = np.append(0, np.cumsum(lengths))
+    for span in spans(lengths, _TOKENS_AT_ONCE):
+        places = np.repeat(np.arange(span.start, span.stop), lengths[span])
+        yield tokens[starts[span.start] : starts[span.stop]], places
+
+
 def _translate(model: TrigramModel, spelled: DataFrame, scratch: str) -> DataFrame:
     blocks = id_blocks(spelled, model.vocabulary, model.trigrams.frequencies.unknown)
     return written(blocks, f"{scratch}/ids", **LARGE_ROWS)
@@ -124,13 +142,15 @@ def _build_tries(blocks: DataFrame, trigrams: Trigrams, folder: str) -> DataFram
     """
     route = trigrams.route
 
+    @releasing_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
-            (tokens,) = unpack(block["tokens"])
-            tokens = tokens[np.repeat(block["learned"], block["lengths"])]
-            if len(tokens):
-                yield route.send(tallied(np.vstack([trigrams.of(tokens), np.ones_like(tokens)])))
+            for tokens, places in _portions(block):
+                seen = tokens[np.array(block["learned"])[places]]
+                if len(seen):
+                    yield route.send(tallied(np.vstack([trigrams.of(seen), np.ones_like(seen)])))
 
+    @releasing_memory
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, lots in received(batches):
             counted = routing.total(lots)
@@ -148,6 +168,7 @@ def _score(model: TrigramModel, blocks: DataFrame) -> DataFrame:
     """Tokens beside an unknown word are valued where they lie, and all others by their shard."""
     trigrams, frequencies = model.trigrams, model.trigrams.frequencies
 
+    @releasing_memory
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
             counts = frequencies.count(unpack(block["tokens"])[0])
@@ -180,14 +201,16 @@ def _ask_shards(model: TrigramModel, blocks: DataFrame) -> DataFrame:
     last_block = blocks.agg(F.max("block")).first()[0] or 0
     homeward = Route.to(partition_of(last_block) + 1, lambda replies: partition_of(replies[0]))
 
+    @releasing_memory
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
-            grams = trigrams.of(unpack(block["tokens"])[0])
-            places = np.repeat(np.arange(len(block["lengths"])), block["lengths"])
-            known = grams[:2].max(axis=0) < trigrams.frequencies.unknown
-            asked = in_order(np.vstack([grams, places]).compress(known, axis=1), 2)
-            yield outward.send(np.insert(asked, 3, block["block"], axis=0))
+            for tokens, places in _portions(block):
+                asked = np.vstack([trigrams.of(tokens), places])
+                known = asked[:2].max(axis=0) < trigrams.frequencies.unknown
+                asked = in_order(asked.compress(known, axis=1), 2)
+                yield outward.send(np.insert(asked, 3, block["block"], axis=0))
 
+    @releasing_memory
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, lots in received(batches, "file"):
             trie = Trie(_map_trie(folder, file)) if file else None
@@ -195,6 +218,7 @@ def _ask_shards(model: TrigramModel, blocks: DataFrame) -> DataFrame:
                 values = trigrams.look_up(trie, asked[:3])
                 yield homeward.send(tallied(np.vstack([asked[3:], values])))
 
+    @releasing_memory
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lots in received(batches):
             yield pa.record_batch(list(routing.total(lots)), ["block", "place", "shard_steps"])

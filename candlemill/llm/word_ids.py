@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlemill.llm.batches import one_row, pack, text_spans, unpack
+from candlemill.llm.batches import one_row, pack, releasing_memory, text_spans, unpack
 from candlemill.llm.skew import stretch_rows, total_before
 from candlemill.llm.staging import written
 from candlemill.llm.text import or_empty
@@ -97,6 +97,7 @@ def word_blocks(docs: DataFrame, learn_from: Column, block_bytes: int = BLOCK_BY
     so write the result before using it twice.
     """
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << _BLOCK_BITS)
         for batch in batches:
@@ -147,11 +148,15 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFra
     return both.applyInArrow(translate, from_arrow_schema(ID_BLOCKS))
 
 
-def _word_block(number: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+def _tokens(texts: pa.Array) -> pa.ListArray:
     # Splitting leaves an empty string after a final space, and of an empty text: the end token.
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(docs["text"].cast(pa.string())))
-    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, END, " "))
-    tokens = pc.ascii_split_whitespace(ended)
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    texts = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, END, " "))
+    return pc.ascii_split_whitespace(texts)
+
+
+def _word_block(number: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    tokens = _tokens(docs["text"])
     lengths, spelled = pc.list_value_length(tokens), tokens.flatten().dictionary_encode()
     places = spelled.indices.to_numpy()
     learned = np.repeat(docs["learned"].to_numpy(zero_copy_only=False), lengths)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlemill.llm import queries, routing, trigrams
+from candlemill.llm import language_model, queries, routing, trigrams
 from candlemill.llm.batches import pack, unpack
 from candlemill.llm.elias_fano import EliasFano, Trie
 from candlemill.llm.language_model import TrigramModel, fit_and_score
@@ -139,3 +139,10 @@ def test_the_model_beats_the_unigram_on_held_out_documents(spark, data_dir):
     for row in unseen + rows[:50]:
         plain.assert_scored(row, texts[row.doc_id])
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
+
+
+def test_a_block_is_worked_through_in_portions_of_whole_documents(monkeypatch):
+    monkeypatch.setattr(language_model, "_TOKENS_AT_ONCE", 3)
+    block = {"tokens": pack(np.arange(9)), "lengths": [2, 1, 5, 1]}
+    portions = [(t.tolist(), places.tolist()) for t, places in language_model._portions(block)]
+    assert portions == [([0, 1, 2], [0, 0, 1]), ([3, 4, 5, 6, 7], [2] * 5), ([8], [3])]
