@@ -27,6 +27,7 @@ _CONTAINERS = _names(
     " nav section table tbody td tfoot th thead tr"
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6 summary")
 # Start tags that end an open sibling, with the siblings that they end.
 _ENDS = {tag: kin for kin in (("li",), ("dd", "dt"), ("td", "th")) for tag in kin}
 _ENDS["tr"] = ("td", "th", "tr")
@@ -78,6 +79,7 @@ class Line(NamedTuple):
     n_links: int
     link_chars: int
     is_title: bool
+    is_heading: bool
     container: "Element"
 
 
@@ -197,7 +199,8 @@ class _LineReader(HTMLParser):
         self._pieces.clear()
         if text:
             counts = self._n_tags, self._n_links, min(self._link_chars, len(text))
-            self.lines.append(Line(text, *counts, self._open["h1"] > 0, self._container))
+            roles = self._open["h1"] > 0, self._blocks[-1].tag in _HEADINGS
+            self.lines.append(Line(text, *counts, *roles, self._container))
             self._n_tags = self._n_links = self._link_chars = 0
 
 

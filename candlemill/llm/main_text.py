@@ -7,6 +7,7 @@ and these are taken whole, so that headings and short paragraphs inside an artic
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ SMOOTHING_LINES = 1.0
 _MENU_LINK_SHARE = 0.7
 # A container of the same kind as the densest is a further section if it has this share of its text.
 _SECTION_SHARE = 0.1
+# Less text than this is a label, such as a name or "Imprint", which smoothing alone may make dense.
+_LABEL_CHARS = 60
 # A form around more lines than this, and around all, is a framework's wrapper of the page.
 _FORM_LINES = 5
 # A captioned box holds at most this share of the page's prose; a larger one is the article going on.
@@ -61,7 +64,8 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
         return ""
     ratios = smoothed(np.where(eligible, prose, 0) / np.maximum(n_tags, 1), smoothing)
     candidates = eligible & (prose > 0)
-    threshold = min(two_cluster_threshold(ratios), ratios[candidates].max())
+    # Empty margins give a page without chrome a sparse cluster, so its prose isn't split in two.
+    threshold = min(two_cluster_threshold(np.pad(ratios, 1)), ratios[candidates].max())
     dense = np.where(candidates & (ratios >= threshold), prose, 0)
     kept = eligible & _content_region(page, dense, eligible & (is_title > 0), in_menu)
     return "\n".join(line.text for line, keep in zip(page.lines, kept) if keep)
@@ -140,7 +144,8 @@ def _content_region(
     """The lines that the containers with most ``dense`` text span, and their title.
 
     Dense lines vote for their containers by length, and containers with a title go first. The
-    region runs over the winner and its rivals of the same shape, which are further sections.
+    region runs over the winner and its rivals of the same shape, which are further sections. A
+    title only anchors the region, which goes on from there over the dense containers that follow.
     """
     homes = _homes(page)
     votes: Counter[Element] = Counter()
@@ -155,7 +160,7 @@ def _content_region(
     alike = [element for element in rivals if element.shape == best.shape]
     first, last = min(e.first for e in alike), max(e.last for e in alike)
 
-    kept = np.zeros(len(page.lines), bool)
+    least = min(enough, _LABEL_CHARS)
     if not titled:
         parent = best.outer or best
         # A parent without a menu is no frame of the page, so its sparse sections belong too.
@@ -163,12 +168,63 @@ def _content_region(
             lines = range(parent.first, parent.last)
             own = [n for n in lines if homes[n] is parent or homes[n].shape == best.shape]
             first, last = min(first, own[0]), max(last, own[-1] + 1)
-        for title in [line for line in titles if line < first][-1:]:
-            kept[title] = not in_menu[title:first].any()
+        for title in [line for line in titles if line <= first][-1:]:
+            has_lead = votes[homes[title]] - dense[title] >= least
+            if has_lead or not in_menu[title:first].any():
+                first = title
+    if is_title[first:last].any():
+        last = _article_end(page, best, last, dense, least)
+    kept = np.zeros(len(page.lines), bool)
     kept[first:last] = True
     return kept
 
 
+def _article_end(page: Page, anchor: Element, last: int, dense: np.ndarray, least: float) -> int:
+    """Where an article that has reached the line ``last`` ends: after its last further section.
+
+    That is a block with at ``least`` so much dense text, unless it is a thread of comments, or one
+    of any density that opens with a heading in a container like those of the article.
+    """
+    shapes = {anchor.shape}
+    for block, lines in _following_blocks(page, anchor, last):
+        opening = page.lines[lines[0]]
+        holders = {page.lines[n].container for n in lines if dense[n]}
+        is_dense = dense[lines].sum() >= least and not _is_thread(page, holders)
+        if is_dense or opening.is_heading and block.shape in shapes:
+            shapes.add(block.shape)
+            last = lines[-1] + 1
+    return last
+
+
+def _following_blocks(
+    page: Page, anchor: Element, start: int
+) -> Iterator[tuple[Element, list[int]]]:
+    """The lines from ``start`` on, by the sibling of ``anchor`` or of its wrappers that holds them.
+
+    Loose lines come with their wrapper. Nothing follows the end of an ``article`` or ``main``.
+    """
+    path = [anchor]
+    while path[-1].outer:
+        path.append(path[-1].outer)
+    end = next(e.last for e in path if e.tag in ("article", "main", ""))
+    wrappers, blocks = {None, *path}, {}
+    for element in page.elements:
+        blocks[element] = element if element.outer in wrappers else blocks[element.outer]
+    for block, lines in groupby(range(start, end), lambda n: blocks[page.lines[n].container]):
+        yield block, list(lines)
+
+
+def _is_thread(page: Page, holders: set[Element]) -> bool:
+    """Whether the ``holders`` of a block's dense text are like entries, each under a byline."""
+    if len(holders) < 2 or len({e.shape for e in holders}) > 1:
+        return False
+    openings = ((e.tag, page.lines[e.first]) for e in holders)
+    return all(
+        tag in ("div", "article") and not line.is_heading and len(line.text) < _LABEL_CHARS
+        for tag, line in openings
+    )
+
+
 def _homes(page: Page) -> list[Element]:
     """The element that each line votes for: its article if it has one, or its container."""
     articles: dict[Element | None, Element | None] = {None: None}

@@ -53,6 +53,38 @@ def test_the_whole_article_and_nothing_else_is_kept(page):
     assert main_text(f"<title>Tab</title><style>p {{}}</style>{page}") == ARTICLE
 
 
+LEAD, PART = f"<h1>A title</h1><p>{FIRST}</p>", f"<h2>Part</h2><p>{SECOND}</p>"
+SPREAD = {
+    "sections": f"<main><section>{LEAD}</section><section>{PART}</section></main>",
+    "many sections": f"<section>{LEAD}</section>" + f"<section>{PART}</section>" * 30,
+    "lead and body": f"<div class=a>{LEAD}</div><div class=b><p>{SECOND}<p>End.</div>",
+    "short lead": f"<div class=a><h1>A title</h1><p>{ASIDE}</div><div class=b>{PART * 9}</div>",
+    "lead apart": f"<div><h1>A title</h1></div><div class=a>{ASIDE}</div><div class=b>{PART}</div>",
+    "wrapped lead": f"<div><div>{LEAD}</div><p>Today</div><div class=b>{PART}</div>",
+    "wrapped sections": f"<div>{LEAD}</div><div class=b>{f'<div>{PART}</div>' * 3}</div>",
+    "wrapped paragraphs": f"<div>{LEAD}</div><div class=b>{f'<div>{SECOND}</div>' * 3}</div>",
+    "loose body": f"<div>{LEAD}</div><p>{SECOND}<p>End.",
+    "sparse middle": f"<div>{LEAD}</div><div class=a>{LIST}</div><div class=b>{PART}</div>",
+    "sparse end": f"<section>{LEAD}</section><section><h2>Part</h2>{LIST}</section>",
+    "small end": f"<div>{LEAD}{f'<p>{FIRST}' * 20}</div><div class=b><p>{SECOND}</div>",
+}
+
+
+@pytest.mark.parametrize("chrome", ["", f"<nav>{LINKS}</nav>"], ids=["alone", "between menus"])
+@pytest.mark.parametrize("page", SPREAD.values(), ids=list(SPREAD))
+def test_an_article_in_several_containers_is_kept_whole(page, chrome):
+    blocks = filter(None, re.split("<[^>]*>", page))
+    assert main_text(f"{chrome}{page}{chrome}") == "\n".join(blocks)
+
+
+def test_an_article_goes_on_past_chrome_and_ends_before_comments():
+    page = (
+        f"<div class=a>{LEAD}</div><div><ul>{LINKS}</ul></div><div class=ad>{ASIDE}</div>"
+        f"<div class=b>{PART}</div><div class=c>{COMMENT * 3}</div><div class=d>Imprint</div>"
+    )
+    assert main_text(page) == f"A title\n{FIRST}\nPart\n{SECOND}"
+
+
 INSERTS = {
     "comment property": f"<div itemprop=comment><p>{ASIDE}</div>",
     "comment type": f"<div itemscope itemtype='https://schema.org/Comment'><p>{ASIDE}</div>",
