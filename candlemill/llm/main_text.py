@@ -21,7 +21,7 @@ SMOOTHING_LINES = 1.0
 _MENU_LINK_SHARE = 0.7
 # A container of the same kind as the densest is a further section if it has this share of its text.
 _SECTION_SHARE = 0.1
-# Less text than this is a label, such as a name or "Imprint", which smoothing alone may make dense.
+# Less text than this is a label, such as a name or "Imprint", that smoothing may make dense.
 _LABEL_CHARS = 60
 # A form around more lines than this, and around all, is a framework's wrapper of the page.
 _FORM_LINES = 5
@@ -113,7 +113,7 @@ def _outside_chrome(page: Page, prose: np.ndarray, is_title: np.ndarray) -> np.n
 
     outside = ~_covered(page, (e for e in page.elements if e.is_chrome and not is_misleading(e)))
     outside &= ~_captioned_chrome(page, prose_before, titles_before)
-    titled = outside & in_declared & (is_title > 0)
+    titled = outside & _covered(page, (e for e in declared if e.tag == "main")) & (is_title > 0)
     return outside & in_declared if titled.any() else outside
 
 
@@ -146,15 +146,19 @@ def _content_region(
     Dense lines vote for their containers by length, and containers with a title go first. The
     region runs over the winner and its rivals of the same shape, which are further sections. A
     title only anchors the region, which goes on from there over the dense containers that follow.
+
+    An ``article`` goes first only among titled containers with enough votes. Without these it is a
+    stub: its lines are kept, but the body is looked for outside it.
     """
     homes = _homes(page)
     votes: Counter[Element] = Counter()
     for line in np.flatnonzero(dense).tolist():
         votes[homes[line]] += dense[line]
     titles, enough = np.flatnonzero(is_title).tolist(), _SECTION_SHARE * max(votes.values())
-    titled = [homes[line] for line in titles if homes[line].tag == "article"] or [
-        homes[line] for line in titles if votes[homes[line]] - dense[line] >= enough
-    ]
+    voted = [homes[line] for line in titles if votes[homes[line]] - dense[line] >= enough]
+    articles = [element for element in voted if element.tag == "article"]
+    stubs = [] if articles else [homes[line] for line in titles if homes[line].tag == "article"]
+    titled = articles or voted or stubs
     rivals = titled or [element for element in votes if votes[element] >= enough]
     best = max(rivals, key=votes.__getitem__)
     alike = [element for element in rivals if element.shape == best.shape]
@@ -173,20 +177,21 @@ def _content_region(
             if has_lead or not in_menu[title:first].any():
                 first = title
     if is_title[first:last].any():
-        last = _article_end(page, best, last, dense, least)
-    kept = np.zeros(len(page.lines), bool)
+        bounds = (e for e in _path(best) if e.tag in ("article", "main", "") and e not in stubs)
+        last = _article_end(page, best, range(last, next(bounds).last), dense, least)
+    kept = _covered(page, stubs)
     kept[first:last] = True
     return kept
 
 
-def _article_end(page: Page, anchor: Element, last: int, dense: np.ndarray, least: float) -> int:
-    """Where an article that has reached the line ``last`` ends: after its last further section.
+def _article_end(page: Page, anchor: Element, rest: range, dense: np.ndarray, least: float) -> int:
+    """Where an article ends within the ``rest`` of the lines: after its last further section.
 
     That is a block with at ``least`` so much dense text, unless it is a thread of comments, or one
     of any density that opens with a heading in a container like those of the article.
     """
-    shapes = {anchor.shape}
-    for block, lines in _following_blocks(page, anchor, last):
+    shapes, last = {anchor.shape}, rest.start
+    for block, lines in _following_blocks(page, anchor, rest):
         opening = page.lines[lines[0]]
         holders = {page.lines[n].container for n in lines if dense[n]}
         is_dense = dense[lines].sum() >= least and not _is_thread(page, holders)
@@ -197,23 +202,26 @@ def _article_end(page: Page, anchor: Element, last: int, dense: np.ndarray, leas
 
 
 def _following_blocks(
-    page: Page, anchor: Element, start: int
+    page: Page, anchor: Element, rest: range
 ) -> Iterator[tuple[Element, list[int]]]:
-    """The lines from ``start`` on, by the sibling of ``anchor`` or of its wrappers that holds them.
+    """The ``rest`` of the lines, by the sibling of ``anchor`` or of its wrappers that holds them.
 
-    Loose lines come with their wrapper. Nothing follows the end of an ``article`` or ``main``.
+    Loose lines come with their wrapper.
     """
-    path = [anchor]
-    while path[-1].outer:
-        path.append(path[-1].outer)
-    end = next(e.last for e in path if e.tag in ("article", "main", ""))
-    wrappers, blocks = {None, *path}, {}
+    wrappers, blocks = {None, *_path(anchor)}, {}
     for element in page.elements:
         blocks[element] = element if element.outer in wrappers else blocks[element.outer]
-    for block, lines in groupby(range(start, end), lambda n: blocks[page.lines[n].container]):
+    for block, lines in groupby(rest, lambda n: blocks[page.lines[n].container]):
         yield block, list(lines)
 
 
+def _path(element: Element | None) -> Iterator[Element]:
+    """An element and the containers around it, from the inside out."""
+    while element:
+        yield element
+        element = element.outer
+
+
 def _is_thread(page: Page, holders: set[Element]) -> bool:
     """Whether the ``holders`` of a block's dense text are like entries, each under a byline."""
     if len(holders) < 2 or len({e.shape for e in holders}) > 1:

@@ -85,6 +85,27 @@ def test_an_article_goes_on_past_chrome_and_ends_before_comments():
     assert main_text(page) == f"A title\n{FIRST}\nPart\n{SECOND}"
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+def test_ratios_find_the_body_outside_an_article_that_holds_only_the_title(wrapper):
+    page = f"<article><h1>A title</h1><p>Today</article><div>{PART}</div><div>{COMMENT * 3}</div>"
+    assert main_text(f"<{wrapper}>{page}</{wrapper}>") == f"A title\nToday\nPart\n{SECOND}"
+
+
+def test_a_dense_division_outvotes_a_titled_article_without_text():
+    page = f"<div>{BODY}</div><article><h1>Next</h1></article>"
+    assert main_text(page) == f"{ARTICLE}\nNext"
+
+
+def test_an_article_goes_first_among_dense_containers():
+    other = f"<div><h1>Site</h1><p>{FIRST}</div>"
+    assert main_text(f"{other}<article>{BODY}</article>{other}") == ARTICLE
+
+
+def test_a_short_article_survives_a_long_notice_above_it():
+    page = f"<div><p>{FIRST}</div><article><h1>A title</h1>{LIST}</article>"
+    assert main_text(page) == "A title\none\ntwo"
+
+
 INSERTS = {
     "comment property": f"<div itemprop=comment><p>{ASIDE}</div>",
     "comment type": f"<div itemscope itemtype='https://schema.org/Comment'><p>{ASIDE}</div>",
