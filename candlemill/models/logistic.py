@@ -34,7 +34,7 @@ _SUMS = pa.schema([*_KEY_FIELDS, ("sums", _VECTOR)])
 _STATE = pa.schema(
     [
         *_KEY_FIELDS,
-        *((name, pa.int64()) for name in ("n_shards", "n_rows", "n_positive")),
+        *((name, pa.int64()) for name in ("n_shards", "n_rows", "n_positive", "n_steps")),
         *((name, pa.float64()) for name in ("c", "objective", "promised", "step")),
         *((name, _VECTOR) for name in ("centre", "weights", "direction")),
         *((name, pa.bool_()) for name in ("l1", "done")),
@@ -53,8 +53,9 @@ def fit_folds(
     """Per pair, fold and candidate: ``n_train``, ``has_both_classes`` and the fitted weights.
 
     With one class the ``coefficients`` are 0 and the ``intercept`` infinite, so it is predicted.
-    A fit that reaches ``max_iter`` steps is kept and marked as not ``converged``. Without such a
-    limit, a fit that doesn't converge fails the job.
+    ``max_iter`` limits the ``n_steps`` of a fit. It then starts from zero and takes every step on
+    all its rows, so the limit means the same for any number of shards, and a fit that reaches it is
+    kept and marked as not ``converged``. Without a limit, one that doesn't converge fails the job.
     """
     if max_iter is not None and max_iter < 1:
         raise ValueError(f"the iteration limit must be positive, not {max_iter}")
@@ -67,7 +68,7 @@ def fit_folds(
     )
 
     def start(first_shard: pa.Table) -> pa.Table:
-        return _start(first_shard, candidates, inputs, n_steps)
+        return _start(first_shard, candidates, inputs, n_steps, warm=max_iter is None)
 
     # Solving costs far more than the rows' size suggests, so Spark mustn't coalesce these tasks.
     cores = split_rows.sparkSession.sparkContext.defaultParallelism
@@ -150,21 +151,21 @@ class LogisticModels:
 
 
 def _start(
-    shard: pa.Table, candidates: Sequence[Logistic], inputs: Sequence[str], n_steps: int
+    shard: pa.Table, candidates: Sequence[Logistic], inputs: Sequence[str], n_steps: int, warm: bool
 ) -> pa.Table:
-    """Solve a fold's models on one shard of its rows, weighted to stand for all of them."""
+    """Solve a fold's models on its only shard or, if ``warm``, on one that stands for all."""
     (key,) = shard.select(["symbol", "fold", "n_shards"]).slice(0, 1).to_pylist()
     *_, x, y = Examples.of(shard, inputs)
     centre, zeros, models = x.mean(axis=0), np.zeros(len(inputs) + 1), []
+    if key["n_shards"] > 1:
+        n_steps = n_steps // 2 if warm else 0
     for number, candidate in enumerate(candidates):
         l1 = candidate.penalty == "l1"
         descent = Descent.starting_at(candidate.c * key["n_shards"], l1, centre, zeros)
-        for _ in range(n_steps):
+        while not descent.done and descent.n_steps < n_steps:
             descent.advance(loss_sums(x, y, centre, descent.trial))
-            if descent.done:
-                break
         if key["n_shards"] > 1:
-            descent = Descent.starting_at(candidate.c, l1, centre, descent.weights)
+            descent = Descent.starting_at(candidate.c, l1, centre, descent.weights, descent.n_steps)
         models.append(asdict(descent) | key | {"candidate": number})
     return pa.Table.from_pylist(models, _STATE)
 
@@ -172,8 +173,8 @@ def _start(
 def _descend(
     models: DataFrame, shards: DataFrame, inputs: Sequence[str], n_steps: int
 ) -> DataFrame:
-    """Take up to ``n_steps`` Newton steps over all shards, for the models that have several."""
-    unfinished = "n_shards > 1 and not done"
+    """Take Newton steps over all shards, until each model is done or has taken ``n_steps``."""
+    unfinished = f"not done and n_steps < {n_steps}"
 
     def shard_sums(shard: pa.Table, open_models: pa.Table) -> pa.Table:
         examples, parts = Examples.of(shard, inputs), []
@@ -182,9 +183,7 @@ def _descend(
             parts.append(model | {"sums": loss_sums(x, y, model["centre"], _descent(model).trial)})
         return pa.Table.from_pylist(parts, _SUMS)
 
-    for _ in range(n_steps):
-        if models.where(unfinished).isEmpty():
-            break
+    while not models.where(unfinished).isEmpty():
         copies = models.where(unfinished).withColumn(
             "shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
         )
@@ -231,6 +230,7 @@ def _coefficients(models: DataFrame, n_inputs: int) -> DataFrame:
         F.col("n_rows").alias("n_train"),
         (~no_positive & ~no_negative).alias("has_both_classes"),
         (F.col("done") | no_positive | no_negative).alias("converged"),
+        "n_steps",
         F.slice("weights", 1, n_inputs).alias("coefficients"),
         intercept.alias("intercept"),
     )

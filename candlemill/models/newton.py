@@ -29,7 +29,10 @@ def loss_sums(x: np.ndarray, y: np.ndarray, centre: np.ndarray, weights: np.ndar
 
 @dataclass
 class Descent:
-    """One model's progress. Feed it the :func:`loss_sums` at ``trial`` until it is ``done``."""
+    """One model's progress. Feed it the :func:`loss_sums` at ``trial`` until it is ``done``.
+
+    ``n_steps`` counts the moves made; looking at the start or at a rejected point is none.
+    """
 
     c: float
     l1: bool
@@ -41,11 +44,14 @@ class Descent:
     step: float = 1.0
     n_rows: int = 0
     n_positive: int = 0
+    n_steps: int = 0
     done: bool = False
 
     @classmethod
-    def starting_at(cls, c: float, l1: bool, centre: np.ndarray, weights: np.ndarray) -> "Descent":
-        return cls(c, l1, centre, weights, np.zeros(len(weights)))
+    def starting_at(
+        cls, c: float, l1: bool, centre: np.ndarray, weights: np.ndarray, n_steps: int = 0
+    ) -> "Descent":
+        return cls(c, l1, centre, weights, np.zeros(len(weights)), n_steps=n_steps)
 
     @property
     def trial(self) -> np.ndarray:
@@ -71,6 +77,7 @@ class Descent:
             target = _lasso(hessian, gradient, trial, penalised)
         else:
             target = trial - _solve(hessian + np.diag(penalised), gradient + penalised * trial)
+        self.n_steps += int(np.isfinite(self.objective))
         self.weights, self.objective = trial, objective
         self.direction, self.step = target - trial, 1.0
         self.promised = self._penalty(trial) - self._penalty(target) - gradient @ self.direction
