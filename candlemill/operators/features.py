@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +129,32 @@ def feature_matrix(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) ->
     )
 
 
+def inputs_except(features: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """A feature table's columns, less its keys, what reveals the label, and ``exclude``."""
+    if unknown := [name for name in exclude if name not in features.columns]:
+        raise ValueError(f"can't exclude unknown columns: {', '.join(unknown)}")
+    left_out = {*BAR_KEYS, *LABEL_SOURCES.values(), "label", *exclude}
+    if inputs := [name for name in features.columns if name not in left_out]:
+        return inputs
+    raise ValueError("no inputs are left")
+
+
+def feature_vectors(features: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """The :func:`inputs_except` as ``features``, the vector that ``pyspark.ml`` learns from.
+
+    The column carries the inputs' names, which :func:`vector_names` reads.
+    """
+    assembler = VectorAssembler(inputCols=inputs_except(features, exclude), outputCol="features")
+    return assembler.transform(features).select(*BAR_KEYS, "features", "label")
+
+
+def vector_names(rows: DataFrame, column: str = "features") -> list[str]:
+    """The names that a vector column carries for its entries."""
+    kinds = rows.schema[column].metadata["ml_attr"]["attrs"].values()
+    places = {entry["idx"]: entry["name"] for entries in kinds for entry in entries}
+    return [places[index] for index in sorted(places)]
+
+
 def feature_quantiles(
     features: DataFrame, percentiles: Sequence[int], rank_error: float
 ) -> DataFrame:
@@ -138,11 +165,15 @@ def feature_quantiles(
 
 
 def lagged_features(
-    bars: DataFrame, lags: int = 3, commission_tol: float = COMMISSION_TOLERANCE
+    bars: DataFrame,
+    lags: int = 3,
+    commission_tol: float = COMMISSION_TOLERANCE,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Labelled rows whose ``features`` hold their own ten, then those of ``lags`` earlier bars.
 
     Lags are taken before trimming, so they never skip a bar; rows with a missing value go.
+    ``kept`` names further columns of the labelled rows to pass on.
     """
     unscaled = unscaled_features(bars)
     labelled = scale_and_label(unscaled, training_scaler(unscaled), commission_tol)
@@ -150,11 +181,11 @@ def lagged_features(
     complete = F.expr(" and ".join(f"{name} is not null" for name in FEATURES))
     own = F.when(complete, F.array(*FEATURES)).alias("own")
     features = F.concat("own", *(previous("own", rows_back) for rows_back in range(1, lags + 1)))
-    widened = labelled.select(*BAR_KEYS, own, "forward_return", "label").transform(
+    widened = labelled.select(*BAR_KEYS, own, "forward_return", "label", *kept).transform(
         Calculation(("own",), {"features": features}, lags=lags)
     )
     return widened.dropna(subset=["features", "forward_return"]).select(
-        *BAR_KEYS, "features", "forward_return", "label"
+        *BAR_KEYS, "features", "forward_return", "label", *kept
     )
 
 

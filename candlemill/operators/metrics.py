@@ -4,7 +4,7 @@ A row with a null score is no example, but its group is still reported.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ DECISION_THRESHOLD = 0.5
 TIE = 1e-12
 _LEAST_PROBABILITY = 1e-15
 
+# Gives each group of predictions a row with a ``score``, the higher the better, and any details.
+Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def clean_predictions(log: DataFrame) -> DataFrame:
     """A validation log with each example once, and unusable scores and labels made null scores."""
@@ -104,13 +107,23 @@ def macro_f1(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     That is the plain mean of the F1 of each class that occurs among the labels or predictions.
     """
-    predicted, label = predicted_class("score"), F.col("label")
-    cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
-    counts = (
-        F.count_if((predicted == said) & (label == truth)).alias(name)
-        for name, (said, truth) in cells.items()
-    )
-    return scored.groupBy(*by).agg(*counts).withColumn("macro_f1", _macro_f1())
+    return _confusion(scored, by, predicted_class("score")).withColumn("macro_f1", _macro_f1())
+
+
+def matthews_correlation(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the confusion counts, and as ``score`` how ``prediction`` and label correlate.
+
+    That is 0 if either is constant.
+    """
+    tp, fp, fn, tn = (F.col(name).cast("double") for name in ("tp", "fp", "fn", "tn"))
+    spread = F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
+    correlation = F.zeroifnull(F.try_divide(tp * tn - fp * fn, spread))
+    return _confusion(predicted, by, F.col("prediction")).withColumn("score", correlation)
+
+
+def scoring_by(metric: Scorer, column: str) -> Scorer:
+    """A metric such as :func:`roc_auc` as a scorer, with its ``column`` as the score."""
+    return lambda predicted, by: metric(predicted, by).withColumnRenamed(column, "score")
 
 
 def by_fold(value: str, n_folds: int = N_FOLDS) -> Column:
@@ -137,10 +150,16 @@ def cv_summary(
     )
 
 
-def mark_best(summary: DataFrame, by: Sequence[str], order: str = "candidate") -> DataFrame:
-    """Add ``is_best`` for each group's highest ``mean_score``; ties go to the lowest ``order``."""
+def mark_best(
+    summary: DataFrame,
+    by: Sequence[str],
+    order: str = "candidate",
+    merit: str = "mean_score",
+    tie: float = TIE,
+) -> DataFrame:
+    """Add ``is_best`` for each group's highest ``merit``; within ``tie``, the lowest ``order``."""
     group = Window.partitionBy(*by)
-    leading = F.col("mean_score") >= F.max("mean_score").over(group) - TIE
+    leading = F.col(merit) >= F.max(merit).over(group) - tie
     contenders = summary.withColumn("_contender", F.when(leading, F.col(order)))
     is_best = F.col(order).eqNullSafe(F.min("_contender").over(group))
     return contenders.select(*summary.columns, is_best.alias("is_best"))
@@ -155,6 +174,15 @@ def best_candidate(fold_f1: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return winners.select(*CANDIDATE_KEYS, F.col("mean_score").alias("mean_f1"), "n_eligible")
 
 
+def _confusion(rows: DataFrame, by: Sequence[str], predicted: Column) -> DataFrame:
+    cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
+    counts = (
+        F.count_if((predicted == said) & (F.col("label") == truth)).alias(name)
+        for name, (said, truth) in cells.items()
+    )
+    return rows.groupBy(*by).agg(*counts)
+
+
 def _fold_values(value: str, n_folds: int) -> list[Column]:
     return [F.expr(f"max(if(fold = {fold}, {value}, null))") for fold in range(n_folds)]
 

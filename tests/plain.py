@@ -118,6 +118,86 @@ def logistic_minimum(x, y, candidate):
     return value(point, 1e-30)
 
 
+def quantile_bins(train, rows):
+    """The bin of every value of ``rows``, among 64 that hold equal shares of ``train``."""
+    edges = np.quantile(train.astype(np.float32), np.arange(1, 64) / 64, axis=0, method="lower")
+    return (rows.astype(np.float32)[:, None, :] > edges).sum(axis=1)
+
+
+def tree_values(bins, sums, depth, ridge, least, inputs_at, place=1):
+    """Every row's value in the tree that tries all cuts of ``inputs_at(place)`` at each node.
+
+    ``sums`` holds each row's target, weight and size; rows that are only scored have zeros.
+    """
+
+    def worth(rows):
+        target, weight, _ = sums[rows].sum(axis=0)
+        return target**2 / (weight + ridge)
+
+    best, best_left = worth(slice(None)) * (1 + 1e-9), None
+    for column in sorted(inputs_at(place)) if depth else ():
+        for cut in np.unique(bins[sums[:, 2] > 0, column]):
+            left = bins[:, column] <= cut
+            if min(sums[left, 2].sum(), sums[~left, 2].sum()) >= least:
+                if worth(left) + worth(~left) > best:
+                    best, best_left = worth(left) + worth(~left), left
+    values = np.full(len(bins), sums[:, 0].sum() / (sums[:, 1].sum() + ridge))
+    for side, rows in enumerate(() if best_left is None else (best_left, ~best_left)):
+        below = depth - 1, ridge, least, inputs_at, 2 * place + side
+        values[rows] = tree_values(bins[rows], sums[rows], *below)
+    return values
+
+
+def boosted_probabilities(bins, y, is_train, candidate):
+    """Every row's probability after each round, with gradients counted in steps of 2**-20."""
+    unit, share, after = 2**20, y[is_train].mean(), []
+    margin, inputs = np.full(len(y), np.log(share / (1 - share))), range(bins.shape[1])
+    for _ in range(candidate.n_estimators):
+        p = sigmoid(margin)
+        curvature = np.floor(p * (1 - p) * unit) + 1
+        sums = np.column_stack([np.rint((y - p) * unit), curvature, curvature]) * is_train[:, None]
+        step = tree_values(bins, sums, candidate.max_depth, unit, unit, lambda _: inputs)
+        margin = margin + candidate.learning_rate * step
+        after.append(sigmoid(margin))
+    return after
+
+
+def gaussian_bayes(x, y, rows):
+    """The class that Gaussian naive Bayes, fitted on ``x`` and ``y``, gives each of ``rows``."""
+
+    def log_joint(own):
+        variance = own.var(axis=0) + 1e-9 * x.var(axis=0).max()
+        misfit = (rows - own.mean(axis=0)) ** 2 / variance + np.log(variance)
+        return np.log(len(own)) - misfit.sum(axis=1) / 2
+
+    return (log_joint(x[y == 1]) > log_joint(x[y == 0])).astype(int)
+
+
+def hinge_objective(x, y, weights, strength):
+    """``weights`` are the coefficients followed by the intercept."""
+    slopes = np.asarray(weights[:-1])
+    loss = np.maximum(0, 1 - (2 * y - 1) * (x @ slopes + weights[-1])).mean()
+    return loss + strength * slopes @ slopes / 2
+
+
+def hinge_minimum(x, y, strength):
+    """The least objective, by repeatedly minimising a quadratic that touches it from above."""
+    signed = np.column_stack([x, np.ones(len(y))]) * (2 * y - 1)[:, None]
+    weights, penalty = np.zeros(signed.shape[1]), np.diag([strength] * x.shape[1] + [0])
+    for _ in range(2_000):
+        inverse = 1 / np.maximum(np.abs(1 - signed @ weights), 1e-8)
+        curvature = (signed.T * inverse) @ signed + 2 * len(y) * penalty
+        weights = np.linalg.solve(curvature, signed.T @ (1 + inverse))
+    return hinge_objective(x, y, weights, strength)
+
+
+def held_rows(signal, entry_level, exit_level):
+    held = [False]
+    for value in signal:
+        held.append(True if value > entry_level else False if value < exit_level else held[-1])
+    return np.array(held[1:])
+
+
 def _sample_deviation(values):
     return np.std(values, ddof=1)
 

@@ -147,7 +147,7 @@ def to_pandas(rows, order=None):
     for name in result.select_dtypes("datetimetz"):
         result[name] = result[name].dt.tz_convert(None)
     if order is None:
-        plain = [n for n in result if not any(isinstance(v, np.ndarray) for v in result[n][:1])]
+        plain = [n for n in result if not _holds_arrays(result[n])]
         order = sorted(plain, key=lambda name: result[name].dtype.kind == "f")
     return result.sort_values(list(order), ignore_index=True)
 
@@ -164,9 +164,14 @@ def assert_same_rows(actual, expected, atol=0.0, rtol=1e-9):
     assert len(actual) == len(expected)
     for name in actual if len(actual) else ():
         got, wanted = actual[name], expected[name]
-        if isinstance(got[0], np.ndarray):
-            got, wanted = np.stack(got), np.stack(wanted)
+        if _holds_arrays(got):
+            assert got.isna().equals(wanted.isna()), name
+            got, wanted = np.stack(got.dropna()), np.stack(wanted.dropna())
         if got.dtype.kind == "f":
             np.testing.assert_allclose(got, wanted.astype(float), rtol, atol, err_msg=name)
         else:
             assert got.tolist() == wanted.tolist(), name
+
+
+def _holds_arrays(column):
+    return any(isinstance(value, np.ndarray) for value in column.dropna()[:1])
