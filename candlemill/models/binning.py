@@ -1,74 +1,142 @@
-"""Training rows as bounded shards of binned inputs, for any number of tree models at once.
+"""Training rows as bounded shards of binned inputs, stored once for any number of tree models.
 
 A model is named by its ``owner``, usually a pair, and its ``fold``.
 """
 
-from collections.abc import Sequence
+import math
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from candlemill.models.examples import input_matrix
-from candlemill.models.growth import Shard
 from candlemill.models.splits import N_BINS
 from candlemill.operators.lookups import Lookup
-from candlemill.sources.folders import materialize
+from candlemill.operators.quantiles import exact_cuts
+from candlemill.sources.folders import LARGE_ROWS, materialize, small_table
 
 MODEL = ["owner", "fold"]
-# The quantiles that bound the bins are taken from about this many of a model's rows, drawn by hash.
-EDGE_SAMPLE_ROWS = 10_000
+_FEWEST_SHARD_ROWS, _MOST_SHARD_ROWS = 256, 65_536
+_MOST_TASK_ROWS = 2**20
 _SUREST = 1e-15
 
 
-def binned_shards(
-    examples: DataFrame, inputs: Sequence[str], shard_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each model's bin ``edges`` and ``prior`` log odds, and its shards of packed ``rows``.
+class Wave(NamedTuple):
+    """Models that grow in the same passes, numbered from 0 as ``model``.
 
-    ``examples`` have a model's keys, a ``row_key`` to draw by, a ``label`` and the inputs.
+    Their ``shards`` are dealt evenly and in order over ``n_tasks`` partitions, so a model spans
+    few.
     """
-    share = F.least(F.greatest(F.avg("label"), F.lit(_SUREST)), F.lit(1 - _SUREST))
-    sizes = Lookup.computed(
-        examples.groupBy(MODEL).agg(
-            F.count("*").alias("n_train"),
-            F.ceil(F.count("*") / shard_rows).alias("n_shards"),
-            F.log(share / (1 - share)).alias("prior"),
-        )
-    )
-    sized = sizes.join(examples, MODEL)
-
-    def quantiles(sample: pa.Table) -> pa.Table:
-        shares = np.arange(1, N_BINS) / N_BINS
-        edges = np.quantile(input_matrix(sample, inputs), shares, axis=0, method="lower").T
-        about = sample.select([*MODEL, "n_shards", "prior"]).slice(0, 1)
-        return about.append_column("edges", pa.array([edges.ravel()], pa.list_(pa.float32())))
 
-    def pack(rows: pa.Table, about: pa.Table) -> pa.Table:
-        bins = to_bins(input_matrix(rows, inputs), about["edges"][0])
-        margin = np.full(len(bins), about["prior"][0].as_py())
-        shard = Shard(bins, np.array(rows["label"], np.int8), np.array(rows["row_key"]), margin)
-        keys = about.select([*MODEL, "shard", "n_shards"])
-        return keys.append_column("rows", pa.array([shard.packed()]))
+    names: DataFrame
+    shards: DataFrame
+    priors: list[float]
+    n_rows: int
+    n_tasks: int
+    most_shards: int
+    width: int
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """The ``models`` with their bin ``edges`` and ``prior`` log odds, and their ``shards``."""
+
+    models: DataFrame
+    shards: DataFrame
+    width: int
+
+    @classmethod
+    def of(
+        cls, examples: DataFrame, inputs: Sequence[str], shard_rows: int | None = None
+    ) -> "BinnedRows":
+        """Bin ``examples``: a model's keys, a ``row_key`` to draw by, a ``label`` and the inputs.
+
+        The edges are exact quantiles of all of a model's rows. By default, shards are small enough
+        to occupy every core and hold about 65,536 rows at most; their size never changes a model.
+        """
+        share = F.least(F.greatest(F.avg("label"), F.lit(_SUREST)), F.lit(1 - _SUREST))
+        about = F.count("*").alias("n_train"), F.log(share / (1 - share)).alias("prior")
+        sizes = materialize(examples.groupBy(MODEL).agg(*about), "model-sizes")
+        n_models, n_rows = sizes.agg(F.count("*"), F.zeroifnull(F.sum("n_train"))).first()
+        even = math.ceil(n_rows / (2 * examples.sparkSession.sparkContext.defaultParallelism))
+        shard_rows = shard_rows or min(max(even, _FEWEST_SHARD_ROWS), _MOST_SHARD_ROWS)
+        sizes = sizes.withColumn("n_shards", F.ceil(F.col("n_train") / shard_rows))
+        models = materialize(sizes.join(_bin_edges(examples, inputs), MODEL), "bin-edges")
+
+        def pack(rows: pa.Table, model: pa.Table) -> pa.Table:
+            bins = to_bins(input_matrix(rows, inputs), model["edges"][0])
+            label, row_keys = np.array(rows["label"], np.int8), np.array(rows["row_key"])
+            packed = pickle.dumps((bins, label, row_keys))
+            return model.select([*MODEL, "shard"]).append_column("rows", pa.array([packed]))
+
+        sized = Lookup(sizes, n_models).join(examples, MODEL)
+        dealt = sized.select(*examples.columns, F.pmod("row_key", "n_shards").alias("shard"))
+        copies = models.withColumn("shard", each_below(F.col("n_shards")))
+        met = dealt.groupBy(*MODEL, "shard").cogroup(copies.groupBy(*MODEL, "shard"))
+        shards = met.applyInArrow(pack, "owner string, fold int, shard long, rows binary")
+        return cls(models, materialize(shards, "binned-shards", **LARGE_ROWS), len(inputs))
+
+    def where(self, condition: Column) -> "BinnedRows":
+        """The models whose ``owner`` and ``fold`` meet the condition."""
+        return BinnedRows(self.models.where(condition), self.shards.where(condition), self.width)
+
+    def waves(self, load: Callable[[int], float]) -> Iterator[Wave]:
+        """All models, in waves with a total ``load`` of 1 at most, by their numbers of rows."""
+        gathered, total = [], 0.0
+        for model in self.models.select(*MODEL, "n_train", "n_shards", "prior").toLocalIterator():
+            if gathered and total + load(model.n_train) > 1:
+                yield self._wave(gathered)
+                gathered, total = [], 0.0
+            gathered.append(model)
+            total += load(model.n_train)
+        if gathered:
+            yield self._wave(gathered)
+
+    def _wave(self, models: Sequence[Row]) -> Wave:
+        spark = self.shards.sparkSession
+        *rows_before, n_rows = np.cumsum([0, *(model.n_train for model in models)]).tolist()
+        n_shards = [model.n_shards for model in models]
+        n_busy = min(spark.sparkContext.defaultParallelism, sum(n_shards))
+        n_tasks = max(n_busy, math.ceil(n_rows / _MOST_TASK_ROWS))
+        listed = [(*model[:4], number, rows_before[number]) for number, model in enumerate(models)]
+        schema = "owner string, fold int, n_train long, n_shards long, model int, rows_before long"
+        names = small_table(spark, listed, schema)
+        middle = F.expr("rows_before + (shard + 0.5d) * n_train / n_shards")
+        shards = (
+            self.shards.join(F.broadcast(names), MODEL)
+            .repartitionById(n_tasks, (middle / n_rows * n_tasks).cast("int"))
+            .select("model", "shard", "rows")
+            .sortWithinPartitions("model", "shard")
+        )
+        names, priors = names.select(*MODEL, "model"), [model.prior for model in models]
+        return Wave(names, shards, priors, n_rows, n_tasks, max(n_shards), self.width)
 
-    sample = sized.where(F.pmod(F.xxhash64("row_key"), "n_train") < EDGE_SAMPLE_ROWS)
-    schema = "owner string, fold int, n_shards long, prior double, edges array<float>"
-    models = materialize(sample.groupBy(MODEL).applyInArrow(quantiles, schema), "bin-edges")
 
-    dealt = sized.withColumn("shard", F.pmod("row_key", "n_shards")).groupBy(*MODEL, "shard")
-    copies = models.withColumn("shard", each_below(F.col("n_shards"))).groupBy(*MODEL, "shard")
-    schema = "owner string, fold int, shard long, n_shards long, rows binary"
-    return models, dealt.cogroup(copies).applyInArrow(pack, schema)
+def unpack_shard(rows: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's bins, with one line per input, and its labels and row keys."""
+    return pickle.loads(rows)
 
 
 def to_bins(x: np.ndarray, edges: pa.ListScalar) -> np.ndarray:
-    """The bin of every value of ``x``, by a model's ``edges``."""
+    """The bin of every value of ``x`` by a model's ``edges``, with one line per input."""
     per_input = edges.values.to_numpy().reshape(x.shape[1], -1)
-    bins = [own.searchsorted(column) for own, column in zip(per_input, x.T)]
-    return np.column_stack(bins).astype(np.int8)
+    return np.array([own.searchsorted(column) for own, column in zip(per_input, x.T)], np.int8)
 
 
 def each_below(n: Column) -> Column:
     """One row for each of 0 to ``n - 1``."""
     return F.explode(F.sequence(F.lit(0), n - 1))
+
+
+def _bin_edges(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Per model: the ``edges`` of all inputs in one array. Missing values count as the highest."""
+    filled = (F.expr(f"coalesce(`{name}`, float('NaN'))") for name in inputs)
+    values = examples.select(*MODEL, F.posexplode(F.array(*filled)).alias("input", "value"))
+    cuts = exact_cuts(values, [*MODEL, "input"], N_BINS)
+    in_order = F.sort_array(F.collect_list(F.struct("input", "cut", "value")))
+    return cuts.groupBy(MODEL).agg(in_order["value"].alias("edges"))

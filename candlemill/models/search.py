@@ -6,21 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import without_noise
-from candlemill.models import logistic, tree_table
+from candlemill.models import logistic
 from candlemill.models.candidates import DEFAULT_SEED, Candidate, Logistic, describe
+from candlemill.models.classifiers import FittedClassifier
 from candlemill.models.logistic import LogisticModels
-from candlemill.models.tree_table import TreeTable
+from candlemill.models.tree_table import TreeFolds, TreeTable
 from candlemill.operators import metrics
 from candlemill.operators.folds import N_FOLDS
-from candlemill.operators.metrics import CANDIDATE_KEYS, FOLD_KEYS
+from candlemill.operators.metrics import FOLD_KEYS
 from candlemill.operators.series import WHOLE
 from candlemill.schemas import MODEL_INPUTS
 from candlemill.sources.folders import read_note, small_table, write_note
 
-Model = LogisticModels | TreeTable
+Model = LogisticModels | TreeTable | FittedClassifier
 
 METRICS = ("macro_f1", "roc_auc")
-_MODEL_KINDS = {kind.__name__: kind for kind in (LogisticModels, TreeTable)}
+_MODEL_KINDS = {kind.__name__: kind for kind in (LogisticModels, TreeTable, FittedClassifier)}
 _IMPORTANCES = "feature string, input_no int, importance double, rank int"
 
 
@@ -32,12 +33,13 @@ def cross_predict(
     inputs: Sequence[str] = MODEL_INPUTS,
     max_iter: int | None = None,
     report: Callable[[DataFrame], object] | None = None,
+    trees: TreeFolds | None = None,
 ) -> DataFrame:
     """The validation log of one family's candidates on the rows of ``time_series_split``.
 
     Every pair, fold and candidate gets a fresh model, which learns only from that pair's earlier
     rows. If those hold one class, it predicts that class. ``report`` is given the logistic fits
-    that reached ``max_iter`` unconverged.
+    that reached ``max_iter`` unconverged. Searches of the same rows may share their ``trees``.
     """
     if len({candidate.family for candidate in candidates}) != 1:
         raise ValueError("give one or more candidates, all of one family")
@@ -47,7 +49,7 @@ def cross_predict(
             report(fitted.where("not converged").select("symbol", "fold", "candidate", "n_train"))
         scores = logistic.score_validation(split_rows, fitted, inputs)
     else:
-        scores = tree_table.cross_predict(split_rows, candidates, n_folds, seed, inputs)
+        scores = (trees or TreeFolds(split_rows, n_folds, seed, inputs)).cross_predict(candidates)
     named = scores.withColumn("family", F.lit(candidates[0].family))
     return named.select("sample_id", *FOLD_KEYS, "label", "score")
 
@@ -69,12 +71,17 @@ def score_folds(predictions: DataFrame, folds: DataFrame, metric: str = "macro_f
     scores = measured.join(folds, ["symbol", "fold"]).select(
         *FOLD_KEYS, "n_train", "n_valid", "n_valid_positive", score.alias("score")
     )
-    all_folds = Window.partitionBy(*CANDIDATE_KEYS).orderBy("fold").rowsBetween(*WHOLE)
+    return rank_candidates(scores, ["symbol", "family"])
+
+
+def rank_candidates(fold_scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each candidate's ``mean_score``, null if any ``score`` is, and ``is_best`` per group."""
+    all_folds = Window.partitionBy(*by, "candidate").orderBy("fold").rowsBetween(*WHOLE)
     all_defined = F.every(F.col("score").isNotNull()).over(all_folds)
-    averaged = scores.repartition("symbol", "family").withColumn(
+    averaged = fold_scores.repartition(*by).withColumn(
         "mean_score", F.when(all_defined, without_noise(F.avg("score").over(all_folds)))
     )
-    return metrics.mark_best(averaged, ["symbol", "family"])
+    return metrics.mark_best(averaged, by)
 
 
 def settings_text(candidates: Sequence[Candidate]) -> Column:
@@ -88,11 +95,12 @@ def refit(
     seed: int = DEFAULT_SEED,
     inputs: Sequence[str] = MODEL_INPUTS,
     max_iter: int | None = None,
+    trees: TreeFolds | None = None,
 ) -> Model | None:
     """A searched candidate's model of all of one pair's rows; None if trees have one class."""
     if isinstance(candidate, Logistic):
         return LogisticModels.fit(rows, [candidate], inputs, max_iter)
-    return TreeTable.fit(rows, candidate, seed, inputs)
+    return trees.refit(candidate) if trees else TreeTable.fit(rows, candidate, seed, inputs)
 
 
 def save_model(spark: SparkSession, model: Model | None, output: str) -> None:

@@ -7,6 +7,7 @@ and its worth ``target**2 / (weight + ridge)``, which gives both the Gini gain o
 2001) and the second-order gain of boosting (Chen and Guestrin, 2016).
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,21 +18,32 @@ N_BINS = 64
 # A node's key is its tree's number above these bits, and 1, 2n or 2n + 1 for root and children.
 TREE_SHIFT = 32
 PLACE_MASK = (1 << TREE_SHIFT) - 1
-
-SPLIT_FIELDS = [
-    ("key", pa.list_(pa.int64())),
-    ("input", pa.list_(pa.int16())),
-    ("bin", pa.list_(pa.int8())),
-    *((name, pa.list_(pa.float64())) for name in ("gain", "values")),
-    ("sizes", pa.list_(pa.int64())),
-]
+# No more tallies of the same nodes than this meet in one place; more are added up in steps.
+FAN_IN = 16
+
+SPLIT_TYPES = {
+    "key": pa.int64(),
+    "input": pa.int16(),
+    "bin": pa.int8(),
+    "gain": pa.float64(),
+    "values": pa.float64(),
+    "sizes": pa.int64(),
+}
+SPLIT_ROWS = pa.schema(
+    {"model": pa.int32(), "part": pa.int32()}
+    | {name: pa.list_(kind) for name, kind in SPLIT_TYPES.items()}
+)
+
+# The cells that occur, in ascending order, and a line of their sums per amount.
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 class Splits(NamedTuple):
     """Nodes that send a row left if its ``input`` lies in ``bin`` or below.
 
-    ``values`` and ``sizes`` hold two entries per node, for left and right; a side that can't be
-    split further has size 0. A node with nothing to ``gain`` sends all rows left, to its own value.
+    ``values`` and ``sizes`` hold two entries per node, its left and right *side*; a side that can't
+    be split further has size 0. A node with nothing to ``gain`` sends all rows left, to its own
+    value.
     """
 
     key: np.ndarray
@@ -42,47 +54,99 @@ class Splits(NamedTuple):
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table | pa.RecordBatch) -> "Splits":
-        """The nodes in all rows of a table of ``SPLIT_FIELDS``, by key."""
-        splits = cls(*(np.asarray(pc.list_flatten(table[name])) for name in cls._fields))
-        order = np.argsort(splits.key)
-        sides = (2 * order[:, None] + (0, 1)).ravel()
-        *per_node, values, sizes = splits
-        return cls(*(column[order] for column in per_node), values[sides], sizes[sides])
+    def of(cls, table: pa.Table) -> "Splits":
+        """The nodes in all rows of a table like ``SPLIT_ROWS``, by key."""
+        return cls.joined([[np.asarray(pc.list_flatten(table[name])) for name in cls._fields]])
+
+    @classmethod
+    def joined(cls, levels: Iterable[Sequence[np.ndarray]]) -> "Splits":
+        """The nodes of all ``levels``, by key."""
+        none = [np.empty(0, np.int64)] * len(cls._fields)
+        splits = cls(*map(np.concatenate, zip(none, *levels)))
+        return splits.take(np.argsort(splits.key))
+
+    def take(self, nodes: np.ndarray | slice) -> "Splits":
+        *per_node, values, sizes = self
+        per_side = (column.reshape(-1, 2)[nodes].ravel() for column in (values, sizes))
+        return self._make([*(column[nodes] for column in per_node), *per_side])
 
     def children(self) -> np.ndarray:
-        """The keys of each node's left and right child."""
+        """The key of the node that each side is, or would be if it were split."""
         return ((self.key + (self.key & PLACE_MASK))[:, None] + (0, 1)).ravel()
 
-    def sides(self, nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The entry of ``values`` and ``sizes`` that each of ``rows`` goes to from its node."""
-        own = bins.take(rows * bins.shape[1] + self.input[nodes])
-        return 2 * nodes + (own > self.bin[nodes])
-
-
-def add_up(cells: np.ndarray, amounts: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that occur, and their sums. Entry ``i`` adds its ``amounts`` to ``cells[i]``."""
-    per_row, cells = cells.shape[1], cells.ravel()
-    if n_cells <= 8 * len(cells):
-        spread = (np.repeat(amount.astype(float), per_row) for amount in amounts)
-        sums = [np.bincount(cells, amount, n_cells) for amount in spread]
-        used = np.flatnonzero(sums[1] > 0)
-        return used, np.array([column[used] for column in sums], np.int64)
-    # Sorting one integer that packs cell and place is several times faster than an argsort.
-    bits = len(cells).bit_length()
-    packed = np.sort(cells << bits | np.arange(len(cells)) // per_row)
-    cells, rows = packed >> bits, packed & (1 << bits) - 1
-    heads = np.flatnonzero(np.diff(cells, prepend=-1))
-    return cells[heads], np.add.reduceat(amounts.take(rows, axis=1), heads, 1, np.int64)
+    def above(self, depth: int | np.ndarray) -> np.ndarray:
+        """Whether each side lies above the given depth."""
+        return self.children() & PLACE_MASK < 1 << depth
+
+    def descend(self, bins: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """Per tree: its number and, level by level, the side that every row has reached."""
+        below, rows = _find(self.key, self.children()), np.arange(bins.shape[1])
+        left = np.where(below < 0, np.arange(len(below)), 2 * below)
+        last_bin = np.where(below < 0, N_BINS, self.bin[below]).astype(np.int8)
+        line = self.input[below] * len(rows)
+        roots = np.flatnonzero(is_root(self.key))
+        deepest = self.key[np.roll(roots, -1) - 1] & PLACE_MASK
+        for root, place in zip(roots.tolist(), deepest.tolist()):
+            levels = [2 * root + (bins[self.input[root]] > int(self.bin[root]))]
+            for _ in range(place.bit_length() - 1):
+                at = levels[-1]
+                levels.append(left.take(at) + (bins.take(line.take(at) + rows) > last_bin.take(at)))
+            yield int(self.key[root]) >> TREE_SHIFT, levels
+
+    def locate(
+        self, keys: np.ndarray, bins: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per tree: its number, the rows that reach one of the unsplit ``keys``, and which one."""
+        for node in np.flatnonzero(is_root(keys)):
+            yield keys[node] >> TREE_SHIFT, np.arange(bins.shape[1]), np.full(bins.shape[1], node)
+        upper = self.take(_find(keys >> TREE_SHIFT, self.key >> TREE_SHIFT) >= 0)
+        node_of_side = _find(keys, upper.children())
+        for tree, levels in upper.descend(bins):
+            nodes = node_of_side.take(levels[-1])
+            rows = np.flatnonzero(nodes >= 0)
+            yield tree, rows, nodes[rows]
+
+
+def root_keys(trees: np.ndarray) -> np.ndarray:
+    return trees << TREE_SHIFT | 1
+
+
+def is_root(keys: np.ndarray) -> np.ndarray:
+    return keys & PLACE_MASK == 1
+
+
+def split_row(model: int, part: int, splits: Splits) -> pa.Table:
+    """One row of ``SPLIT_ROWS``."""
+    lists = (pa.ListArray.from_arrays([0, len(column)], column) for column in splits)
+    return pa.table([[model], [part], *lists], SPLIT_ROWS.names).cast(SPLIT_ROWS)
+
+
+def add_up(cells: np.ndarray, amounts: np.ndarray, n_cells: int) -> Tally:
+    """The tally of entries that each add a column of ``amounts`` to their column of ``cells``."""
+    if n_cells > 8 * cells.size:
+        return _add_sorted(cells, amounts)
+    spread = (np.tile(amount.astype(float), len(cells)) for amount in amounts)
+    sums = [np.bincount(cells.ravel(), amount, n_cells) for amount in spread]
+    used = np.flatnonzero(sums[1] > 0)
+    return used, np.array([line[used] for line in sums], np.int64)
+
+
+def merged(*tallies: Tally) -> Tally:
+    """The sum of tallies of the same nodes, in the narrowest types that hold it."""
+    cells, sums = (np.concatenate(pieces, axis=-1) for pieces in zip(*tallies))
+    if len(tallies) > 1:
+        cells, sums = _add_sorted(cells.astype(np.int64)[None], sums)
+    return _narrowed(cells), _narrowed(sums)
 
 
 def best_splits(
-    keys: np.ndarray, cells: np.ndarray, sums: np.ndarray, n_inputs: int, ridge: int, least: int
+    keys: np.ndarray, tally: Tally, n_inputs: int, ridge: int, least: int
 ) -> tuple[Splits, np.ndarray]:
     """Each node's best cut that leaves ``least`` of the last sum on both sides, and their sums.
 
-    ``cells`` ascend, and their ``sums`` cover all rows of the nodes. Ties go to the first cell.
+    The tally covers all rows of its nodes, and others are left out. Ties go to the first cell.
     """
+    cells, sums = (np.asarray(numbers, np.int64) for numbers in tally)
     heads = np.flatnonzero(np.diff(cells // N_BINS, prepend=-1))
     lengths = np.diff(heads, append=len(cells))
     totals = np.add.reduceat(sums, heads, axis=1)
@@ -109,3 +173,26 @@ def best_splits(
     values, sizes = sides[0] / np.maximum(sides[1] + ridge, 1), sides[-1] * np.repeat(splits, 2)
     gain = (peak - worth(whole)) * splits
     return Splits(keys[node], cut // N_BINS, last_bin, gain, values, sizes), sides
+
+
+def probability(log_odds: np.ndarray | float) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def _add_sorted(cells: np.ndarray, amounts: np.ndarray) -> Tally:
+    # Sorting one integer that packs cell and entry is several times faster than an argsort.
+    bits = cells.shape[1].bit_length()
+    packed = np.sort(cells << bits | np.arange(cells.shape[1]), axis=None)
+    cells, entries = packed >> bits, packed & (1 << bits) - 1
+    heads = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[heads], np.add.reduceat(amounts.take(entries, axis=1), heads, 1, np.int64)
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(-1 - int(np.abs(numbers).max(initial=0))))
+
+
+def _find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of the ``wanted`` numbers stands; -1 if nowhere."""
+    places = ascending.searchsorted(wanted)
+    return np.where(np.append(ascending, -1)[places] == wanted, places, -1)

@@ -1,49 +1,107 @@
 """Fitted ensembles as tables of their splits, so that none has to fit on one machine."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.functions.numbers import without_noise
-from candlemill.models.binning import MODEL, each_below, to_bins
+from candlemill.models.binning import MODEL, BinnedRows, each_below, to_bins
+from candlemill.models.boosting import Boosting
 from candlemill.models.candidates import DEFAULT_SEED, BoostedTrees, Ensemble, RandomForest
-from candlemill.models.ensembles import SHARD_ROWS, grow
 from candlemill.models.examples import class_counts, input_matrix, sample_id, tree_inputs
-from candlemill.models.growth import Part, divide
-from candlemill.models.splits import PLACE_MASK, Splits
+from candlemill.models.forests import Forests
+from candlemill.models.splits import SPLIT_ROWS, SPLIT_TYPES, TREE_SHIFT, Splits
 from candlemill.operators.lookups import Lookup
 from candlemill.schemas import MODEL_INPUTS, SERIES_KEYS
-from candlemill.sources.folders import read_note, write_note
+from candlemill.sources.folders import (
+    LARGE_ROWS,
+    new_workspace,
+    read_if_present,
+    read_note,
+    write_note,
+)
 from candlemill.sources.tables import save_table
 
-_TILE_ROWS = 250_000
-_ROWS_AT_ONCE = 2_000
+_TILE_ROWS = 131_072
 _FAMILIES = {kind.family: kind for kind in (RandomForest, BoostedTrees)}
 
 
-def cross_predict(
-    split_rows: DataFrame,
+class TreeFolds:
+    """The folds of ``time_series_split``, binned once for all searches of both tree families.
+
+    With ``refits``, all rows of the one pair make a further fold, which has nothing to validate on.
+    """
+
+    def __init__(
+        self,
+        split_rows: DataFrame,
+        n_folds: int,
+        seed: int = DEFAULT_SEED,
+        inputs: Sequence[str] = MODEL_INPUTS,
+        refits: bool = False,
+        shard_rows: int | None = None,
+    ):
+        about = F.col("symbol").alias("owner"), "segment", sample_id(), _row_key(), "label"
+        self._rows = split_rows.select(*about, *tree_inputs(inputs))
+        self._seed, self._inputs, self._shard_rows = seed, inputs, shard_rows
+        self._last_fold, self._is_refit = n_folds - (not refits), F.col("fold") == n_folds
+        self._binned, self._binning, self._refitted = None, Lock(), {}
+
+    def cross_predict(self, candidates: Sequence[Ensemble]) -> DataFrame:
+        """Each candidate's ``score`` for every validation row, from a model of earlier rows."""
+        learner, binned = _learner(candidates, self._seed), self._shards()
+        if isinstance(learner, Boosting):
+            # Refitting every setting beside the folds costs less than the passes of a later refit.
+            trees = _grow(binned, learner)
+            for place, part in enumerate(learner.parts):
+                refitted = trees.where(self._is_refit & (F.col("part") == place))
+                self._refitted |= dict.fromkeys(part.members.values(), refitted)
+        else:
+            trees = _grow(binned.where(~self._is_refit), learner)
+        valid = self._rows.where("segment > 0").withColumn("fold", F.col("segment") - 1)
+        scores = _scores(trees, learner, valid, ["sample_id", "label"], self._inputs)
+        return scores.withColumnRenamed("owner", "symbol")
+
+    def refit(self, candidate: Ensemble) -> "TreeTable | None":
+        """The candidate's model of all rows, or None if they lack a class. Needs ``refits``."""
+        if not _has_both_classes(self._rows):
+            return None
+        if candidate in self._refitted:
+            trees = _first_trees(self._refitted[candidate], candidate.n_estimators)
+        else:
+            trees = _grow(self._shards().where(self._is_refit), _learner([candidate], self._seed))
+        return TreeTable(trees.withColumns(_one_model()), candidate, self._inputs)
+
+    def _shards(self) -> BinnedRows:
+        with self._binning:
+            if self._binned is None:
+                folds = F.explode(F.sequence("segment", F.lit(self._last_fold)))
+                train = self._rows.where(F.col("segment") <= self._last_fold)
+                examples = train.withColumn("fold", folds).drop("segment", "sample_id")
+                self._binned = BinnedRows.of(examples, self._inputs, self._shard_rows)
+            return self._binned
+
+
+def fit_each(
+    rows: DataFrame,
     candidates: Sequence[Ensemble],
-    n_folds: int,
     seed: int = DEFAULT_SEED,
     inputs: Sequence[str] = MODEL_INPUTS,
-    shard_rows: int = SHARD_ROWS,
-) -> DataFrame:
-    """Each candidate's ``score`` for every validation row, from a model of the rows before it."""
-    parts = divide(candidates, seed)
-    about = F.col("symbol").alias("owner"), "segment", sample_id(), _row_key(), "label"
-    rows = split_rows.select(*about, *tree_inputs(inputs))
-    later_folds = F.explode(F.sequence("segment", F.lit(n_folds - 1)))
-    train = rows.where(F.col("segment") < n_folds).withColumn("fold", later_folds)
-    trees = grow(train.drop("segment", "sample_id"), parts, inputs, shard_rows)
-    valid = rows.where("segment > 0").withColumn("fold", F.col("segment") - 1)
-    scores = _scores(trees, parts, valid, ["sample_id", "label"], inputs)
-    return scores.withColumnRenamed("owner", "symbol")
+    shard_rows: int | None = None,
+) -> "list[TreeTable | None]":
+    """Each candidate's model of all ``rows``, from one set of shards; None if they lack a class."""
+    if not _has_both_classes(rows):
+        return [None] * len(candidates)
+    examples = rows.select(_row_key(), "label", *tree_inputs(inputs)).withColumns(_one_model())
+    binned = BinnedRows.of(examples, inputs, shard_rows)
+    return [TreeTable(_grow(binned, _learner([one], seed)), one, inputs) for one in candidates]
 
 
 @dataclass(frozen=True)
@@ -61,14 +119,10 @@ class TreeTable:
         candidate: Ensemble,
         seed: int = DEFAULT_SEED,
         inputs: Sequence[str] = MODEL_INPUTS,
-        shard_rows: int = SHARD_ROWS,
+        shard_rows: int | None = None,
     ) -> "TreeTable | None":
         """One model of all ``rows``, or None if they lack a class."""
-        n_rows, n_positive = class_counts(rows)
-        if n_positive in (0, n_rows):
-            return None
-        examples = rows.select(*_one_model(), _row_key(), "label", *tree_inputs(inputs))
-        return cls(grow(examples, divide([candidate], seed), inputs, shard_rows), candidate, inputs)
+        return fit_each(rows, [candidate], seed, inputs, shard_rows)[0]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeTable":
@@ -87,8 +141,8 @@ class TreeTable:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1 to rows of a feature table."""
         identified, keys = rows.select("*", sample_id()), [*SERIES_KEYS, "sample_id"]
-        asked = identified.select(*_one_model(), *keys, *tree_inputs(self.inputs))
-        scores = _scores(self.trees, divide([self.candidate], seed=0), asked, keys, self.inputs)
+        asked = identified.select(*keys, *tree_inputs(self.inputs)).withColumns(_one_model())
+        scores = _scores(self.trees, _learner([self.candidate], seed=0), asked, keys, self.inputs)
         probabilities = scores.select(*keys, F.col("score").alias("probability"))
         return identified.join(probabilities, keys).select(*rows.columns, "probability")
 
@@ -101,25 +155,52 @@ class TreeTable:
         return {name: gains.get(index, 0.0) / total for index, name in enumerate(self.inputs)}
 
 
+def _learner(candidates: Sequence[Ensemble], seed: int) -> Forests | Boosting:
+    if isinstance(candidates[0], BoostedTrees):
+        return Boosting(candidates)
+    return Forests(candidates, seed)
+
+
+def _grow(binned: BinnedRows, learner: Forests | Boosting) -> DataFrame:
+    """The splits of every model and ``part``, with the model's bin ``edges`` and ``prior``."""
+    spark, about = binned.models.sparkSession, binned.models.select(*MODEL, "prior", "edges")
+    path = new_workspace(spark, "trees")
+    for wave in binned.waves(lambda n_rows: learner.load(n_rows, binned.width)):
+        splits = learner.grow(wave).join(F.broadcast(wave.names), "model")
+        splits.write.options(**LARGE_ROWS).parquet(path, "append")
+    schema = f"owner string, fold int, {from_arrow_schema(SPLIT_ROWS).toDDL()}"
+    return read_if_present(spark, path, schema).drop("model").join(about, MODEL)
+
+
+def _first_trees(boosted: DataFrame, n_trees: int) -> DataFrame:
+    """The one row of a boosting part, cut down to its first rounds."""
+    n_nodes = F.array_size(F.filter("key", lambda key: key < n_trees << TREE_SHIFT))
+    lengths = {name: n_nodes * (2 if name in ("values", "sizes") else 1) for name in SPLIT_TYPES}
+    cut = {name: F.slice(name, 1, length) for name, length in lengths.items()}
+    return boosted.withColumns(cut | {"part": F.lit(0)})
+
+
 def _scores(
-    trees: DataFrame, parts: Sequence[Part], rows: DataFrame, keys: list[str], inputs: Sequence[str]
+    trees: DataFrame,
+    learner: Forests | Boosting,
+    rows: DataFrame,
+    keys: list[str],
+    inputs: Sequence[str],
 ) -> DataFrame:
     """The ``score`` that each ``candidate`` of a row's model gives the row, named by its ``keys``.
 
     Each task meets one part of the trees with one tile of the rows, and Spark adds the parts up.
     """
-    names, meeting = [*MODEL, *keys], [*MODEL, "part", "tile"]
+    parts, names, meeting = learner.parts, [*MODEL, *keys], [*MODEL, "part", "tile"]
 
     def vote(tile: pa.Table, grown: pa.Table) -> pa.Table:
         part, splits = parts[grown["part"][0].as_py()], Splits.of(grown)
         bins = to_bins(input_matrix(tile, inputs), grown["edges"][0])
-        prior = grown["prior"][0].as_py()
-        votes = [part.scores(by_depth, prior) for by_depth in _walk(splits, bins)]
         return pa.concat_tables(
             tile.select(names)
             .append_column("candidate", pa.array(np.full(len(tile), number, np.int32)))
-            .append_column("share", pa.array(np.concatenate([some[number] for some in votes])))
-            for number in part.members
+            .append_column("share", pa.array(shares))
+            for number, shares in part.scores(splits, bins, grown["prior"][0].as_py()).items()
         )
 
     n_tiles = F.ceil(F.count("*") / _TILE_ROWS).alias("n_tiles")
@@ -134,28 +215,14 @@ def _scores(
     return shares.groupBy(*names, "candidate").agg(without_noise(F.sum("share")).alias("score"))
 
 
-def _walk(splits: Splits, bins: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """For some rows at a time, their value in every tree if cut off at depth 1, 2 and so on."""
-    children = splits.children()
-    below = splits.key.searchsorted(children).clip(max=len(splits.key) - 1)
-    below[splits.key[below] != children] = -1
-    roots = np.flatnonzero(splits.key & PLACE_MASK == 1)
-    for first in range(0, len(bins), _ROWS_AT_ONCE):
-        some = bins[first : first + _ROWS_AT_ONCE]
-        values, by_depth = np.zeros((len(some), len(roots))), []
-        paths, nodes = np.arange(values.size), np.tile(roots, len(some))
-        while len(paths) or not by_depth:
-            sides = splits.sides(nodes, some, paths // len(roots))
-            values.flat[paths] = splits.values[sides]
-            by_depth.append(values.copy())
-            nodes = below[sides]
-            paths, nodes = paths[nodes >= 0], nodes[nodes >= 0]
-        yield by_depth
+def _has_both_classes(rows: DataFrame) -> bool:
+    n_rows, n_positive = class_counts(rows)
+    return 0 < n_positive < n_rows
 
 
 def _row_key() -> Column:
     return F.xxhash64("symbol", "time").alias("row_key")
 
 
-def _one_model() -> tuple[Column, Column]:
-    return F.lit("").alias("owner"), F.lit(0).alias("fold")
+def _one_model() -> dict[str, Column]:
+    return {"owner": F.lit(""), "fold": F.lit(0)}

@@ -1,10 +1,17 @@
-"""Estimated percentiles per group, from sketches that merge before the shuffle."""
+"""Estimated and exact quantiles per group, from summaries that merge before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.operators.lookups import Lookup
+from candlemill.operators.series import BEFORE, WHOLE
+from candlemill.sources.folders import materialize
+
+# Grows with the value, in steps of 0.4%: at most 65,536 floats per band, and under 100,000 bands.
+_BAND = "float(coalesce(signum(value) * (rint(256 * ln(abs(value))) + 30000), 0))"
+
 
 def approx_percentiles(
     rows: DataFrame, value: str, by: Sequence[str], percentiles: Sequence[int], rank_error: float
@@ -19,3 +26,33 @@ def approx_percentiles(
     sketched = rows.dropna(subset=[value]).groupBy(*by).agg(F.count("*").alias("n"), by_percentile)
     listed = sketched.select(*by, "n", F.explode("estimates").alias("percentile", "estimate"))
     return listed.select(*by, "percentile", "n", "estimate")
+
+
+def exact_cuts(values: DataFrame, by: Sequence[str], n_parts: int) -> DataFrame:
+    """Per group and ``cut`` from 1 to ``n_parts - 1``: the exact quantile of the float ``value``.
+
+    That is the value of rank ``(n - 1) * cut // n_parts`` from 0. One scan counts the values per
+    narrow band, which tells the bands that hold a cut, and a second counts the different values in
+    those. Both summaries are bounded by the number of floats, whatever the number of rows.
+    """
+    banded, bands = values.select(*by, "value", F.expr(_BAND).alias("band")), [*by, "band"]
+
+    def cuts_below(rank: str) -> Column:
+        reached = F.expr(f"({n_parts} * ({rank}) - 1) div greatest(n - 1, 1)")
+        return F.least(F.greatest(reached, F.lit(0)), F.lit(n_parts - 1))
+
+    first, last = cuts_below("before") + 1, cuts_below("before + count")
+    in_group = Window.partitionBy(*by).orderBy("band")
+    places = {
+        "before": F.zeroifnull(F.sum("count").over(in_group.rowsBetween(*BEFORE))),
+        "n": F.sum("count").over(in_group.rowsBetween(*WHOLE)),
+    }
+    placed = banded.groupBy(bands).count().withColumns(places)
+    wanted = materialize(placed.where(first <= last).drop("count"), "bands")
+    listed = Lookup.stored(wanted.groupBy(*by).agg(F.collect_list("band").alias("wanted")))
+    inside = listed.join(banded, by).where(F.array_contains("wanted", F.col("band")))
+    in_band = Window.partitionBy(bands).orderBy("value").rowsBetween(*BEFORE)
+    before = F.col("before") + F.zeroifnull(F.sum("count").over(in_band))
+    counted = inside.groupBy(*bands, "value").count().join(wanted, bands)
+    cut = F.explode(F.sequence(first, last)).alias("cut")
+    return counted.withColumn("before", before).where(first <= last).select(*by, cut, "value")

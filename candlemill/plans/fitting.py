@@ -1,7 +1,7 @@
 """Jobs that fit models at given settings, save them and put them to use."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from candlemill.functions.prices import COMMISSION_TOLERANCE
 from candlemill.models import linear, search
 from candlemill.models.candidates import DEFAULT_SEED, BoostedTrees, Ensemble, Logistic
 from candlemill.models.logistic import LogisticModels
-from candlemill.models.tree_table import TreeTable
+from candlemill.models.tree_table import TreeTable, fit_each
 from candlemill.operators import metrics
 from candlemill.operators.features import (
     feature_rows,
@@ -22,7 +22,6 @@ from candlemill.operators.features import (
 from candlemill.operators.selection import holdout, training
 from candlemill.operators.strategies import trade_predictions
 from candlemill.schemas import BAR_KEYS, FEATURES, MODEL_INPUTS, SERIES_KEYS
-from candlemill.session import concurrently
 from candlemill.sources.folders import materialize, small_table
 from candlemill.sources.tables import save_table
 
@@ -91,30 +90,30 @@ def rank_inputs(
     features: DataFrame, candidates: Sequence[Ensemble], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit each candidate on the training rows and rank its inputs, by ``family``."""
-    spark = features.sparkSession
+    spark, models = features.sparkSession, fit_each(training(features), candidates, seed)
 
-    def ranked(candidate: Ensemble) -> DataFrame:
-        model = TreeTable.fit(training(features), candidate, seed)
+    def ranked(candidate: Ensemble, model: TreeTable | None) -> DataFrame:
         ranking = search.feature_importance(spark, model.importances() if model else {})
         return ranking.select(F.lit(candidate.family).alias("family"), "*")
 
-    rankings = concurrently(spark, *(partial(ranked, candidate) for candidate in candidates))
-    return reduce(DataFrame.unionByName, rankings)
+    return reduce(DataFrame.unionByName, map(ranked, candidates, models))
 
 
 def blend_indicators(bars: DataFrame, output: str, lags: int = 3) -> DataFrame:
     """Blend the ten features and their lags into one ``composite`` predictor of the next return.
 
     One set of least-squares weights is learned from all pairs' training rows and written as
-    ``weights``. Without training rows there is no composite, and no row.
+    ``weights``. Rows keep their scaled and raw forward return. Without training rows there is no
+    composite, and no row.
     """
-    rows = materialize(lagged_features(bars, lags), "lagged")
+    rows = materialize(lagged_features(bars, lags, kept=["raw_forward_return"]), "lagged")
     weights = linear.fit_composite(training(rows), lagged_names(lags))
     listed = [(place, *term) for place, term in enumerate(weights.items())]
     table = small_table(bars.sparkSession, listed, "input_no int, term string, weight double")
     save_table(table.coalesce(1), output, "weights")
     composite = linear.composite(list(weights.values()) or [0.0]).alias("composite")
-    return rows.select(*BAR_KEYS, "forward_return", composite).where(F.lit(bool(weights)))
+    blended = rows.select(*BAR_KEYS, "forward_return", composite, "raw_forward_return")
+    return blended.where(F.lit(bool(weights)))
 
 
 def _save_predictions(scored: DataFrame, keys: Sequence[str], output: str) -> DataFrame:

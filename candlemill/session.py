@@ -21,6 +21,7 @@ def local_session(cores: int | str = "*", memory: str = "4g", partitions: int =
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

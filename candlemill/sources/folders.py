@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,6 +63,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[RDD], None]]:
+    """A function that checkpoints an iteration's state in the shared folder.
+
+    Each checkpoint that it has made is removed once the next is written, and the last with the
+    block.
+    """
+    shared_folder(spark)
+    made = []
+
+    def release(n_kept: int) -> None:
+        while len(made) > n_kept:
+            system, location = _resolve(spark, made.pop(0))
+            system.delete(location, True)
+
+    def save(state: RDD) -> None:
+        state.checkpoint()
+        state.count()
+        made.append(state.getCheckpointFile())
+        release(1)
+
+    try:
+        yield save
+    finally:
+        release(0)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same on every machine."""
     system, location = _resolve(spark, path)

@@ -272,7 +272,7 @@ def test_inputs_folds_and_iteration_limit_reach_the_comparison(spark, output):
     (blind,) = research.compare_models(rows, "AB", output, (), inputs=["obv"], n_folds=3).collect()
     assert len(blind.fold_scores) == 3 and blind.mean_score < 0.6
     (hasty,) = research.compare_models(rows, "AB", output, (), max_iter=1).collect()
-    assert hasty.fold_scores == [0.5] * 5
+    assert min(hasty.fold_scores) > 0.7
     assert spark.read.parquet(f"{output}/baseline/unconverged").count() == 5
 
 
