@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LinearSVC, NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +15,14 @@ from candlemill.models.candidates import (
     Logistic,
     RandomForest,
 )
+from candlemill.models.classifiers import Classifier
 from candlemill.models.search import settings_text
 from candlemill.operators.features import feature_table
 from candlemill.operators.indicators import sma
+from candlemill.operators.metrics import matthews_correlation
 from candlemill.operators.selection import symbol_filter, training
 from candlemill.plans import fitting, research
+from candlemill.plans.classifier_search import search_classifiers
 from candlemill.plans.research import Study
 from candlemill.plans.walk_forward import retrain_monthly
 from candlemill.queries.standing import (
@@ -28,6 +32,7 @@ from candlemill.queries.standing import (
     stored_series,
     watched,
 )
+from candlemill.schemas import BAR_NUMBERS
 from candlemill.sources.folders import new_workspace
 from candlemill.sources.tables import read_table, table_path
 
@@ -106,6 +111,21 @@ def model_comparison(spark: SparkSession, data_dir: str, pair: str = RESEARCH_PA
     return research.compare_models(features, pair, output)
 
 
+def custom_classifier_search(
+    spark: SparkSession, data_dir: str, pair: str = RESEARCH_PAIR
+) -> DataFrame:
+    """Naive Bayes against linear SVMs on one pair's scaled features, by Matthews correlation."""
+    svm = LinearSVC(standardization=False, tol=1e-4)
+    classifiers = [
+        Classifier("naive_bayes", NaiveBayes(modelType="gaussian")),
+        Classifier("linear_svm", svm, [{svm.regParam: strength} for strength in (0.01, 0.1, 1.0)]),
+    ]
+    features, output = _training(spark, data_dir, pair), new_workspace(spark, "classifiers")
+    return search_classifiers(
+        features, pair, classifiers, matthews_correlation, output, exclude=BAR_NUMBERS
+    )
+
+
 def klines_to_feature_ranking(
     spark: SparkSession, data_dir: str, pair: str = RESEARCH_PAIR
 ) -> DataFrame:
