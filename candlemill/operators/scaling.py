@@ -18,6 +18,7 @@ _ROUNDING_SIZES = {
     "log_return": "1d",
     "volatility": "1d",
     "rsi": "1e5d",
+    "composite": "1d",
 }
 
 

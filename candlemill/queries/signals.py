@@ -11,6 +11,7 @@ from candlemill.operators.features import feature_quantiles, feature_table
 from candlemill.operators.lead_lag import lead_lag
 from candlemill.operators.portfolio import portfolio_equity
 from candlemill.operators.selection import training
+from candlemill.plans.composite_trading import trade_composite
 from candlemill.plans.fitting import blend_indicators
 from candlemill.queries.standing import stored_series
 from candlemill.sources.folders import new_workspace
@@ -46,7 +47,13 @@ def indicator_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame
 
 def composite_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """One learned indicator of the next return, blended from the ten and their lags."""
-    return blend_indicators(stored_series(spark, data_dir), new_workspace(spark, "composite"))
+    bars, output = stored_series(spark, data_dir), new_workspace(spark, "composite")
+    return blend_indicators(bars, output).drop("raw_forward_return")
+
+
+def composite_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry and exit levels on the composite, chosen per pair in training and tried on holdouts."""
+    return trade_composite(stored_series(spark, data_dir), new_workspace(spark, "strategy"))
 
 
 def strategy_selection(spark: SparkSession, data_dir: str, period: str = "Monthly") -> DataFrame:
