@@ -1,9 +1,10 @@
 """Queries for scaled and labelled features, and their folds."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.operators import features, folds, quality
 from candlemill.operators.indicators import technical_indicators
@@ -11,7 +12,14 @@ from candlemill.operators.selection import training
 from candlemill.operators.series import first_rows
 from candlemill.plans import features as jobs
 from candlemill.plans.research import report_folds
-from candlemill.queries.standing import bar_folder, ingest_settings, stored_series
+from candlemill.plans.restatement import RestatedFeatures
+from candlemill.queries.standing import (
+    TRAIN_END,
+    bar_folder,
+    ingest_settings,
+    landed_lines,
+    stored_series,
+)
 from candlemill.schemas import BAR_KEYS, FEATURE_TABLE_COLUMNS, FEATURES
 from candlemill.sources.folders import new_workspace
 from candlemill.sources.tables import read_table, table_path
@@ -43,6 +51,18 @@ def trades_to_features(
     return jobs.features_from_trades(trades, train_end, new_workspace(spark, "features"))
 
 
+def feature_restatement(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 11, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The feature rows and labels that two deliveries of late and corrected klines change."""
+    table = RestatedFeatures(spark, new_workspace(spark, "restated"), TRAIN_END)
+    lines, is_early = landed_lines(spark, data_dir), F.col("fetched_at") < cutoff
+    table.start(stored_series(spark, data_dir))
+    table.deliver(1, lines.where(is_early))
+    table.deliver(2, lines.where(~is_early))
+    return table.changes()
+
+
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's mean and scale for the ten features, learned from its training rows and saved."""
     indicators = training(stored_series(spark, data_dir)).transform(technical_indicators())

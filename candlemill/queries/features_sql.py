@@ -2,7 +2,7 @@
 
 from candlemill.queries.bars_sql import FILE_BARS, TRADE_BARS
 from candlemill.queries.indicators_sql import TEN_FEATURES, with_indicators
-from candlemill.queries.ingest_sql import INGESTED_BARS
+from candlemill.queries.ingest_sql import DELIVERED_BARS, INGESTED_BARS
 from candlemill.queries.standing_sql import CLEAN_BARS, IN_SERIES, NUMBERS, TRAINING_BARS
 
 
@@ -62,6 +62,32 @@ FEATURES_OF_KLINES = _feature_rows(_with_both_splits(INGESTED_BARS))
 FEATURES_OF_TRADES = _feature_rows(_HOURLY_TRADE_BARS)
 TRAINING_FEATURES = _feature_rows(TRAINING_BARS)
 
+_CORRECTED_BARS = f"""
+FROM ({DELIVERED_BARS}) QUALIFY delivery = max(delivery) OVER (PARTITION BY symbol, split, time)
+"""
+
+RESTATED_FEATURES = f"""
+WITH changes AS (
+    FROM ({DELIVERED_BARS})
+    QUALIFY [{NUMBERS}] IS DISTINCT FROM
+        lag([{NUMBERS}]) OVER (PARTITION BY symbol, split, time ORDER BY delivery)
+), series AS (
+    SELECT symbol, split,
+        greatest(own, max(own) FILTER (split = 'train') OVER (PARTITION BY symbol)) AS revision
+    FROM (SELECT symbol, split, max(delivery) AS own FROM changes GROUP BY ALL)
+)
+SELECT symbol, split, time,
+    CASE WHEN old_label IS NULL THEN 'added' WHEN label IS NULL THEN 'removed'
+         WHEN old_label <> label THEN 'relabelled' ELSE 'retained' END AS outcome,
+    revision, old_label,
+    CASE WHEN label IS NOT NULL THEN [{NUMBERS}, {TEN_FEATURES}] END AS features,
+    forward_return, label
+FROM (
+    FROM (SELECT symbol, split, time, label AS old_label FROM ({FEATURES_OF_BARS}))
+    FULL JOIN ({_feature_rows(_CORRECTED_BARS)}) USING (symbol, split, time)
+) JOIN series USING (symbol, split)
+"""
+
 SCALER_STATISTICS = _statistics(with_indicators(TRAINING_BARS), "symbol")
 SCALED_INDICATORS = f"SELECT symbol, split, time, {TEN_FEATURES} FROM ({_labelled(CLEAN_BARS)})"
 

@@ -65,10 +65,28 @@ REJECTED_LINES = f"""
 SELECT line_id, symbol, reason, payload FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL
 """
 
-LATEST_BARS = f"""
-SELECT symbol, time, {NUMBERS}, line_id, count(*) OVER (PARTITION BY symbol, time) AS n_versions
-FROM ({_JUDGED_LINES}) WHERE reason IS NULL
-QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY fetched_at DESC, line_id DESC) = 1
+
+def _latest_bars(lines: str) -> str:
+    return f"""
+    SELECT symbol, time, {NUMBERS}, line_id, count(*) OVER (PARTITION BY symbol, time) AS n_versions
+    FROM ({_JUDGED_LINES}) WHERE reason IS NULL AND {lines}
+    QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY fetched_at DESC, line_id DESC) = 1
+    """
+
+
+def _delivery(number: int, lines: str) -> str:
+    return f"""
+    SELECT symbol, if(time <= DATE '2024-09-01', 'train', 'test'), time, {NUMBERS}, {number}
+    FROM ({_latest_bars(lines)})
+    """
+
+
+LATEST_BARS = _latest_bars("true")
+
+DELIVERED_BARS = f"""
+SELECT symbol, split, time, {NUMBERS}, 0 AS delivery FROM ({CLEAN_BARS})
+UNION ALL {_delivery(1, "epoch_us(fetched_at) < epoch_us(DATE '2024-11-01')")}
+UNION ALL {_delivery(2, "epoch_us(fetched_at) >= epoch_us(DATE '2024-11-01')")}
 """
 
 EXACT_COVERAGE = f"""

@@ -58,6 +58,7 @@ CASES = [
     (features.features_from_csv_files, features_sql.FEATURES_OF_FILES, STANDARDISED),
     (features.klines_to_features, features_sql.FEATURES_OF_KLINES, STANDARDISED),
     (features.trades_to_features, features_sql.FEATURES_OF_TRADES, STANDARDISED),
+    (features.feature_restatement, features_sql.RESTATED_FEATURES, STANDARDISED),
     (features.scaler_fit, features_sql.SCALER_STATISTICS, INDICATOR),
     (features.scaler_apply, features_sql.SCALED_INDICATORS, STANDARDISED),
     (features.direction_labels, features_sql.DIRECTION_LABELS, STANDARDISED),
