@@ -36,6 +36,14 @@ def text_spans(texts: pa.Array, limit: int) -> Iterator[slice]:
     return spans(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space, and the number of the text that each comes from."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
+    owners = pc.list_parent_indices(pieces).filter(is_word)
+    return pieces.flatten().filter(is_word), owners.to_numpy()
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows begins."""
     begins = np.zeros(len(columns[0]), bool)
