@@ -1,6 +1,6 @@
 """Column expressions over whole texts. A null text counts as an empty one throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ WORD = f"[^{_SPACES}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty one for null."""
     return F.coalesce(text, F.lit(""))
