@@ -3,16 +3,19 @@
 Each query is a function of ``(spark, data_dir)`` and gives a compact report on the whole table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.byte_pair import round_trip
 from candlemill.llm.fingerprints import as_hex
 from candlemill.llm.language_id import LanguageIdentifier
 from candlemill.llm.language_model import fit_and_score
+from candlemill.llm.lexical_search import search_documents
 from candlemill.llm.main_text import extract_main_text
 from candlemill.llm.mixing import Mixture, cycled_weights, plan_mixture
 from candlemill.llm.near_duplicates import near_duplicate_groups
+from candlemill.llm.randomness import RandomnessModel, labelled_samples
+from candlemill.llm.secret_scan import RANDOM, find_secrets
 from candlemill.llm.sharding import write_shards
 from candlemill.llm.text import id_remainder, or_empty
 from candlemill.llm.token_counts import count_tokens
@@ -55,6 +58,22 @@ def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def run_digests(found: DataFrame) -> DataFrame:
+    """A report on ``find_periodic_runs``: the longest run, and digests of the two results."""
+    runs, parts = F.col("runs"), ("start", "length", "period")
+    first_longest = F.array_position(runs["length"], F.array_max(runs["length"])).cast("int")
+    longest = F.try_element_at(runs, first_longest)
+    lines = F.transform(runs, lambda run: F.concat(_joined(",", run, parts), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *(longest[part].alias(part) for part in parts),
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five exact best inner products of every fiftieth embedding among all others."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
@@ -122,3 +141,35 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the first document of its group of near duplicates."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir))
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, to trace where it leaked."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    queries = items.select(F.col("item_id").alias("query_id"), "text")
+    hits = search_documents(read_corpus(spark, data_dir), queries, k=10)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of those of a known shape."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: _joined(":", span, ("kind", "start", "end")))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long")
+
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    shaped = F.filter("secrets", lambda secret: secret["kind"] != RANDOM)
+    return find_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(shaped), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def _joined(separator: str, record: Column, fields: tuple[str, ...]) -> Column:
+    return F.concat_ws(separator, *(record[name].cast("string") for name in fields))

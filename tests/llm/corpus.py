@@ -25,7 +25,7 @@ AWKWARD_TEXTS = [
 CLASHING = (
     "fingerprint component_id record row first key size bucket shard slot draw writer place epoch"
     " origin weight score guess lang_pred language token_ids decoded n_tokens learned block count"
-    " _words _shingle _hash _salt"
+    " _words _shingle _hash _salt runs collapsed secrets terms query_id rank word id meta.url"
 ).split()
 
 
