@@ -33,7 +33,6 @@ from candlemill.models.splits import (
     TREE_SHIFT,
     Splits,
     Tally,
-    add_up,
     best_splits,
     is_root,
     merged,
@@ -49,7 +48,7 @@ _PASSES_PER_REFRESH = 12
 _REFRESHES_PER_CHECKPOINT = 4
 # Gradients are counted in these fractions of 1. A leaf's ridge and least curvature are both 1.
 _UNIT = 2**20
-_FROZEN_AT_START = 1_000
+_MANY_OBJECTS = 20_000
 
 # A shard's model, bins and labels, beside its margins: a line of log odds per part.
 _Rows = tuple[tuple[int, np.ndarray, np.ndarray], np.ndarray]
@@ -152,12 +151,17 @@ class _Level(NamedTuple):
             for tree, rows, nodes in trees.locate(self.keys[span], bins)
         )
         rows, nodes, margin = map(np.concatenate, zip(*entries))
-        p, per_node = probability(margin), len(bins) * N_BINS
-        amounts = np.array([np.rint((label[rows] - p) * _UNIT), p * (1 - p) * _UNIT + 1], np.int32)
-        cells = np.arange(0, per_node, N_BINS)[:, None] + nodes * per_node
-        cells += bins.take(rows, axis=1)
-        used, sums = add_up(cells, amounts, (span.stop - span.start) * per_node)
-        return merged((used + span.start * per_node, sums))
+        p = probability(margin)
+        amounts = np.rint((label[rows] - p) * _UNIT), np.floor(p * (1 - p) * _UNIT + 1)
+        sums = np.empty((2, span.stop - span.start, len(bins), N_BINS), np.int64)
+        # Taking one input at a time keeps the arrays small enough for the processor's cache.
+        first_cells = nodes * N_BINS
+        for number, line in enumerate(bins):
+            cells = first_cells + line.take(rows)
+            for own, amount in zip(sums[:, :, number], amounts):
+                own[:] = np.bincount(cells, amount, own.size).reshape(own.shape)
+        used = np.flatnonzero(sums[1] > 0)
+        return merged((used + span.start * sums[0, 0].size, sums.reshape(2, -1).take(used, axis=1)))
 
     def _part(self, tree: int) -> int:
         return tree // self.stride % self.n_parts
@@ -245,13 +249,13 @@ class _Frontier:
 
 def _spare_imports_from_collection() -> None:
     """A worker collects all garbage after every task, and scanning its modules outlasts a pass."""
-    if gc.get_freeze_count() < _FROZEN_AT_START:
+    if len(gc.get_objects(generation=2)) > _MANY_OBJECTS:
         gc.freeze()
 
 
 def _kept(items: RDD) -> RDD:
     """Cache items unbatched, so that zipping two such RDDs takes no detour through Python."""
-    return items._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
+    return items._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _collected(tallies: RDD, n_tasks: int) -> list[Tally]:
