@@ -27,6 +27,9 @@ _CONTAINERS = _names(
     " nav section table tbody td tfoot th thead tr"
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS
+_NAMED_BY_ID = (_CONTAINERS | {"ol", "ul"}) - {"body", "html", "main"}
+_LAYOUT = _names("body center div form html") | {""}
+_CONTROLS = _names("button input label select textarea")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6 summary")
 # Start tags that end an open sibling, with the siblings that they end.
 _ENDS = {tag: kin for kin in (("li",), ("dd", "dt"), ("td", "th")) for tag in kin}
@@ -44,6 +47,11 @@ _CHROME_NAMES = _names(
     " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe"
     " toolbar topbar widget"
 )
+# Words that only say where or in what form a thing is shown, as in site-footer or comment-list.
+_PLACEMENT_NAMES = _names(
+    "area bar block bottom box buttons col container global inner item js left links list main"
+    " outer page panel posts primary right secondary section site slot top unit wrap wrapper"
+)
 # The schema.org types of comments and page furniture.
 _CHROME_TYPES = _names(
     "BreadcrumbList Comment SiteNavigationElement UserComments WPAdBlock WPFooter WPHeader"
@@ -60,26 +68,27 @@ BOX_CAPTION = re.compile(
     re.IGNORECASE,
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes that mention chrome without being it, such as has-sidebar, comments-open or post-header.
-_DESCRIPTIVE_CLASS = re.compile(
-    r"(?<!\S)(?:(?:has|with|without|no|tag|category|layout)[-_]\S+"
-    r"|\S+[-_](?:open|closed|enabled|disabled|layout)"
-    r"|(?:article|content|entry|post|story)[-_]+header)(?!\S)"
-)
 # Python refuses to read thousands of digits; eight already lie beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Line(NamedTuple):
-    """A block's text, the tags since the line before, and the ``container`` that it lies in."""
+    """A block's text, the tags since the line before, and the ``container`` that it lies in.
+
+    A line is *loose* if no paragraph, item or cell holds it, and *chrome* if it labels a form's
+    control or all of it is marked so.
+    """
 
     text: str
     n_tags: int
+    n_inline_tags: int
     n_links: int
     link_chars: int
     is_title: bool
     is_heading: bool
+    is_loose: bool
+    is_chrome: bool
     container: "Element"
 
 
@@ -87,7 +96,8 @@ class Line(NamedTuple):
 class Element:
     """An element that spans the lines ``first`` to ``last``, excluded.
 
-    Elements with equal ``shape`` have the same tags and classes on their way from the root.
+    Elements with equal ``shape`` have the same tags and classes on their way from the root. The
+    ``slug`` is the id of an element that nothing but its id marks as chrome.
     """
 
     tag: str
@@ -96,6 +106,8 @@ class Element:
     last: int = 0
     is_chrome: bool = False
     is_unshown: bool = False
+    has_control: bool = False
+    slug: str = ""
     outer: "Element | None" = field(default=None, repr=False)
 
 
@@ -123,7 +135,8 @@ class _LineReader(HTMLParser):
         self._stack, self._blocks = [self._container], [self._container]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._n_unshown = self._n_tags = self._n_links = self._link_chars = 0
+        self._n_unshown = self._n_inline_chrome = 0
+        self._begin_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCKS and not self._n_unshown
@@ -132,15 +145,20 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS and tag != "br":
             self._end_implied(tag)
         self._n_tags += 1
+        self._n_inline_tags += tag not in _BLOCKS and not self._n_unshown
+        if tag in _CONTROLS and not self._n_unshown and ("type", "hidden") not in attrs:
+            self._container.has_control = self._has_control = True
         if tag in _VOID:
             return
         named = dict(attrs)
         shape = hash((self._container.shape, tag, named.get("class")))
         element = Element(tag, shape, len(self.lines), outer=self._container)
         element.is_chrome = tag in _CHROME_TAGS or bool(named) and _is_marked_chrome(tag, named)
-        element.is_unshown = (
-            tag in _UNSHOWN or _is_hidden(tag, named) or element.is_chrome and not is_block
-        )
+        if not element.is_chrome and tag in _NAMED_BY_ID and _names_chrome(named.get("id")):
+            element.is_chrome, element.slug = True, named["id"]
+        is_slot = element.is_chrome and not is_block and _is_annotated_chrome(named)
+        element.is_unshown = is_slot or tag in _UNSHOWN or _is_hidden(tag, named)
+        self._n_inline_chrome += element.is_chrome and not is_block
         self._stack.append(element)
         self._open[tag] += 1
         self._n_unshown += element.is_unshown
@@ -162,6 +180,8 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._n_unshown:
             self._pieces.append(data)
+            if not self._n_inline_chrome or self._open["pre"] or self._open["code"]:
+                self._has_own_text = self._has_own_text or not data.isspace()
             if self._n_links and self._open["a"]:
                 self._link_chars += len(data.strip())
 
@@ -187,32 +207,52 @@ class _LineReader(HTMLParser):
                 self._end_line()
                 self._blocks.pop()
                 element.last, self._container = len(self.lines), element.outer
+                if element.slug and _is_anchor(element.slug, self.lines, element.first):
+                    element.is_chrome = False
+            else:
+                self._n_inline_chrome -= element.is_chrome
             self._open[element.tag] -= 1
             self._n_unshown -= element.is_unshown
             if element.tag == tag:
                 return
 
+    def _begin_line(self) -> None:
+        self._n_tags = self._n_inline_tags = self._n_links = self._link_chars = 0
+        self._has_own_text = self._has_control = False
+
     def _end_line(self) -> None:
-        if not self._pieces:
-            return
-        text = " ".join("".join(self._pieces).split())
+        text, block = " ".join("".join(self._pieces).split()), self._blocks[-1].tag
         self._pieces.clear()
         if text:
-            counts = self._n_tags, self._n_links, min(self._link_chars, len(text))
-            roles = self._open["h1"] > 0, self._blocks[-1].tag in _HEADINGS
-            self.lines.append(Line(text, *counts, *roles, self._container))
-            self._n_tags = self._n_links = self._link_chars = 0
+            counts = self._n_tags, self._n_inline_tags, self._n_links
+            roles = self._open["h1"] > 0, block in _HEADINGS, block in _LAYOUT
+            is_chrome = not self._has_own_text or self._has_control and self._open["form"] > 0
+            link_chars = min(self._link_chars, len(text))
+            self.lines.append(Line(text, *counts, link_chars, *roles, is_chrome, self._container))
+            self._begin_line()
+        self._has_control = False
 
 
 def _is_marked_chrome(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in ("html", "body", "main", "h1", "code"):
         return False
-    names = attributes.get("class") or ""
-    # The id of a heading or paragraph is usually made from its words, so it isn't looked at.
-    if tag in _CONTAINERS or tag in ("ul", "ol"):
-        names += f" {attributes.get('id') or ''}"
-    parts = map(str.lower, _NAME_PARTS.findall(_DESCRIPTIVE_CLASS.sub("", names)))
-    return not _CHROME_NAMES.isdisjoint(parts) or _is_annotated_chrome(attributes)
+    return _names_chrome(attributes.get("class")) or _is_annotated_chrome(attributes)
+
+
+def _names_chrome(names: str | None) -> bool:
+    """Whether a class or id says chrome and nothing else: cookie-bar does, but not market-share."""
+    subjects = (set(_name_parts(name)) - _PLACEMENT_NAMES for name in (names or "").split())
+    return any(subject and subject <= _CHROME_NAMES for subject in subjects)
+
+
+def _name_parts(name: str) -> list[str]:
+    return [part.lower() for part in _NAME_PARTS.findall(name)]
+
+
+def _is_anchor(slug: str, lines: list[Line], first: int) -> bool:
+    """Whether an id only spells the heading that opens its element, as in a section on cookies."""
+    opening = lines[first : first + 1]
+    return any(line.is_heading and _name_parts(line.text) == _name_parts(slug) for line in opening)
 
 
 def _is_annotated_chrome(attributes: dict[str, str | None]) -> bool:

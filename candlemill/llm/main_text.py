@@ -1,8 +1,9 @@
 """The main text of web pages, by content extraction via tag ratios (Weninger, Hsu and Han, 2010).
 
 Each line gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel and
-split into two clusters by a threshold. The dense lines then choose the containers that are content,
-and these are taken whole, so that headings and short paragraphs inside an article are not lost.
+split into two clusters by a threshold. The dense lines select the region that is content: they vote
+for their containers, and the region goes on for as long as dense blocks follow. Sparse lines in it
+stay if they are headings, short paragraphs, items or cells, and go if they are links or markup.
 """
 
 from collections import Counter
@@ -14,18 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.html_lines import BOX_CAPTION, THREAD_CAPTION, Element, Page, read_page
+from candlemill.llm.html_lines import BOX_CAPTION, THREAD_CAPTION, Element, Line, Page, read_page
 from candlemill.llm.text import decodable
 
 SMOOTHING_LINES = 1.0
+# Two clusters may only part menus from widgets, so the threshold keeps this share of the peak.
+_LEAST_DENSITY = 0.4
 _MENU_LINK_SHARE = 0.7
+_SENTENCE_ENDS = tuple(".!?。！？")
 # A container of the same kind as the densest is a further section if it has this share of its text.
 _SECTION_SHARE = 0.1
-# Less text than this is a label, such as a name or "Imprint", that smoothing may make dense.
-_LABEL_CHARS = 60
-# A form around more lines than this, and around all, is a framework's wrapper of the page.
-_FORM_LINES = 5
-# A captioned box holds at most this share of the page's prose; a larger one is the article going on.
+# A captioned box holds at most this share of the page's prose; a larger one is more article.
 _BOX_SHARE = 0.25
 
 
@@ -54,23 +54,32 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     page = read_page(html)
     if not page.lines:
         return ""
-    chars, link_chars, n_links, n_tags, is_title = np.array(
-        [(len(x.text), x.link_chars, x.n_links, x.n_tags, x.is_title) for x in page.lines]
-    ).T
-    prose = np.where(is_title, chars, chars - link_chars)
-    in_menu = _menus(prose <= (1 - _MENU_LINK_SHARE) * chars, n_links)
-    eligible = _outside_chrome(page, prose, is_title) & ~in_menu
-    if not prose[eligible].any():
+    prose = np.array([len(x.text) - x.link_chars * (not x.is_heading) for x in page.lines])
+    is_title = np.array([line.is_title for line in page.lines])
+    prose[is_title] = [len(line.text) for line in page.lines if line.is_title]
+    eligible, is_links = _outside_chrome(page, prose, is_title), _link_lines(page, prose)
+    candidates = eligible & ~is_links & (prose > 0)
+    if not candidates.any():
         return ""
-    ratios = smoothed(np.where(eligible, prose, 0) / np.maximum(n_tags, 1), smoothing)
-    candidates = eligible & (prose > 0)
+    own = tag_ratios(page, np.where(candidates, prose, 0))
+    ratios = smoothed(own, smoothing)
+    # Smoothing also lifts a label beside an article, so a line must be dense by itself to vote.
+    support = np.minimum(ratios, np.log1p(own))
+    bounds = _LEAST_DENSITY * np.log1p(own.max()), support[candidates].max()
     # Empty margins give a page without chrome a sparse cluster, so its prose isn't split in two.
-    threshold = min(two_cluster_threshold(np.pad(ratios, 1)), ratios[candidates].max())
-    dense = np.where(candidates & (ratios >= threshold), prose, 0)
-    kept = eligible & _content_region(page, dense, eligible & (is_title > 0), in_menu)
+    threshold = np.clip(two_cluster_threshold(np.pad(ratios, 1)), *bounds)
+    dense, is_sparse = np.where(candidates & (support >= threshold), prose, 0), ratios < threshold
+    in_menu = _menus(page, is_links, is_sparse)
+    eligible &= ~in_menu & ~(is_sparse & _mere_markup(page))
+    kept = eligible & _content_region(page, dense, eligible & is_title, in_menu)
     return "\n".join(line.text for line, keep in zip(page.lines, kept) if keep)
 
 
+def tag_ratios(page: Page, prose: np.ndarray) -> np.ndarray:
+    """Each line's characters of ``prose`` per tag. A block has two, even if one is left out."""
+    return prose / np.maximum([line.n_tags for line in page.lines], 2)
+
+
 def smoothed(ratios: np.ndarray, deviation: float) -> np.ndarray:
     """The ratios under a Gaussian kernel, as logarithms so that no huge line drowns the rest."""
     radius = int(np.ceil(3 * deviation))
@@ -79,41 +88,78 @@ def smoothed(ratios: np.ndarray, deviation: float) -> np.ndarray:
 
 
 def two_cluster_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster, in the split that leaves the least variance in both."""
+    """Halfway between the two clusters' means, in the split that leaves the least variance."""
     ordered = np.sort(values)
     if len(ordered) < 2:
         return ordered[0]
     n_lower = np.arange(1, len(ordered))
     shortfall = np.cumsum(ordered - ordered.mean())[:-1]
-    return ordered[1 + np.argmax(shortfall**2 / (n_lower * n_lower[::-1]))]
+    split = 1 + np.argmax(shortfall**2 / (n_lower * n_lower[::-1]))
+    return (ordered[:split].mean() + ordered[split:].mean()) / 2
+
+
+def _link_lines(page: Page, prose: np.ndarray) -> np.ndarray:
+    """The lines that are mostly links, unless words and a full stop make a sentence of these."""
+
+    def is_links(line: Line, n_own: int) -> bool:
+        is_sentence = n_own > line.n_links and line.text.endswith(_SENTENCE_ENDS)
+        return n_own <= (1 - _MENU_LINK_SHARE) * len(line.text) and not is_sentence
+
+    return np.array(list(map(is_links, page.lines, prose.tolist())))
 
 
-def _menus(mostly_links: np.ndarray, n_links: np.ndarray) -> np.ndarray:
-    """Lines that are mostly links and hold several, or stand beside another such line."""
-    padded = np.concatenate([[False], mostly_links, [False]])
-    return mostly_links & (padded[:-2] | padded[2:] | (n_links > 1))
+def _menus(page: Page, is_links: np.ndarray, is_sparse: np.ndarray) -> np.ndarray:
+    """The runs of link lines that hold three links or more, or two where the ratios are low."""
+    in_menu = np.zeros(len(is_links), bool)
+    for first, last in np.flatnonzero(np.diff(is_links, prepend=0, append=0)).reshape(-1, 2):
+        n_links = sum(line.n_links for line in page.lines[first:last])
+        in_menu[first:last] = n_links + is_sparse[first:last].any() > 2
+    return in_menu
+
+
+def _mere_markup(page: Page) -> np.ndarray:
+    """Loose lines outside any article with an element for every other word, as in widgets."""
+    in_article = _covered(page, (element for element in page.elements if element.tag == "article"))
+    return ~in_article & [
+        line.is_loose and 2 * line.n_inline_tags > max(line.text.count(" "), 2)
+        for line in page.lines
+    ]
 
 
 def _outside_chrome(page: Page, prose: np.ndarray, is_title: np.ndarray) -> np.ndarray:
     """The lines that the page's own markup doesn't set apart from its article."""
-    prose_before, titles_before = (np.append(0, np.cumsum(x)).tolist() for x in (prose, is_title))
+    is_heading = is_title | [line.is_heading for line in page.lines]
+    is_chrome = np.array([line.is_chrome for line in page.lines])
+    framing = (e for e in page.elements if e.tag in ("aside", "footer", "header", "nav"))
+    unframed = ~_covered(page, framing) & ~is_chrome
+    prose_before, titles_before, headings_before, free_prose, free_titles = (
+        np.append(0, np.cumsum(counts)).tolist()
+        for counts in (prose, is_title, is_heading, prose * unframed, is_title & unframed)
+    )
     declared = [e for e in page.elements if e.tag in ("article", "main") and not e.is_chrome]
     in_declared = _covered(page, declared)
+    in_section = in_declared | _covered(page, (e for e in page.elements if e.tag == "section"))
     mains = [e.first for e in declared if e.tag == "main"][:1]
 
     def is_misleading(element: Element) -> bool:
         """An article's own heading, or a wrapper of the whole page that is named like chrome."""
         first, last = element.first, element.last
-        n_titles = titles_before[last] - titles_before[first]
-        if element.tag in ("header", "nav") or n_titles == last - first:
-            return n_titles > 0 and in_declared[first]
-        holds_most = 2 * (prose_before[last] - prose_before[first]) > prose_before[-1]
-        holds_all = element.tag == "form" and last - first == len(prose) > _FORM_LINES
-        return holds_all or holds_most and (n_titles > 0 or any(first <= m < last for m in mains))
+
+        def held(counts_before: list[int]) -> int:
+            return counts_before[last] - counts_before[first]
+
+        if held(headings_before) == last - first > 0:
+            return in_section[first] or element.tag == "header" and not held(titles_before)
+        if element.tag == "header":
+            return held(headings_before) > 0 and in_section[first]
+        holds_most = 2 * held(free_prose) > free_prose[-1]
+        if element.tag == "form":
+            return holds_most and (held(free_titles) > 0 or not free_titles[-1])
+        return holds_most and (held(titles_before) > 0 or any(first <= m < last for m in mains))
 
     outside = ~_covered(page, (e for e in page.elements if e.is_chrome and not is_misleading(e)))
-    outside &= ~_captioned_chrome(page, prose_before, titles_before)
-    titled = outside & _covered(page, (e for e in declared if e.tag == "main")) & (is_title > 0)
+    outside &= ~is_chrome & ~_captioned_chrome(page, prose_before, titles_before)
+    titled = outside & _covered(page, (e for e in declared if e.tag == "main")) & is_title
     return outside & in_declared if titled.any() else outside
 
 
@@ -164,7 +210,6 @@ def _content_region(
     alike = [element for element in rivals if element.shape == best.shape]
     first, last = min(e.first for e in alike), max(e.last for e in alike)
 
-    least = min(enough, _LABEL_CHARS)
     if not titled:
         parent = best.outer or best
         # A parent without a menu is no frame of the page, so its sparse sections belong too.
@@ -173,28 +218,29 @@ def _content_region(
             own = [n for n in lines if homes[n] is parent or homes[n].shape == best.shape]
             first, last = min(first, own[0]), max(last, own[-1] + 1)
         for title in [line for line in titles if line <= first][-1:]:
-            has_lead = votes[homes[title]] - dense[title] >= least
+            has_lead = votes[homes[title]] > dense[title]
             if has_lead or not in_menu[title:first].any():
                 first = title
     if is_title[first:last].any():
         bounds = (e for e in _path(best) if e.tag in ("article", "main", "") and e not in stubs)
-        last = _article_end(page, best, range(last, next(bounds).last), dense, least)
+        last = _article_end(page, best, range(last, next(bounds).last), dense)
     kept = _covered(page, stubs)
     kept[first:last] = True
     return kept
 
 
-def _article_end(page: Page, anchor: Element, rest: range, dense: np.ndarray, least: float) -> int:
+def _article_end(page: Page, anchor: Element, rest: range, dense: np.ndarray) -> int:
     """Where an article ends within the ``rest`` of the lines: after its last further section.
 
-    That is a block with at ``least`` so much dense text, unless it is a thread of comments, or one
-    of any density that opens with a heading in a container like those of the article.
+    That is a block with dense text, unless it is a thread of comments or a notice with a button,
+    or one of any density that opens with a heading in a container like those of the article.
     """
     shapes, last = {anchor.shape}, rest.start
     for block, lines in _following_blocks(page, anchor, rest):
         opening = page.lines[lines[0]]
         holders = {page.lines[n].container for n in lines if dense[n]}
-        is_dense = dense[lines].sum() >= least and not _is_thread(page, holders)
+        is_notice = np.count_nonzero(dense[lines]) == 1 and any(e.has_control for e in holders)
+        is_dense = holders and not is_notice and not _is_thread(page, block, holders, dense)
         if is_dense or opening.is_heading and block.shape in shapes:
             shapes.add(block.shape)
             last = lines[-1] + 1
@@ -222,15 +268,14 @@ def _path(element: Element | None) -> Iterator[Element]:
         element = element.outer
 
 
-def _is_thread(page: Page, holders: set[Element]) -> bool:
+def _is_thread(page: Page, block: Element, holders: set[Element], dense: np.ndarray) -> bool:
     """Whether the ``holders`` of a block's dense text are like entries, each under a byline."""
-    if len(holders) < 2 or len({e.shape for e in holders}) > 1:
+    if block in holders or len({e.shape for e in holders}) > 1:
         return False
-    openings = ((e.tag, page.lines[e.first]) for e in holders)
     return all(
-        tag in ("div", "article") and not line.is_heading and len(line.text) < _LABEL_CHARS
-        for tag, line in openings
-    )
+        e.tag in ("div", "article") and not page.lines[e.first].is_heading and not dense[e.first]
+        for e in holders
+    ) and (len(holders) > 1 or page.lines[block.first].is_heading)
 
 
 def _homes(page: Page) -> list[Element]:

@@ -1,13 +1,16 @@
 """Extracting articles from pages of several layouts. All pages here are made up."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from candlemill.llm import main_text as extraction
 from candlemill.llm import queries
 from candlemill.llm.main_text import extract_main_text, main_text, smoothed, two_cluster_threshold
 from tests.llm.corpus import in_any_order, prose, stored_rows, tuples
@@ -147,6 +150,99 @@ def test_ratios_alone_find_an_article_without_title_or_markers():
     assert main_text(page) == ARTICLE.removeprefix("A title\n")
 
 
+NO_CHROME = [
+    *(f"<section id={name}>{PART}</section>" for name in ("social-impact", "related-work")),
+    f"<div class='market-share wide'>{PART}</div>",
+    f"<section id=cookies><h2>Cookies</h2><p>{SECOND}</p></section>",
+    "<p>It closed at <span class=share-price>42 dollars</span> today.</p>",
+    "<p>It was <span class=sponsored>paid for</span> in full.</p>",
+    "<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>",
+    "<pre><span class=comment># only a remark</span></pre>",
+    f"<header><h2>Part</h2></header><p>{SECOND}</p>",
+    f"<section><header><h2>Part</h2></header><p>{SECOND}</p></section>",
+    "<p>See <a href=x>the full council report</a> and <a href=y>the minority opinion</a>.</p>",
+    "<h2><a href=#a>First heading</a></h2><h3><a href=#b>Second heading</a></h3>",
+]
+
+
+def blocks_of(page):
+    return "\n".join(filter(None, re.split("<[^>]*>", re.sub(r"</?(a|span|code)\b.*?>", "", page))))
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("insert", NO_CHROME, ids=range(len(NO_CHROME)))
+def test_a_word_in_a_name_or_a_link_deletes_no_article_text(wrapper, insert):
+    page = f"<{wrapper}>{LEAD}{insert}<p>{ASIDE}</p></{wrapper}>"
+    assert main_text(f"<nav>{LINKS}</nav>{page}") == blocks_of(page)
+
+
+@pytest.mark.parametrize("n_paragraphs", [1, 5, 6])
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+def test_an_untitled_article_of_any_length_survives_its_wrapper(wrapper, n_paragraphs):
+    body = "<h2>Part</h2>" + f"<p>{FIRST}</p>" * n_paragraphs
+    page = f"<header><h1>Site</h1></header><{wrapper}><input type=hidden>{body}"
+    assert main_text(page) == blocks_of(body)
+
+
+def test_real_forms_go_whatever_their_size():
+    page = f"<div><h1>A title</h1>Short.<form><p>{FIRST}</form></div>"
+    assert main_text(page) == "A title\nShort."
+    assert main_text("<form><p><label>Name</label><p>Password <input></form>") == ""
+
+
+@pytest.mark.parametrize(
+    "after", [f"<p>{ASIDE}</p><button>Fine</button>", f"<h3>Kommentare</h3>{COMMENT}"], ids=range(2)
+)
+def test_an_unmarked_notice_or_single_comment_after_the_article_goes(after):
+    assert main_text(f"<div class=a>{BODY}</div><div class=b>{after}</div>") == ARTICLE
+
+
+def unmarked_page(layout, seed):
+    """A page without semantic tags, classes or ids, and the words of its article."""
+    draw = random.Random(seed)
+
+    def words(prefix, least, most):
+        return [f"{prefix}{draw.randrange(10**4)}" for _ in range(draw.randint(least, most))]
+
+    def tagged(tag, n_lines):
+        cells = ("".join(f"<b>{word}</b> " for word in words("x", 8, 30)) for _ in range(n_lines))
+        return "".join(f"<{tag}>{line}</{tag}>" for line in cells)
+
+    blocks = [f"<h1>{' '.join(words('w', 3, 8))}</h1>"] if draw.random() < 0.5 else []
+    for _ in range(draw.randint(2, 9)):
+        extra = "", "", "<h2>{}</h2>", "<ul><li>{0}<li>{0}</ul>", "<p><i>{}</i>.</p>"
+        blocks += draw.choice(extra).format(" ".join(words("w", 1, 5))), "<p>"
+        blocks += " ".join(words("w", 15, 110)), f" <a href=x>{words('w', 1, 1)[0]}</a></p>"
+    article, menu = "".join(blocks), f"<ul>{LINKS}</ul>"
+    parts = {"ticker": tagged("p", draw.randint(3, 30)), "small": tagged("div", 3)}
+    return layout.format(article=article, menu=menu, **parts), Counter(re.findall(r"w\d+", article))
+
+
+def precision_and_recall(layout):
+    n_right = n_found = n_wanted = 0
+    for seed in range(60):
+        page, wanted = unmarked_page(layout, seed)
+        found = Counter(re.findall(r"\w+", main_text(page)))
+        n_right += (found & wanted).total()
+        n_found, n_wanted = n_found + found.total(), n_wanted + wanted.total()
+    return n_right / n_found, n_right / n_wanted
+
+
+UNMARKED = {
+    "columns": "<div>{menu}</div><div>{article}</div><div>{ticker}</div><div>{small}</div>",
+    "sidebar first": "<div><div>{menu}{ticker}</div><div><div>{article}</div></div></div>{small}",
+    "table": "<table><tr><td>{menu}<td>{article}<td>{ticker}<tr><td>{small}</table>",
+    "flat": "{small}{menu}{article}{menu}{small}",
+}
+
+
+@pytest.mark.parametrize("layout", UNMARKED.values(), ids=list(UNMARKED))
+def test_on_unmarked_pages_it_is_the_ratios_that_find_the_article(layout, monkeypatch):
+    assert min(precision_and_recall(layout)) > 0.95
+    monkeypatch.setattr(extraction, "tag_ratios", lambda page, prose: np.full(len(prose), 50.0))
+    assert min(precision_and_recall(layout)) < 0.9
+
+
 def test_references_are_decoded_once_and_white_space_is_one_space():
     page = "<p> a&amp;lt;b &#233;&euro;\n\t<b>c</b><i>d</i> <a href=x>e</a> f<!-- no -->g<br>h </p>"
     assert main_text(page) == "a&lt;b é€ cd e fg\nh"
