@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import text_spans
-from candlemill.llm.lattice import Lattice, PieceIndex
+from candlemill.llm.lattice import PieceIndex, piece_counts, word_likelihoods
 from candlemill.llm.staging import staged
 from candlemill.llm.text import decodable
 from candlemill.operators.lookups import Lookup
@@ -28,7 +28,6 @@ MIN_SCORE = 0.5
 MAX_LANGUAGES = 300
 _PRIOR_COUNT = 0.01
 _TEXT_BYTES = 4 * 2**20
-_LATTICE_CELLS = 2**17
 
 
 @dataclass(frozen=True)
@@ -77,7 +76,8 @@ class LanguageIdentifier:
 
         Only the text's letters are looked at, and nothing is shuffled. A null text or one without a
         letter is ``und`` with score 0, as is every text if no language was learned. Ties go to the
-        first name. All rows and columns are kept, but for earlier ones of the two names.
+        first name. A text of any length is scored exactly, in bounded lattices even if it has no
+        spaces. All rows and columns are kept, but for earlier ones of the two names.
         """
         rows = self._guesses(docs.drop("lang_pred", "score"))
         return rows.select("row.*", "guess.lang_pred", "guess.score")
@@ -87,22 +87,28 @@ class LanguageIdentifier:
     ) -> DataFrame:
         """The rows, unchanged, that are in a ``wanted`` language with at least ``min_score``.
 
-        By default every learned language is wanted. ``und`` never is.
+        By default every learned language is wanted. ``und`` never is. Here the languages also
+        compete with an unknown one, in which all pieces are equally likely. That explains other
+        scripts and random letters better than they do, so such texts go.
         """
         accepted = [name for name in wanted or self.languages if name != UNDETERMINED]
         sure = F.col("guess.lang_pred").isin(accepted) & (F.col("guess.score") >= min_score)
-        return self._guesses(docs).where(sure).select("row.*")
+        return self._with_unknown()._guesses(docs).where(sure).select("row.*")
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the log probability of the text's words; 0 if it has none."""
         words, occurrences, owners = _letter_runs(texts)
-        of_word = np.empty((len(self.languages), len(words)))
-        for span in text_spans(words, _LATTICE_CELLS // max(len(self.languages), 4)):
-            lattice = Lattice(self.index, words[span])
-            of_word[:, span] = lattice.log_likelihoods(self.log_probabilities).T
+        of_word = word_likelihoods(self.index, words, self.log_probabilities).T.copy()
         totals = [np.bincount(owners, scores[occurrences], len(texts)) for scores in of_word]
         return np.reshape(totals, (len(self.languages), len(texts))).T
 
+    def _with_unknown(self) -> "LanguageIdentifier":
+        """Add ``und`` as a language, beforehand as likely as all the learned ones together."""
+        uniform = _normalised(np.zeros((self.index.n_pieces, 1)))
+        languages, log_priors = (*self.languages, UNDETERMINED), np.append(self.log_priors, 0)
+        weights = np.hstack([self.log_probabilities, uniform])
+        return LanguageIdentifier(self.index, languages, log_priors, weights)
+
     def _guesses(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` of ``docs`` beside its ``guess``."""
         text_bytes = _TEXT_BYTES * 8 // max(len(self.languages), 8)
@@ -166,9 +172,7 @@ def _expected_counts(words: DataFrame, index: PieceIndex, weights: np.ndarray) -
         counts = np.zeros(weights.shape)
         for language, rows in _by_language(batches):
             column, times = language.as_py(), rows["times"].to_numpy()
-            for span in text_spans(rows["word"], _LATTICE_CELLS // 4):
-                lattice = Lattice(index, rows["word"][span])
-                counts[:, column] += lattice.expected_counts(weights[:, column], times[span])
+            counts[:, column] += piece_counts(index, rows["word"], weights[:, column], times)
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells, counts.flat[cells]], ["cell", "times"])
 

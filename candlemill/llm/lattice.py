@@ -1,13 +1,19 @@
 """Sums over all ways of cutting words into vocabulary pieces, for a batch of words at once."""
 
-from collections.abc import Sequence
-from itertools import count, pairwise
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import accumulate, batched, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlemill.llm.batches import run_starts
+from candlemill.llm.batches import run_starts, text_spans
+
+_LATTICE_CELLS = 2**17
+# A gate is put where the fewest pieces cross, within this many bytes of where it is due.
+_GATE_PLAY = 32
+_WINDOWS_AT_ONCE = 64
 
 
 class PieceIndex:
@@ -25,7 +31,8 @@ class PieceIndex:
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(ordered)}
         steps = np.uint64([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in ordered[1:]])
-        self.n_pieces = len(pieces)
+        self.n_pieces, self.longest = len(pieces), len(ordered[-1])
+        self.window = 2 * (self.longest + _GATE_PLAY) + 256
         self._piece_at = np.array([ids.get(prefix, -1) for prefix in ordered], np.int32)
         self._children = np.zeros(4 * len(ordered), np.uint64)
         np.bitwise_or.at(self._children, steps >> 6, 1 << (steps & 63))
@@ -107,3 +114,103 @@ class Lattice:
             scaled = np.exp(paths - np.repeat(peak, groups[1:] - groups[:-1], axis=0))
             totals[states[first:last]] = peak + np.log(np.add.reduceat(scaled, groups[:-1]))
         return totals
+
+
+class WindowedLattice:
+    """The lattice of one very long word, summed exactly but a few windows at a time.
+
+    Between two windows stands a *gate*. Every segmentation passes it in one of a few ways: by a
+    cut, or by one of the pieces that span it. From each way in to each way out lies a short word,
+    and the forward algorithm carries one sum per way from gate to gate.
+    """
+
+    def __init__(self, index: PieceIndex, word: bytes) -> None:
+        self._index, self._word = index, word
+        due = range(index.window, len(word) - index.window, index.window)
+        first, last = (np.array([[end, end, -1]]) for end in (0, len(word)))
+        self._gates = [first, *map(self._gate, due), last]
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """As for a :class:`Lattice` of this one word."""
+        return reduce(_carried, self._transfers(log_probabilities), np.zeros((1, 1)))
+
+    def expected_counts(self, log_probabilities: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """As for a :class:`Lattice` of this one word."""
+        transfers, start = list(self._transfers(log_probabilities[:, None])), np.zeros((1, 1))
+        *ahead, whole = accumulate(transfers, _carried, initial=start)
+        backwards = (transfer.swapaxes(0, 1) for transfer in reversed(transfers))
+        behind = list(accumulate(backwards, _carried, initial=start))[-2::-1]
+        shares = [
+            times[0] * np.exp(before + transfer[:, :, 0] + after.T - whole)
+            for before, transfer, after in zip(ahead, transfers, behind)
+        ]
+        counts = np.zeros(len(log_probabilities))
+        for gate, share in zip(self._gates[1:], shares):
+            np.add.at(counts, gate[1:, 2], share.sum(axis=0)[1:])
+        for (_, words), own in zip(self._windows(), batched(shares, _WINDOWS_AT_ONCE)):
+            used = np.bincount(words.indices, np.concatenate(own, axis=None))
+            counts += piece_counts(self._index, words.dictionary, log_probabilities, used)
+        return counts
+
+    def _gate(self, due: int) -> np.ndarray:
+        """The start, end and piece of each way through a gate. The first is the cut, piece -1."""
+        reach = self._index.longest + _GATE_PLAY
+        around = np.frombuffer(self._word, np.uint8, 2 * reach, due - reach)
+        start, length, piece = self._index.matches(around, np.arange(2 * reach, 0, -1))
+        ways = np.column_stack([start + due - reach, start + length + due - reach, piece])
+        places = np.arange(due - _GATE_PLAY, due + _GATE_PLAY)[:, None]
+        spanning = (ways[:, 0] < places) & (places < ways[:, 1])
+        best = spanning.sum(axis=1).argmin()
+        return np.vstack([[*places[best], *places[best], -1], ways[spanning[best]]])
+
+    def _windows(self) -> Iterator[tuple[tuple, pa.DictionaryArray]]:
+        """Some neighbouring gates at a time, with the words between all their ways."""
+        for gates in batched(pairwise(self._gates), _WINDOWS_AT_ONCE):
+            words = [
+                self._word[start:end]
+                for ways_in, ways_out in gates
+                for start in ways_in[:, 1].tolist()
+                for end in ways_out[:, 0].tolist()
+            ]
+            yield gates, pa.array(words, pa.binary()).dictionary_encode()
+
+    def _transfers(self, weights: np.ndarray) -> Iterator[np.ndarray]:
+        """Per window: the log weight by way in, way out and model, with the way out's own piece."""
+        for gates, words in self._windows():
+            scores = word_likelihoods(self._index, words.dictionary, weights)[words.indices]
+            ends = np.cumsum([len(ways_in) * len(ways_out) for ways_in, ways_out in gates])
+            for (ways_in, ways_out), own in zip(gates, np.split(scores, ends[:-1])):
+                transfer = own.reshape(len(ways_in), len(ways_out), weights.shape[1])
+                transfer[:, 1:] += weights[ways_out[1:, 2]]
+                yield transfer
+
+
+def word_likelihoods(index: PieceIndex, words: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """:meth:`Lattice.log_likelihoods` for words of any number and length, in bounded memory."""
+    scores = np.empty((len(words), weights.shape[1]))
+    for places, lattice in _lattices(index, words, weights.shape[1]):
+        scores[places] = lattice.log_likelihoods(weights)
+    return scores
+
+
+def piece_counts(
+    index: PieceIndex, words: pa.Array, weights: np.ndarray, times: np.ndarray
+) -> np.ndarray:
+    """:meth:`Lattice.expected_counts` for words of any number and length, in bounded memory."""
+    lattices = _lattices(index, words, n_models=1)
+    return sum(lattice.expected_counts(weights, times[places]) for places, lattice in lattices)
+
+
+def _lattices(
+    index: PieceIndex, words: pa.Array, n_models: int
+) -> Iterator[tuple[np.ndarray, Lattice | WindowedLattice]]:
+    is_long = pc.binary_length(words).to_numpy() > 4 * index.window
+    places, short = np.flatnonzero(~is_long), words.filter(~is_long)
+    for span in text_spans(short, _LATTICE_CELLS // max(n_models, 4)):
+        yield places[span], Lattice(index, short[span])
+    for place in np.argwhere(is_long):
+        yield place, WindowedLattice(index, words[place[0]].as_buffer().to_pybytes())
+
+
+def _carried(sums: np.ndarray, transfer: np.ndarray) -> np.ndarray:
+    return np.logaddexp.reduce(sums[:, None] + transfer, axis=0)

@@ -1,5 +1,7 @@
 """The segmentation lattice against listing every segmentation, and accuracy on unseen documents."""
 
+import random
+import tracemalloc
 import zlib
 from math import prod
 
@@ -9,7 +11,7 @@ import pytest
 
 from candlemill.llm import queries
 from candlemill.llm.language_id import LanguageIdentifier
-from candlemill.llm.lattice import Lattice, PieceIndex
+from candlemill.llm.lattice import Lattice, PieceIndex, piece_counts, word_likelihoods
 from tests.llm.corpus import CLASHING, document_rows, documents, odd_rows, stored_rows, tuples
 
 PIECES = [bytes([byte]) for byte in range(256)]
@@ -51,6 +53,51 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability():
     np.testing.assert_allclose(lattice.expected_counts(np.log(weights), np.arange(1, 7)), expected)
 
 
+def test_long_words_in_windows_equal_one_whole_lattice():
+    draw, index = random.Random(0), PieceIndex(PIECES)
+    long_words = ["ab" * 900, "".join(draw.choices(["a", "b", "ab", "xyz", "é"], k=14_000))]
+    words, times = pa.array([*WORDS, *long_words]), np.arange(1, 9)
+    weights = np.log(np.random.default_rng(0).random((len(PIECES), 2)))
+    whole, likelihoods = Lattice(index, words), word_likelihoods(index, words, weights)
+    np.testing.assert_allclose(likelihoods, whole.log_likelihoods(weights))
+    counts = piece_counts(index, words, weights[:, 0], times)
+    np.testing.assert_allclose(counts, whole.expected_counts(weights[:, 0], times))
+
+
+def test_a_text_without_spaces_needs_little_memory():
+    word = "".join(random.Random(0).choices("abxyz", k=300_000))
+    tracemalloc.start()
+    word_likelihoods(PieceIndex(PIECES), pa.array([word]), np.full((len(PIECES), 4), -5.0))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 15_000_000
+
+
+def test_weights_and_scores_equal_plain_expectation_maximisation(spark, identifier):
+    def chances(word, weights):
+        ways = segmentations(f" {word}".encode())
+        return ways, np.array([prod(weights[way]) for way in ways])
+
+    def learned(words):
+        weights = np.full(len(PIECES), 1 / len(PIECES))
+        for _ in range(3):
+            counts = np.full(len(PIECES), 0.01)
+            for ways, own in (chances(word, weights) for word in words.split()):
+                for way, chance in zip(ways, own / own.sum()):
+                    np.add.at(counts, way, chance)
+            weights = counts / counts.sum()
+        return weights
+
+    models = [learned(words) for words in ("abab aba ba ab abab", "xyz zyx xyz", "xyz zyx xyz")]
+    np.testing.assert_allclose(identifier.log_probabilities, np.log(models).T, rtol=1e-5)
+    joint = [
+        prior * chances("ba", weights)[1].sum() * chances("x", weights)[1].sum()
+        for prior, weights in zip((4, 1, 1), models)
+    ]
+    (row,) = identifier.predict(documents(spark, document_rows(["Ba, x!"]))).collect()
+    assert row.score == pytest.approx(max(joint) / sum(joint), rel=1e-4) and row.score < 0.99
+
+
 def test_whole_texts_are_judged_by_their_letters_alone(spark, identifier):
     texts = ["ABA, ba!", "zyx", None, "12 ?! ́", "zyx " * 500 + "abab " * 9_000, "ab" * 5_000]
     rows = document_rows(texts, 100, lang="wrong") + odd_rows()
