@@ -6,16 +6,19 @@ full, and retires a query once no unseen row can match its k-th result.
 """
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 SCALE = 256
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
+# Shards and blocks of longer vectors than this get proportionally fewer.
+_USUAL_LENGTH = 128
 _MOST_ROWS_PER_STEP = 1_024
 _NO_SCORE = np.iinfo(np.int64).min
 
@@ -35,29 +38,30 @@ def nearest_by_inner_product(
 
     A row takes no part if its id or vector is null, or a component is null, not finite or too
     large for 64 bits; scores stop at the ends of that range. Shorter vectors are padded with zeros,
-    a repeated id counts once, with its greatest vector, and other columns are ignored.
+    a repeated id counts once, with its greatest vector, and other columns are ignored. Vectors are
+    dealt by length, so an overlong one doesn't enlarge the tiles of the others.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    n_shards = max(1, math.ceil(rows.count() / shard_rows))
-    n_blocks = max(1, math.ceil(queries.count() / block_queries))
+    shards, n_shards = _dealt(rows, scale, shard_rows)
+    blocks, n_blocks = _dealt(queries, scale, block_queries)
 
-    def in_tiles(table: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = _quantised(table, scale).withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
+    def in_tiles(dealt: DataFrame, own: str, other: str, n_other: int) -> GroupedData:
         copies = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copies.groupBy("shard", "block")
+        return copies.withColumnRenamed("lot", own).groupBy("shard", "block")
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        vectors = _matrix(pa.concat_tables([block.select(["vector"]), shard.select(["vector"])]))
-        lists = SortedLists(ids, vectors[len(query_ids) :])
-        best_ids, scores, _ = lists.search(query_ids, vectors[: len(query_ids)], k)
+        # Components that only one side has are multiplied by zero.
+        width = min(_lengths(side["vector"]).max(initial=1) for side in (block, shard))
+        lists = SortedLists(ids, _matrix(shard["vector"], width))
+        best_ids, scores, _ = lists.search(query_ids, _matrix(block["vector"], width), k)
         found = scores != _NO_SCORE
         columns = [query_ids[found.nonzero()[0]], best_ids[found], scores[found]]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    tiles = in_tiles(queries, "block", n_blocks, "shard", n_shards).cogroup(
-        in_tiles(rows, "shard", n_shards, "block", n_blocks)
+    tiles = in_tiles(blocks, "block", "shard", n_shards).cogroup(
+        in_tiles(shards, "shard", "block", n_blocks)
     )
     found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -129,13 +133,30 @@ def _exact_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return exact.clip(_NO_SCORE + 1, ~_NO_SCORE).astype(np.int64)
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    lengths = pc.list_value_length(table["vector"]).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(table["vector"])
+def _lengths(vectors: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(vectors).to_numpy()
+
+
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    cut, matrix = pc.list_slice(vectors, 0, width), np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < _lengths(cut)[:, None]] = pc.list_flatten(cut)
     return matrix
 
 
+def _dealt(table: DataFrame, scale: float, lot_rows: int) -> tuple[DataFrame, int]:
+    """The quantised vectors, each in a ``lot`` of those of like length, and the number of lots."""
+
+    def doublings(vector: str) -> Column:
+        return F.ceil(F.log2(F.greatest(F.size(vector) / _USUAL_LENGTH, F.lit(1)))).cast("int")
+
+    counts = dict(table.groupBy(doublings("embedding")).count().collect())
+    classes = range(max(counts, default=0) + 1)
+    n_lots = [math.ceil(counts.get(n, 0) / max(lot_rows >> n, 1)) for n in classes]
+    first, n_own = (F.lit(of)[doublings("vector")] for of in ([0, *accumulate(n_lots)], n_lots))
+    lot = first + F.pmod(F.hash("vec_id"), n_own)
+    return _quantised(table, scale).withColumn("lot", lot), max(sum(n_lots), 1)
+
+
 def _quantised(table: DataFrame, scale: float) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of the rows that take part."""
     fits = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < 2.0**63)

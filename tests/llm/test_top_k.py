@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from candlemill.llm import queries, queries_sql
+from candlemill.llm import queries, queries_sql, top_k
 from candlemill.llm.top_k import SortedLists, nearest_by_inner_product
 from tests.llm.corpus import in_any_order, tuples
 from tests.support import assert_same_rows, frame
@@ -44,6 +44,18 @@ def test_fewer_rows_than_k_are_all_returned(spark, n_rows):
     assert tuples(found) == in_any_order(plain_top_k(rows, 5))
 
 
+def test_overlong_vectors_take_part_without_enlarging_other_tiles(spark, monkeypatch):
+    def small_matrix(vectors, width, matrix=top_k._matrix):
+        assert len(vectors) * width <= 40_000
+        return matrix(vectors, width)
+
+    monkeypatch.setattr(top_k, "_matrix", small_matrix)
+    rng = np.random.default_rng(0)
+    rows = [(n, rng.normal(size=size).tolist()) for n, size in enumerate([20_000] * 2 + [64] * 40)]
+    table = frame(spark, rows, EMBEDDINGS)
+    assert tuples(nearest_by_inner_product(table, table)) == in_any_order(plain_top_k(rows, 5))
+
+
 def test_the_threshold_stops_reading_early():
     vectors = np.random.default_rng(1).normal(0, 100, (5_000, 3)).astype(np.int64)
     asked = vectors[:20]
