@@ -124,7 +124,8 @@ def count_neighbours(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame
     """Add ``n_neighbours``: how many other rows have a ``fingerprint`` within ``radius`` bits.
 
     Copies are searched as one fingerprint, however many there are. A null fingerprint has no
-    neighbours. The input is read several times, so it should be a stored table.
+    neighbours. All rows and columns stay, of any name, but for an earlier ``n_neighbours``.
+    The input is read several times, so it should be a stored table.
     """
     distinct = staged(fingerprints.groupBy("fingerprint").count(), "distinct-fingerprints")
     listed = F.aggregate("matches.count", F.lit(0).cast("long"), lambda total, n: total + n)
@@ -133,8 +134,9 @@ def count_neighbours(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame
         .groupBy("fingerprint")
         .agg((F.sum(listed) - 1).alias("n_neighbours"))
     )
-    counted = join_salted(fingerprints.drop("n_neighbours"), totals, "fingerprint", "left")
-    return counted.fillna(0, ["n_neighbours"])
+    rows = fingerprints.drop("n_neighbours").select("fingerprint", F.struct("*").alias("row"))
+    counted = join_salted(rows, totals, "fingerprint", "left")
+    return counted.select("row.*", F.zeroifnull("n_neighbours").alias("n_neighbours"))
 
 
 def _longs(values: Sequence[int]) -> Column:

@@ -30,7 +30,9 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     if not hot:
         return rows.join(table, key, how)
     n_salts = F.when(F.col(key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    # Hashing the row as text takes columns of any name and type.
+    draw = F.when(n_salts > 1, F.hash(F.struct("*").cast("string"))).otherwise(0)
+    salted = rows.withColumn("_salt", F.pmod(draw, n_salts))
     copies = table.withColumn("_salt", _each_below(n_salts))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
