@@ -2,6 +2,9 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the
 cluster's shared folder and read again as the next stage's documents.
+
+All stages work on whole texts of any length, and turn an empty table into an empty one. The first
+three pass on every column of their input, whatever its name.
 """
 
 import argparse
@@ -16,23 +19,30 @@ from candlemill.llm.queries import (
     round_trip_digests,
     standing_mixture,
 )
-from candlemill.llm.staging import staged
+from candlemill.llm.staging import staged, written
+from candlemill.session import setting
+from candlemill.sources.folders import scratch_folder
 
 ARROW_BATCH_BYTES = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages of the labels.
 
-    Null and letterless texts go, and so does everything if no document has a label. A document
-    needs no label of its own to stay, and rows that stay are unchanged.
+    Texts in other scripts go, as do random letters, null and letterless texts, and everything if no
+    document has a label. A document needs no label of its own to stay. Rows that stay are
+    unchanged, repeated ones included, and even a text without spaces is scored in bounded memory.
     """
     _limit_batches(spark)
     return LanguageIdentifier.fit(docs, multilingual_vocabulary().tokens).keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; a repeated row stays once."""
+    """Keep the first document of each group of near duplicates.
+
+    A repeated row stays once, a null id comes last, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -46,14 +56,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null text, with digests of them and their decoding."""
+    """Each row's ``token_ids``, none for a null text, with digests of them and their decoding.
+
+    Repeated rows are encoded again, and of the other columns only ``doc_id`` is passed on.
+    """
     _limit_batches(spark)
     return round_trip_digests(docs, multilingual_vocabulary())
 
 
 def _limit_batches(spark: SparkSession) -> None:
     """Keep the session's Arrow batches small, as idle workers hold on to the memory they used."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 STAGES = [
@@ -65,11 +78,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of the folder ``sf_dir``."""
-    docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the ``documents`` table of the folder ``sf_dir``.
+
+    The session's settings are restored afterwards, and only the last stage's table stays.
+    """
+    docs, (*earlier, (last_name, last_stage)) = read_corpus(spark, sf_dir), STAGES
+    small_batches = setting(spark, _BATCH_SETTING, ARROW_BATCH_BYTES)
+    with small_batches, scratch_folder(spark, "pipeline") as scratch:
+        for name, stage in earlier:
+            docs = written(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+        return staged(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
