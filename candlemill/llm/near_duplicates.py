@@ -35,10 +35,13 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The whole row with the least id in each of the :func:`near_duplicate_groups`, once."""
-    kept = _groups(docs, shingle_words, max_distance).where("record = first").select("record")
-    rows = docs.select(_record(), F.struct("*").alias("row")).join(kept, "record", "semi")
-    repeat = F.row_number().over(Window.partitionBy("record").orderBy("record"))
-    return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    # Spark casts struct keys of a join, after which the window would shuffle the texts again.
+    key = F.col("record").cast("string").alias("key")
+    kept = _groups(docs, shingle_words, max_distance).where("record = first").select(key)
+    rows = docs.select(_record(), F.struct("*").alias("row")).select(key, "row")
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    numbered = rows.join(kept, "key", "semi").withColumn("repeat", repeat)
+    return numbered.where("repeat = 1").select("row.*")
 
 
 def _record() -> Column:

@@ -1,10 +1,15 @@
 """The pipeline from documents to tokens, stage by stage."""
 
+import re
 from hashlib import sha256
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from candlemill.session import setting
+from candlemill.sources.folders import shared_folder
 from tests.llm.corpus import (
     DOCUMENTS,
     document_rows,
@@ -40,6 +45,38 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data_root, tmp_path):
     assert tuples(outputs[-1], "doc_id", "decoded_sha256") == in_any_order(digests)
 
 
+def test_foreign_and_junk_texts_go_and_all_stored_prose_stays(spark, data_dir):
+    strangers = ["Это просто пример текста.", "这只是一个例子。", "هذا مجرد مثال", "xqzj kkvw zzzzq"]
+    stored = [tuple(row.values()) for row in stored_rows(data_dir)]
+    docs = documents(spark, stored + document_rows(strangers, -10, lang=None))
+    kept = tuples(corpus_pipeline.identify_languages(spark, docs, data_dir), "doc_id")
+    assert kept == in_any_order(row[:1] for row in stored if any(map(str.isalpha, row[1] or "")))
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    distinct = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = spark._jvm.PythonSQLUtils.explainString(distinct._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
+
+
+def test_a_run_encodes_the_corpus_and_leaves_no_setting_or_copy_behind(spark, data_root):
+    name, folder = "spark.sql.execution.arrow.maxBytesPerBatch", data_root / "sf0.001"
+    with setting(spark, name, "12345678"):
+        tokens = corpus_pipeline.run(spark, str(folder)).collect()
+        assert spark.conf.get(name) == "12345678"
+    assert not list(Path(urlparse(shared_folder(spark)).path).glob("pipeline-*"))
+    stored = {row["doc_id"]: row for row in stored_rows(folder)}
+    cut = [
+        stored[row.doc_id]["source"]
+        for row in tokens
+        if row.decoded_sha256 != sha256(stored[row.doc_id]["text"].encode()).hexdigest()
+    ]
+    assert len(tokens) > len(stored) and len(cut) == len(set(cut))
+    assert all(row.n_tokens == len(row.token_ids) > 0 for row in tokens)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     pq.write_table(arrow_table([], DOCUMENTS), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
