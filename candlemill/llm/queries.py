@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.byte_pair import round_trip
-from candlemill.llm.fingerprints import as_hex
+from candlemill.llm.fingerprints import as_hex, count_neighbours, fingerprint_documents, likeness
 from candlemill.llm.language_id import LanguageIdentifier
 from candlemill.llm.language_model import fit_and_score
 from candlemill.llm.lexical_search import search_documents
@@ -17,6 +17,7 @@ from candlemill.llm.near_duplicates import near_duplicate_groups
 from candlemill.llm.randomness import RandomnessModel, labelled_samples
 from candlemill.llm.secret_scan import RANDOM, find_secrets
 from candlemill.llm.sharding import write_shards
+from candlemill.llm.staging import staged
 from candlemill.llm.text import id_remainder, or_empty
 from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.top_k import nearest_by_inner_product
@@ -58,6 +59,32 @@ def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def compare_edits(edits: DataFrame) -> DataFrame:
+    """How far fingerprints move from each ``text`` to its ``edited`` form, and to another document.
+
+    Every ``doc_id`` occurs once, and ``next_id`` names the other one. ``n_neighbours`` counts the
+    other documents that the block tables find within three bits.
+    """
+    # A third, textless version takes the digest through the vote, so the texts are read only once.
+    about = "struct(next_id, bigint(length(text)) as n_chars, sha2(edited, 256) as edited_sha256)"
+    stacked = f"stack(3, 0, text, null, 1, edited, null, 2, null, {about})"
+    versions = edits.selectExpr("doc_id", f"{stacked} as (version, text, about)")
+    voted = fingerprint_documents(versions, ["doc_id", "version", "about"])
+    own, edited = (F.min(F.when(F.col("version") == n, F.col("fingerprint"))) for n in (0, 1))
+    both = own.alias("fingerprint"), edited.alias("edited"), F.max("about").alias("about")
+    signed = staged(voted.groupBy("doc_id").agg(*both), "edited-fingerprints")
+    following = signed.selectExpr("doc_id as next_id", "fingerprint as next")
+    counted = count_neighbours(signed.select("doc_id", "fingerprint", "edited", "about.*"))
+    return counted.join(following, "next_id").select(
+        *("doc_id", "n_chars", "edited_sha256"),
+        as_hex("fingerprint").alias("fingerprint"),
+        as_hex("edited").alias("edited_fingerprint"),
+        likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
+        "n_neighbours",
+    )
+
+
 def run_digests(found: DataFrame) -> DataFrame:
     """A report on ``find_periodic_runs``: the longest run, and digests of the two results."""
     runs, parts = F.col("runs"), ("start", "length", "period")

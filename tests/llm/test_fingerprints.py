@@ -1,11 +1,14 @@
 """SimHash fingerprints and the block tables, against bit-by-bit and all-pairs versions."""
 
 import random
+from hashlib import sha256
 
 import pytest
 import xxhash
 
 from candlemill.llm.fingerprints import count_neighbours, fingerprint_documents, within_radius
+from candlemill.llm.queries import compare_edits
+from candlemill.llm.skew import HOT_ROWS
 from tests.llm.corpus import (
     document_rows,
     documents,
@@ -84,5 +87,27 @@ def test_neighbours_are_counted_with_all_their_copies(spark):
     assert counted == dict.fromkeys(range(300), 300) | {300: 301, 301: 1, 302: 0, 303: 0}
 
 
+@pytest.mark.parametrize("n_copies", [HOT_ROWS, HOT_ROWS + 1])
+def test_all_columns_stay_whether_or_not_copies_are_salted(spark, n_copies):
+    extras = "'mine' as _salt", "'a' as `meta.url`", "map('k', id) as row"
+    table = spark.range(n_copies).selectExpr("7L as fingerprint", *extras)
+    counted = count_neighbours(table)
+    assert counted.columns == [*table.columns, "n_neighbours"]
+    expected = [(7, "mine", "a", {"k": n}, n_copies - 1) for n in range(n_copies)]
+    assert tuples(counted) == sorted(expected, key=repr)
+
+
+def test_edits_are_compared_by_their_fingerprints(spark):
+    rows = [(1, prose(50, 1), 2, prose(45, 1)), (2, "É b", 1, "")]
+    edits = frame(spark, rows, "doc_id long, text string, next_id long, edited string")
+    for (_, text, next_id, edited), found in zip(rows, tuples(compare_edits(edits)), strict=True):
+        own, *others = (
+            plain_simhash(one.lower(), 2, lambda term: min(len(term), 24)) % 2**64
+            for one in (text, edited, rows[next_id - 1][1])
+        )
+        digests = sha256(edited.encode()).hexdigest(), f"{own:016x}", f"{others[0]:016x}"
+        assert found[1:] == (len(text), *digests, *(1 - apart(own, to) / 64 for to in others), 0)
+
+
 def test_an_empty_table_has_no_fingerprints_or_neighbours(spark):
     assert count_neighbours(fingerprint_documents(documents(spark, []))).isEmpty()
