@@ -68,7 +68,8 @@ def stored_rows(data_dir, name="documents"):
 
 def tuples(table, *columns):
     """The rows in an order that doesn't depend on Spark."""
-    return in_any_order(map(tuple, table.select(*columns or "*").collect()))
+    quoted = [f"`{name}`" if str(name) in CLASHING else name for name in columns]
+    return in_any_order(map(tuple, table.select(*quoted or "*").collect()))
 
 
 def in_any_order(rows):
