@@ -51,13 +51,13 @@ def shuffle_into_shards(
     Shards differ by at most one row. The order follows from the seed and the rows alone, not from
     their layout or the cluster. Texts cross the network once, and copies of a text scatter freely.
 
-    Nulls are values like any other. Rows that agree in all ``keys`` are all kept, side by side. The
-    new columns replace any of the same names, and an empty table gives an empty one.
+    Nulls are values like any other. Rows that agree in all ``keys`` are all kept and scatter like
+    any others, after two more shuffles of their distinct versions. The new columns replace any of
+    the same names, and an empty table gives an empty one.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    draw = F.xxhash64(F.lit(seed), *keys).alias("draw")
-    sizes = staged(docs.select(draw, F.octet_length("text").alias("size")), "record-sizes")
+    records, sizes = _drawn_records(docs.drop("shard", "slot"), seed, keys)
     n_rows, n_bytes = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     n_buckets = math.ceil(max(1, n_rows / bucket_rows, n_bytes / bucket_bytes))
     needed = max(n_bytes / _WRITER_BYTES, n_rows / _WRITER_ROWS)
@@ -72,7 +72,6 @@ def shuffle_into_shards(
     start = F.sum("count").over(Window.orderBy("writer")) - F.col("count")
     starts = Lookup(loads.select("writer", start.alias("start")), n_writers)
 
-    records = docs.drop("shard", "slot").select(draw, F.struct("*").alias("row"))
     mixed = _shuffle_buckets(scattered(records).repartitionById(n_writers, "writer"), seed)
     tie_breaks = (F.col("row")[key] for key in keys)
     in_writer = Window.partitionBy("writer").orderBy("bucket", "place", *tie_breaks)
@@ -103,6 +102,39 @@ def fisher_yates(n: Column, *seeds: Column) -> Column:
     return F.aggregate(draws, F.array().cast("array<int>"), swap)
 
 
+def _drawn_records(docs: DataFrame, seed: int, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with a ``draw`` of its own, and the same draws with their texts' ``size``."""
+    records = docs.select(F.xxhash64(F.lit(seed), *keys).alias("draw"), F.struct("*").alias("row"))
+    size = F.octet_length("row.text").alias("size")
+    sizes = staged(records.select("draw", size), "record-sizes")
+    repeats = sizes.groupBy("draw").count().where("count > 1").select("draw")
+    shared = Lookup.stored(staged(repeats, "shared-draws"))
+    if not shared.n_rows:
+        return records, sizes
+    copies = _redrawn(shared.join(records, ["draw"], "semi"))
+    return (
+        shared.join(records, ["draw"], "anti").unionByName(copies),
+        shared.join(sizes, ["draw"], "anti").unionByName(copies.select("draw", size)),
+    )
+
+
+def _redrawn(records: DataFrame) -> DataFrame:
+    """The records, drawn by their whole row and their number among its copies.
+
+    Copies collapse to a count before the shuffle and are made again in lots of a bucket's size,
+    so no task holds all copies of a row, however many there are.
+    """
+    counted = records.groupBy("draw", "row").count()
+    firsts = F.explode(F.sequence(F.lit(1), "count", F.lit(BUCKET_ROWS)))
+    lots = counted.withColumn("first", firsts)
+    dealt = lots.repartition(shuffle_partitions(records.sparkSession), "draw", "first")
+    last = F.least(F.col("first") + BUCKET_ROWS - 1, F.col("count"))
+    numbered = dealt.withColumn("copy", F.explode(F.sequence("first", last)))
+    # Hashing the row as text takes columns of any type.
+    draw = F.xxhash64("draw", F.col("row").cast("string"), "copy")
+    return numbered.select(draw.alias("draw"), "row")
+
+
 def _shuffle_buckets(rows: DataFrame, seed: int) -> DataFrame:
     """Add each record's ``place`` in its bucket; the bucket's first row draws the permutation."""
     arrival = Window.partitionBy("writer", "bucket").orderBy("draw")

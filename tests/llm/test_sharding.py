@@ -1,12 +1,16 @@
 """The external shuffle: a uniform permutation of all rows, in equal shards, whatever the layout."""
 
+import math
+import struct
 import zlib
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from candlemill.llm import queries
@@ -29,6 +33,49 @@ def assert_equal_and_gapless(places, n_shards):
     assert np.ptp([sizes[shard] for shard in range(n_shards)]) <= 1
 
 
+def ids_in_order(shuffled):
+    return [doc_id for *_, doc_id in sorted(tuples(shuffled, "shard", "slot", "doc_id"))]
+
+
+def chained_hash(*fields):
+    """Spark's signed XXH64 of several fields, each of which seeds the next."""
+    value = 42
+    for field in fields:
+        value = xxhash.xxh64_intdigest(field, value)
+    return value - (value >> 63 << 64)
+
+
+def plain_shuffle(rows, seed, n_buckets):
+    as_int, as_long = struct.Struct("<i").pack, struct.Struct("<q").pack
+    drawn = [(chained_hash(as_int(seed), as_long(n), text.encode()), n) for n, text, *_ in rows]
+    for bucket in range(n_buckets):
+        ids = [n for draw, n in sorted(drawn) if draw % n_buckets == bucket]
+        places = list(range(len(ids)))
+        for i in range(len(ids)):
+            j = chained_hash(as_int(seed), as_long(bucket), as_int(i + 1)) % (i + 1)
+            places[i], places[j] = places[j], places[i]
+        yield from (n for _, n in sorted(zip(places, ids)))
+
+
+def test_the_order_is_that_of_a_plain_scatter_and_fisher_yates(spark):
+    rows = document_rows([f"text {n % 7}" for n in range(430)])
+    shuffled = shuffle_into_shards(documents(spark, rows), 4, seed=5, bucket_rows=40)
+    assert ids_in_order(shuffled) == list(plain_shuffle(rows, 5, math.ceil(430 / 40)))
+
+
+def test_repeated_rows_are_neighbours_only_by_chance(spark):
+    twins, (hot,) = document_rows(["twin"] * 1_100), document_rows(["hot"], -1)
+    docs = documents(spark, twins * 2 + [hot] * 1_100)
+    tagged = docs.withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+    shuffled = shuffle_into_shards(tagged, 3)
+    order = ids_in_order(shuffled)
+    assert not runs_python(shuffled)
+    assert Counter(order) == {-1: 1_100} | dict.fromkeys(range(1_100), 2)
+    assert sum(one == other != -1 for one, other in pairwise(order)) < 6
+    assert all(70 < np.sum(stretch == -1) < 130 for stretch in np.split(np.array(order), 11))
+    assert ids_in_order(shuffle_into_shards(tagged.repartition(5), 3)) == order
+
+
 def test_fisher_yates_gives_every_permutation_equally_often(spark):
     drawn = spark.range(12_000).select(fisher_yates(F.lit(4), F.col("id")).alias("order"))
     counts = drawn.groupBy("order").count().collect()
@@ -54,7 +101,7 @@ def test_the_order_follows_the_seed_and_not_the_layout(spark):
     def order(table, seed):
         shuffled = shuffle_into_shards(table, 3, seed, bucket_rows=50)
         assert not runs_python(shuffled)
-        return [doc_id for *_, doc_id in sorted(tuples(shuffled, "shard", "slot", "doc_id"))]
+        return ids_in_order(shuffled)
 
     first = order(docs, 1)
     with setting(spark, "spark.sql.shuffle.partitions", 3):
