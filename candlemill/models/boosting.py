@@ -11,17 +11,18 @@ planning a query for each would cost more than tallying a level of a hundred tho
 
 import gc
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 
@@ -93,7 +94,7 @@ class Boosting:
     def grow(self, wave: Wave) -> DataFrame:
         """The splits of every ``model`` and ``part``."""
         spark, frontier = wave.shards.sparkSession, _Frontier(wave, self.parts)
-        priors, n_parts = wave.priors, len(self.parts)
+        priors, n_parts, tally = wave.priors, len(self.parts), _pickled_once(_Level.tallies_of)
         with rolling_checkpoint(spark) as checkpoint, ExitStack() as release:
             shards = _kept(wave.shards.rdd.map(lambda row: (row[0], *unpack_shard(row[2])[:2])))
             margins = _kept(shards.map(lambda own: np.full((n_parts, len(own[2])), priors[own[0]])))
@@ -103,7 +104,7 @@ class Boosting:
                 rows = shards.zip(margins)
                 for _ in range(_PASSES_PER_REFRESH):
                     level = frontier.next_level()
-                    tallies = rows.mapPartitionsWithIndex(level.tallies)
+                    tallies = rows.mapPartitionsWithIndex(partial(tally, level.as_data()))
                     frontier.split(level.keys, _collected(tallies, wave.n_tasks))
                     if frontier.is_done:
                         return spark.createDataFrame(frontier.table())
@@ -127,6 +128,16 @@ class _Level(NamedTuple):
     n_parts: int
     stride: int
 
+    def as_data(self) -> tuple:
+        """The level in plain tuples, which can be sent without the code of their classes."""
+        return self.keys, tuple(self.growing), tuple(self.finished), self.n_parts, self.stride
+
+    @classmethod
+    def tallies_of(cls, data: tuple, task: int, shards: Iterable[_Rows]) -> Iterator[tuple]:
+        """The :meth:`tallies` of a level that was sent :meth:`as_data`."""
+        keys, growing, finished, *sizes = data
+        return cls(keys, Splits(*growing), Splits(*finished), *sizes).tallies(task, shards)
+
     def margins(self, rows: _Rows) -> np.ndarray:
         """A shard's margins with the finished trees added."""
         (model, bins, _), margins = rows
@@ -141,9 +152,17 @@ class _Level(NamedTuple):
         for model, own in groupby(shards, lambda rows: rows[0][0]):
             span = self._span(self.keys, model)
             if span.start < span.stop:
-                yield (model, task), reduce(merged, (self._tally(rows, span) for rows in own))
+                yield (model, task), self._tally(own, span)
+
+    def _tally(self, shards: Iterator[_Rows], span: slice) -> Tally:
+        sums = self._sums(next(shards), span)
+        for shard in shards:
+            sums += self._sums(shard, span)
+        used = np.flatnonzero(sums[1] > 0)
+        return merged((used + span.start * sums[0, 0].size, sums.reshape(2, -1).take(used, axis=1)))
 
-    def _tally(self, shard: _Rows, span: slice) -> Tally:
+    def _sums(self, shard: _Rows, span: slice) -> np.ndarray:
+        """A shard's gradients and curvatures per node, input and bin."""
         (model, bins, label), margins = shard[0], self.margins(shard)
         trees = self.growing.take(self._span(self.growing.key, model))
         entries = (
@@ -160,8 +179,7 @@ class _Level(NamedTuple):
             cells = first_cells + line.take(rows)
             for own, amount in zip(sums[:, :, number], amounts):
                 own[:] = np.bincount(cells, amount, own.size).reshape(own.shape)
-        used = np.flatnonzero(sums[1] > 0)
-        return merged((used + span.start * sums[0, 0].size, sums.reshape(2, -1).take(used, axis=1)))
+        return sums
 
     def _part(self, tree: int) -> int:
         return tree // self.stride % self.n_parts
@@ -247,6 +265,12 @@ class _Frontier:
         self._waiting |= dict.fromkeys(root_keys(following).tolist(), 0)
 
 
+def _pickled_once(function: Callable) -> Callable:
+    """``function`` with its code pickled now, rather than again for every pass that calls it."""
+    code = cloudpickle.dumps(function)
+    return lambda *arguments: pickle.loads(code)(*arguments)
+
+
 def _spare_imports_from_collection() -> None:
     """A worker collects all garbage after every task, and scanning its modules outlasts a pass."""
     if len(gc.get_objects(generation=2)) > _MANY_OBJECTS:
