@@ -13,7 +13,7 @@ from candlemill.models.logistic import LogisticModels
 from candlemill.models.tree_table import TreeFolds, TreeTable
 from candlemill.operators import metrics
 from candlemill.operators.folds import N_FOLDS
-from candlemill.operators.metrics import FOLD_KEYS
+from candlemill.operators.metrics import FOLD_KEYS, Scorer
 from candlemill.operators.series import WHOLE
 from candlemill.schemas import MODEL_INPUTS
 from candlemill.sources.folders import read_note, small_table, write_note
@@ -21,6 +21,8 @@ from candlemill.sources.folders import read_note, small_table, write_note
 Model = LogisticModels | TreeTable | FittedClassifier
 
 METRICS = ("macro_f1", "roc_auc")
+# What candidates are judged by: one of the ``METRICS``, or a scorer of the caller's.
+Metric = str | Scorer
 _MODEL_KINDS = {kind.__name__: kind for kind in (LogisticModels, TreeTable, FittedClassifier)}
 _IMPORTANCES = "feature string, input_no int, importance double, rank int"
 
@@ -54,15 +56,17 @@ def cross_predict(
     return named.select("sample_id", *FOLD_KEYS, "label", "score")
 
 
-def score_folds(predictions: DataFrame, folds: DataFrame, metric: str = "macro_f1") -> DataFrame:
+def score_folds(predictions: DataFrame, folds: DataFrame, metric: Metric = "macro_f1") -> DataFrame:
     """Per candidate and fold of ``describe_folds``: its ``score``, ``mean_score`` and ``is_best``.
 
     The area under the ROC curve is null where the training or the validation rows lack a class,
-    and a mean is null if any of its scores is.
+    and a mean is null if any of its scores is. A scorer gets the log with each row's ``time`` and
+    ``prediction`` added; a fold for which it gives NaN or no row has a null score.
     """
-    if metric not in METRICS:
-        raise ValueError(f"metric must be one of {', '.join(METRICS)}")
-    if metric == "roc_auc":
+    check_metric(metric)
+    if callable(metric):
+        measured, score = _measured_by(metric, predictions), F.col("score")
+    elif metric == "roc_auc":
         measured = metrics.roc_auc(predictions, FOLD_KEYS)
         learned = F.col("n_train_positive").between(1, F.col("n_train") - 1)
         score = F.when(learned, F.col("auc"))
@@ -74,6 +78,12 @@ def score_folds(predictions: DataFrame, folds: DataFrame, metric: str = "macro_f
     return rank_candidates(scores, ["symbol", "family"])
 
 
+def check_metric(metric: Metric) -> None:
+    """Refuse what is neither a known name nor a function."""
+    if not callable(metric) and metric not in METRICS:
+        raise ValueError(f"metric must be one of {', '.join(METRICS)}, or a scorer")
+
+
 def rank_candidates(fold_scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each candidate's ``mean_score``, null if any ``score`` is, and ``is_best`` per group."""
     all_folds = Window.partitionBy(*by, "candidate").orderBy("fold").rowsBetween(*WHOLE)
@@ -122,3 +132,11 @@ def feature_importance(spark: SparkSession, shares: Mapping[str, float]) -> Data
     inputs.sort(key=lambda entry: -entry[2])
     rows = [(*entry, rank) for rank, entry in enumerate(inputs, start=1)]
     return small_table(spark, rows, _IMPORTANCES)
+
+
+def _measured_by(scorer: Scorer, log: DataFrame) -> DataFrame:
+    """The scorer's ``score`` for every pair, candidate and fold of a validation log."""
+    keys, prediction = list(FOLD_KEYS), metrics.predicted_class("score")
+    shown = log.withColumns({"time": F.timestamp_micros("sample_id"), "prediction": prediction})
+    measured = metrics.apply_scorer(scorer, shown, keys).select(*keys, "score")
+    return log.select(keys).distinct().join(measured, keys, "left")

@@ -72,7 +72,7 @@ def evaluate(scored: DataFrame, by: Sequence[str], cuts: list[float] | None = No
             "log_loss": F.try_divide("log_loss", positives + negatives),
         }
     )
-    return merged.withColumn("macro_f1", _macro_f1()).drop("wins")
+    return merged.withColumn("macro_f1", macro_f1_of()).drop("wins")
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str], cuts: list[float] | None = None) -> DataFrame:
@@ -107,7 +107,14 @@ def macro_f1(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     That is the plain mean of the F1 of each class that occurs among the labels or predictions.
     """
-    return _confusion(scored, by, predicted_class("score")).withColumn("macro_f1", _macro_f1())
+    return _confusion(scored, by, predicted_class("score")).withColumn("macro_f1", macro_f1_of())
+
+
+def macro_f1_of(count: Callable[[str], Column] = F.col) -> Column:
+    """Macro F1 from the ``count`` of ``tp``, ``fp``, ``fn`` and ``tn``; null without examples."""
+    errors = count("fp") + count("fn")
+    up, down = (F.try_divide(2 * count(hits), 2 * count(hits) + errors) for hits in ("tp", "tn"))
+    return F.coalesce((up + down) / 2, up, down)
 
 
 def matthews_correlation(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -126,6 +133,14 @@ def scoring_by(metric: Scorer, column: str) -> Scorer:
     return lambda predicted, by: metric(predicted, by).withColumnRenamed(column, "score")
 
 
+def apply_scorer(scorer: Scorer, predicted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A scorer's result, checked for its columns, with ``score`` as a double and NaN as null."""
+    measured = scorer(predicted, list(by))
+    if not {*by, "score"} <= set(measured.columns):
+        raise ValueError("the scorer must return the columns that it groups by, and a score")
+    return measured.withColumn("score", F.nanvl(F.col("score").cast("double"), F.lit(None)))
+
+
 def by_fold(value: str, n_folds: int = N_FOLDS) -> Column:
     """An aggregate: a column's values as an array in fold order, null for an absent fold."""
     return F.array(*_fold_values(value, n_folds))
@@ -225,8 +240,3 @@ def _tied_wins() -> Column:
 
 def _area() -> Column:
     return F.try_divide("wins", _couples())
-
-
-def _macro_f1() -> Column:
-    up, down = (F.expr(f"try_divide(2 * {hits}, 2 * {hits} + fp + fn)") for hits in ("tp", "tn"))
-    return F.coalesce((up + down) / 2, up, down)

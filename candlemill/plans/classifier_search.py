@@ -10,7 +10,7 @@ from candlemill.models import search
 from candlemill.models.classifiers import Classifier, FittedClassifier, classify, fit_candidates
 from candlemill.operators.features import feature_vectors, vector_names
 from candlemill.operators.folds import N_FOLDS, describe_folds, time_series_split
-from candlemill.operators.metrics import Scorer
+from candlemill.operators.metrics import Scorer, apply_scorer
 from candlemill.operators.selection import symbol_filter, training
 from candlemill.session import concurrently
 from candlemill.sources.folders import materialize, read_if_present, scratch_folder
@@ -53,16 +53,13 @@ def search_classifiers(
     rows = materialize(time_series_split(vectors, n_folds), "folds")
 
     predictions = _cross_predict(rows, classifiers, n_folds, output)
-    measured = scorer(predictions, list(_TRIAL))
-    if not {*_TRIAL, "score"} <= set(measured.columns):
-        raise ValueError("the scorer must return the columns that it groups by, and a score")
+    measured = apply_scorer(scorer, predictions, _TRIAL)
     trials = describe_folds(rows).select(
         F.posexplode(F.lit([one.name for one in candidates])).alias("candidate", "classifier"),
         F.lit(inputs).alias("inputs"),
         *("fold", "n_train", "n_valid", "n_valid_positive", "symbol"),
     )
-    score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    scored = trials.join(measured, _TRIAL, "left").withColumn("score", score)
+    scored = trials.join(measured, _TRIAL, "left")
     scores = save_table(search.rank_candidates(scored, ["symbol"]).drop("symbol"), output, "scores")
 
     model = None
