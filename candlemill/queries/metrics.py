@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import metrics
 from candlemill.operators.metrics import FOLD_KEYS
+from candlemill.operators.thresholds import tuned_thresholds
 from candlemill.sources.tables import read_table
 
 
@@ -32,6 +33,11 @@ def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_candidate(macro_f1(spark, data_dir))
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each candidate gains on a fold from the threshold that did best on its earlier folds."""
+    return tuned_thresholds(_examples(spark, data_dir))
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.clean_predictions(read_table(spark, data_dir, "fold_predictions"))
 

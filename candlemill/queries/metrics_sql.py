@@ -50,3 +50,31 @@ FROM (SELECT *, mean_f1 >= max(mean_f1) OVER (PARTITION BY symbol, family) - 1e-
       FROM ({CANDIDATE_SUMMARY}) WHERE n_folds = 5)
 GROUP BY symbol, family
 """
+
+TUNED_THRESHOLDS = f"""
+WITH outcomes AS (
+    SELECT {_FOLD}, step,
+        count(*) FILTER (score > step / 20 AND label = 1) AS tp,
+        count(*) FILTER (score <= step / 20 AND label = 0) AS tn,
+        count(score) - tp - tn AS errors
+    FROM ({_LOG}), range(1, 20) AS steps(step) GROUP BY {_FOLD}, step
+), pooled AS (
+    SELECT *, sum(tp) OVER earlier AS past_tp, sum(tn) OVER earlier AS past_tn,
+        sum(errors) OVER earlier AS past_errors,
+        list_avg([2 * tp / nullif(2 * tp + errors, 0), 2 * tn / nullif(2 * tn + errors, 0)]) AS f1
+    FROM outcomes
+    WINDOW earlier AS (PARTITION BY symbol, family, candidate, step ORDER BY fold
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), judged AS (
+    SELECT *, max(f1) FILTER (step = 10) OVER (PARTITION BY {_FOLD}) AS default_f1,
+        list_avg([2 * past_tp / nullif(2 * past_tp + past_errors, 0),
+                  2 * past_tn / nullif(2 * past_tn + past_errors, 0)]) AS earlier_f1
+    FROM pooled
+), leading_steps AS (
+    FROM judged
+    QUALIFY (earlier_f1 >= max(earlier_f1) OVER (PARTITION BY {_FOLD}) - 1e-12) IS NOT FALSE
+)
+SELECT {_FOLD}, step / 20 AS threshold, earlier_f1, f1 AS tuned_f1, default_f1
+FROM leading_steps
+QUALIFY row_number() OVER (PARTITION BY {_FOLD} ORDER BY abs(step - 10), step) = 1
+"""

@@ -74,6 +74,7 @@ CASES = [
     (metrics.macro_f1, metrics_sql.F1_PER_FOLD, EXACT),
     (metrics.cv_summary, metrics_sql.CANDIDATE_SUMMARY, EXACT),
     (metrics.best_candidate, metrics_sql.WINNERS, EXACT),
+    (metrics.decision_thresholds, metrics_sql.TUNED_THRESHOLDS, EXACT),
     (signals.indicator_ranking, signals_sql.RANKED_INDICATORS, STANDARDISED),
     (signals.indicator_window_sweep, signals_sql.CORRELATION_PER_WINDOW, STANDARDISED),
     (signals.feature_correlation, signals_sql.INPUT_CORRELATIONS, STANDARDISED),
