@@ -23,6 +23,7 @@ from candlemill.operators.metrics import matthews_correlation
 from candlemill.operators.selection import symbol_filter, training
 from candlemill.plans import fitting, research
 from candlemill.plans.classifier_search import search_classifiers
+from candlemill.plans.input_value import rank_inputs_on_holdout
 from candlemill.plans.research import Study
 from candlemill.plans.walk_forward import retrain_monthly
 from candlemill.queries.standing import (
@@ -170,6 +171,12 @@ def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitting.backtest_holdouts(bars, output)
 
 
+def holdout_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's inputs, ranked by the holdout area that its model loses when one is shuffled."""
+    features, output = _both_splits(spark, data_dir), new_workspace(spark, "importance")
+    return rank_inputs_on_holdout(fitting.fit_logistic(features, output), features, output)
+
+
 def pooled_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality, per pair and split, of one boosted model that learns from all pairs."""
     return fitting.pooled_model(_both_splits(spark, data_dir), new_workspace(spark, "pooled"))
