@@ -3,12 +3,15 @@
 import math
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from candlemill.llm import lexical_search, queries, queries_sql
+from candlemill.llm import blocked_index, lexical_search, queries, queries_sql
 from candlemill.llm.blocked_index import BlockedIndex, Ranking
 from candlemill.llm.lexical_search import Bm25, search_documents
 from tests.llm.corpus import (
@@ -50,9 +53,9 @@ def plain_search(rows, asked, k, k1=8, b=90):
         yield from ((query_id, rank, *hit) for rank, hit in enumerate(hits[:k], 1))
 
 
-def search(spark, rows, asked, *settings):
-    given = frame(spark, [(*query, "clash") for query in asked], QUERIES)
-    return tuples(search_documents(documents(spark, rows, clashing=True), given, *settings))
+def search(spark, rows, asked, *options):
+    table = frame(spark, [(*query, "clash") for query in asked], QUERIES)
+    return tuples(search_documents(documents(spark, rows, clashing=True), table, *options))
 
 
 def test_the_query_equals_its_sql(spark, data_dir):
@@ -103,6 +106,24 @@ def test_clustered_blocks_spare_most_of_a_list_and_lose_no_hit():
     assert n_scored[0] == 1_000 and n_scored[1] < 100
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0), st.integers(1, 8), st.integers(1, 5), st.integers(1, 12))
+def test_skipping_loses_no_hit_and_no_tie_in_any_layout(seed, k, block_docs, n_coordinates):
+    # Few distinct impacts, on and beside a summary's rounding step, make ties and tight bounds.
+    rng = np.random.default_rng(seed)
+    impacts = rng.choice([0, 0, 0, 1, 4_095, 4_096, 4_097, 10**6], (45, 12))
+    ids, terms = rng.permutation(45), np.unique(rng.integers(12, size=rng.integers(1, 7)))
+    weights = rng.integers(3, size=len(terms))
+
+    ranking = Ranking(terms, weights, k)
+    with patch.object(blocked_index, "_OWN_COORDINATES", n_coordinates):
+        for own_ids, own in zip(np.split(ids, 3), np.split(impacts, 3)):
+            BlockedIndex(own_ids, (*own.nonzero(), own[own > 0]), 12, block_docs).search(ranking)
+    scores = impacts[:, terms] @ weights
+    best = np.lexsort([ids, -scores])[:k]
+    assert ranking.best == [(scores[doc], ids[doc]) for doc in best if scores[doc]]
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="must"):
         Bm25(b_percent=101)
