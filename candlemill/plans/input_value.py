@@ -32,9 +32,11 @@ def rank_inputs_on_holdout(
 ) -> DataFrame:
     """Rank each pair's ``inputs`` by the holdout score that the model loses when one is shuffled.
 
-    The model is any that ``load_model`` gives, and the scorer any that a search takes. Inputs that
-    move together stand in for each other, so each may rank lower than they would as a group. Writes
+    The model is any that ``load_model`` gives, and the scorer any that a search takes. Writes
     ``holdout_importances``; a pair without holdout rows or without a model has no rows there.
+
+    Read inputs that move together with care. Shuffling one of the four prices makes bars that can't
+    occur, so a model that weighs them against each other ranks them all high.
     """
     variants = shuffled_variants(holdout(features), inputs, n_repeats, seed)
     with scratch_folder(features.sparkSession, "variants") as scratch:
