@@ -48,7 +48,8 @@ def find_secrets(
     model gives at least ``min_log_odds``. The first three stay whatever the model thinks of them.
     Each kind is searched on its own, leftmost first and without overlap, so kinds may share a
     stretch. Places count code points from 0, the end excluded, and secrets are listed by start,
-    then kind.
+    then kind. ``match_start`` is where the whole match begins: at the keyword of an assignment,
+    and otherwise at ``start``.
 
     Null and empty texts have none. All rows and columns stay, also repeated ones and those with
     nulls, but an earlier ``secrets`` is replaced.
@@ -58,7 +59,8 @@ def find_secrets(
         def described(span: Column) -> Column:
             start = (span["end"] - F.length(span["value"])).alias("start")
             odds = model.log_odds(span["value"]).alias("log_odds")
-            secret = F.struct(F.lit(kind).alias("kind"), start, span["end"].alias("end"), odds)
+            end, match_start = (span[name].alias(name) for name in ("end", "match_start"))
+            secret = F.struct(F.lit(kind).alias("kind"), start, end, odds, match_start)
             return F.struct(start, F.lit(order).alias("order"), secret.alias("secret"))
 
         return F.transform(_spans(text, SHAPES[kind]), described)
@@ -72,17 +74,20 @@ def find_secrets(
 
 
 def _spans(text: Column, shape: Shape) -> Column:
-    """The ``value`` and ``end`` of every match. Ends add up the lengths of gaps and matches."""
+    """Every match's ``match_start``, ``end`` and ``value``. Ends add up gaps and matches."""
     pattern = F.lit(shape.pattern)
 
+    def bounds(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("match_start"), end.alias("end"))
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, pattern, shape.group) if shape.group else matches
         spans = F.zip_with(
             values,
-            _running_totals(strides),
-            lambda value, end: F.struct(value.alias("value"), end.alias("end")),
+            F.zip_with(matches, _running_totals(strides), bounds),
+            lambda value, span: span.withField("value", value),
         )
         long_enough = F.filter(spans, lambda span: F.length(span["value"]) >= shape.min_chars)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())

@@ -49,9 +49,9 @@ def model(spark, data_dir):
     return RandomnessModel.fit(labelled_samples(queries.read_corpus(spark, data_dir)))
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -70,7 +70,7 @@ def test_the_query_keeps_the_known_shapes_and_leaves_clean_documents_alone(spark
     assert not runs_python(result)
     texts, n_random = {row["doc_id"]: row["text"] for row in stored_rows(data_dir)}, 0
     for doc_id, *counts, digest, spans in result.collect():
-        expected = plain_spans(texts.pop(doc_id))
+        expected = plain_spans(texts.pop(doc_id), whole_matches=True)
         listed = ",".join("{}:{}:{}".format(*span) for span in expected)
         assert counts == [sum(span[0] == rule[0] for span in expected) for rule in RULES]
         assert digest == sha256(listed.encode()).hexdigest() and bool(spans) == bool(expected)
@@ -79,6 +79,14 @@ def test_the_query_keeps_the_known_shapes_and_leaves_clean_documents_alone(spark
     assert n_random and not texts
 
 
+def test_the_query_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [f"🙂 Token = '{'0f' * 12}'", f"secret={'-' * 6} token=short", None]
+    documents(spark, document_rows(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [b"assign:2:35,hex:11:35", b"assign:0:13", b""]
+    assert [row.base_sha256 for row in result] == [sha256(one).hexdigest() for one in expected]
+
+
 def test_odd_rows_equal_regular_expressions(spark, model):
     rows = odd_rows() + document_rows(MADE_UP, 100)
     docs = documents(spark, rows, clashing=True)
