@@ -1,11 +1,14 @@
 """Logistic regressions for every pair, fold and setting, all advanced by the same Spark passes.
 
-Each pair's rows are dealt into shards of bounded size. The first shard gives every model a
-starting point, which for a pair of one shard is the answer. For longer pairs each further pass
-has all shards add up the loss and its derivatives, and takes one Newton step per model. The models
-live in a DataFrame throughout, so neither their number nor a pair's length is limited.
+A shard of bounded size, drawn from each pair's rows, gives every model a starting point, which for
+a pair of one shard is the answer. The rows of longer pairs are packed into blocks where they lie.
+Each further pass has all blocks add up the loss and its derivatives, and takes one Newton step per
+model. The models live in a DataFrame throughout, so neither their number nor a pair's length is
+limited.
 """
 
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
 
@@ -26,6 +29,7 @@ from candlemill.sources.tables import save_table
 
 SHARD_ROWS = 32_768
 _MAX_STEPS = 500
+_ROWS_PACKED_AT_ONCE = 131_072
 
 _MODEL_KEYS = ("symbol", "fold", "candidate")
 _KEY_FIELDS = [("symbol", pa.string()), ("fold", pa.int32()), ("candidate", pa.int32())]
@@ -63,7 +67,8 @@ def fit_folds(
     n_shards = F.ceil(F.col("n_rows") / shard_rows)
     # Rows are dealt by hash, so that the first shard is a sample of the whole history.
     shard = F.when(F.col("pos") == 0, 0).otherwise(F.pmod(F.xxhash64("time"), n_shards))
-    shards = split_rows.withColumns({"shard": shard, "n_shards": n_shards}).select(
+    train = split_rows.where(F.col("segment") < n_folds)
+    shards = train.withColumns({"shard": shard, "n_shards": n_shards}).select(
         "symbol", "shard", "n_shards", sample_id(), "segment", "label", *inputs
     )
 
@@ -73,7 +78,7 @@ def fit_folds(
     # Solving costs far more than the rows' size suggests, so Spark mustn't coalesce these tasks.
     cores = split_rows.sparkSession.sparkContext.defaultParallelism
     first_shards = (
-        shards.where(f"shard = 0 and segment < {n_folds}")
+        shards.where("shard = 0")
         .withColumn("fold", F.explode(F.sequence("segment", F.lit(n_folds - 1))))
         .repartition(cores, "symbol", "fold")
         .groupBy("symbol", "fold")
@@ -81,9 +86,8 @@ def fit_folds(
     models = materialize(first_shards.applyInArrow(start, from_arrow_schema(_STATE)), "models")
 
     if not models.where("not done").isEmpty():
-        long_pairs = shards.where("n_shards > 1").repartition("symbol", "shard")
-        with cached(long_pairs.sortWithinPartitions("symbol", "shard")) as placed:
-            models = _descend(models, placed, inputs, n_steps)
+        with cached(_blocks(shards.where("n_shards > 1"), inputs, shard_rows)) as blocks:
+            models = _descend(models, blocks, n_steps)
         if max_iter is None and not models.where("not done").isEmpty():
             raise RuntimeError(f"logistic regression did not converge in {n_steps} steps")
     return _coefficients(models, len(inputs))
@@ -170,25 +174,60 @@ def _start(
     return pa.Table.from_pylist(models, _STATE)
 
 
-def _descend(
-    models: DataFrame, shards: DataFrame, inputs: Sequence[str], n_steps: int
-) -> DataFrame:
-    """Take Newton steps over all shards, until each model is done or has taken ``n_steps``."""
-    unfinished = f"not done and n_steps < {n_steps}"
+def _blocks(rows: DataFrame, inputs: Sequence[str], block_rows: int) -> DataFrame:
+    """The ``examples`` of each ``symbol`` as matrices, converted once for all passes."""
 
-    def shard_sums(shard: pa.Table, open_models: pa.Table) -> pa.Table:
-        examples, parts = Examples.of(shard, inputs), []
-        for model in open_models.to_pylist():
-            *_, x, y = examples.training(model["fold"])
-            parts.append(model | {"sums": loss_sums(x, y, model["centre"], _descent(model).trial)})
-        return pa.Table.from_pylist(parts, _SUMS)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches):
+            pairs = table["symbol"].combine_chunks().dictionary_encode()
+            numbers = pairs.indices.to_numpy()
+            table, start = table.take(np.argsort(numbers, kind="stable")), 0
+            for symbol, n_rows in zip(pairs.dictionary.to_pylist(), np.bincount(numbers).tolist()):
+                own, start = table.slice(start, n_rows), start + n_rows
+                for first in range(0, n_rows, block_rows):
+                    block = pickle.dumps(tuple(Examples.of(own.slice(first, block_rows), inputs)))
+                    yield pa.record_batch({"symbol": [symbol], "examples": [block]})
 
-    while not models.where(unfinished).isEmpty():
-        copies = models.where(unfinished).withColumn(
-            "shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-        )
-        grouped = shards.groupBy("symbol", "shard").cogroup(copies.groupBy("symbol", "shard"))
-        sums = _add_vectors(grouped.applyInArrow(shard_sums, from_arrow_schema(_SUMS)))
+    examples = rows.select("symbol", "sample_id", "segment", "label", *inputs)
+    return examples.mapInArrow(pack, "symbol string, examples binary")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Several batches at a time, so that blocks aren't tiny where many pairs are mingled."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _ROWS_PACKED_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
+
+
+def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the blocks add to the sums of each of their pair's ``open_models``."""
+    for batch in batches:
+        totals = defaultdict(float)
+        for symbol, block, open_models in zip(*batch.columns):
+            examples = Examples(*pickle.loads(block.as_buffer()))
+            for model in open_models.as_py():
+                *_, x, y = examples.training(model["fold"])
+                sums = loss_sums(x, y, model["centre"], np.array(model["trial"]))
+                totals[symbol.as_py(), model["fold"], model["candidate"]] += sums
+        parts = [dict(zip(_MODEL_KEYS, key), sums=sums) for key, sums in totals.items()]
+        yield pa.RecordBatch.from_pylist(parts, _SUMS)
+
+
+def _descend(models: DataFrame, blocks: DataFrame, n_steps: int) -> DataFrame:
+    """Take Newton steps over all blocks, until each model is done or has taken ``n_steps``."""
+    unfinished = f"not done and n_steps < {n_steps}"
+    trial = F.zip_with("weights", "direction", lambda weight, move: weight + F.col("step") * move)
+    listed = F.collect_list(F.struct("fold", "candidate", "centre", trial.alias("trial")))
+    while n_open := models.where(unfinished).count():
+        per_pair = models.where(unfinished).groupBy("symbol").agg(listed.alias("open_models"))
+        met = Lookup(per_pair, n_open).join(blocks, ["symbol"])
+        sums = _add_vectors(met.mapInArrow(_block_sums, from_arrow_schema(_SUMS)))
         stepped = models.join(sums, list(_MODEL_KEYS), "left").mapInArrow(_step, models.schema)
         models = materialize(stepped, "models")
     return models
