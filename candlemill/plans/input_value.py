@@ -1,6 +1,7 @@
 """Finding which inputs a fitted model relies on, judged on bars that it has not seen."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,8 @@ from candlemill.schemas import MODEL_INPUTS
 from candlemill.sources.folders import scratch_folder
 from candlemill.sources.tables import save_table
 
-BY_AREA = scoring_by(roc_auc, "auc")
+# Every variant of a pair is a group, so even the longest pair is spread over many.
+BY_AREA = scoring_by(partial(roc_auc, many_groups=True), "auc")
 
 
 def rank_inputs_on_holdout(

@@ -11,9 +11,9 @@ from candlemill.models.permutation import INTACT, predict_variants, shuffled_var
 from candlemill.models.tree_table import TreeTable
 from candlemill.operators.features import feature_vectors
 from candlemill.operators.metrics import matthews_correlation
-from candlemill.plans.input_value import rank_inputs_on_holdout
+from candlemill.plans.input_value import BY_AREA, rank_inputs_on_holdout
 from candlemill.schemas import BAR_NUMBERS, FEATURES
-from tests.support import assert_same_rows, planted_rows, to_pandas
+from tests.support import assert_same_rows, frame, planted_rows, to_pandas
 
 INPUTS = ["sma_12", "log_return", "obv"]
 
@@ -66,6 +66,17 @@ def test_importances_are_the_plain_falls_in_area(spark, train, test, output):
     assert ranked.query("symbol == 'LONE'")[["importance", "rank"]].isna().all(axis=None)
 
 
+def test_the_scores_of_variants_are_shuffled_once_and_ties_count_half(spark, capsys):
+    listed = [(n % 3, int(n % 7 < 3), n % 11 / 10) for n in range(200)]
+    said = frame(spark, listed, "input_no int, label int, score double")
+    areas = BY_AREA(said, ["input_no"])
+    areas.explain()
+    # The second exchange carries only the sums of the stretches.
+    assert capsys.readouterr().out.count("Exchange") == 2
+    expected = to_pandas(said).groupby("input_no")[["label", "score"]].apply(couples_won)
+    np.testing.assert_allclose(to_pandas(areas, ["input_no"])["score"], expected, atol=1e-12)
+
+
 def forest(train):
     return TreeTable.fit(train, RandomForest(n_estimators=10), inputs=FEATURES)
 
