@@ -1,11 +1,13 @@
 """Forests and boosted trees against plain recursive ones, under every way of dividing the work."""
 
+import pickle
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from candlemill.models import boosting, forests
@@ -44,6 +46,20 @@ def logs(pairs):
     return {one: to_pandas(folds.cross_predict(one), ["sample_id"]) for one in (FORESTS, BOOSTED)}
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The size of every result that is collected from an RDD during the test."""
+    collect, sizes = RDD.collect, []
+
+    def collect_and_weigh(items):
+        result = collect(items)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", collect_and_weigh)
+    return sizes
+
+
 def each_fold(pairs, log):
     """Per fold of the pairs with both classes: its rows, bins, which train, and logged scores."""
     keyed = to_pandas(pairs.withColumn("row_key", F.xxhash64("symbol", "time")), ["time"])
@@ -152,6 +168,11 @@ def test_boosting_recovers_lost_caches_and_stores_nothing_but_margins(spark, row
     assert all(path.parent.name.startswith("rdd-") for path in written)
 
 
+def test_boosting_collects_splits_and_no_tallies(rows, collected_bytes):
+    TreeTable.fit(rows, BoostedTrees(0.3, 3, 2), shard_rows=100)
+    assert len(collected_bytes) >= 6 and max(collected_bytes) < 1_500
+
+
 def test_one_set_of_shards_serves_both_families_and_their_refits(rows):
     folds = TreeFolds(time_series_split(rows, 2).checkpoint(), 2, SEED, refits=True)
     boosted = grid(BoostedTrees, max_depth=(1, 2), n_estimators=(2, 3))
