@@ -117,6 +117,17 @@ def test_forest_scores_equal_those_of_plain_trees_on_the_same_draws(pairs, logs)
             np.testing.assert_allclose(scores[number], np.mean(trees, axis=0)[~is_train], atol=1e-9)
 
 
+@pytest.mark.parametrize("depth", [1, 3, 7, 9])
+def test_sweeping_reaches_the_same_sides_as_descending(depth):
+    rng, n_rows = np.random.default_rng(0), 20_000
+    bins, ones = rng.integers(64, size=(15, n_rows), dtype=np.int8), np.ones(n_rows, np.int8)
+    (part,) = forests.Forests([RandomForest(depth, 1, 3)], SEED).parts
+    roots = np.arange(n_rows) % 3 << TREE_SHIFT | 1
+    trees = part.finish(roots, bins, np.array([bins.sum(axis=0) > 472, ones, ones]))
+    for (tree, sides), (same, levels) in zip(trees.reach(bins), trees.descend(bins), strict=True):
+        assert tree == same and (sides == levels[-1]).all()
+
+
 def test_draws_are_a_poisson_bootstrap_and_three_inputs_per_node():
     (part,) = forests.Forests(FORESTS[:1], SEED).parts
     draws = np.array([part.draws(tree, np.arange(100_000)) for tree in (0, 1)])
