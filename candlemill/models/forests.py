@@ -26,6 +26,7 @@ from candlemill.models.splits import (
     FAN_IN,
     N_BINS,
     SPLIT_ROWS,
+    TREE_SHIFT,
     Splits,
     Tally,
     add_up,
@@ -44,6 +45,7 @@ LOT_ROWS = 65_536
 # The most summed splits of a wave, which every task of a pass is sent.
 _SPLITS_PER_WAVE = 2**19
 _LOTS_PER_TASK = 64
+_ENTRIES_AT_ONCE = 65_536
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
 
 _PACKETS = pa.schema(
@@ -90,6 +92,16 @@ class ForestPart:
         cells = (nodes * width + inputs) * N_BINS + bins.take(inputs * n_rows + rows)
         return add_up(cells, amounts, len(keys) * width * N_BINS)
 
+    def tally_shard(self, upper: Splits, keys: np.ndarray, shard: tuple) -> Tally:
+        """A shard's tally of the unsplit nodes ``keys``, taken a few trees at a time."""
+        bins, trees, found = shard[0], keys >> TREE_SHIFT, []
+        turns = (trees - trees[0]) // max(_ENTRIES_AT_ONCE // bins.shape[1], 1)
+        for first, last in pairwise([*np.unique(turns, return_index=True)[1], len(keys)]):
+            own = keys[first:last]
+            cells, sums = self.tally(own, bins, self.entries(upper, own, shard))
+            found.append((cells + first * len(bins) * N_BINS, sums))
+        return tuple(np.concatenate(pieces, axis=-1) for pieces in zip(*found))
+
     def choose(self, keys: np.ndarray, tally: Tally, width: int) -> Splits:
         """A level's splits. A side goes on if it holds both classes and room for two leaves."""
         splits, sides = best_splits(keys, tally, width, 0, self.leaf)
@@ -182,7 +194,7 @@ class _Crowns:
             for place, part in enumerate(self.parts):
                 upper, keys = self._open_nodes(model, place)
                 if len(keys):
-                    tally = part.tally(keys, shard[0], part.entries(upper, keys, shard))
+                    tally = part.tally_shard(upper, keys, shard)
                     yield _packets(model, place, {number // FAN_IN: merged(tally)})
 
     def choose(self, tallies: pa.Table) -> pa.Table:

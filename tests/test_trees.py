@@ -1,11 +1,13 @@
 """Forests and boosted trees against plain recursive ones, under every way of dividing the work."""
 
 import pickle
+import tracemalloc
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.models import boosting, forests
 from candlemill.models.binning import BinnedRows
 from candlemill.models.candidates import BoostedTrees, RandomForest, grid
-from candlemill.models.splits import TREE_SHIFT
+from candlemill.models.splits import SPLIT_ROWS, TREE_SHIFT
 from candlemill.models.tree_table import TreeFolds, TreeTable
 from candlemill.operators.folds import time_series_split
 from candlemill.operators.quantiles import exact_cuts
@@ -196,3 +198,26 @@ def test_one_set_of_shards_serves_both_families_and_their_refits(rows):
         alone = TreeTable.fit(rows, winner, SEED)
         assert_same_rows(model.score(rows), alone.score(rows), rtol=0)
         assert model.importances() == pytest.approx(alone.importances())
+
+
+def random_shard(n_rows):
+    rng = np.random.default_rng(0)
+    bins = rng.integers(64, size=(15, n_rows), dtype=np.int8)
+    packed = pickle.dumps((bins, rng.integers(2, size=n_rows, dtype=np.int8), np.arange(n_rows)))
+    return pa.record_batch({"model": [0], "shard": [0], "rows": [packed]})
+
+
+def bare_crowns(forest):
+    parts = forests.Forests([forest], SEED).parts
+    return forests._Crowns(parts, 15, forests.LOT_ROWS, SPLIT_ROWS.empty_table())
+
+
+def test_tallying_a_full_shard_takes_little_memory():
+    crowns, shard = bare_crowns(RandomForest(n_estimators=25)), random_shard(65_536)
+    tracemalloc.start()
+    try:
+        (tallies,) = crowns.tally([shard])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(crowns.choose(pa.table(tallies))["key"][0]) == 25 and peak < 20e6
