@@ -221,3 +221,12 @@ def test_tallying_a_full_shard_takes_little_memory():
     finally:
         tracemalloc.stop()
     assert len(crowns.choose(pa.table(tallies))["key"][0]) == 25 and peak < 20e6
+
+
+def test_the_rows_of_small_nodes_travel_in_fewer_bytes_than_they_have_inputs():
+    crowns, shard = bare_crowns(RandomForest(None, 1, 4)), random_shard(10_000)
+    for _ in range(forests.SUMMED_LEVELS):
+        level = crowns.choose(pa.Table.from_batches(crowns.tally([shard])))
+        crowns.splits = pa.concat_tables([crowns.splits, level])
+    lots = pa.Table.from_batches(crowns.deal([shard]))
+    assert 0 < lots["packet"].nbytes < 15 * sum(level["sizes"][0].as_py())
