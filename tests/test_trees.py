@@ -186,6 +186,15 @@ def test_boosting_collects_splits_and_no_tallies(rows, collected_bytes):
     assert len(collected_bytes) >= 6 and max(collected_bytes) < 1_500
 
 
+def test_tallies_travel_as_small_steps_and_add_up_exactly():
+    first = np.array([70_000, 70_001, 70_003], np.int32), np.array([[1, -2, 3], [4, 5, 6]], np.int8)
+    second = np.array([70_001], np.int32), np.array([[2**40], [125]])
+    sent = [boosting._by_steps(tally) for tally in (first, second)]
+    cells, sums = boosting._summed(sent)
+    assert sent[0][0].tolist() == [70_000, 1, 2] and cells.tolist() == first[0].tolist()
+    assert sums.tolist() == [[1, 2**40 - 2, 3], [4, 130, 6]]
+
+
 def test_one_set_of_shards_serves_both_families_and_their_refits(rows):
     folds = TreeFolds(time_series_split(rows, 2).checkpoint(), 2, SEED, refits=True)
     boosted = grid(BoostedTrees, max_depth=(1, 2), n_estimators=(2, 3))
