@@ -195,6 +195,15 @@ def test_tallies_travel_as_small_steps_and_add_up_exactly():
     assert sums.tolist() == [[1, 2**40 - 2, 3], [4, 130, 6]]
 
 
+def test_what_boosting_collects_of_many_pairs_does_not_grow_with_the_shards(pairs, collected_bytes):
+    def collected(shard_rows):
+        collected_bytes.clear()
+        TreeFolds(pairs, 2, SEED, shard_rows=shard_rows).cross_predict([BoostedTrees(0.1, 2, 1)])
+        return sum(collected_bytes)
+
+    assert 0 < collected(20) == collected(1_000) < 4_000
+
+
 def test_one_set_of_shards_serves_both_families_and_their_refits(rows):
     folds = TreeFolds(time_series_split(rows, 2).checkpoint(), 2, SEED, refits=True)
     boosted = grid(BoostedTrees, max_depth=(1, 2), n_estimators=(2, 3))
