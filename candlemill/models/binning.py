@@ -30,7 +30,7 @@ class Wave(NamedTuple):
     """Models that grow in the same passes, numbered from 0 as ``model``.
 
     Their ``shards`` are dealt evenly and in order over ``n_tasks`` partitions, so a model spans
-    few: ``most_tasks`` at most.
+    few: ``most_tasks`` at most. A shard's ``task`` is the number of its partition.
     """
 
     names: DataFrame
@@ -110,8 +110,8 @@ class BinnedRows:
         middle = F.expr("rows_before + (shard + 0.5d) * n_train / n_shards")
         shards = (
             self.shards.join(F.broadcast(names), MODEL)
-            .repartitionById(n_tasks, (middle / n_rows * n_tasks).cast("int"))
-            .select("model", "shard", "rows")
+            .select("model", "shard", "rows", (middle / n_rows * n_tasks).cast("int").alias("task"))
+            .repartitionById(n_tasks, "task")
             .sortWithinPartitions("model", "shard")
         )
         names, priors = names.select(*MODEL, "model"), [model.prior for model in models]

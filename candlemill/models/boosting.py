@@ -298,4 +298,5 @@ def _choose(
     for (model, _), tally in tallies:
         per_model[model].append(tally)
     levels = (best_splits(keys, _summed(own), width, _UNIT, _UNIT)[0] for own in per_model.values())
-    yield tuple(Splits.joined(levels))
+    key, line, last_bin, *measures = Splits.joined(levels)
+    yield key, line.astype(np.int16), last_bin.astype(np.int8), *measures

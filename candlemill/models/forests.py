@@ -5,19 +5,23 @@ follows from the splits so far, and its bootstrap weight and a node's inputs are
 In a pass every shard tallies one level of all trees, and the tallies meet per model and part to be
 split. The upper levels and all large nodes are grown this way. Small deep nodes are too many to
 tally, so their rows meet once, in lots of bounded size, and are split to the end there.
+
+A model's splits so far, its *crown*, are stored level by level and joined to its shards, so no
+split passes through the application's process.
 """
 
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.models.binning import Wave, unpack_shard
@@ -37,13 +41,14 @@ from candlemill.models.splits import (
     split_row,
 )
 from candlemill.session import cached
+from candlemill.sources.folders import LARGE_ROWS, materialize
 
 TREES_PER_PART = 25
 SUMMED_LEVELS = 5
 # A node of up to this many rows is small, and a lot holds under twice as many.
 LOT_ROWS = 65_536
-# The most summed splits of a wave, which every task of a pass is sent.
-_SPLITS_PER_WAVE = 2**19
+# The most summed splits of a wave, which bounds the tallies that a pass shuffles.
+_SPLITS_PER_WAVE = 2**22
 _LOTS_PER_TASK = 64
 _ENTRIES_AT_ONCE = 65_536
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
@@ -51,6 +56,7 @@ _POISSON = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12
 _PACKETS = pa.schema(
     {"model": pa.int32(), "part": pa.int32(), "group": pa.int64(), "packet": pa.binary()}
 )
+_LEVELS = SPLIT_ROWS.append(pa.field("goes_on", pa.bool_()))
 
 
 @dataclass(frozen=True)
@@ -161,23 +167,22 @@ class Forests:
 
     def grow(self, wave: Wave) -> DataFrame:
         """The splits of every ``model`` and ``part``."""
-        spark = wave.shards.sparkSession
-        crowns = _Crowns(self.parts, wave.width, LOT_ROWS, SPLIT_ROWS.empty_table())
-        with cached(wave.shards) as shards:
+        crowns, summed = _Crowns(self.parts, wave.width, LOT_ROWS, SPLIT_ROWS.empty_table()), None
+        with cached(wave.shards):
             while True:
-                level = _next_level(shards, crowns, wave.most_shards).toArrow().cast(SPLIT_ROWS)
-                crowns.splits = pa.concat_tables([crowns.splits, level]).combine_chunks()
-                if not crowns.is_summed(Splits.of(level)).any():
+                level = materialize(_next_level(wave, crowns, summed), "splits", **LARGE_ROWS)
+                splits = level.drop("goes_on")
+                summed = splits if summed is None else summed.unionByName(splits)
+                if not level.agg(F.bool_or("goes_on")).first()[0]:
                     break
-        summed = spark.createDataFrame(crowns.splits)
         if max(part.depth for part in self.parts) <= SUMMED_LEVELS:
             return summed
-        return summed.unionByName(_finish_lots(wave, crowns))
+        return summed.unionByName(_finish_lots(wave, crowns, summed))
 
 
 @dataclass
 class _Crowns:
-    """The summed ``splits`` of a wave so far, and the steps that tasks take from them."""
+    """The summed ``splits`` of some models so far, and the steps that tasks take from them."""
 
     parts: Sequence[ForestPart]
     width: int
@@ -244,26 +249,55 @@ class _Crowns:
         return upper, np.setdiff1d(upper.children()[self.is_summed(upper)], upper.key)
 
 
-def _next_level(shards: DataFrame, crowns: _Crowns, n_tallies: int) -> DataFrame:
-    """One pass. A model's up to ``n_tallies`` tallies are added up in bounded groups."""
+def _per_shard(step: Callable, wave: Wave, crowns: _Crowns, summed: DataFrame | None) -> DataFrame:
+    """The packets that a step of :class:`_Crowns` makes of each shard under its model's crown."""
+    names, schema = ["model", "shard", "rows"], from_arrow_schema(_PACKETS)
+    if summed is None:
+        return wave.shards.select(names).mapInArrow(lambda batches: step(crowns, batches), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            splits = pa.Table.from_struct_array(shard["crown"].flatten())
+            yield from step(replace(crowns, splits=splits), [shard.select(names)])
+
+    whole = summed.groupBy("model").agg(F.collect_list(F.struct(*SPLIT_ROWS.names)).alias("crown"))
+    copies = whole.join(F.broadcast(wave.shards.select("model", "task").distinct()), "model")
+    # The copies are dealt like the shards, which needn't move. The hint rules out a broadcast.
+    beside = copies.repartitionById(wave.n_tasks, "task").hint("shuffle_hash")
+    return wave.shards.join(beside, ["task", "model"], "left").mapInArrow(run, schema)
+
+
+def _next_level(wave: Wave, crowns: _Crowns, summed: DataFrame | None) -> DataFrame:
+    """One pass: the next splits, and whether a pass ``goes_on`` below them.
+
+    A model's tallies are added up in bounded groups.
+    """
 
     def add(group: pa.Table) -> pa.Table:
         total = {group["group"][0].as_py() // FAN_IN: merged(*_opened(group))}
         return pa.table(_packets(*_owner(group), total))
 
-    tallies = shards.mapInArrow(crowns.tally, from_arrow_schema(_PACKETS))
+    def choose(group: pa.Table, upper: pa.Table) -> pa.Table:
+        if not len(group):
+            return _LEVELS.empty_table()
+        level = replace(crowns, splits=upper).choose(group)
+        return level.append_column("goes_on", [[crowns.is_summed(Splits.of(level)).any()]])
+
+    tallies, n_tallies = _per_shard(_Crowns.tally, wave, crowns, summed), wave.most_shards
     while n_tallies > FAN_IN:
         tallies = tallies.groupBy("model", "part", "group").applyInArrow(add, tallies.schema)
         n_tallies = math.ceil(n_tallies / FAN_IN)
-    met = tallies.groupBy("model", "part")
-    return met.applyInArrow(lambda group: crowns.choose(group), from_arrow_schema(SPLIT_ROWS))
+    met, schema = tallies.groupBy("model", "part"), from_arrow_schema(_LEVELS)
+    if summed is None:
+        return met.applyInArrow(lambda group: choose(group, crowns.splits), schema)
+    return met.cogroup(summed.groupBy("model", "part")).applyInArrow(choose, schema)
 
 
-def _finish_lots(wave: Wave, crowns: _Crowns) -> DataFrame:
+def _finish_lots(wave: Wave, crowns: _Crowns, summed: DataFrame) -> DataFrame:
     # Lots cost far more than their size suggests, so they get partitions by number, not by bytes.
     n_lots = wave.n_rows * sum(len(part.trees) for part in crowns.parts) // crowns.lot_rows
     n_tasks = 3 * wave.n_tasks + n_lots // _LOTS_PER_TASK
-    pieces = wave.shards.mapInArrow(crowns.deal, from_arrow_schema(_PACKETS))
+    pieces = _per_shard(_Crowns.deal, wave, crowns, summed)
     lots = pieces.repartition(n_tasks, "model", "part", "group").groupBy("model", "part", "group")
     return lots.applyInArrow(lambda lot: crowns.finish(lot), from_arrow_schema(SPLIT_ROWS))
 

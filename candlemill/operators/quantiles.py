@@ -53,6 +53,7 @@ def exact_cuts(values: DataFrame, by: Sequence[str], n_parts: int) -> DataFrame:
     inside = listed.join(banded, by).where(F.array_contains("wanted", F.col("band")))
     in_band = Window.partitionBy(bands).orderBy("value").rowsBetween(*BEFORE)
     before = F.col("before") + F.zeroifnull(F.sum("count").over(in_band))
-    counted = inside.groupBy(*bands, "value").count().join(wanted, bands)
+    # The window sorts by band anyway, so broadcasting a row per group and cut would save nothing.
+    counted = inside.groupBy(*bands, "value").count().join(wanted.hint("merge"), bands)
     cut = F.explode(F.sequence(first, last)).alias("cut")
     return counted.withColumn("before", before).where(first <= last).select(*by, cut, "value")

@@ -20,6 +20,7 @@ from candlemill.models.tree_table import TreeFolds, TreeTable
 from candlemill.operators.folds import time_series_split
 from candlemill.operators.quantiles import exact_cuts
 from candlemill.schemas import MODEL_INPUTS
+from candlemill.session import cached
 from candlemill.sources.folders import shared_folder
 from tests import plain
 from tests.support import assert_same_rows, file_contents, frame, planted_rows, to_pandas
@@ -204,6 +205,26 @@ def test_what_boosting_collects_of_many_pairs_does_not_grow_with_the_shards(pair
     assert 0 < collected(20) == collected(1_000) < 4_000
 
 
+def test_forests_grow_without_collecting_their_splits(pairs, logs):
+    folds, kind = TreeFolds(pairs, 2, SEED, shard_rows=1_000), type(pairs)
+    with patch.object(kind, "_collect_as_arrow", side_effect=AssertionError("splits collected")):
+        log = folds.cross_predict(FORESTS)
+    assert_same_rows(log, logs[FORESTS], rtol=0)
+
+
+def test_crowns_reach_the_shards_without_a_broadcast_or_moving_the_shards(pairs, capsys):
+    learner = forests.Forests([RandomForest(2, 1, 2)], SEED)
+    (wave,) = TreeFolds(pairs, 2, SEED, shard_rows=100)._shards().waves(lambda n_rows: 0)
+    crowns = forests._Crowns(learner.parts, wave.width, forests.LOT_ROWS, SPLIT_ROWS.empty_table())
+    with cached(wave.shards):
+        roots = forests._next_level(wave, crowns, None).drop("goes_on").checkpoint()
+        tallies = forests._per_shard(forests._Crowns.tally, wave, crowns, roots)
+        assert tallies.collect()
+        tallies.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [task" in plan and "hashpartitioning(task" not in plan
+
+
 def test_one_set_of_shards_serves_both_families_and_their_refits(rows):
     folds = TreeFolds(time_series_split(rows, 2).checkpoint(), 2, SEED, refits=True)
     boosted = grid(BoostedTrees, max_depth=(1, 2), n_estimators=(2, 3))
