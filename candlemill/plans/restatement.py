@@ -13,14 +13,16 @@ from candlemill.operators.features import feature_rows, unscaled_features
 from candlemill.operators.lookups import Lookup
 from candlemill.operators.scaling import Scaler, scaler_fit
 from candlemill.operators.selection import split_at, training
+from candlemill.operators.series import Series
 from candlemill.plans.ingest import latest_bars
 from candlemill.schemas import (
-    BAR_COLUMNS,
     BAR_KEYS,
+    BAR_NUMBERS,
     FEATURE_TABLE_COLUMNS,
     MODEL_INPUTS,
     SERIES_KEYS,
 )
+from candlemill.session import short_methods
 from candlemill.sources.folders import (
     exists,
     materialize,
@@ -32,7 +34,11 @@ from candlemill.sources.period_table import PeriodTable, Transform, newest_by
 from candlemill.sources.tables import restore_empty_names, save_table, write_by_folder
 
 _SERIES = list(SERIES_KEYS)
+# Time leads the keys of joins because Spark sorts by them, and times differ sooner than symbols.
+_BAR = ["time", *SERIES_KEYS]
 _SUMMARIES = {"catalog": "symbol string, split string, revision int", "scaler": schemas.SCALER}
+# About four years of a series share a task, so its wide rows make few files without being shuffled.
+_IN_STRETCHES = Series(blocks_together=64)
 
 
 @dataclass(frozen=True)
@@ -69,7 +75,8 @@ class RestatedFeatures:
     def start(self, bars: DataFrame) -> None:
         """Store clean bars and their feature table as revision 0, unless that is done."""
         if self.revision < 0:
-            self._restate(0, bars)
+            with short_methods(self.spark):
+                self._restate(0, bars)
 
     def deliver(self, number: int, lines: DataFrame) -> None:
         """Merge landed klines into the bars, and restate the series that they change.
@@ -81,10 +88,11 @@ class RestatedFeatures:
             return
         if number != finished + 1 or finished < 0:
             raise ValueError(f"delivery {number} can't follow revision {finished}")
-        incoming = materialize(split_at(latest_bars(lines), self.train_end), "incoming")
-        (periods,) = incoming.agg(F.collect_set(self.bars.period_of())).first()
-        stored = self.bars.read(periods, _only(incoming.select(_SERIES).distinct()))
-        self._restate(number, incoming.join(stored, list(BAR_COLUMNS), "anti"))
+        with short_methods(self.spark):
+            incoming = materialize(split_at(latest_bars(lines), self.train_end), "incoming")
+            (periods,) = incoming.agg(F.collect_set(self.bars.period_of())).first()
+            stored = self.bars.read(periods, _only(incoming.select(_SERIES).distinct()))
+            self._restate(number, incoming.join(stored, [*_BAR, *BAR_NUMBERS], "anti"))
 
     def read(self, revision: int | None = None) -> DataFrame:
         """The feature table after a delivery, by default the last, with each row's ``revision``."""
@@ -96,7 +104,7 @@ class RestatedFeatures:
         reader = self.spark.read.schema(schema).option("basePath", root)
         files = restore_empty_names(reader.parquet(*(f"{root}/revision={n}" for n in numbers)))
         # With all three folder names in one key, Spark skips the folders of superseded series.
-        folder = F.to_json(F.struct("revision", *SERIES_KEYS)).alias("folder")
+        folder = F.concat_ws("/", "revision", F.octet_length("symbol"), *_SERIES).alias("folder")
         current = Lookup.stored(catalog.where("revision >= 0").select(folder))
         listed = current.join(files.select("*", folder), ["folder"], "semi")
         return listed.select(*FEATURE_TABLE_COLUMNS, "revision")
@@ -110,7 +118,7 @@ class RestatedFeatures:
         old, latest = self.read(since), self.revision
         values = F.array(*MODEL_INPUTS).alias("features"), "forward_return", "label"
         new = self.read(latest).select(*BAR_KEYS, "revision", *values)
-        is_redone, keys = F.col("revision") > since, [*BAR_KEYS, "revision"]
+        is_redone, keys = F.col("revision") > since, [*_BAR, "revision"]
         labels = old.select(*BAR_KEYS, F.col("label").alias("old_label"))
         redone = Lookup.stored(self._summary("catalog", latest).where(is_redone))
         earlier = redone.join(labels, _SERIES)
@@ -134,12 +142,12 @@ class RestatedFeatures:
         if changed.isEmpty():
             self._save_summary("scaler", number, statistics)
         else:
-            unscaled = unscaled_features(self.bars.read(keep=_only(redone)))
+            unscaled = unscaled_features(self.bars.read(keep=_only(redone)), series=_IN_STRETCHES)
             statistics = statistics.union(scaler_fit(training(unscaled)))
             scaler = Scaler(self._save_summary("scaler", number, statistics))
             rows = feature_rows(unscaled, scaler, self.commission_tol)
             folder = f"{self.path}/features/revision={number}"
-            write_by_folder(rows, folder, _SERIES, ["time"], keep_others=False)
+            write_by_folder(rows, folder, _SERIES, ["time"], keep_others=False, grouped=True)
         write_note(self.spark, f"{self.path}/done/revision={number}")
 
     def _save_catalog(self, number: int, changed: DataFrame) -> DataFrame:

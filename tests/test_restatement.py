@@ -1,6 +1,7 @@
 """Restating a stored feature table: what is redone, what is left alone, and restarts."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -8,6 +9,8 @@ from candlemill.operators.features import feature_table
 from candlemill.plans import restatement
 from candlemill.plans.restatement import RestatedFeatures
 from candlemill.schemas import BAR_COLUMNS, KLINE_LINES
+from candlemill.session import setting
+from candlemill.sources import tables
 from tests.support import (
     assert_same_rows,
     file_contents,
@@ -67,6 +70,32 @@ def test_only_affected_series_are_redone_and_a_repeat_changes_nothing(table, cor
         table.deliver(4, corrections)
 
 
+def test_a_series_of_many_years_makes_few_files_and_only_its_bars_are_shuffled(spark, output):
+    bars = [
+        bar
+        for year in range(2005, 2024)
+        for bar in series_rows(random_walk(5, year), "AB", "train", start=utc(year, 6, 1))
+    ]
+    table = RestatedFeatures(spark, output, date(2024, 9, 1))
+    with patch.object(tables, "in_file_order", wraps=tables.in_file_order) as shuffled:
+        table.start(frame(spark, bars))
+    assert [call.args[1] for call in shuffled.call_args_list] == [["period"]]
+    assert sum(path.suffix == ".parquet" for path in file_contents(f"{output}/features")) <= 6
+    assert_same_rows(table.read().drop("revision"), feature_table(frame(spark, bars)), atol=1e-12)
+
+
+def test_restating_runs_compiled_code_and_leaves_the_session_as_it_was(spark, table, corrections):
+    name, limits = "spark.sql.codegen.hugeMethodLimit", []
+
+    def note_limit(real, *arguments, **options):
+        limits.append(spark.conf.get(name))
+
+    with setting(spark, name, 60_000):
+        with stopping(restatement, "write_by_folder", note_limit):
+            table.deliver(1, corrections)
+        assert limits == ["8000"] and spark.conf.get(name) == "60000"
+
+
 def test_a_stopped_delivery_shows_nothing_and_a_restart_completes_it(table, corrections):
     def write_some(real, rows, *arguments, **options):
         real(rows.limit(7), *arguments, **options)
